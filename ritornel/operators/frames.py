@@ -1,4 +1,4 @@
-"""Putting DataFrames together."""
+"""Putting DataFrames together and taking them apart."""
 
 from collections.abc import Iterable, Sequence
 
@@ -22,3 +22,8 @@ def constant_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructT
     structs = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
     typed = structs.cast(f"array<{schema.simpleString()}>")
     return spark.range(1, numPartitions=1).select(F.inline(typed))
+
+
+def quarantine_failures(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split rows into the good ones, whose ``reason`` is null and is dropped, and the rejected."""
+    return rows.where("reason IS NULL").drop("reason"), rows.where("reason IS NOT NULL")

@@ -31,6 +31,11 @@ def read_catalog(version: Version) -> Catalog:
     return Catalog(spark, stored, last_ids=version.notes.get("last_ids", {}))
 
 
+def written_catalog(version: Version) -> Catalog:
+    """Only the rows that the job behind ``version`` wrote, such as the tracks of one load."""
+    return Catalog(version.store.spark, cache(lambda table: version.written(table.name)))
+
+
 def open_catalog(spark: SparkSession, location: str) -> Catalog:
     """The latest catalog of a store, or the catalog in a plain folder of Parquet tables."""
     version = Store(spark, location).latest()
