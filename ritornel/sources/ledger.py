@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 
 from ritornel.functions.dates import day_of
+from ritornel.sources.scratch import materialize
 from ritornel.sources.store import Append, Version, Write
 
 
@@ -27,13 +28,14 @@ class Ledger:
     id_column: str
 
     def unseen(self, version: Version, responses: DataFrame) -> DataFrame:
-        """The responses that no earlier run has handled."""
+        """Those of the distinct responses that no earlier run has handled, written down."""
+        responses = materialize(responses)
         if self.table not in version.tables:
             return responses
         seen = version.read(self.table, distinct_days(responses, day_of("fetched_at")))
-        return responses.join(seen, self.id_column, "left_anti")
+        return materialize(responses.join(seen, self.id_column, "left_anti"))
 
     def record(self, responses: DataFrame) -> dict[str, Write]:
-        """The write that lists these distinct responses as handled."""
+        """The write that lists these responses as handled."""
         entries = responses.select(self.id_column, day_of("fetched_at").alias("fetch_date"))
         return {self.table: Append(entries, "fetch_date")}
