@@ -38,7 +38,7 @@ def daily_values(readings: DataFrame) -> DataFrame:
 
 def by_day() -> WindowSpec:
     """A series' daily values in order, with range frames counted in calendar days."""
-    return Window.partitionBy(*SERIES).orderBy("pop_date")
+    return Window.partitionBy(*SERIES).orderBy(F.unix_date("pop_date"))
 
 
 def summarize_series(readings: DataFrame) -> DataFrame:

@@ -128,6 +128,11 @@ class Version:
             folders = [folder for folder in folders if _partition_value(folder) in wanted]
         return self._scan(name, folders)
 
+    def partitions(self, name: str) -> list[str]:
+        """The partition values of a table, as text; none if there is no such table yet."""
+        folders = self.tables[name]["folders"] if name in self.tables else []
+        return sorted(set(map(_partition_value, folders)))
+
     def written(self, name: str) -> DataFrame:
         """Only the rows of a table that this very version wrote."""
         folders = self.tables[name]["folders"]
