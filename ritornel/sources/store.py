@@ -83,6 +83,14 @@ class Store:
         """An empty store that lasts as long as the Spark application."""
         return cls(spark, scratch_path(spark))
 
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str) -> Store:
+        """A store that must have a version already, so that a mistyped location starts no new one."""
+        store = cls(spark, root)
+        if not store.version_numbers():
+            raise FileNotFoundError(f"{root} is not a store")
+        return store
+
     def version_numbers(self) -> list[int]:
         """The published versions, oldest first."""
         names = files.list_names(self.spark, f"{self.root}/_versions")
