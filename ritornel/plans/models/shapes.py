@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ritornel.services import CHART_RANK
+from ritornel.session import run_together
 from ritornel.sources.scratch import materialize_counted
 
 NUM_WEEKS = 6
@@ -32,7 +33,10 @@ def weekly_profiles(readings: DataFrame, measure: int) -> DataFrame:
 
 
 def cluster_trend_shapes(
-    readings: DataFrame, measure: int = CHART_RANK.type_id, num_clusters: int = 6, seed: int = 1
+    readings: DataFrame,
+    measure: int = CHART_RANK.type_id,
+    num_clusters: int = 6,
+    num_starts: int = 3,
 ) -> DataFrame:
     """Cluster the ``weekly_profiles`` by k-means; fewer clusters only if fewer profiles differ.
 
@@ -44,9 +48,7 @@ def cluster_trend_shapes(
         return profiles.selectExpr(
             "recording_id", "recording_id AS cluster_id", "0D AS distance", "0D AS overall_distance"
         )
-    vectors = profiles.select(array_to_vector("profile").alias("features"))
-    fitted = KMeans(k=num_clusters, seed=seed, maxIter=100, tol=1e-3).fit(vectors)
-    centres = [centre.tolist() for centre in fitted.clusterCenters()]
+    centres = _fit_centres(profiles, num_clusters, num_starts)
     while True:
         assigned = profiles.withColumn("nearest", _nearest(centres))
         clusters = _summarize(assigned)
@@ -72,6 +74,22 @@ def cluster_trend_shapes(
     )
 
 
+def _fit_centres(profiles: DataFrame, num_clusters: int, num_starts: int) -> list[list[float]]:
+    """The best centres from several starts, since one may end in a poor local optimum."""
+    different = profiles.select("profile").distinct().take(num_clusters + 1)
+    if len(different) <= num_clusters:
+        return [row.profile for row in different]
+    vectors = profiles.select(array_to_vector("profile").alias("features"))
+
+    def fit(seed: int) -> KMeansModel:
+        # Spark's k-means fails if it seeds too few centres; each seeding step adds at least one.
+        return KMeans(k=num_clusters, initSteps=num_clusters, tol=2e-3, seed=seed).fit(vectors)
+
+    models = run_together(profiles.sparkSession, fit, range(num_starts))
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return [centre.tolist() for centre in best.clusterCenters()]
+
+
 def _distance(point: Sequence[float]) -> Column:
     squares = (f"pow(profile[{week}] - {value!r}D, 2)" for week, value in enumerate(point))
     return F.expr(f"sqrt({' + '.join(squares)})")

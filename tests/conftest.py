@@ -12,6 +12,9 @@ from ritornel.sources.catalog_store import attach_folder
 from tests.awkward import awkward_tables
 from tests.tables import write_tables
 
+# Thousands of tiny jobs gain nothing from the optimizing compiler or a concurrent collector.
+SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -22,7 +25,8 @@ def spark() -> SparkSession:
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "3g",
+            "spark.driver.extraJavaOptions": SHORT_RUN_JVM,
             "spark.buffer.pageSize": "1m",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
