@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,13 +52,12 @@ class Catalog:
         return rows.unionByName(self.appended[name]) if name in self.appended else rows
 
     def replace(self, **tables: DataFrame) -> Catalog:
-        """Give the named tables new contents."""
+        """Give the named tables updated or fewer rows. Rows with new ids go through ``append``."""
         contents = {name: conform(rows, CATALOG_TABLES[name]) for name, rows in tables.items()}
         return replace(
             self,
             replaced={**self.replaced, **contents},
             appended={name: rows for name, rows in self.appended.items() if name not in tables},
-            last_ids=self._last_ids_without(tables),
         )
 
     def append(self, **tables: DataFrame) -> Catalog:
@@ -67,7 +66,9 @@ class Catalog:
         for name, rows in tables.items():
             added = conform(rows, CATALOG_TABLES[name])
             appended[name] = appended[name].unionByName(added) if name in appended else added
-        return replace(self, appended=appended, last_ids=self._last_ids_without(tables))
+        outdated = {CATALOG_TABLES[name].key for name in tables}
+        last_ids = {name: last for name, last in self.last_ids.items() if (name,) not in outdated}
+        return replace(self, appended=appended, last_ids=last_ids)
 
     def issued(self, **last_ids: int) -> Catalog:
         """Note that no id of these columns lies above the given values."""
@@ -88,7 +89,3 @@ class Catalog:
         )
         highest = used.agg(*(F.greatest(F.max(name), F.lit(0)).alias(name) for name in unknown))
         return self.issued(**highest.first().asDict())
-
-    def _last_ids_without(self, tables: Iterable[str]) -> dict[str, int]:
-        changed_keys = {CATALOG_TABLES[name].key for name in tables}
-        return {name: last for name, last in self.last_ids.items() if (name,) not in changed_keys}

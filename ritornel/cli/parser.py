@@ -29,6 +29,7 @@ POSITIONALS: dict[str, dict[str, Any]] = {
 OPTIONS: dict[str, dict[str, Any]] = {
     "allow_repeated_credits": {"action": "store_true", "help": "accept exact copies of a credit"},
     "interval": {"help": "keep running and look for new files this often, like '5 minutes'"},
+    "keep": {"type": int, "help": "how many of the newest versions must stay readable"},
     "limit": {"type": int, "help": "places per measure"},
     "loads": {"type": int, "help": "publish a backlog in this many steps"},
     "max_files": {"type": int, "help": "the most files in one batch"},
@@ -56,7 +57,8 @@ def _add_parameter(parser: ArgumentParser, parameter: inspect.Parameter) -> None
         variable = f"RITORNEL_{name.upper()}"
         default = os.environ.get(variable) or default
         described = f"{LOCATIONS[name]} (or set {variable})"
-        parser.add_argument(flag, default=default, required=required and not default, help=described)
+        still_required = required and not default
+        parser.add_argument(flag, default=default, required=still_required, help=described)
     else:
         parser.add_argument(flag, default=default, required=required, **OPTIONS[name])
 

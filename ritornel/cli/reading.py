@@ -132,4 +132,10 @@ def run_versions(spark: SparkSession, store: str) -> None:
         print(number, opened.version(number).job)
 
 
-COMMANDS = (run_report, run_sql, run_show, run_versions)
+def run_unused(spark: SparkSession, store: str, keep: int = 1) -> None:
+    """List the folders that a store's newest versions do not need."""
+    for folder in Store.existing(spark, store).unused_folders(keep):
+        print(folder)
+
+
+COMMANDS = (run_report, run_sql, run_show, run_versions, run_unused)

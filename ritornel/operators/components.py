@@ -29,8 +29,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while num_edges or not passes:
         leaders = materialize(_leaders(edges, seed=len(passes)))
         passes.append(leaders)
-        contracted = remap_foreign_key(remap_foreign_key(edges, "a", leaders), "b", leaders)
-        edges, num_edges = materialize_counted(_proper(contracted))
+        relabelled = remap_foreign_key(remap_foreign_key(edges, "a", leaders), "b", leaders)
+        edges, num_edges = materialize_counted(_proper(relabelled))
 
     labels = passes.pop()
     if not passes:

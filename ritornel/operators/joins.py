@@ -14,17 +14,17 @@ def skew_join(
     Spark splits a hot partition only if both sides are shuffled for that very join and the next
     step does not rely on its partitioning. A plain join with a side that was just grouped by the
     key, or one followed by a grouping on the key, therefore sends the whole hot key to one task.
-    A null-safe comparison partitions by expressions of its own, which keeps the join apart from
-    its neighbours. Null keys still match nothing, and a small side is still broadcast.
+    Comparing ``greatest(key, key)`` changes no result, but partitions by an expression of its own
+    and so keeps the join apart from its neighbours. A small side is still broadcast.
 
     ``rows`` may be skewed in an inner, left, semi or anti join, and ``other`` in an inner join.
     Two such joins in a row on the same key share a partitioning: combine the lookups first.
     """
     keys = [on] if isinstance(on, str) else list(on)
     renamed = {key: f"_other_{key}" for key in keys}
-    matchable = other.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
-    condition = F.expr(" AND ".join(f"`{key}` <=> `{name}`" for key, name in renamed.items()))
-    return rows.join(matchable.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+    equal = "greatest(`{0}`, `{0}`) = greatest(`{1}`, `{1}`)"
+    condition = F.expr(" AND ".join(map(equal.format, renamed, renamed.values())))
+    return rows.join(other.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
 def count_by(rows: DataFrame, key: str, name: str) -> DataFrame:

@@ -16,7 +16,8 @@ def one_edit_edges(texts: DataFrame) -> DataFrame:
     insertion if one is the other's stem. Texts that meet in this way are linked to one of them
     instead of to each other. A stem has at most one text per place and letter, so no group is big.
     """
-    stems = texts.selectExpr("id", "text", "explode(sequence(0, length(text))) AS place").selectExpr(
+    places = texts.selectExpr("id", "text", "explode(sequence(0, length(text))) AS place")
+    stems = places.selectExpr(
         "id", "place", "concat(left(text, place - 1), substr(text, place + 1)) AS stem"
     )
     whole_text = F.max(F.expr("if(place = 0, id, NULL)")).over(Window.partitionBy("stem"))
@@ -29,7 +30,7 @@ def one_edit_edges(texts: DataFrame) -> DataFrame:
 
 
 def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
-    """All pairs ``a < b`` of ``(id, tokens)`` rows whose Jaccard ``similarity`` reaches a threshold.
+    """All pairs ``a < b`` of ``(id, tokens)`` rows with at least this Jaccard ``similarity``.
 
     Two sets of given sizes need a known overlap, so their two rarest common tokens lie among the
     first few of each, in order of rarity. Sets meet only if they agree on such a pair of tokens

@@ -85,13 +85,13 @@ def apply_composer_backfill(catalog: Catalog, consensus: DataFrame) -> Catalog:
     New composer ids rise with ``song_id``. Names that repeat are left to the catalog merge.
     """
     catalog = catalog.with_last_ids("composer_id")
-    agreed = consensus.where(F.col("status") == FILLED)
-    filled, last_id = number_rows(agreed, ["song_id"], "composer_id", catalog.last_ids["composer_id"])
+    agreed, after = consensus.where(F.col("status") == FILLED), catalog.last_ids["composer_id"]
+    filled, last_id = number_rows(agreed, ["song_id"], "composer_id", after)
     found = filled.selectExpr("song_id", "composer_id AS found_id")
     songs = catalog.song.join(found, "song_id", "left")
     links = filled.withColumn("source_id", F.lit(PLAYLIST_SERVICE))
     return (
         catalog.replace(song=songs.withColumn("composer_id", F.coalesce("composer_id", "found_id")))
         .append(composer=filled, recording_source=links)
-        .issued(**{**catalog.last_ids, "composer_id": last_id})
+        .issued(composer_id=last_id)
     )

@@ -15,7 +15,7 @@ SONG_DOCUMENTS = "song_documents"
 
 
 def fill_composers(catalog: Catalog, searches: DataFrame) -> tuple[Catalog, dict[str, Write]]:
-    """The filled catalog, and the tables published beside it: each song's outcome and the counts."""
+    """The filled catalog, and its side tables: each song's outcome and the counts."""
     consensus = materialize(composers.composer_consensus(catalog, searches))
     records: dict[str, Write] = {
         BACKFILL_OUTCOMES: Replace(consensus),

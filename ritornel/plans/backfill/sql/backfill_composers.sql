@@ -13,12 +13,13 @@ WITH hits AS (
 ), filled AS (
     SELECT *,
         row_number() OVER (ORDER BY song_id) + greatest(
-            0, (SELECT max(composer_id) FROM main.composer), (SELECT max(composer_id) FROM main.song)
+            0, (SELECT max(composer_id) FROM composer), (SELECT max(composer_id) FROM song)
         ) AS composer_id
     FROM votes WHERE num_candidates = 1
 )
 SELECT song_id, coalesce(votes.num_candidates, 0) AS num_candidates,
-    CASE coalesce(votes.num_candidates, 0) WHEN 0 THEN 'no_hit' WHEN 1 THEN 'filled' ELSE 'ambiguous'
+    CASE coalesce(votes.num_candidates, 0)
+        WHEN 0 THEN 'no_hit' WHEN 1 THEN 'filled' ELSE 'ambiguous'
     END AS status,
     filled.composer_name, filled.composer_id, filled.recording_id, filled.source_song_id
 FROM song

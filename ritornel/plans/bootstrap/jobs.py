@@ -34,7 +34,7 @@ def create_catalog(
     source = register_sources(Catalog.empty(store.spark)) if source is None else source
     copy = source.replace(**{name: source.table(name) for name in CATALOG_TABLES})
     staged = new_store_version(store).stage("create", catalog_writes(copy))
-    stored = read_catalog(staged)
+    stored = read_catalog(staged).issued(**source.last_ids)
     profiles = materialize(table_profiles(stored))
     check_keys(profiles, [RECORDING_PERFORMER.name] if allow_repeated_credits else [])
     return Created(staged.commit(last_ids=stored.with_last_ids(*ID_COLUMNS).last_ids), profiles)

@@ -8,7 +8,9 @@ from ritornel.schemas import MUSIC_SERVICE, POP_MEASURE_TYPE
 from ritornel.services import MEASURES, SERVICE_NAMES
 
 
-def register_sources(catalog: Catalog, source_ids: Collection[int] = tuple(SERVICE_NAMES)) -> Catalog:
+def register_sources(
+    catalog: Catalog, source_ids: Collection[int] = tuple(SERVICE_NAMES)
+) -> Catalog:
     """Add these services and their measures where they are absent. Stored names always win."""
     seeds = {
         MUSIC_SERVICE: [(source_id, SERVICE_NAMES[source_id]) for source_id in source_ids],

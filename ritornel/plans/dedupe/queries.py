@@ -27,7 +27,7 @@ def dedupe_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all five merge stages; show each surviving recording with all that it gathered."""
     merged = read_catalog(jobs.dedupe(working_copy(spark, data_dir)))
     casts = merged.recording_performer.groupBy("recording_id").agg(
-        F.sort_array(F.collect_set("performer_id")).alias("cast")
+        F.sort_array(F.collect_set("performer_id")).alias("members")
     )
     recordings = (
         skew_join(merged.recording, merged.song, "song_id", "left")
@@ -37,7 +37,7 @@ def dedupe_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
             "song_id",
             "composer_id",
             "recorded_date",
-            "concat_ws(',', cast) AS performer_ids",
+            "concat_ws(',', members) AS performer_ids",
         )
     )
     return with_counts(
@@ -59,8 +59,9 @@ def dedupe_composers(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_performers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge performers of one name; show each remaining credit and how many it stands for."""
     merged, mapping = _merge_one(spark, data_dir, "performer")
+    before = open_catalog(spark, data_dir).recording_performer
     credits = (
-        remap_foreign_key(open_catalog(spark, data_dir).recording_performer, "performer_id", mapping)
+        remap_foreign_key(before, "performer_id", mapping)
         .groupBy("recording_id", "performer_id")
         .agg(F.count("*").alias("num_credits"))
     )

@@ -40,10 +40,11 @@ def duplicate_groups(catalog: Catalog) -> DataFrame:
 def title_merge_conflicts(catalog: Catalog) -> DataFrame:
     """The titles shared by composers of different names, and the recordings a merge would move."""
     composers = catalog.composer.withColumn("name_key", fold("composer_name"))
-    titled = with_counts(catalog.song.dropna(subset="title"), "song_id", recordings=catalog.recording)
+    titled = catalog.song.dropna(subset="title")
+    songs = with_counts(titled, "song_id", recordings=catalog.recording)
     survivor = F.expr("nvl2(composer_id, struct(song_id, title, composer_name), NULL)")
     by_composer = (
-        skew_join(titled, composers, "composer_id", "left")
+        skew_join(songs, composers, "composer_id", "left")
         .groupBy(fold("title").alias("title_key"), "name_key")
         .agg(
             F.count("*").alias("num_songs"),
@@ -57,7 +58,7 @@ def title_merge_conflicts(catalog: Catalog) -> DataFrame:
             F.min("first").alias("kept"),
             F.sum("num_songs").alias("num_songs"),
             F.count("name_key").alias("num_composers"),
-            F.expr("sum(attributed) - min_by(attributed, first)").alias("num_reassigned_recordings"),
+            F.expr("sum(attributed) - min_by(attributed, first)").alias("reassigned"),
         )
         .where("num_composers > 1")
         .selectExpr(
@@ -66,6 +67,6 @@ def title_merge_conflicts(catalog: Catalog) -> DataFrame:
             "kept.composer_name AS kept_composer_name",
             "num_songs",
             "num_composers",
-            "num_reassigned_recordings",
+            "reassigned AS num_reassigned_recordings",
         )
     )

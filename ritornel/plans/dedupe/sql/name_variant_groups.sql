@@ -19,7 +19,8 @@ WITH RECURSIVE variants AS (
     SELECT variant, b FROM reach JOIN edges ON a = reached
 )
 SELECT member.performer_id, group_id, lowest.performer_name AS group_name,
-    count(*) OVER whole_group AS group_size, count(DISTINCT variant) OVER whole_group AS num_variants
+    count(*) OVER whole_group AS group_size,
+    count(DISTINCT variant) OVER whole_group AS num_variants
 FROM (SELECT variant, min(reached) AS group_id FROM reach GROUP BY ALL)
 JOIN performer member ON lower(strip_accents(member.performer_name)) = variant
 JOIN performer lowest ON lowest.performer_id = group_id

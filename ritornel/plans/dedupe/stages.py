@@ -60,15 +60,22 @@ class Merge:
         return union_all(map(self._stage_report, self.inputs))
 
     def _stage_report(self, table: str) -> DataFrame:
+        rows = self.inputs[table]
+        if table in NAME_COLUMNS:
+            # Each such group has one survivor in the mapping, so no name is compared again.
+            groups = self.mappings[table].selectExpr("new_id", "true AS is_group").distinct()
+            parts = union_all([rows.selectExpr("1L AS count"), groups])
+        else:
+            parts = rows.groupBy(duplicate_key(table)).count()
+            parts = parts.withColumn("is_group", F.col("count") > 1)
         before = "coalesce(sum(count), 0)"
         after = f"{before} - {self.num_merged[table]}" if table in self.mappings else "count(*)"
-        groups = self.inputs[table].groupBy(duplicate_key(table).alias("key")).count()
-        return groups.selectExpr(
+        return parts.selectExpr(
             f"{STAGES.index(table) + 1} AS stage_no",
             f"'{table}' AS stage",
             f"{before} AS rows_before",
             f"{after} AS rows_after",
-            "count_if(count > 1 AND key IS NOT NULL) AS num_groups",
+            "count_if(is_group) AS num_groups",
         )
 
 
@@ -98,7 +105,7 @@ def apply_mapping(catalog: Catalog, table: str, mapping: DataFrame) -> Catalog:
     for child in (key.child for key in FOREIGN_KEYS if key.parent == table):
         moved = remap_foreign_key(catalog.table(child), id_column, mapping)
         changed[child] = moved.distinct() if child == "recording_performer" else moved
-    return catalog.replace(**changed).issued(**catalog.last_ids)
+    return catalog.replace(**changed)
 
 
 def dedupe_catalog(catalog: Catalog, stages: Collection[str] = STAGES) -> Merge:

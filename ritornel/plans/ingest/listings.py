@@ -6,7 +6,9 @@ The ``*_to_load`` functions return screened staged tracks, one per recording to
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ritornel.functions.json_bodies import is_good
 from ritornel.functions.text import contains_any_case
+from ritornel.operators.frames import union_all
 from ritornel.operators.joins import skew_join
 from ritornel.plans.ingest import staging
 from ritornel.plans.ingest.staging import NO_ARTIST, NO_RESPONSE, NO_TRACK_ID
@@ -46,6 +48,24 @@ def playlist_track_ids(crawl: DataFrame) -> DataFrame:
     return _listed_ids(newest_responses(crawl, "playlist_page"), "body.items.track.id").distinct()
 
 
+def missing_requests(crawl: DataFrame) -> DataFrame:
+    """The albums and tracks that are listed but have no usable answer, asked for or not."""
+    listed = {
+        "album": _listed_ids(newest_responses(crawl, "chart"), "body.albums.data.id"),
+        "chart_track": charted_track_ids(crawl),
+        "playlist_track": playlist_track_ids(crawl),
+    }
+    wanted = union_all(ids.select(F.lit(kind).alias("kind"), "*") for kind, ids in listed.items())
+    answers = crawl.where(F.col("kind").isin(*listed)).groupBy("kind", "request_key")
+    tried = answers.agg(F.bool_or(is_good(F.col("body"))).alias("usable"))
+    return (
+        wanted.distinct()
+        .join(tried, ["kind", "request_key"], "left")
+        .where("usable IS NOT TRUE")
+        .selectExpr("kind", "request_key", "nvl2(usable, 'failed', 'never_fetched') AS status")
+    )
+
+
 def _described(track_ids: DataFrame, tracks: DataFrame) -> DataFrame:
     """Pair each listed id with the track that was fetched for it."""
     reason = (

@@ -27,7 +27,8 @@ def load_tracks(catalog: Catalog, tracks: DataFrame, reuse_performers: bool = Fa
         {column: F.col("track_no") + last_id for column, last_id in before.items()}
     ).withColumn("composer_id", F.expr("nvl2(composer_name, composer_id, NULL)"))
 
-    mentions = loaded.selectExpr("recording_id", "posexplode(performers) AS (place, performer_name)")
+    names = F.posexplode("performers").alias("place", "performer_name")
+    mentions = loaded.select("recording_id", names)
     credit = _credit_by_name if reuse_performers else _credit_new_performers
     return (
         credit(catalog, mentions)

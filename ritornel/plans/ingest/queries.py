@@ -109,6 +109,11 @@ def validate_crawl_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return version.read(jobs.REQUEST_STATUSES)
 
 
+def missing_crawl_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed albums and tracks that the crawl still has to fetch."""
+    return listings.missing_requests(_crawl(spark, data_dir))
+
+
 def find_genre_playlists(spark: SparkSession, data_dir: str, word: str = "classical") -> DataFrame:
     """The playlists worth crawling for a genre."""
     return listings.find_playlists(_crawl(spark, data_dir), word)

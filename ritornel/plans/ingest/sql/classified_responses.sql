@@ -5,6 +5,7 @@ SELECT *,
     END AS reason
 FROM (
     SELECT *,
-        CASE WHEN json_valid(body) AND regexp_matches(body, '^\s*\{') THEN body::JSON END AS document
+        CASE WHEN json_valid(body) AND regexp_matches(body, '^\s*\{') THEN body::JSON END
+            AS document
     FROM (SELECT *, count(*) AS num_copies FROM crawl_response GROUP BY ALL)
 )

@@ -1,5 +1,6 @@
 WITH spellings AS (
-    SELECT performer_name, lower(strip_accents(performer_name)) AS name_key, count(*) AS num_mentions
+    SELECT performer_name, lower(strip_accents(performer_name)) AS name_key,
+        count(*) AS num_mentions
     FROM (SELECT unnest(performers) AS performer_name FROM (${staged_tracks}))
     GROUP BY ALL
 ), looked_up AS (

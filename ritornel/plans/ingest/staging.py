@@ -71,7 +71,8 @@ def playlist_tracks(crawl: DataFrame) -> DataFrame:
 
 def tag_tracks(crawl: DataFrame) -> DataFrame:
     """The entries of the tag service's pages: undated, with one unsplit performer."""
-    entries = newest_responses(crawl, "tag_page").withColumn("entry", F.explode("body.tracks.track"))
+    pages = newest_responses(crawl, "tag_page")
+    entries = pages.withColumn("entry", F.explode("body.tracks.track"))
     return _staged(entries, "entry.mbid", "entry.name", artist_names(F.array("entry.artist")))
 
 

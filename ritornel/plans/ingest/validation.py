@@ -52,7 +52,7 @@ def typed_lines(lines: DataFrame) -> dict[str, DataFrame]:
 
 
 def line_counts(typed: Mapping[str, DataFrame], rejected: DataFrame) -> DataFrame:
-    """Per kind, how many lines were malformed, errors and good, and the entries of the good ones."""
+    """Per kind, how many lines were malformed, errors and good, and the good ones' entries."""
 
     def entries(kind: str) -> str:
         return f"coalesce(array_size({ENTRY_LISTS[kind]}), 0)" if kind in ENTRY_LISTS else "1"

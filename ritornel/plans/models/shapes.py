@@ -66,9 +66,10 @@ def cluster_trend_shapes(
         sum(cluster.size * cluster.mean[week] for cluster in clusters) / num_profiles
         for week in range(NUM_WEEKS)
     ]
+    names = [F.lit(cluster.lowest).cast("long") for cluster in clusters]
     return assigned.select(
         "recording_id",
-        of_cluster([F.lit(cluster.lowest) for cluster in clusters]).cast("long").alias("cluster_id"),
+        of_cluster(names).alias("cluster_id"),
         of_cluster([_distance(cluster.mean) for cluster in clusters]).alias("distance"),
         _distance(overall).alias("overall_distance"),
     )

@@ -18,7 +18,9 @@ from ritornel.plans.network.credits import shared_credits, valid_credits
 from ritornel.sources.scratch import materialize, materialize_counted
 
 
-def performer_communities(catalog: Catalog, resolution: float = 1, max_passes: int = 6) -> DataFrame:
+def performer_communities(
+    catalog: Catalog, resolution: float = 1, max_passes: int = 6
+) -> DataFrame:
     """Each performer's circle, named after its most recorded member, and its number of people.
 
     Performers of one name count as one person, since every load makes new rows for the same
@@ -61,7 +63,8 @@ def performer_communities(catalog: Catalog, resolution: float = 1, max_passes: i
         "coalesce(community_id, person) AS community_id",
         "coalesce(community_size, 1) AS community_size",
     )
-    return skew_join(placed, catalog.performer.toDF("community_id", "community_name"), "community_id")
+    names = catalog.performer.toDF("community_id", "community_name")
+    return skew_join(placed, names, "community_id")
 
 
 def _moves(seats: DataFrame, chance: float) -> DataFrame:

@@ -1,7 +1,8 @@
 WITH RECURSIVE pairs AS (${partner_pairs}), hub AS (
     SELECT performer_id AS hub_id
     FROM performer
-    LEFT JOIN (FROM recording_performer SEMI JOIN recording USING (recording_id)) USING (performer_id)
+    LEFT JOIN (FROM recording_performer SEMI JOIN recording USING (recording_id))
+        USING (performer_id)
     GROUP BY performer_id
     ORDER BY count(DISTINCT recording_id) DESC, performer_id
     LIMIT 1

@@ -45,7 +45,7 @@ def _titles_per_carriers(catalog: Catalog) -> DataFrame:
 
 
 def service_overlap(catalog: Catalog) -> DataFrame:
-    """For each two services: the titles that each carries, that both do, and their Jaccard index."""
+    """For each two services: the titles that each carries, that both do, and the Jaccard index."""
     services = catalog.music_service.agg(F.collect_list("source_id")).scalar()
     # A row without titles keeps the pairs that carry nothing at all.
     nothing = catalog.music_service.selectExpr("array(source_id) AS carriers", "0L AS titles")

@@ -13,8 +13,9 @@ WITH daily AS (
     GROUP BY recording_id, pop_measure_type_id
 ), calendar AS (
     SELECT pop_measure_type_id,
-        unnest((SELECT generate_series(min(pop_date), max(pop_date), INTERVAL 1 DAY) FROM daily))::DATE
-            AS pop_date
+        unnest((
+            SELECT generate_series(min(pop_date), max(pop_date), INTERVAL 1 DAY) FROM daily
+        ))::DATE AS pop_date
     FROM pop_measure_type
 )
 SELECT pop_measure_type_id, pop_date, count(*) FILTER (linked AND first_day <= pop_date) AS num_due,

@@ -79,7 +79,7 @@ def chart_candidates(catalog: Catalog, readings: DataFrame) -> DataFrame:
 def describe_entries(catalog: Catalog, entries: DataFrame, per_measure: int) -> DataFrame:
     """Add titles and names to chart entries, of which each measure has ``per_measure`` at most.
 
-    While that bound is low, the entries go to the catalog and no catalog table is shuffled.
+    While that bound is low, the entries are broadcast to the catalog's tables.
     """
     few = F.broadcast if per_measure <= MAX_BROADCAST_ENTRIES else lambda rows: rows
     described = few(entries).join(catalog.recording, "recording_id")

@@ -18,7 +18,7 @@ def performer_list() -> Column:
 
 
 def performer_names(catalog: Catalog, recordings: DataFrame | None = None) -> DataFrame:
-    """The ``performer_names`` of each recording that has any, optionally of some recordings only."""
+    """The ``performer_names`` of each recording that has any, or of the given recordings."""
     credits = catalog.recording_performer
     if recordings is not None:
         credits = skew_join(credits, recordings.select("recording_id"), "recording_id", "semi")

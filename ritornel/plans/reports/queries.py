@@ -100,6 +100,6 @@ def publish_report_book(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sql_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Define the reports in SQL, and call both leaderboards with stricter minimums and 25 places."""
+    """Define the reports in SQL, and call both leaderboards with higher minimums and limits."""
     register_reports(open_catalog(spark, data_dir))
     return spark.sql(_LONG_LEADERBOARDS)

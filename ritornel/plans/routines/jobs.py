@@ -19,7 +19,7 @@ LATEST_CHART = "latest_chart"
 
 
 class Rebuilt(NamedTuple):
-    """A rebuilt catalog, and each loaded track's ``title`` with the ``song_id`` that it ended in."""
+    """A rebuilt catalog, and each loaded track's ``title`` with its final ``song_id``."""
 
     version: Version
     titles: DataFrame
@@ -31,9 +31,9 @@ def rebuild_catalog(store: Store, crawl: DataFrame) -> Rebuilt:
     tracks, rejected = screened_tracks(crawl)
     loaded = load_tracks(register_sources(Catalog.empty(store.spark)), tracks)
     merge = dedupe_catalog(loaded)
-    published = write_catalog(version, "rebuild", merge.catalog, {REJECTED_TRACKS: Append(rejected)})
+    built = write_catalog(version, "rebuild", merge.catalog, {REJECTED_TRACKS: Append(rejected)})
     titles = loaded.song.select("song_id", "title")
-    return Rebuilt(published, remap_foreign_key(titles, "song_id", merge.mappings["song"]))
+    return Rebuilt(built, remap_foreign_key(titles, "song_id", merge.mappings["song"]))
 
 
 def nightly_refresh(store: Store, landed: DataFrame, limit: int = 10) -> Version:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ritornel.catalog import Catalog
 from ritornel.operators.merging import chain_mappings, remap_foreign_key
 from ritornel.plans.backfill.jobs import BACKFILL_METRICS, BACKFILL_OUTCOMES, fill_composers
-from ritornel.plans.dedupe.jobs import MERGE_REPORT, merge_records, merged_ids_table
+from ritornel.plans.dedupe.jobs import MERGE_REPORT, merge_records, merged_ids_table, moved_days
 from ritornel.plans.dedupe.stages import NAME_COLUMNS, Merge, dedupe_catalog
 from ritornel.schemas import CATALOG_TABLES, POPULARITY_MEASURE
 from ritornel.sources.catalog_store import catalog_writes, read_catalog, write_catalog
@@ -35,13 +35,15 @@ def maintain_catalog(store: Store, searches: DataFrame) -> Version:
 
     filled = _resume(stored, steps)
     changed = {name: filled.table(name) for name in CATALOG_TABLES if name in steps.tables}
-    merge = dedupe_catalog(filled.replace(**changed).issued(**filled.last_ids), _STAGES_AFTER_FILLING)
+    merge = dedupe_catalog(filled.replace(**changed), _STAGES_AFTER_FILLING)
     mappings = _chained_mappings(steps, merge)
-    final = merge.catalog
+    final, writes = merge.catalog, _cycle_records(steps, merge)
+    writes |= {merged_ids_table(table): Append(mapping) for table, mapping in mappings.items()}
     if not mappings["recording"].isEmpty():
         moved = remap_foreign_key(stored.popularity_measure, "recording_id", mappings["recording"])
-        final = final.replace(popularity_measure=moved).issued(**final.last_ids)
-    return write_catalog(version, "maintain", final, _cycle_records(steps, merge, mappings))
+        final = final.replace(popularity_measure=moved)
+        writes |= moved_days(version, mappings["recording"])
+    return write_catalog(version, "maintain", final, writes)
 
 
 def _save_step(steps: Version, name: str, catalog: Catalog, records: dict[str, Write]) -> Version:
@@ -61,17 +63,17 @@ def _resume(stored: Catalog, steps: Version) -> Catalog:
 
 
 def _chained_mappings(steps: Version, second: Merge) -> dict[str, DataFrame]:
-    mappings = {table: steps.read(merged_ids_table(table)) for table in (*NAME_COLUMNS, "recording")}
+    tables = (*NAME_COLUMNS, "recording")
+    mappings = {table: steps.read(merged_ids_table(table)) for table in tables}
     for table, mapping in second.mappings.items():
         mappings[table] = chain_mappings(mappings[table], mapping)
     return mappings
 
 
-def _cycle_records(steps: Version, second: Merge, mappings: dict[str, DataFrame]) -> dict[str, Write]:
+def _cycle_records(steps: Version, second: Merge) -> dict[str, Write]:
     first_report = steps.read(MERGE_REPORT).withColumn("merge_no", F.lit(1))
     second_report = second.report().withColumn("merge_no", F.lit(2))
     return {
         MERGE_REPORT: Replace(first_report.unionByName(second_report)),
         **{name: Replace(steps.read(name)) for name in (BACKFILL_OUTCOMES, BACKFILL_METRICS)},
-        **{merged_ids_table(table): Append(mapping) for table, mapping in mappings.items()},
     }

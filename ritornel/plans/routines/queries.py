@@ -40,7 +40,8 @@ def rebuild_catalog_from_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     songs = built.song.selectExpr("song_id", "composer_id IS NOT NULL AS has_composer")
-    return tracks.join(links, "song_id").join(songs, "song_id").join(casts, "song_id").drop("song_id")
+    described = tracks.join(links, "song_id").join(songs, "song_id").join(casts, "song_id")
+    return described.drop("song_id")
 
 
 def catalog_maintenance_cycle(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ritornel.catalog import Catalog
-from ritornel.operators.frames import quarantine_failures
+from ritornel.operators.frames import quarantine_failures, union_all
 from ritornel.plans.snapshot import daily, readings
 from ritornel.sources.catalog_store import read_catalog, write_catalog
 from ritornel.sources.ledger import Ledger, distinct_days
@@ -40,15 +40,16 @@ def take_snapshot(store: Store, landed: DataFrame) -> Version:
     """Append the readings of newly landed payloads, and list the links that got none."""
     version = store.latest()
     catalog, side_tables = apply_payloads(version, landed)
-    unanswered = Replace(readings.unanswered_links(catalog.recording_source, landed))
-    return write_catalog(version, "snapshot", catalog, {**side_tables, UNANSWERED_LINKS: unanswered})
+    unanswered = readings.unanswered_links(catalog.recording_source, landed)
+    side_tables[UNANSWERED_LINKS] = Replace(unanswered)
+    return write_catalog(version, "snapshot", catalog, side_tables)
 
 
 def quarantine_snapshot_failures(store: Store, links: DataFrame, landed: DataFrame) -> Version:
     """Replace the table of all links and payloads that give no reading, with their raw bodies."""
     version = store.latest()
     failed = readings.failed_links(links, materialize(read_popularity_payloads(landed)))
-    failures = failed.unionByName(readings.unanswered_links(links, landed), allowMissingColumns=True)
+    failures = union_all([failed, readings.unanswered_links(links, landed)])
     return version.publish("quarantine", {SNAPSHOT_FAILURES: Replace(failures)})
 
 

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ritornel.plans.snapshot import jobs
+from ritornel.plans.snapshot import jobs, readings
 from ritornel.plans.snapshot.daily import DAY_FIGURES, DAY_KEY
 from ritornel.schemas import POPULARITY_PAYLOAD
 from ritornel.sources.catalog_store import open_catalog, working_copy
+from ritornel.sources.payloads import read_popularity_payloads
 from ritornel.sources.store import Store
 from ritornel.sources.tables import scan_table
 
@@ -33,8 +34,14 @@ def quarantine_snapshot_failures(spark: SparkSession, data_dir: str) -> DataFram
     return version.read(jobs.SNAPSHOT_FAILURES).drop("body")
 
 
+def fetch_work_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tracks that the next snapshot has to fetch from each service, the stalest first."""
+    payloads = read_popularity_payloads(scan_table(spark, data_dir, POPULARITY_PAYLOAD))
+    return readings.fetch_work_list(open_catalog(spark, data_dir).recording_source, payloads)
+
+
 def upsert_daily_readings(spark: SparkSession, data_dir: str, num_loads: int = 2) -> DataFrame:
     """Build the daily table from all readings in successive loads, and read it back."""
-    readings = open_catalog(spark, data_dir).popularity_measure
-    version = jobs.upsert_daily_readings(Store.temporary(spark), readings, num_loads)
+    stored = open_catalog(spark, data_dir).popularity_measure
+    version = jobs.upsert_daily_readings(Store.temporary(spark), stored, num_loads)
     return version.read(jobs.DAILY_READINGS).select(*DAY_KEY, *DAY_FIGURES)

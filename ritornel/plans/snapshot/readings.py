@@ -10,15 +10,14 @@ from pyspark.sql import functions as F
 from ritornel.catalog import Catalog
 from ritornel.operators.frames import quarantine_failures
 from ritornel.operators.joins import skew_join
-from ritornel.operators.ranking import number_rows
-from ritornel.schemas import TRACK
+from ritornel.operators.ranking import number_rows, rank_in_groups
+from ritornel.schemas import SERIES, TRACK
 from ritornel.services import MEASURES, SERVICE_NAMES
 from ritornel.sources.payloads import UNKNOWN_SERVICE
 
 NO_PAYLOAD = "no_payload"
 
 _ID = "popularity_measure_id"
-_ID_ORDER = ["date", "payload_id", "recording_id", "pop_measure_type_id"]
 
 
 def match_payloads(links: DataFrame, payloads: DataFrame) -> DataFrame:
@@ -41,13 +40,21 @@ def unpivot_measures(matched: DataFrame) -> DataFrame:
     return stacked.where("source_id = measured_by").drop("source_id", "measured_by")
 
 
-def popularity_snapshot(catalog: Catalog, payloads: DataFrame) -> Catalog:
-    """Append the readings of the usable payloads, with new ids in order of time."""
+def append_measures(catalog: Catalog, readings: DataFrame, *tie_breaks: str) -> Catalog:
+    """Append readings with new ids in order of time. Without a ``date`` column, they are of now."""
+    if "date" not in readings.columns:
+        readings = readings.withColumn("date", F.localtimestamp())
     catalog = catalog.with_last_ids(_ID)
+    order = ["date", *tie_breaks, *SERIES, "value"]
+    numbered, last_id = number_rows(readings, order, _ID, catalog.last_ids[_ID])
+    return catalog.append(popularity_measure=numbered).issued(popularity_measure_id=last_id)
+
+
+def popularity_snapshot(catalog: Catalog, payloads: DataFrame) -> Catalog:
+    """Append the readings of the usable payloads."""
     usable, _ = quarantine_failures(payloads)
     readings = unpivot_measures(match_payloads(catalog.recording_source, usable))
-    numbered, last_id = number_rows(readings, _ID_ORDER, _ID, catalog.last_ids[_ID])
-    return catalog.append(popularity_measure=numbered).issued(popularity_measure_id=last_id)
+    return append_measures(catalog, readings, "payload_id")
 
 
 def failed_links(links: DataFrame, payloads: DataFrame) -> DataFrame:
@@ -62,3 +69,20 @@ def unanswered_links(links: DataFrame, landed: DataFrame) -> DataFrame:
     answered = landed.where(known_service).select(*TRACK).distinct()
     reason = F.when(known_service, NO_PAYLOAD).otherwise(UNKNOWN_SERVICE)
     return skew_join(links, answered, TRACK, "anti").withColumn("reason", reason)
+
+
+def fetch_work_list(links: DataFrame, payloads: DataFrame) -> DataFrame:
+    """The distinct linked tracks of each service, in the order in which to fetch them next.
+
+    Those that never had a usable answer come first, then those whose last one is oldest, so that
+    a run cut short by a rate limit misses the tracks that need it least.
+    """
+    tracks = (
+        links.where(F.col("source_id").isin(*SERVICE_NAMES))
+        .groupBy(*TRACK)
+        .agg(F.count("*").alias("num_links"))
+    )
+    last_read = F.expr("max(if(reason IS NULL, fetched_at, NULL))").alias("last_read_at")
+    due = tracks.join(payloads.groupBy(*TRACK).agg(last_read), TRACK, "left")
+    order = [F.asc_nulls_first("last_read_at"), "source_song_id"]
+    return rank_in_groups(due, ["source_id"], order, "position").drop("group_size")

@@ -1,6 +1,7 @@
 WITH payloads AS (
     SELECT DISTINCT payload_id, source_id, source_song_id, fetched_at,
-        CASE WHEN json_valid(body) AND regexp_matches(body, '^\s*\{') THEN body::JSON END AS document
+        CASE WHEN json_valid(body) AND regexp_matches(body, '^\s*\{') THEN body::JSON END
+            AS document
     FROM popularity_payload
 ), fields (source_id, pop_measure_type_id, path) AS (
     VALUES (1, 1, '$.rank'), (2, 2, '$.popularity'), (3, 3, '$.track.playcount'),

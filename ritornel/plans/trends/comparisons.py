@@ -68,7 +68,8 @@ def weekly_composer_trends(catalog: Catalog) -> DataFrame:
         .withColumn("avg_value", F.expr("total / num_recordings"))
     )
     by_week = Window.partitionBy("composer_id", MEASURE).orderBy(F.unix_date("week_start"))
-    grown = weekly.withColumn("earlier_value", F.max("avg_value").over(by_week.rangeBetween(-7, -7)))
+    week_before = by_week.rangeBetween(-7, -7)
+    grown = weekly.withColumn("earlier_value", F.max("avg_value").over(week_before))
     overall = weekly.groupBy(*week).agg(F.sum("total").alias("overall"))
     return skew_join(grown, overall, week).select(
         "composer_id",

@@ -17,7 +17,7 @@ MIN_BASELINE = 10
 
 
 def daily_series_trend(readings: DataFrame) -> DataFrame:
-    """Each daily value with its change since the one before, and the mean of the last seven days."""
+    """Each daily value with its change since the one before, and its seven-day mean."""
     week = by_day().rangeBetween(-6, 0)
     return daily_values(readings).withColumns(
         {

@@ -7,7 +7,8 @@ WITH ranked AS (
     FROM (${daily_values})
 ), moved AS (
     SELECT *,
-        CASE WHEN lag(day_no) OVER series = day_no - 1 THEN lag(place) OVER series END AS previous_rank
+        CASE WHEN lag(day_no) OVER series = day_no - 1 THEN lag(place) OVER series END
+            AS previous_rank
     FROM ranked
     WINDOW series AS (PARTITION BY recording_id, pop_measure_type_id ORDER BY pop_date)
 )

@@ -13,7 +13,8 @@ WITH weekly AS (
     GROUP BY ALL
 )
 SELECT now.* EXCLUDE (total),
-    now.total / nullif(sum(now.total) OVER (PARTITION BY now.pop_measure_type_id, now.week_start), 0)
+    now.total
+        / nullif(sum(now.total) OVER (PARTITION BY now.pop_measure_type_id, now.week_start), 0)
         AS share,
     now.avg_value / nullif(earlier.avg_value, 0) AS growth
 FROM weekly now

@@ -30,7 +30,9 @@ def weekly_reach(catalog: Catalog) -> DataFrame:
     The weekly sketches are merged into the overall one, so nothing is counted a second time.
     """
     week = week_start("pop_date").cast("string").alias("week")
-    sketches = [F.hll_sketch_agg(f"{name}_id", _DISTINCT_SKETCH_BITS).alias(name) for name in ENTITIES]
+    sketches = [
+        F.hll_sketch_agg(f"{name}_id", _DISTINCT_SKETCH_BITS).alias(name) for name in ENTITIES
+    ]
     estimates = [
         F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"approx_{name}s") for name in ENTITIES
     ]

@@ -14,10 +14,14 @@ from ritornel.sources.store import Append, Replace, Store, Version, Write
 from ritornel.sources.tables import empty_table, file_name, scan_table
 
 
+def attached_tables(version: Version) -> dict[str, str]:
+    """The tables that still begin with the rows of a plain folder, and that folder."""
+    return version.notes.get("attached", {})
+
+
 def read_catalog(version: Version) -> Catalog:
     """The catalog as of one version of a store. Tables that it never had are empty."""
-    spark = version.store.spark
-    attached = version.notes.get("attached", {})
+    spark, attached = version.store.spark, attached_tables(version)
 
     @cache
     def stored(table: Table) -> DataFrame:
@@ -60,15 +64,18 @@ def write_catalog(
     version: Version,
     job: str,
     catalog: Catalog,
-    side_tables: Mapping[str, Write] | None = None,
+    further_writes: Mapping[str, Write] | None = None,
     **notes: Any,
 ) -> Version:
-    """Publish the changes to a catalog read from ``version``, together with any side tables."""
-    attached = version.notes.get("attached", {})
+    """Publish the changes to a catalog read from ``version``, together with ``further_writes``.
+
+    A further write to a catalog table takes the place of the usual one.
+    """
+    attached = attached_tables(version).items()
     return version.publish(
         job,
-        {**catalog_writes(catalog), **(side_tables or {})},
-        attached={name: folder for name, folder in attached.items() if name not in catalog.replaced},
+        {**catalog_writes(catalog), **(further_writes or {})},
+        attached={name: folder for name, folder in attached if name not in catalog.replaced},
         last_ids=catalog.last_ids,
         **notes,
     )
@@ -83,7 +90,7 @@ def new_store_version(store: Store) -> Version:
 
 
 def attach_folder(store: Store, folder: str) -> Version:
-    """Start a store from a plain folder without copying it. Jobs read the folder and leave it be."""
+    """Start a store from a plain folder without copying it. Jobs only ever read the folder."""
     present = files.list_names(store.spark, folder)
     names = [name for name, table in CATALOG_TABLES.items() if file_name(table) in present]
     if not names:

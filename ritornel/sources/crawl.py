@@ -73,5 +73,6 @@ def newest_responses(crawl: DataFrame, kind: str) -> DataFrame:
 
 def read_crawl_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the JSON Lines files in ``<folder>/kind=<kind>/``, as ``kind`` and ``body``."""
-    lines = spark.read.schema("value STRING, kind STRING").text(folder)
-    return lines.select(F.coalesce("kind", F.lit("")).alias("kind"), F.col("value").alias("body"))
+    lines = spark.read.text(folder)
+    kind = "coalesce(string(kind), '')" if "kind" in lines.columns else "''"
+    return lines.selectExpr(f"{kind} AS kind", "value AS body")

@@ -12,12 +12,20 @@ def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
+def list_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     """The sorted names of a folder's entries; none if there is no such folder."""
     file_system, path = locate(spark, folder)
     if not file_system.exists(path):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+    names = (status.getPath().getName() for status in file_system.listStatus(path))
+    return sorted(name for name in names if name.startswith(prefix))
+
+
+def last_name(spark: SparkSession, pattern: str) -> str | None:
+    """The greatest name that matches a pattern, without fetching all the others from the JVM."""
+    file_system, path = locate(spark, pattern)
+    matches = file_system.globStatus(path)
+    return matches[-1].getPath().getName() if matches else None
 
 
 def read_text(spark: SparkSession, location: str) -> str:

@@ -1,18 +1,18 @@
 """Counting each landed response once, however late or often it is delivered."""
 
 from dataclasses import dataclass
-from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from ritornel.functions.dates import day_of
 from ritornel.sources.scratch import materialize
 from ritornel.sources.store import Append, Version, Write
 
 
-def distinct_days(rows: DataFrame, day: Column | str) -> list[date]:
-    """The calendar days that occur in the rows, for picking the partitions that they touch."""
-    return sorted(row[0] for row in rows.select(day).dropna().distinct().collect())
+def distinct_days(rows: DataFrame, column: str) -> list[str]:
+    """The calendar days in a date or time column, for picking the partitions that they touch."""
+    days = rows.select(day_of(column).alias("day")).dropna().distinct()
+    return sorted(row.day for row in days.selectExpr("string(day) AS day").collect())
 
 
 @dataclass(frozen=True)
@@ -32,7 +32,7 @@ class Ledger:
         responses = materialize(responses)
         if self.table not in version.tables:
             return responses
-        seen = version.read(self.table, distinct_days(responses, day_of("fetched_at")))
+        seen = version.read(self.table, distinct_days(responses, "fetched_at"))
         return materialize(responses.join(seen, self.id_column, "left_anti"))
 
     def record(self, responses: DataFrame) -> dict[str, Write]:

@@ -70,7 +70,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now, once, and return a scan of them."""
     spark = rows.sparkSession
     path = scratch_path(spark)
-    rows.write.parquet(path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

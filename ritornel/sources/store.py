@@ -13,6 +13,7 @@ Appending a day of readings, or correcting one, writes nothing but that day.
 from __future__ import annotations
 
 import json
+from abc import ABC, abstractmethod
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from typing import Any
@@ -26,35 +27,38 @@ from ritornel.session import run_together
 from ritornel.sources import files
 from ritornel.sources.scratch import scratch_path
 
+# What Spark calls the folder of the rows whose partition value is null.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class ConcurrentUpdate(RuntimeError):
     """Another job published first. Nothing was changed; run the job again."""
 
 
 @dataclass(frozen=True)
-class Write:
+class Write(ABC):
     """Rows for one table, optionally in one folder per value of a date or integer column."""
 
     rows: DataFrame
     partition_by: str | None = None
 
-    def keeps(self, folder: str) -> bool:
-        """Whether a folder that the table has so far stays part of it."""
-        raise NotImplementedError
+    @abstractmethod
+    def kept(self, folders: list[str]) -> list[str]:
+        """Those of the table's folders so far that stay part of it."""
 
 
 class Append(Write):
     """Add the rows to the table."""
 
-    def keeps(self, folder: str) -> bool:
-        return True
+    def kept(self, folders: list[str]) -> list[str]:
+        return folders
 
 
 class Replace(Write):
     """Make the rows the whole table."""
 
-    def keeps(self, folder: str) -> bool:
-        return False
+    def kept(self, folders: list[str]) -> list[str]:
+        return []
 
 
 @dataclass(frozen=True)
@@ -63,12 +67,18 @@ class ReplacePartitions(Write):
 
     values: Collection = ()
 
-    def keeps(self, folder: str) -> bool:
-        return _partition_value(folder) not in map(str, self.values)
+    def kept(self, folders: list[str]) -> list[str]:
+        return sorted(set(folders) - set(_with_values(folders, self.values)))
+
+
+def _partition_value(folder: str) -> str | None:
+    value = folder.rpartition("=")[2]
+    return None if value == _NULL_PARTITION else value
 
 
-def _partition_value(folder: str) -> str:
-    return folder.rpartition("=")[2]
+def _with_values(folders: list[str], values: Collection) -> list[str]:
+    wanted = {None if value is None else str(value) for value in values}
+    return [folder for folder in folders if _partition_value(folder) in wanted]
 
 
 @dataclass(frozen=True)
@@ -85,9 +95,9 @@ class Store:
 
     @classmethod
     def existing(cls, spark: SparkSession, root: str) -> Store:
-        """A store that must have a version already, so that a mistyped location starts no new one."""
+        """A store that must have a version, so that a mistyped location starts no new one."""
         store = cls(spark, root)
-        if not store.version_numbers():
+        if not store.latest().number:
             raise FileNotFoundError(f"{root} is not a store")
         return store
 
@@ -107,8 +117,29 @@ class Store:
 
     def latest(self) -> Version:
         """The newest version; version 0, without tables, if nothing is published yet."""
-        numbers = self.version_numbers()
-        return self.version(numbers[-1]) if numbers else Version(self, 0)
+        name = files.last_name(self.spark, f"{self.root}/_versions/*.json")
+        return self.version(int(name.removesuffix(".json"))) if name else Version(self, 0)
+
+    def unused_folders(self, keep: int = 1) -> list[str]:
+        """The table folders that none of the newest ``keep`` versions needs.
+
+        They are only listed. Those of a job that is running right now are among them.
+        """
+        if keep < 1:
+            raise ValueError("The latest version must be kept.")
+        kept = [self.version(number).tables for number in self.version_numbers()[-keep:]]
+        unused = []
+        for name in files.list_names(self.spark, self.root):
+            used = {part for tables in kept if name in tables for part in tables[name]["folders"]}
+            used_in_part = {part.partition("/")[0] for part in used} - used
+            base = f"{self.root}/{name}"
+            for segment in files.list_names(self.spark, base, prefix="segment="):
+                parts = [segment]
+                if segment in used_in_part:
+                    entries = files.list_names(self.spark, f"{base}/{segment}")
+                    parts = [f"{segment}/{entry}" for entry in entries if "=" in entry]
+                unused += [f"{base}/{part}" for part in parts if part not in used]
+        return unused
 
 
 @dataclass(frozen=True)
@@ -131,15 +162,13 @@ class Version:
     def read(self, name: str, partitions: Collection | None = None) -> DataFrame:
         """A table, or only its partitions with the given values."""
         folders = self.tables[name]["folders"]
-        if partitions is not None:
-            wanted = set(map(str, partitions))
-            folders = [folder for folder in folders if _partition_value(folder) in wanted]
-        return self._scan(name, folders)
+        chosen = folders if partitions is None else _with_values(folders, partitions)
+        return self._scan(name, chosen)
 
     def partitions(self, name: str) -> list[str]:
-        """The partition values of a table, as text; none if there is no such table yet."""
+        """A table's non-null partition values as text; none if there is no such table yet."""
         folders = self.tables[name]["folders"] if name in self.tables else []
-        return sorted(set(map(_partition_value, folders)))
+        return sorted(set(map(_partition_value, folders)) - {None})
 
     def written(self, name: str) -> DataFrame:
         """Only the rows of a table that this very version wrote."""
@@ -197,12 +226,12 @@ class Version:
         if column:
             # Rebalancing gathers a small partition into one file and splits a large one.
             write.rows.hint("rebalance", column).write.partitionBy(column).parquet(path)
-            entries = files.list_names(self.store.spark, path)
-            added = [f"{segment}/{entry}" for entry in entries if entry.startswith(f"{column}=")]
+            entries = files.list_names(self.store.spark, path, prefix=f"{column}=")
+            added = [f"{segment}/{entry}" for entry in entries]
         else:
             write.rows.write.parquet(path)
             added = [segment]
-        kept = filter(write.keeps, self.tables[name]["folders"]) if name in self.tables else []
+        kept = write.kept(self.tables[name]["folders"]) if name in self.tables else []
         return {
             "schema": write.rows.schema.toNullable().jsonValue(),
             "partition_by": column,

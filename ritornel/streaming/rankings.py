@@ -17,7 +17,11 @@ SONG_TOTALS = "song_totals"
 
 
 def stream_daily_charts(
-    store: Store, readings: DataFrame, catalog: Catalog, limit: int = 10, interval: str | None = None
+    store: Store,
+    readings: DataFrame,
+    catalog: Catalog,
+    limit: int = 10,
+    interval: str | None = None,
 ) -> Version:
     """Keep every day's top chart per measure; a late reading enters its own day's chart.
 

@@ -29,11 +29,11 @@ def _tracks_of(kind: str) -> Column:
     track_id, title = _TRACK_MEMBERS[kind]
     body = parse_body(F.col("body"), BODY_SCHEMAS[kind])
     entries = body["tracks"]["track"] if kind == "tag_page" else F.array(body)
-    tracks = F.transform(
-        entries,
-        lambda entry: F.struct(entry[track_id].alias("source_song_id"), entry[title].alias("title")),
-    )
-    return F.when(F.col("reason").isNull() & (F.col("kind") == kind), tracks)
+
+    def track(entry: Column) -> Column:
+        return F.struct(entry[track_id].alias("source_song_id"), entry[title].alias("title"))
+
+    return F.when(F.col("reason").isNull() & (F.col("kind") == kind), F.transform(entries, track))
 
 
 def described_tracks(crawl: DataFrame) -> DataFrame:

@@ -67,7 +67,8 @@ def stream_fetch_retries(store: Store, payloads: DataFrame, interval: str | None
         parts = version.union_stored(FETCH_BURSTS, _slots(attempts), days)
         joined = _combine(number_runs(parts, TRACK, BURST_GAP), F.col("run_no"))
         bursts = materialize(joined.withColumn("last_day", day_of("last_at")))
-        failing = bursts.where("num_failed > 0").withColumn("recovered", ~F.col("last_attempt.failed"))
+        recovered = ~F.col("last_attempt.failed")
+        failing = bursts.where("num_failed > 0").withColumn("recovered", recovered)
         writes = {
             **ATTEMPT_LEDGER.record(attempts),
             FETCH_BURSTS: ReplacePartitions(bursts, "last_day", days),

@@ -41,7 +41,7 @@ TITLES = [
     "",
     None,
 ]
-RELEASE_DATES = ["1987-05-21", "1987-05-21T00:00:00", "1987-02-30", "0000-01-01", "0950-03-04", None]
+RELEASES = ["1987-05-21", "1987-05-21T00:00:00", "1987-02-30", "0000-01-01", "0950-03-04", None]
 UNUSABLE_BODIES = [
     None,
     "",
@@ -129,7 +129,8 @@ def _payloads(random: Random) -> list[tuple]:
         if random.random() < 0.3:
             return random.choice(UNUSABLE_BODIES)
         track = members("playcount", "listeners") if random.random() < 0.9 else "gone"
-        return json.dumps({**members("rank", "popularity"), "track": track, "error": None}, indent=1)
+        answer = {**members("rank", "popularity"), "track": track, "error": None}
+        return json.dumps(answer, indent=1)
 
     # Around midnight, and around an hour that daylight saving time skips in some zones.
     starts = [datetime(2024, 3, 8, 23, 45), datetime(2024, 3, 10, 1, 45)]
@@ -163,7 +164,7 @@ def _crawl(random: Random) -> list[tuple]:
 
     def precise_album() -> dict:
         precision, length = pick([("year", 4), ("year", 10), ("month", 7), ("day", 19), (None, 10)])
-        released = pick(RELEASE_DATES)
+        released = pick(RELEASES)
         return {"release_date": released and released[:length], "release_date_precision": precision}
 
     def tagged() -> dict:
@@ -174,20 +175,23 @@ def _crawl(random: Random) -> list[tuple]:
         names = ["NeoCLASSICAL", "classical", "clássical", "Jazz", None]
         return {"uri": pick(["u1", "u2", None]), "name": pick(names)}
 
+    def playlist_item() -> dict:
+        return {"track": {"id": str(pick(range(12)))}}
+
     bodies = {
         "chart": lambda key: {"tracks": ids(), "albums": ids()},
         "album": lambda key: {"id": key, "tracks": ids()},
         "chart_track": lambda key: {
             "id": pick([key] * 6 + [None, 99]),
             "title": pick(TITLES),
-            "release_date": pick(RELEASE_DATES),
+            "release_date": pick(RELEASES),
             "artist": artist(),
         },
         "playlist_index": lambda key: {"offset": pick([None, 50]), "items": some(playlist)},
-        "playlist_page": lambda key: {"items": some(lambda: {"track": {"id": str(pick(range(12)))}})},
+        "playlist_page": lambda key: {"items": some(playlist_item)},
         "playlist_track": lambda key: track(pick([str(key)] * 6 + [None]), precise_album()),
         "tag_page": lambda key: {"tracks": {"@attr": {"page": "1"}, "track": some(tagged)}},
-        "list_track": lambda key: track(pick([1, 2, 77, None]), {"release_date": pick(RELEASE_DATES)}),
+        "list_track": lambda key: track(pick([1, 2, 77, None]), {"release_date": pick(RELEASES)}),
         "radio": lambda key: {"id": key},
     }
     requests = [(kind, key) for kind in bodies for key in range(10) for _ in range(pick([1, 2, 3]))]
@@ -210,10 +214,12 @@ def _searches(random: Random, tables: dict[str, list[tuple]]) -> list[tuple]:
     for recording_id, song_id, _ in tables["recording"]:
         credits = (credit for credit in tables["recording_performer"] if credit[0] == recording_id)
         cast = sorted(names[performer_id] for _, performer_id in credits if performer_id in names)
-        queries.append(f"track:{titles.get(song_id)}" + (f" artist:{' '.join(cast)}" if cast else ""))
+        artists = f" artist:{' '.join(cast)}" if cast else ""
+        queries.append(f"track:{titles.get(song_id)}{artists}")
 
     def tracks() -> dict | None:
-        hit = {"id": random.choice("ab"), "artists": [{"name": random.choice([*NAMES[:2], "Nova"])}]}
+        track_id, name = random.choice("ab"), random.choice([*NAMES[:2], "Nova"])
+        hit = {"id": track_id, "artists": [{"name": name}]}
         flawed = [None, {**hit, "id": None}, {**hit, "artists": []}, {**hit, "artists": [None]}]
         items = random.choice([[hit]] * 6 + [[], None, [random.choice(flawed), hit]])
         return {"items": items} if random.random() < 0.85 else None

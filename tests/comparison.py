@@ -16,7 +16,7 @@ SPARK_TYPES = {
     "VARCHAR": "string",
 }
 
-# Two engines may round a figure that lies on the boundary to different sixth places.
+# A figure that lies on the boundary may get a different sixth place from each engine.
 ONE_LAST_PLACE = 1.001e-6
 
 

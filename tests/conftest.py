@@ -13,7 +13,7 @@ from tests.awkward import awkward_tables
 from tests.tables import write_tables
 
 # Thousands of tiny jobs gain nothing from the optimizing compiler or a concurrent collector.
-SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn256m"
 
 
 @pytest.fixture(scope="session")
@@ -25,9 +25,10 @@ def spark() -> SparkSession:
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
-            "spark.driver.memory": "3g",
+            "spark.driver.memory": "2g",
             "spark.driver.extraJavaOptions": SHORT_RUN_JVM,
             "spark.buffer.pageSize": "1m",
+            "spark.sql.ui.retainedExecutions": "10",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
         },

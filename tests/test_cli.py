@@ -30,13 +30,16 @@ def test_from_a_crawl_to_a_chart(spark, locations, store, tmp_path, capsys):
 
     capsys.readouterr()
     main(["versions", "--store", store.root])
-    assert capsys.readouterr().out.split()[1::2] == ["create", "ingest", "upsert", "dedupe", "snapshot"]
+    jobs = capsys.readouterr().out.split()[1::2]
+    assert jobs == ["create", "ingest", "upsert", "dedupe", "snapshot"]
     main(["sql", "SELECT concat(count(*), ' readings') FROM popularity_measure"])
     num_readings = open_catalog(spark, store.root).popularity_measure.count()
     assert f"{num_readings} readings" in capsys.readouterr().out
 
 
-def test_side_jobs_publish_to_the_output_and_previews_nowhere(spark, locations, awkward_store, tmp_path, capsys):
+def test_side_jobs_publish_to_the_output_and_previews_nowhere(
+    spark, locations, awkward_store, tmp_path, capsys
+):
     for command in ("validate", "stage", "documents", "daily", "audit", "stream leaderboard"):
         main(command.split())
     main(["backfill", "--preview"])

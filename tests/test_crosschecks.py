@@ -30,6 +30,7 @@ STATEMENTS = {
     ingest.resolve_recordings: "resolve_recordings",
     ingest.stage_all_tracks: "stage_all_tracks",
     ingest.validate_crawl_responses: "validate_crawl_responses",
+    ingest.missing_crawl_requests: "missing_crawl_requests",
     ingest.find_genre_playlists: "find_genre_playlists",
     dedupe.dedupe_catalog: "dedupe_catalog",
     dedupe.dedupe_composers: "dedupe_composers",
@@ -49,6 +50,7 @@ STATEMENTS = {
     backfill.song_documents: "song_documents",
     snapshot.popularity_snapshot: "popularity_snapshot",
     snapshot.quarantine_snapshot_failures: "quarantine_snapshot_failures",
+    snapshot.fetch_work_list: "fetch_work_list",
     snapshot.upsert_daily_readings: "upsert_daily_readings",
     reports.top_recordings: "top_recordings",
     reports.bottom_recordings: "bottom_recordings",

@@ -6,6 +6,7 @@ import pytest
 
 from ritornel.plans.backfill import jobs as backfill
 from ritornel.plans.backfill.documents import song_documents
+from ritornel.plans.bootstrap.jobs import create_catalog
 from ritornel.plans.dedupe.jobs import MERGE_REPORT, dedupe
 from ritornel.plans.dedupe.stages import dedupe_catalog
 from ritornel.plans.quality.integrity import key_findings
@@ -44,7 +45,7 @@ def test_a_soloist_does_not_unite_two_casts_and_dates_play_no_part(catalog_of):
     catalog = catalog_of(
         performer=[(ord(name), name) for name in "ABC"],
         recording=[(number, 1, date(1950, 1, 1) if number == 4 else None) for number in casts],
-        recording_performer=[(number, ord(name)) for number, cast in casts.items() for name in cast],
+        recording_performer=[(number, ord(name)) for number in casts for name in casts[number]],
         recording_source=[(number, 1, "x") for number in range(1, 6)],
     )
     merge = dedupe_catalog(catalog, ["recording"])
@@ -64,16 +65,33 @@ def test_a_merge_survives_a_stop_loses_nothing_and_is_final(awkward_store):
     assert awkward_store.latest() == original
 
     once, twice = dedupe(awkward_store), dedupe(awkward_store)
-    before, after = read_catalog(original), read_catalog(once)
-    reading = ["popularity_measure_id", "pop_measure_type_id", "date", "value"]
-    assert rows_of(after.popularity_measure, *reading) == rows_of(before.popularity_measure, *reading)
-    dangling = [rows_of(key_findings(catalog), "key_no", "missing_id") for catalog in (before, after)]
-    assert set(dangling[1]) <= set(dangling[0])
+    catalogs = read_catalog(original), read_catalog(once)
+    readings = [rows_of(catalog.popularity_measure.drop("recording_id")) for catalog in catalogs]
+    dangling = [rows_of(key_findings(catalog), "key_no", "missing_id") for catalog in catalogs]
+    assert readings[1] == readings[0] and set(dangling[1]) <= set(dangling[0])
     assert all(stage.rows_after < stage.rows_before for stage in once.read(MERGE_REPORT).collect())
     assert contents(twice) == contents(once)
     assert twice.tables["popularity_measure"] == once.tables["popularity_measure"]
 
 
+def test_a_routine_merge_rewrites_only_recent_days_and_frees_no_id(store, catalog_of):
+    readings = [(1, at(1)), (1, at(2)), (2, at(2)), (1, at(3)), (2, None)]
+    source = catalog_of(
+        performer=[(1, "P")],
+        recording=[(1, 1), (2, 1)],
+        recording_performer=[(1, 1), (2, 1)],
+        recording_source=[(1, 1, "a"), (2, 2, "b")],
+        popularity_measure=[(n, 1, when, 5, owner) for n, (owner, when) in enumerate(readings)],
+    )
+    create_catalog(store, source)
+    version = dedupe(store, ["recording"])
+    merged = read_catalog(version)
+    assert rows_of(merged.popularity_measure, "recording_id") == [(1,)] * len(readings)
+    rewritten = rows_of(version.written("popularity_measure"), "popularity_measure_id")
+    assert rewritten == [(1,), (2,), (3,), (4,)]
+    assert merged.last_ids["recording_id"] == 2
+
+
 def test_only_unanimous_hits_fill_a_composer(spark, store, folder_of):
     hits = {1: ["X", "X"], 2: ["X", "Y"], 3: [None], 4: [None, "X"]}
     searched = [
@@ -107,7 +125,9 @@ def test_only_unanimous_hits_fill_a_composer(spark, store, folder_of):
     assert rows_of(version.read(backfill.BACKFILL_METRICS)) == [(4, 2, 1)]
 
 
-def test_a_stopped_cycle_resumes_and_equals_its_three_jobs(spark, awkward_store, awkward_dir, monkeypatch):
+def test_a_stopped_cycle_resumes_and_equals_its_three_jobs(
+    spark, awkward_store, awkward_dir, monkeypatch
+):
     searches = scan_table(spark, awkward_dir, SEARCH_RESPONSE)
     for step in ("backfill", "maintain"):
         with stopped_at_commit(step):

@@ -24,8 +24,16 @@ def evaluate(spark):
 
 
 def test_folding_drops_case_and_accents_and_nothing_else(evaluate):
-    names = ["Dvořák", unicodedata.normalize("NFD", "DVOŘÁK"), "Dvorak ", "Søren-É", "ΟΔΌΣ", "", None]
-    assert evaluate(text.fold("x"), names) == ["dvorak", "dvorak", "dvorak ", "søren-e", "οδοσ", "", None]
+    cases = {
+        "Dvořák": "dvorak",
+        unicodedata.normalize("NFD", "DVOŘÁK"): "dvorak",
+        "Dvorak ": "dvorak ",
+        "Søren-É": "søren-e",
+        "ΟΔΌΣ": "οδοσ",
+        "": "",
+        None: None,
+    }
+    assert evaluate(text.fold("x"), cases) == [*cases.values()]
 
 
 def test_folding_agrees_with_unicode_decomposition_for_every_long_established_character(evaluate):

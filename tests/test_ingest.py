@@ -153,8 +153,8 @@ def test_failed_requests_are_listed_to_fetch_again(spark, store, folder_of):
 
 def test_json_lines_become_typed_tables_and_bad_lines_are_kept(spark, store, tmp_path):
     # The line that is cut short is made up for the test.
-    lines = {"album": '{"id": 4, "tracks": {"data": [{"id": 1}, null]}}\n{"id": 5, "tr\n', "radio": "{}"}
-    for kind, content in lines.items():
+    albums = '{"id": 4, "tracks": {"data": [{"id": 1}, null]}}\n{"id": 5, "tr\n'
+    for kind, content in {"album": albums, "radio": "{}"}.items():
         (tmp_path / "landing" / f"kind={kind}").mkdir(parents=True)
         (tmp_path / "landing" / f"kind={kind}" / "part.jsonl").write_text(content)
     counts = jobs.import_crawl_lines(store, read_crawl_lines(spark, str(tmp_path / "landing")))

@@ -67,7 +67,8 @@ def test_forecasts_beat_the_previous_value_without_seeing_their_day(sample):
 
 
 def test_forecasts_stay_finite_and_fall_back_on_the_previous_value(spark, awkward_dir, catalog_of):
-    wild = forecast.forecast_popularity(open_catalog(spark, awkward_dir).popularity_measure).collect()
+    erratic = open_catalog(spark, awkward_dir).popularity_measure
+    wild = forecast.forecast_popularity(erratic).collect()
     assert wild and all(isfinite(row.forecast) and row.forecast >= 0 for row in wild)
     short = catalog_of(popularity_measure=[(day, 1, at(day), 10 * day, 1) for day in range(1, 9)])
     found = rows_of(forecast.forecast_popularity(short.popularity_measure))
@@ -75,8 +76,9 @@ def test_forecasts_stay_finite_and_fall_back_on_the_previous_value(spark, awkwar
 
 
 def test_one_known_value_determines_no_line(catalog_of):
-    readings = [(1, 1, at(1), 5, 1), (2, 2, at(1), 10, 1), (3, 1, at(1), 5, 2), (4, 2, at(1), 30, 2)]
-    estimates = imputation.impute_missing_measure(catalog_of(popularity_measure=readings).popularity_measure)
+    ranks = [(1, 1, at(1), 5, 1), (2, 1, at(1), 5, 2)]
+    catalog = catalog_of(popularity_measure=[*ranks, (3, 2, at(1), 10, 1), (4, 2, at(1), 30, 2)])
+    estimates = imputation.impute_missing_measure(catalog.popularity_measure)
     assert rows_of(estimates) == [(1, 5, 10, None), (2, 5, 30, None)]
 
 
@@ -84,14 +86,14 @@ def test_six_shapes_explain_most_of_the_variation(sample):
     profiles = dict(rows_of(shapes.weekly_profiles(sample.popularity_measure, 1)))
     rows = rows_of(shapes.cluster_trend_shapes(sample.popularity_measure))
     members = {cluster: [row[0] for row in rows if row[1] == cluster] for _, cluster, _, _ in rows}
-    means = {cluster: np.mean([profiles[n] for n in own], axis=0) for cluster, own in members.items()}
+    means = {name: np.mean([profiles[n] for n in own], axis=0) for name, own in members.items()}
     overall = np.mean(list(profiles.values()), axis=0)
     assert len(means) == 6 and all(cluster == min(own) for cluster, own in members.items())
     for recording, cluster, *distances in rows:
         profile = profiles[recording]
         assert distances == pytest.approx([dist(profile, means[cluster]), dist(profile, overall)])
     assert sum(row[2] ** 2 for row in rows) <= 0.35 * sum(row[3] ** 2 for row in rows)
-    nearest = [min(means, key=lambda cluster: dist(profiles[row[0]], means[cluster])) for row in rows]
+    nearest = [min(means, key=lambda name: dist(profiles[row[0]], means[name])) for row in rows]
     assert np.mean([cluster == row[1] for cluster, row in zip(nearest, rows)]) >= 0.95
 
 
@@ -124,9 +126,11 @@ def noisy_copies(catalog_of):
             tables["song"].append((recording, None, random.choice([title, title.upper()])))
             known_day = random.choice([day, day, day, day.replace(month=1, day=1)])
             tables["recording"].append((recording, recording, known_day))
-            tables["recording_source"].append((recording, random.choice([1, 2, 4]), str(performance)))
+            service = random.choice([1, 2, 4])
+            tables["recording_source"].append((recording, service, str(performance)))
             for seat, name in enumerate(random.sample(cast, random.choice([2, 3]))):
-                tables["performer"].append((10 * recording + seat, random.choice([name, f" {name}"])))
+                spelling = random.choice([name, f" {name}"])
+                tables["performer"].append((10 * recording + seat, spelling))
                 tables["recording_performer"].append((recording, 10 * recording + seat))
     return catalog_of(**tables)
 
@@ -155,7 +159,8 @@ def test_copies_on_other_services_match_but_another_performance_does_not(catalog
         recording_performer=[(1, 1), (1, 3), (2, 2), (3, 1)],
         recording_source=[(1, 1, "a"), (2, 2, "b"), (3, 4, "c"), (4, 3, "d"), (5, 3, "e")],
     )
-    found = rows_of(matching.match_recordings(catalog), "performance_id", "recording_id", "source_ids")
+    matched = matching.match_recordings(catalog)
+    found = rows_of(matched, "performance_id", "recording_id", "source_ids")
     assert found == [(1, 1, "1"), (1, 2, "2")]
 
 

@@ -1,6 +1,5 @@
 """The distributed operators against brute-force versions."""
 
-from collections import defaultdict
 from itertools import accumulate, combinations
 from random import Random
 

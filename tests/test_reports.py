@@ -70,7 +70,7 @@ def test_a_change_counts_once_per_service_with_a_single_track_id(catalog_of):
 
 
 def test_ids_order_the_readings_of_one_instant(catalog_of):
-    readings = [(2, 1, at(1), 20, 1), (1, 1, at(1), 10, 1), (4, 1, at(2), 40, 1), (3, 1, at(2), 30, 1)]
+    readings = [(n, 1, at(day), 10 * n, 1) for n, day in [(2, 1), (1, 1), (4, 2), (3, 2)]]
     series = summarize_series(catalog_of(popularity_measure=readings).popularity_measure)
     assert rows_of(changes.series_endpoints(series)) == [(1, 1, 10, 40, at(1), at(2), 4, 75.0)]
 
@@ -96,10 +96,11 @@ def test_movers_at_both_ends_are_listed_once(catalog_of):
 
 def test_reports_come_sorted(spark, awkward_dir):
     catalog = open_catalog(spark, awkward_dir)
+    measure, rank = "pop_measure_type_id", charts.RANK
     orders = [
-        (charts.bottom_recordings(catalog), lambda row: (row.service_name.lower(), row[charts.RANK])),
-        (leaderboards.top_performers(catalog), lambda row: (row.pop_measure_type_id, row.source_rank)),
-        (lookups.song_history(catalog), lambda row: (row.pop_measure_type_id, row.date or at(0))),
+        (charts.bottom_recordings(catalog), lambda row: (row.service_name.lower(), row[rank])),
+        (leaderboards.top_performers(catalog), lambda row: (row[measure], row.source_rank)),
+        (lookups.song_history(catalog), lambda row: (row[measure], row.date or at(0))),
         (changes.performer_popularity_change(catalog, 1).dropna(), lambda row: -row.avg_change),
     ]
     for report, key in orders:
@@ -107,7 +108,7 @@ def test_reports_come_sorted(spark, awkward_dir):
         assert len(set(keys)) > 5 and keys == sorted(keys)
 
 
-def test_sql_functions_match_the_python_reports_and_can_be_redefined(spark, awkward_dir, catalog_of):
+def test_sql_functions_match_the_reports_and_can_be_redefined(spark, awkward_dir, catalog_of):
     register_reports(catalog_of(**ONE_WORK, popularity_measure=[(1, 1, at(1), 5, 1)]))
     quoted = spark.sql("SELECT * FROM song_history(:title)", {"title": 'mass: no. 7. "it\'s cafe"'})
     assert rows_of(quoted) == [(1, 'Mass: No. 7. "It\'s Café"', 5, "Delta", at(1))]
@@ -118,7 +119,7 @@ def test_sql_functions_match_the_python_reports_and_can_be_redefined(spark, awkw
         "top_recordings()": charts.top_recordings(catalog),
         "bottom_recordings()": charts.bottom_recordings(catalog),
         "top_composers()": leaderboards.top_composers(catalog),
-        "top_performers(minimum => 2, num_entries => 3)": leaderboards.top_performers(catalog, 2, 3),
+        "top_performers(2, num_entries => 3)": leaderboards.top_performers(catalog, 2, 3),
         "song_history('INTERLUDE')": lookups.song_history(catalog, ["Interlude"]),
         "composer_popularity_change(9)": changes.composer_popularity_change(catalog, 9),
         "performer_popularity_change(3)": changes.performer_popularity_change(catalog, 3),
@@ -130,7 +131,7 @@ def test_sql_functions_match_the_python_reports_and_can_be_redefined(spark, awkw
     assert all(map(spark.catalog.tableExists, CATALOG_TABLES))
 
 
-def test_a_new_book_replaces_the_old_and_is_sliced_by_name_or_id(spark, store, awkward_dir, catalog_of):
+def test_the_book_is_sliced_by_name_or_id_and_replaced(spark, store, awkward_dir, catalog_of):
     first = jobs.publish_report_book(store, open_catalog(spark, awkward_dir))
     assert first.partitions("top_recordings") == ["1", "2", "3", "4", "5"]
     chart = first.read("top_recordings")
@@ -139,6 +140,7 @@ def test_a_new_book_replaces_the_old_and_is_sliced_by_name_or_id(spark, store, a
     by_name, by_id = (rows_of(book.slice_report(chart, measure=key)) for key in ("plays", 3))
     assert by_name == by_id == rows_of(first.read("top_recordings", [3]))
 
-    jobs.publish_report_book(store, catalog_of(**ONE_WORK, popularity_measure=[(1, 2, at(1), 5, 1)]))
+    smaller = catalog_of(**ONE_WORK, popularity_measure=[(1, 2, at(1), 5, 1)])
+    jobs.publish_report_book(store, smaller)
     assert store.latest().partitions("top_recordings") == ["2"]
     assert store.latest().partitions("top_composers") == []

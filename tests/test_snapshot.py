@@ -4,6 +4,7 @@ from ritornel import open_catalog
 from ritornel.crosscheck import statement
 from ritornel.plans.snapshot import jobs
 from ritornel.plans.snapshot.daily import DAY_FIGURES, DAY_KEY
+from ritornel.plans.snapshot.readings import append_measures
 from ritornel.schemas import POPULARITY_PAYLOAD
 from ritornel.sources.catalog_store import attach_folder, read_catalog
 from ritornel.sources.tables import scan_table, stream_table
@@ -37,6 +38,13 @@ def test_a_failure_skips_only_its_own_link(spark, store, folder_of):
     assert unanswered == [(4, 9, "d", "unknown_service"), (5, 2, "B", "no_payload")]
 
 
+def test_readings_without_a_date_column_are_of_now(spark, catalog_of):
+    undated = spark.sql("SELECT 7 AS recording_id, 1 AS pop_measure_type_id, 5 AS value")
+    readings = append_measures(catalog_of(), undated).popularity_measure
+    recent = readings.where("date BETWEEN localtimestamp() - INTERVAL 2 HOURS AND localtimestamp()")
+    assert rows_of(recent, *READING) == [(1, 7, 1, 5)]
+
+
 def test_batch_and_stream_take_over_from_each_other(spark, store, folder_of):
     first, late = (1, 1, "a", at(5), '{"rank": 10}'), (2, 1, "a", at(1), '{"rank": 20}')
     folder = folder_of(recording_source=[(7, 1, "a")], popularity_payload=[first])

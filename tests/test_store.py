@@ -20,7 +20,8 @@ from tests.tables import at
 
 
 def test_every_version_stays_readable(spark, store):
-    first = store.latest().publish("one", {"t": Append(spark.range(2)), "u": Append(spark.range(1))})
+    writes = {"t": Append(spark.range(2)), "u": Append(spark.range(1))}
+    first = store.latest().publish("one", writes)
     second = first.publish("two", {"t": Append(spark.range(5, 6))}, progress=7)
     second.publish("three", {"t": Replace(spark.range(9, 10))})
     contents = [rows_of(store.version(number).read("t")) for number in store.version_numbers()]
@@ -32,7 +33,8 @@ def test_every_version_stays_readable(spark, store):
 
 def test_replacing_partitions_leaves_the_other_files_alone(spark, store):
     def rows(*days):
-        return spark.createDataFrame([(day and date(2024, 1, day), len(days)) for day in days], "d date, n int")
+        dated = [(day and date(2024, 1, day), len(days)) for day in days]
+        return spark.createDataFrame(dated, "d date, n int")
 
     first = store.latest().publish("one", {"t": Append(rows(1, 2, 3, None), "d")})
     replaced = [date(2024, 1, 2), date(2024, 1, 3)]
@@ -40,6 +42,8 @@ def test_replacing_partitions_leaves_the_other_files_alone(spark, store):
     assert rows_of(second.read("t")) == [(date(2024, 1, 1), 4), (date(2024, 1, 2), 1), (None, 4)]
     untouched = [date(2024, 1, 1)]
     assert second.read("t", untouched).inputFiles() == first.read("t", untouched).inputFiles()
+    assert store.unused_folders(keep=2) == []
+    assert store.unused_folders() == [f"{store.root}/t/{first.segment}/d={day}" for day in replaced]
 
 
 def test_a_failing_table_keeps_the_others_invisible(spark, store):
@@ -47,6 +51,7 @@ def test_a_failing_table_keeps_the_others_invisible(spark, store):
     with pytest.raises(Exception, match="broken on purpose"):
         store.latest().publish("job", {"good": Append(spark.range(3)), "bad": Append(broken)})
     assert store.version_numbers() == []
+    assert any("/good/" in folder for folder in store.unused_folders())
 
 
 def test_the_second_of_two_concurrent_jobs_is_refused(spark, store):

@@ -26,7 +26,7 @@ NEW_READINGS = "SELECT * EXCLUDE (popularity_measure_id) FROM (${popularity_snap
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_batches_lateness_and_stops_do_not_matter(spark, awkward_store, awkward_dir, tmp_path, name):
+def test_lateness_and_stops_do_not_matter(spark, awkward_store, awkward_dir, tmp_path, name):
     job, table = STREAMS[name]
     lookups = [open_catalog(spark, awkward_dir)] if job.__module__ == rankings.__name__ else []
     shuffled = awkward_tables()[table.name]
