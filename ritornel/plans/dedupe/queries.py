@@ -83,7 +83,7 @@ def dedupe_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge recordings by their performers; show each one's survivor and all that it gathered."""
     merged, mapping = _merge_one(spark, data_dir, "recording")
     children = {
-        "num_credits": merged.recording_performer,
+        "num_credits": merged.recording_performer.distinct(),
         "num_links": merged.recording_source,
         "num_readings": merged.popularity_measure,
     }

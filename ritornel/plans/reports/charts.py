@@ -21,6 +21,7 @@ from ritornel.plans.reports.details import (
     performer_list,
 )
 from ritornel.schemas import MEASURE_DAY
+from ritornel.sources.scratch import materialize
 
 RANK = "service_rank_noties"
 CHART_COLUMNS = [
@@ -66,14 +67,22 @@ def latest_day_measures(readings: DataFrame) -> DataFrame:
     return readings.where((F.col("pop_date") == start.cast("date")) & (F.col("date") >= start))
 
 
-def chart_candidates(catalog: Catalog, readings: DataFrame) -> DataFrame:
-    """The dated readings that may enter a chart, as narrow rows without any text."""
+def eligible_recordings(catalog: Catalog) -> DataFrame:
+    """The ids of the recordings whose song and composer exist, and one of whose performers does."""
     performed = named_credits(catalog).select("recording_id").distinct()
-    recordings = attributed_recordings(catalog).join(performed, "recording_id", "semi")
-    dated = readings.dropna(subset="date").join(
-        measure_labels(catalog), "pop_measure_type_id", "semi"
-    )
-    return skew_join(dated, recordings, "recording_id", "semi").select(*ENTRY_COLUMNS)
+    attributed = attributed_recordings(catalog).select("recording_id")
+    return attributed.join(performed, "recording_id", "semi")
+
+
+def chart_candidates(catalog: Catalog, readings: DataFrame, eligible: DataFrame) -> DataFrame:
+    """The dated readings of ``eligible`` recordings on known measures, without any text.
+
+    For many days of readings, write ``eligible`` down first. Spark then knows its size before it
+    starts to shuffle them, and does not if it is small.
+    """
+    measures = measure_labels(catalog)
+    dated = readings.dropna(subset="date").join(measures, "pop_measure_type_id", "semi")
+    return skew_join(dated, eligible, "recording_id", "semi").select(*ENTRY_COLUMNS)
 
 
 def describe_entries(catalog: Catalog, entries: DataFrame, per_measure: int) -> DataFrame:
@@ -97,7 +106,8 @@ def describe_entries(catalog: Catalog, entries: DataFrame, per_measure: int) ->
 
 def latest_chart(catalog: Catalog, order: Sequence[Column | str], limit: int) -> DataFrame:
     """The first ``limit`` readings per measure on the latest day, by service name and then rank."""
-    candidates = chart_candidates(catalog, latest_day_measures(catalog.popularity_measure))
+    readings = latest_day_measures(catalog.popularity_measure)
+    candidates = chart_candidates(catalog, readings, eligible_recordings(catalog))
     entries = top_k(candidates, ["pop_measure_type_id"], order, limit, RANK)
     described = describe_entries(catalog, entries, limit)
     return described.orderBy(fold("service_name"), RANK, "pop_measure_type_id")
@@ -116,9 +126,21 @@ def bottom_recordings(catalog: Catalog, limit: int = 10) -> DataFrame:
 def daily_rank(catalog: Catalog) -> DataFrame:
     """Every reading's place in its day's chart, from the top and from the bottom.
 
-    The older reading wins a tie in both directions, so neither is the reverse of the other.
+    The older reading wins a tie in both directions. The order from the bottom is therefore the
+    reverse of that from the top with each run of ties turned back, and one sort serves both.
     """
-    ranked = chart_candidates(catalog, catalog.popularity_measure)
-    for name, order in (("top_rank", highest_first()), ("bottom_rank", lowest_first())):
-        ranked = rank_in_groups(ranked, MEASURE_DAY, order, name).drop("group_size")
-    return ranked
+    eligible = materialize(eligible_recordings(catalog))
+    candidates = chart_candidates(catalog, catalog.popularity_measure, eligible)
+    ranked = rank_in_groups(candidates, MEASURE_DAY, highest_first(), "top_rank").selectExpr(
+        "*", "value IS NULL AS unknown", "coalesce(value, 0) AS level"
+    )
+    tie = [*MEASURE_DAY, "unknown", "level"]
+    runs = (
+        ranked.groupBy(*tie)
+        .agg(F.min("top_rank").alias("run_start"), F.max("top_rank").alias("run_end"))
+        .where("run_start < run_end")
+    )
+    turned_back = "coalesce(run_start + run_end - top_rank, top_rank)"
+    return skew_join(ranked, runs, tie, "left").selectExpr(
+        *ENTRY_COLUMNS, "top_rank", f"group_size + 1 - {turned_back} AS bottom_rank"
+    )

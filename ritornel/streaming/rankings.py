@@ -28,12 +28,14 @@ def stream_daily_charts(
     The best of all readings are among the stored entries and the best of the batch, so only those
     few are ranked again.
     """
+    eligible = materialize(charts.eligible_recordings(catalog))
 
     def best(rows: DataFrame) -> DataFrame:
         return top_k(rows, MEASURE_DAY, charts.highest_first(), limit, charts.RANK)
 
     def apply_batch(version: Version, batch: DataFrame) -> Version:
-        entries, num_entries = materialize_counted(best(charts.chart_candidates(catalog, batch)))
+        candidates = charts.chart_candidates(catalog, batch, eligible)
+        entries, num_entries = materialize_counted(best(candidates))
         described = charts.describe_entries(catalog, entries.drop(charts.RANK), num_entries)
         merged = best(version.union_stored(DAILY_CHARTS, described))
         return version.publish(DAILY_CHARTS, {DAILY_CHARTS: Replace(merged)})
