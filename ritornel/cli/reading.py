@@ -10,7 +10,7 @@ from ritornel.plans.models import composers, forecast, imputation, matching, sha
 from ritornel.plans.network import communities, distance, influence
 from ritornel.plans.quality import coverage, links
 from ritornel.plans.reports import changes, charts, leaderboards, lookups
-from ritornel.plans.reports.book import slice_report
+from ritornel.plans.reports.book import CHAPTERS, read_report, slice_report
 from ritornel.plans.reports.sql_functions import register_reports
 from ritornel.plans.trends import comparisons, curves, movements, summaries
 from ritornel.sources.catalog_store import open_catalog
@@ -122,7 +122,8 @@ def run_show(
     if table not in published.tables:
         raise SystemExit(f"No table {table}. There are: {', '.join(sorted(published.tables))}")
     chosen = measure_name if measure is None else measure
-    _deliver(slice_report(published.read(table), service_name, chosen), rows, save_to)
+    whole = read_report(published, table) if table in CHAPTERS else published.read(table)
+    _deliver(slice_report(whole, service_name, chosen), rows, save_to)
 
 
 def run_versions(spark: SparkSession, store: str) -> None:

@@ -1,6 +1,8 @@
 """The report book: all standing reports on one catalog, each cut by measure."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,19 +14,27 @@ from ritornel.plans.reports import changes, charts, leaderboards, lookups
 from ritornel.plans.reports.details import measure_labels
 from ritornel.session import run_together
 from ritornel.sources.scratch import materialize
+from ritornel.sources.store import Version
 
 MEASURE = "pop_measure_type_id"
 _LABELS = ["measure_type", "service_name"]
 
-# Each report of the book, and its main figure.
-FIGURES = {
-    "top_recordings": "value",
-    "bottom_recordings": "value",
-    "top_composers": "avg_popularity",
-    "top_performers": "avg_popularity",
-    "song_history": "popularity_value",
-    "changes_for_all_measures": "avg_change",
-    "biggest_movers": "avg_change",
+
+class Chapter(NamedTuple):
+    """A report of the book: its main figure, and the SQL expression that orders its slices."""
+
+    figure: str
+    order: str
+
+
+CHAPTERS = {
+    "top_recordings": Chapter("value", charts.RANK),
+    "bottom_recordings": Chapter("value", charts.RANK),
+    "top_composers": Chapter("avg_popularity", "source_rank"),
+    "top_performers": Chapter("avg_popularity", "source_rank"),
+    "song_history": Chapter("popularity_value", "date"),
+    "changes_for_all_measures": Chapter("avg_change", "struct(entity, -avg_change, entity_id)"),
+    "biggest_movers": Chapter("avg_change", "position"),
 }
 
 
@@ -33,13 +43,15 @@ def report_book(
 ) -> dict[str, DataFrame]:
     """The reports by name, each row labelled with its measure's id, name and service.
 
-    The four reports on all history share a single pass over the readings.
+    The four reports on all history share one pass over the readings, and the two charts another.
     """
-    series = materialize(summarize_series(catalog.popularity_measure))
+    shared = summarize_series(catalog.popularity_measure), charts.latest_candidates(catalog)
+    series, candidates = run_together(catalog.spark, materialize, shared)
     labels = measure_labels(catalog, "left")
+    chart = partial(charts.latest_chart, catalog, limit=limit, candidates=candidates)
     plans = {
-        "top_recordings": lambda: charts.latest_chart(catalog, charts.highest_first(), limit),
-        "bottom_recordings": lambda: charts.latest_chart(catalog, charts.lowest_first(), limit),
+        "top_recordings": lambda: chart(charts.highest_first()),
+        "bottom_recordings": lambda: chart(charts.lowest_first()),
         "top_composers": lambda: leaderboards.top_composers(catalog, limit=limit, series=series),
         "top_performers": lambda: leaderboards.top_performers(catalog, limit=limit, series=series),
         "song_history": lambda: lookups.song_history(catalog, titles),
@@ -54,6 +66,11 @@ def report_book(
     return dict(zip(plans, run_together(catalog.spark, labelled, plans)))
 
 
+def read_report(version: Version, name: str) -> DataFrame:
+    """A report of a published book, by measure and in its own order."""
+    return version.read(name).orderBy(MEASURE, F.expr(CHAPTERS[name].order))
+
+
 def slice_report(
     report: DataFrame, service: str | None = None, measure: str | int | None = None
 ) -> DataFrame:
@@ -73,7 +90,7 @@ def table_of_contents(reports: Mapping[str, DataFrame]) -> DataFrame:
             F.lit(name).alias("report"),
             MEASURE,
             *_LABELS,
-            F.col(FIGURES[name]).cast("double").alias("figure"),
+            F.col(CHAPTERS[name].figure).cast("double").alias("figure"),
         )
         for name, report in reports.items()
     )

@@ -77,21 +77,22 @@ def _as_entity(rows: DataFrame, entity: str, *others: Column | str) -> DataFrame
 
 def entity_changes(catalog: Catalog, entities: Sequence[str], series: DataFrame) -> DataFrame:
     """The mean change per measure of composers, performers or both, in one pass over ``series``."""
-    weighted = recording_songs(catalog).join(_weights(catalog), "recording_id")
+    changes = _recording_changes(series).join(_weights(catalog), "recording_id")
+    recordings = recording_songs(catalog)
+    if "performer" in entities:
+        changes = changes.join(recordings, "recording_id", "semi")
     works = {
-        "composer": weighted.dropna(subset="composer_id"),
-        "performer": skew_join(catalog.recording_performer, weighted, "recording_id"),
+        "composer": recordings.dropna(subset="composer_id"),
+        "performer": catalog.recording_performer,
     }
-    owners = union_all(
-        _as_entity(works[entity], entity, "recording_id", "weight") for entity in entities
-    )
+    owners = union_all(_as_entity(works[entity], entity, "recording_id") for entity in entities)
     names = union_all(
         _as_entity(catalog.table(entity), entity, F.col(f"{entity}_name").alias("entity_name"))
         for entity in entities
     )
     dates = F.min("min_date").alias("min_date"), F.max("max_date").alias("max_date")
     return (
-        skew_join(_recording_changes(series), owners, "recording_id")
+        skew_join(changes, owners, "recording_id")
         .groupBy("entity", "entity_id", "pop_measure_type")
         .agg(*dates, *_weighted_change())
         .join(names, ["entity", "entity_id"])

@@ -5,15 +5,13 @@ readings that can be fully described take part: their song, composer, measure an
 exist, and so must one of their performers.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ritornel.catalog import Catalog
 from ritornel.functions.text import fold
 from ritornel.operators.joins import skew_join
-from ritornel.operators.ranking import rank_in_groups, top_k
+from ritornel.operators.ranking import Order, rank_in_groups, top_k
 from ritornel.plans.reports.details import (
     attributed_recordings,
     measure_labels,
@@ -41,12 +39,12 @@ ENTRY_COLUMNS = ["popularity_measure_id", *MEASURE_DAY, "recording_id", "value"]
 MAX_BROADCAST_ENTRIES = 5_000
 
 
-def highest_first(*tie_breaks: str) -> list[Column | str]:
+def highest_first(*tie_breaks: str) -> Order:
     """Chart order from the top. Null values come last, and the older reading wins what ties."""
     return [F.desc_nulls_last("value"), *tie_breaks, "popularity_measure_id"]
 
 
-def lowest_first() -> list[Column | str]:
+def lowest_first() -> Order:
     """Chart order from the bottom. Null values come first, and the older reading wins a tie."""
     return [F.asc_nulls_first("value"), "popularity_measure_id"]
 
@@ -104,10 +102,17 @@ def describe_entries(catalog: Catalog, entries: DataFrame, per_measure: int) ->
     )
 
 
-def latest_chart(catalog: Catalog, order: Sequence[Column | str], limit: int) -> DataFrame:
-    """The first ``limit`` readings per measure on the latest day, by service name and then rank."""
+def latest_candidates(catalog: Catalog) -> DataFrame:
+    """The readings that may enter the latest day's charts."""
     readings = latest_day_measures(catalog.popularity_measure)
-    candidates = chart_candidates(catalog, readings, eligible_recordings(catalog))
+    return chart_candidates(catalog, readings, eligible_recordings(catalog))
+
+
+def latest_chart(
+    catalog: Catalog, order: Order, limit: int, candidates: DataFrame | None = None
+) -> DataFrame:
+    """The first ``limit`` of the ``latest_candidates`` per measure, by service name and rank."""
+    candidates = latest_candidates(catalog) if candidates is None else candidates
     entries = top_k(candidates, ["pop_measure_type_id"], order, limit, RANK)
     described = describe_entries(catalog, entries, limit)
     return described.orderBy(fold("service_name"), RANK, "pop_measure_type_id")

@@ -96,7 +96,7 @@ def measure_details(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_report_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the report book, and list the slices that it holds."""
     version = jobs.publish_report_book(Store.temporary(spark), open_catalog(spark, data_dir))
-    return book.table_of_contents({name: version.read(name) for name in book.FIGURES})
+    return book.table_of_contents({name: version.read(name) for name in book.CHAPTERS})
 
 
 def sql_reports(spark: SparkSession, data_dir: str) -> DataFrame:

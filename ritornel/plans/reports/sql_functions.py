@@ -7,6 +7,8 @@ After ``register_reports``, a report is a table function::
 
 The functions only filter and rank views of the same plans that the Python reports use. Spark
 inlines their arguments, so a measure filter reaches the scan and a limit cuts before the shuffle.
+On a very large catalog, prefer the Python ``song_history``: a function cannot first find out that a
+title has few recordings, so the one here shuffles the readings.
 """
 
 from ritornel.catalog import Catalog

@@ -1,8 +1,8 @@
 """The maintenance cycle: merge, fill missing composers, and merge what the filling added.
 
-The first two steps are saved in a private store below the catalog's, named after the version that
-the cycle started from. A stopped cycle goes on from the last saved step, readers see only the final
-catalog, and the readings are rewritten once for both merges.
+The first two steps are saved in the work area of the version that the cycle started from. A stopped
+cycle goes on from the last saved step unless another job has published since, readers see only the
+final catalog, and the readings are rewritten once for both merges.
 """
 
 from pyspark.sql import DataFrame
@@ -25,7 +25,7 @@ def maintain_catalog(store: Store, searches: DataFrame) -> Version:
     """Run the cycle, or what is left of a stopped one, and publish the outcome as one version."""
     version = store.latest()
     stored = read_catalog(version)
-    steps = Store(store.spark, f"{store.root}/_maintenance/from-{version.number}").latest()
+    steps = store.work_area(version.number).latest()
 
     if MERGE_REPORT not in steps.tables:
         merge = dedupe_catalog(stored.with_last_ids("composer_id"))

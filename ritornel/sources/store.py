@@ -120,15 +120,20 @@ class Store:
         name = files.last_name(self.spark, f"{self.root}/_versions/*.json")
         return self.version(int(name.removesuffix(".json"))) if name else Version(self, 0)
 
+    def work_area(self, number: int) -> Store:
+        """A private store for the steps of a long job that starts from that version."""
+        return Store(self.spark, f"{self.root}/_work/{number}")
+
     def unused_folders(self, keep: int = 1) -> list[str]:
-        """The table folders that none of the newest ``keep`` versions needs.
+        """The folders that none of the newest ``keep`` versions needs.
 
         They are only listed. Those of a job that is running right now are among them.
         """
         if keep < 1:
             raise ValueError("The latest version must be kept.")
         kept = [self.version(number).tables for number in self.version_numbers()[-keep:]]
-        unused = []
+        areas = set(files.list_names(self.spark, f"{self.root}/_work"))
+        unused = [self.work_area(int(area)).root for area in areas - {str(self.latest().number)}]
         for name in files.list_names(self.spark, self.root):
             used = {part for tables in kept if name in tables for part in tables[name]["folders"]}
             used_in_part = {part.partition("/")[0] for part in used} - used
@@ -139,7 +144,7 @@ class Store:
                     entries = files.list_names(self.spark, f"{base}/{segment}")
                     parts = [f"{segment}/{entry}" for entry in entries if "=" in entry]
                 unused += [f"{base}/{part}" for part in parts if part not in used]
-        return unused
+        return sorted(unused)
 
 
 @dataclass(frozen=True)

@@ -140,6 +140,7 @@ def test_a_stopped_cycle_resumes_and_equals_its_three_jobs(
     dedupe(stepwise)
     backfill.backfill_composers(stepwise, searches)
     assert contents(cycled) == contents(dedupe(stepwise))
+    assert awkward_store.work_area(1).root in awkward_store.unused_folders()
     assert cycled.read(backfill.BACKFILL_METRICS).first().found_composer > 0
 
 

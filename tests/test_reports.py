@@ -134,7 +134,10 @@ def test_sql_functions_match_the_reports_and_can_be_redefined(spark, awkward_dir
 def test_the_book_is_sliced_by_name_or_id_and_replaced(spark, store, awkward_dir, catalog_of):
     first = jobs.publish_report_book(store, open_catalog(spark, awkward_dir))
     assert first.partitions("top_recordings") == ["1", "2", "3", "4", "5"]
-    chart = first.read("top_recordings")
+    chart = book.read_report(first, "top_recordings")
+    places = chart.select("pop_measure_type_id", charts.RANK).collect()
+    assert places == sorted(places)
+    assert not any(book.read_report(first, name).isEmpty() for name in book.CHAPTERS)
     of_service = rows_of(book.slice_report(chart, service="lambda"))
     assert of_service == rows_of(chart.where("pop_measure_type_id IN (3, 4)"))
     by_name, by_id = (rows_of(book.slice_report(chart, measure=key)) for key in ("plays", 3))
