@@ -40,7 +40,8 @@ STREAMS = {
 def _announce(version: Version, *summaries: str) -> None:
     print(f"{version.store.root} is at version {version.number}")
     for table in summaries:
-        version.read(table).show(truncate=False)
+        summary = version.read(table)
+        summary.orderBy(*summary.columns).show(truncate=False)
 
 
 def run_create(

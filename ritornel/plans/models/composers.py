@@ -2,7 +2,8 @@
 
 The number of composers grows with the catalog, so the model is a table and not a weight matrix.
 Each clue, be it a title, a word of one or a performer, votes for the composer whom it occurred
-with most. A catalog number or a rare title is nearly always right and outweighs many common words.
+with most, by how much more often it is right than that composer's share of all songs. A catalog
+mark or a rare title thus decides, and common words say nothing even if one composer dominates.
 """
 
 from pyspark.sql import DataFrame
@@ -15,13 +16,13 @@ from ritornel.operators.joins import skew_join
 from ritornel.operators.merging import remap_foreign_key
 from ritornel.plans.dedupe.stages import name_mapping
 from ritornel.plans.reports.details import named_credits
-from ritornel.sources.scratch import materialize
+from ritornel.sources.scratch import materialize, materialize_observed
 
 # How many unseen songs by others each kind of clue is assumed to have. Performers play the works
 # of many composers, so they need more agreeing songs before they are believed.
 DOUBT = {"title": 0.5, "word": 0.5, "performer": 3.0}
 
-# A clue's vote is its precision to this power.
+# A clue's vote is its gain in precision to this power, so one sure clue beats several vague ones.
 VOTE_POWER = 3
 
 # The weight of the vote for "somebody else", which keeps a lone weak clue from looking certain.
@@ -33,14 +34,19 @@ def predict_missing_composers(catalog: Catalog, hold_out_every: int = 7) -> Data
 
     Composers of one name are one label, their lowest id. Labelled songs whose id is a multiple of
     ``hold_out_every`` are not learned from, so their rows show how well the model does. A song
-    without any known clue gets the most common label, with a confidence of 0.
+    without any telling clue gets the most common label, with a confidence of 0.
     """
-    songs = materialize(_split_songs(catalog, hold_out_every))
-    clues = materialize(skew_join(_clues(catalog), songs, "song_id"))
     is_training = F.col("split") == "train"
-    votes = skew_join(clues.where(~is_training), _learn(clues.where(is_training)), ["kind", "clue"])
+    songs, seen = materialize_observed(
+        _split_songs(catalog, hold_out_every), num_training=F.count_if(is_training)
+    )
+    labels = songs.where(is_training).groupBy("label").count()
+    shares = labels.selectExpr("label AS candidate", f"count / {seen['num_training']} AS share")
+    clues = materialize(skew_join(_clues(catalog), songs, "song_id"))
+    model = _learn(clues.where(is_training), shares)
     predictions = (
-        votes.groupBy("song_id", "candidate")
+        skew_join(clues.where(~is_training), model, ["kind", "clue"])
+        .groupBy("song_id", "candidate")
         .agg(F.round(F.sum("vote"), 12).alias("support"))
         .groupBy("song_id")
         .agg(
@@ -48,8 +54,7 @@ def predict_missing_composers(catalog: Catalog, hold_out_every: int = 7) -> Data
             F.expr(f"round(max(support) / (sum(support) + {ABSTENTION}D), 6) AS confidence"),
         )
     )
-    label_counts = songs.where(is_training).groupBy("label").count()
-    commonest = label_counts.agg(F.expr("min_by(label, struct(-count, label))")).scalar()
+    commonest = labels.agg(F.expr("min_by(label, struct(-count, label))")).scalar()
     return (
         songs.where(~is_training)
         .join(predictions, "song_id", "left")
@@ -90,15 +95,20 @@ def _clues(catalog: Catalog) -> DataFrame:
     return union_all(rows.withColumn("kind", F.lit(kind)) for kind, rows in clues.items())
 
 
-def _learn(clues: DataFrame) -> DataFrame:
-    """Each clue's ``candidate`` and the weight of its ``vote``."""
+def _learn(clues: DataFrame, shares: DataFrame) -> DataFrame:
+    """Each telling clue's ``candidate`` and the weight of its ``vote``."""
     doubt = F.coalesce(*(F.when(F.col("kind") == kind, songs) for kind, songs in DOUBT.items()))
-    return (
+    favourites = (
         clues.groupBy("kind", "clue", "label")
         .count()
         .groupBy("kind", "clue")
         .agg(
             F.expr("min_by(label, struct(-count, label)) AS candidate"),
-            F.pow(F.max("count") / (F.sum("count") + doubt), VOTE_POWER).alias("vote"),
+            (F.max("count") / (F.sum("count") + doubt)).alias("precision"),
         )
     )
+    return (
+        skew_join(favourites, shares, "candidate")
+        .where("precision > share")
+        .withColumn("vote", F.expr(f"pow((precision - share) / (1 - share), {VOTE_POWER})"))
+    )

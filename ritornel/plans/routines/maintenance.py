@@ -6,7 +6,6 @@ final catalog, and the readings are rewritten once for both merges.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ritornel.catalog import Catalog
 from ritornel.operators.merging import chain_mappings, remap_foreign_key
@@ -71,8 +70,8 @@ def _chained_mappings(steps: Version, second: Merge) -> dict[str, DataFrame]:
 
 
 def _cycle_records(steps: Version, second: Merge) -> dict[str, Write]:
-    first_report = steps.read(MERGE_REPORT).withColumn("merge_no", F.lit(1))
-    second_report = second.report().withColumn("merge_no", F.lit(2))
+    first_report = steps.read(MERGE_REPORT).selectExpr("1 AS merge_no", "*")
+    second_report = second.report().selectExpr("2 AS merge_no", "*")
     return {
         MERGE_REPORT: Replace(first_report.unionByName(second_report)),
         **{name: Replace(steps.read(name)) for name in (BACKFILL_OUTCOMES, BACKFILL_METRICS)},

@@ -39,7 +39,8 @@ def apply_payloads(version: Version, landed: DataFrame) -> tuple[Catalog, dict[s
 def take_snapshot(store: Store, landed: DataFrame) -> Version:
     """Append the readings of newly landed payloads, and list the links that got none."""
     version = store.latest()
-    catalog, side_tables = apply_payloads(version, landed)
+    recent = SNAPSHOT_LEDGER.from_first_unseen(version, landed)
+    catalog, side_tables = apply_payloads(version, recent)
     unanswered = readings.unanswered_links(catalog.recording_source, landed)
     side_tables[UNANSWERED_LINKS] = Replace(unanswered)
     return write_catalog(version, "snapshot", catalog, side_tables)

@@ -3,8 +3,10 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ritornel.functions.dates import day_of
+from ritornel.operators.joins import skew_join
 from ritornel.sources.scratch import materialize
 from ritornel.sources.store import Append, Version, Write
 
@@ -21,12 +23,19 @@ class Ledger:
 
     It is published together with the job's output, so a response is either counted and listed or
     neither. Lateness has no bound, so no id may be forgotten; but copies share their
-    ``fetched_at``, so only the days of the responses at hand are ever read.
+    ``fetched_at``, so a batch is checked against its own days only.
     """
 
     table: str
     id_column: str
 
+    def from_first_unseen(self, version: Version, landed: DataFrame) -> DataFrame:
+        """Leave out what was fetched before the earliest new response, without reading a body."""
+        if self.table not in version.tables:
+            return landed
+        new = skew_join(landed, version.read(self.table), self.id_column, "anti")
+        return landed.where(F.col("fetched_at") >= new.agg(F.min("fetched_at")).scalar())
+
     def unseen(self, version: Version, responses: DataFrame) -> DataFrame:
         """Those of the distinct responses that no earlier run has handled, written down."""
         responses = materialize(responses)

@@ -3,5 +3,6 @@
 Nothing bounds how late a row may arrive, so no job uses a watermark or drops a row. What must be
 remembered per track or series is kept in the stored table itself, as aggregates that a batch can be
 merged into. Unlike operator state, those are combined before the shuffle and take no executor
-memory between batches.
+memory between batches. The tables without a day are written anew by each batch, which suits
+batches that touch much of them, as a crawl or a daily snapshot does.
 """

@@ -44,6 +44,25 @@ def test_composers_are_predicted_well_without_seeing_the_answers(sample):
     assert set(rows_of(predictions, *outcome)) <= set(again)
 
 
+def test_a_catalog_mark_outweighs_common_words_and_a_performer_helps_without_title(catalog_of):
+    marks = {1: "KÖV", 2: "HWV", 3: "RV"}
+    trained = [number for number in range(1, 40) if number % 7]
+    composer_of = {number: 1 if number < 5 else 2 if number < 10 else 3 for number in trained}
+    catalog = catalog_of(
+        composer=list(marks.items()),
+        performer=[(1, "Specialist"), (2, "SPECIALIST")],
+        song=[
+            *((n, own, f"Sonata in C major, {marks[own]} {n}") for n, own in composer_of.items()),
+            (70, 1, "sonata in c major, kov 70"),
+            (77, 2, None),
+        ],
+        recording=[(5, 5), (6, 6), (77, 77), (99, 404)],
+        recording_performer=[(5, 1), (6, 1), (77, 2), (77, 404), (99, 1)],
+    )
+    found = rows_of(composers.predict_missing_composers(catalog).drop("confidence"))
+    assert found == [(70, "test", 1, 1), (77, "test", 2, 2)]
+
+
 def test_a_song_without_clues_gets_the_commonest_composer_if_there_is_one(catalog_of):
     songs = [(1, 3, "a"), (2, 2, "b"), (3, 1, "c"), (4, None, None), (5, 99, "dangling")]
     catalog = catalog_of(composer=[(1, "Rare"), (2, "Éa"), (3, "EA")], song=songs)
@@ -66,6 +85,19 @@ def test_forecasts_beat_the_previous_value_without_seeing_their_day(sample):
     assert unmoved == pytest.approx([row[5] for row in rows if row[2] == first_day])
 
 
+def test_the_day_after_a_spike_is_forecast_at_the_usual_level(catalog_of):
+    readings = [
+        (100 * series + day, 1, at(day), 1000 if (day + series) % 23 == 0 else 100, series)
+        for series in range(46)
+        for day in range(1, 31)
+    ]
+    ignored = [(-1, 1, None, 5, 1), (-2, 1, at(30, 1), None, 1), (-3, 1, at(35), -7, 1)]
+    catalog = catalog_of(popularity_measure=readings + ignored)
+    forecasts = forecast.forecast_popularity(catalog.popularity_measure).collect()
+    after_spikes = [row.forecast for row in forecasts if row.previous == 1000]
+    assert len(forecasts) == 46 * 7 and after_spikes == pytest.approx([100] * 14, rel=0.05)
+
+
 def test_forecasts_stay_finite_and_fall_back_on_the_previous_value(spark, awkward_dir, catalog_of):
     erratic = open_catalog(spark, awkward_dir).popularity_measure
     wild = forecast.forecast_popularity(erratic).collect()

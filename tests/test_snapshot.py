@@ -59,6 +59,16 @@ def test_batch_and_stream_take_over_from_each_other(spark, store, folder_of):
     assert readings == [(1, 7, 1, 10), (2, 7, 1, 20)]
 
 
+def test_a_later_run_takes_late_payloads_and_no_others(spark, store, folder_of):
+    payloads = [(day, 1, "a", at(day), f'{{"rank": {day}}}') for day in (1, 3, 2)]
+    folder = folder_of(recording_source=[(7, 1, "a")])
+    attach_folder(store, folder)
+    for arrived in (payloads[:2], payloads[2:]):
+        land(folder, "popularity_payload", arrived)
+        version = jobs.take_snapshot(store, scan_table(spark, folder, POPULARITY_PAYLOAD))
+    assert rows_of(version.written("popularity_measure"), *READING) == [(3, 7, 1, 2)]
+
+
 def test_the_daily_table_does_not_depend_on_loads_or_stops(spark, store, awkward_dir):
     readings = open_catalog(spark, awkward_dir).popularity_measure
     with stopped_at_commit(after=True):
