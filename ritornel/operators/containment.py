@@ -15,12 +15,12 @@ def largest_supersets(members: DataFrame, group: str, set_id: str, member: str)
     A target is never mapped away, since whatever contained it would have been a better target.
 
     A group may be huge, so its sets are not compared pair by pair. Equal sets are collapsed first,
-    and each remaining set is tried only against the larger sets that hold its rarest member. No
-    set is ever gathered into one row.
+    and each remaining set is tried only against the larger sets that hold its rarest member and
+    whose ``mask``, one hashed bit per member, covers its own. No set is ever gathered into one row.
     """
     members = materialize(members.select(group, set_id, member).toDF("group", "set_id", "member"))
     sets = materialize(_first_equal_sets(members))
-    distinct_sets = sets.where(F.col("set_id") == F.col("first_id")).select("set_id", "size")
+    distinct_sets = sets.where(F.col("set_id") == F.col("first_id")).drop("first_id")
     postings = materialize(skew_join(members, distinct_sets, "set_id"))
     best = (
         _contained(_candidates(postings), postings)
@@ -35,32 +35,36 @@ def _first_equal_sets(members: DataFrame) -> DataFrame:
     """Each set's size and the lowest id of an equal set, told by a 128-bit fingerprint."""
     sets = members.groupBy("group", "set_id").agg(
         F.count("*").alias("size"),
+        F.expr("bit_or(shiftleft(1L, pmod(hash(member), 64)))").alias("mask"),
         F.bit_xor(F.xxhash64(F.lit(1), "member")).alias("high_bits"),
         F.bit_xor(F.xxhash64(F.lit(2), "member")).alias("low_bits"),
     )
     content = ["group", "size", "high_bits", "low_bits"]
     firsts = sets.groupBy(*content).agg(F.min("set_id").alias("first_id"))
-    return skew_join(sets, firsts, content).select("set_id", "size", "first_id")
+    return skew_join(sets, firsts, content).select("set_id", "size", "mask", "first_id")
 
 
 def _candidates(postings: DataFrame) -> DataFrame:
-    """Pair each set with the larger sets that hold its rarest member."""
+    """Pair each set with the larger sets that hold its rarest member and cover its mask."""
     usage = postings.groupBy("group", "member").agg(
         F.count("*").alias("num_sets"), F.max("size").alias("largest")
     )
     probes = (
         skew_join(postings, usage, ["group", "member"])
-        .groupBy("group", "set_id", "size")
+        .groupBy("group", "set_id", "size", "mask")
         .agg(
             F.min_by("member", F.struct("num_sets", "member")).alias("member"),
             F.min("largest").alias("largest_possible"),
         )
         .where(F.col("largest_possible") > F.col("size"))
     )
-    holders = postings.withColumnsRenamed({"set_id": "larger_id", "size": "larger_size"})
+    holders = postings.withColumnsRenamed(
+        {"set_id": "larger_id", "size": "larger_size", "mask": "larger_mask"}
+    )
     return (
         skew_join(holders, probes, ["group", "member"])
         .where(F.col("larger_size").between(F.col("size") + 1, F.col("largest_possible")))
+        .where("(mask & larger_mask) = mask")
         .select("set_id", "size", "larger_id", "larger_size")
     )
 

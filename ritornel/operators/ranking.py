@@ -3,7 +3,7 @@
 A window sends each group to a single task, and one measure's readings of one day are already too
 many for that. These operators cut the sorted rows into slices of even size instead, work within
 each slice, and add what the earlier slices hold. The slices are written down, because a sort that
-is run again may cut elsewhere.
+is run again may cut elsewhere. Rows that tie share a slice, so an order should leave few ties.
 """
 
 from collections.abc import Sequence

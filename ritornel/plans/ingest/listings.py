@@ -3,7 +3,7 @@
 The ``*_to_load`` functions return screened staged tracks, one per recording to be made.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ritornel.functions.json_bodies import is_good
@@ -26,14 +26,16 @@ def find_playlists(crawl: DataFrame, word: str) -> DataFrame:
     )
 
 
-def _listed_ids(responses: DataFrame, ids: Column | str) -> DataFrame:
-    return responses.select(F.explode(ids).alias("request_key")).dropna()
+def _listed_ids(responses: DataFrame, ids: str, listed_by: str = "request_key") -> DataFrame:
+    """Each non-null id of a list as the ``request_key`` to look up, and who it is ``listed_by``."""
+    listed = responses.select(F.explode(ids).alias("id"), listed_by)
+    return listed.toDF("request_key", "listed_by").dropna()
 
 
 def expand_albums(album_ids: DataFrame, crawl: DataFrame) -> DataFrame:
     """The track ids of the listed albums, again for each time that an album is listed."""
     albums = skew_join(album_ids, newest_responses(crawl, "album"), "request_key")
-    return _listed_ids(albums, "body.tracks.data.id")
+    return _listed_ids(albums, "body.tracks.data.id", "listed_by")
 
 
 def charted_track_ids(crawl: DataFrame) -> DataFrame:
@@ -45,7 +47,8 @@ def charted_track_ids(crawl: DataFrame) -> DataFrame:
 
 def playlist_track_ids(crawl: DataFrame) -> DataFrame:
     """The distinct track ids on all pages of all playlists."""
-    return _listed_ids(newest_responses(crawl, "playlist_page"), "body.items.track.id").distinct()
+    listed = _listed_ids(newest_responses(crawl, "playlist_page"), "body.items.track.id")
+    return listed.select("request_key").distinct()
 
 
 def missing_requests(crawl: DataFrame) -> DataFrame:
@@ -55,11 +58,12 @@ def missing_requests(crawl: DataFrame) -> DataFrame:
         "chart_track": charted_track_ids(crawl),
         "playlist_track": playlist_track_ids(crawl),
     }
-    wanted = union_all(ids.select(F.lit(kind).alias("kind"), "*") for kind, ids in listed.items())
+    wanted = union_all(ids.withColumn("kind", F.lit(kind)) for kind, ids in listed.items())
     answers = crawl.where(F.col("kind").isin(*listed)).groupBy("kind", "request_key")
     tried = answers.agg(F.bool_or(is_good(F.col("body"))).alias("usable"))
     return (
-        wanted.distinct()
+        wanted.select("kind", "request_key")
+        .distinct()
         .join(tried, ["kind", "request_key"], "left")
         .where("usable IS NOT TRUE")
         .selectExpr("kind", "request_key", "nvl2(usable, 'failed', 'never_fetched') AS status")

@@ -10,7 +10,8 @@ from ritornel.plans.ingest.resolving import resolve_performers
 from ritornel.schemas import TRACK
 
 # Ids follow this order, so loading the same tracks into the same catalog gives the same ids.
-_LOAD_ORDER = [*TRACK, "request_key", "title", "performers"]
+# Only copies from one response can tie in it, however many charts list a track.
+_LOAD_ORDER = [*TRACK, "request_key", "listed_by", "title", "performers"]
 _TRACK_IDS = ("composer_id", "song_id", "recording_id")
 
 
@@ -22,7 +23,8 @@ def load_tracks(catalog: Catalog, tracks: DataFrame, reuse_performers: bool = Fa
     """
     catalog = catalog.with_last_ids(*_TRACK_IDS, "performer_id")
     before = {column: catalog.last_ids[column] for column in _TRACK_IDS}
-    numbered, num_tracks = number_rows(tracks, _LOAD_ORDER, "track_no")
+    order = [column for column in _LOAD_ORDER if column in tracks.columns]
+    numbered, num_tracks = number_rows(tracks, order, "track_no")
     loaded = numbered.withColumns(
         {column: F.col("track_no") + last_id for column, last_id in before.items()}
     ).withColumn("composer_id", F.expr("nvl2(composer_name, composer_id, NULL)"))

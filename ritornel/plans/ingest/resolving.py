@@ -58,7 +58,7 @@ def resolve_recordings(catalog: Catalog, tracks: DataFrame) -> tuple[Catalog, Da
     catalog = catalog.with_last_ids("recording_id")
     lowest = F.min("recording_id").alias("existing_id")
     stored = catalog.recording.groupBy(*_SONG_AND_DATE).agg(lowest)
-    keys = tracks.select(*TRACK, *_SONG_AND_DATE)
+    keys = tracks.select(*TRACK, *_SONG_AND_DATE, "request_key")
     looked_up = materialize(skew_join(keys, stored, _SONG_AND_DATE, "left"))
     dated = looked_up.where("recorded_date IS NOT NULL")
     undated = looked_up.where("recorded_date IS NULL")
@@ -66,13 +66,15 @@ def resolve_recordings(catalog: Catalog, tracks: DataFrame) -> tuple[Catalog, Da
     new_dates = dated.where("existing_id IS NULL").select(*_SONG_AND_DATE).distinct()
     needed = undated.unionByName(new_dates, allowMissingColumns=True)
     after = catalog.last_ids["recording_id"]
-    created, last_id = number_rows(needed, [*_SONG_AND_DATE, *TRACK], "recording_id", after)
+    order = [*_SONG_AND_DATE, *TRACK, "request_key"]
+    created, last_id = number_rows(needed, order, "recording_id", after)
 
     new_ids = created.select(*_SONG_AND_DATE, "recording_id")
     resolved = (
         skew_join(dated, new_ids, _SONG_AND_DATE, "left")
         .withColumn("recording_id", F.coalesce("existing_id", "recording_id"))
         .unionByName(created.where("recorded_date IS NULL"))
+        .drop("request_key")
     )
     return catalog.append(recording=created).issued(recording_id=last_id), resolved
 

@@ -55,7 +55,8 @@ def song_history(catalog: Catalog, titles: Sequence[str] = FOLLOWED_TITLES) -> D
     """
     chosen = catalog.replace(song=lookup_by_name(catalog.song, "title", *titles))
     recordings = materialize(recording_songs(chosen).select("recording_id", "title"))
-    return materialize(titled_readings(catalog, recordings)).orderBy("pop_measure_type_id", "date")
+    history = materialize(titled_readings(catalog, recordings))
+    return history.orderBy("pop_measure_type_id", "date", "title", "popularity_value")
 
 
 def composer_discography(catalog: Catalog, name: str) -> DataFrame:

@@ -14,6 +14,7 @@ from ritornel.operators.ranking import number_rows, rank_in_groups
 from ritornel.schemas import SERIES, TRACK
 from ritornel.services import MEASURES, SERVICE_NAMES
 from ritornel.sources.payloads import UNKNOWN_SERVICE
+from ritornel.sources.scratch import materialize
 
 NO_PAYLOAD = "no_payload"
 
@@ -45,7 +46,9 @@ def append_measures(catalog: Catalog, readings: DataFrame, *tie_breaks: str) ->
     if "date" not in readings.columns:
         readings = readings.withColumn("date", F.localtimestamp())
     catalog = catalog.with_last_ids(_ID)
-    order = ["date", *tie_breaks, *SERIES, "value"]
+    # Repeated links give equal readings. A written-down serial lets the sort spread even those.
+    readings = materialize(readings.withColumn("serial", F.monotonically_increasing_id()))
+    order = ["date", *tie_breaks, *SERIES, "value", "serial"]
     numbered, last_id = number_rows(readings, order, _ID, catalog.last_ids[_ID])
     return catalog.append(popularity_measure=numbered).issued(popularity_measure_id=last_id)
 

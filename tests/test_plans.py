@@ -16,11 +16,13 @@ from ritornel.plans.dedupe import review
 from ritornel.plans.quality import integrity, links
 from ritornel.plans.reports import changes, charts, details, leaderboards
 from ritornel.plans.reports.sql_functions import register_reports
+from ritornel.plans.snapshot.readings import append_measures
 from ritornel.plans.trends import comparisons, summaries
 from ritornel.schemas import POPULARITY_PAYLOAD
 from ritornel.sources.catalog_store import read_catalog
 from ritornel.sources.payloads import read_popularity_payloads
 from ritornel.sources.tables import scan_table
+from tests.comparison import rows_of
 
 
 def plan_of(result: DataFrame) -> str:
@@ -68,6 +70,13 @@ def test_a_very_common_name_is_merged_by_several_tasks(hot_rows):
     assert "skew=true" in plan_of(mapping)
 
 
+def test_equal_readings_are_numbered_by_several_tasks(spark, catalog_of, spread_out):
+    copies = spark.range(400).selectExpr("1 recording_id", "1 pop_measure_type_id", "5 value")
+    added = append_measures(catalog_of(), copies).appended["popularity_measure"]
+    assert len(added.inputFiles()) > 6
+    assert rows_of(added, "popularity_measure_id") == [(number + 1,) for number in range(400)]
+
+
 @pytest.mark.parametrize(
     "plan",
     [
