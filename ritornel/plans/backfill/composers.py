@@ -29,11 +29,9 @@ def build_search_queries(catalog: Catalog) -> DataFrame:
     songs = songs_missing_composer(catalog).dropna(subset="title")
     artists = F.concat(F.lit("artist:"), F.array_join("performer_names", " "))
     query = F.concat_ws(" ", F.concat(F.lit("track:"), "title"), artists)
-    return (
-        skew_join(catalog.recording, songs, "song_id")
-        .join(performer_names(catalog), "recording_id", "left")
-        .select("song_id", "recording_id", query.alias("query"))
-    )
+    recordings = skew_join(catalog.recording, songs, "song_id")
+    performed = recordings.join(performer_names(catalog, recordings), "recording_id", "left")
+    return performed.select("song_id", "recording_id", query.alias("query"))
 
 
 def search_work_list(catalog: Catalog, searches: DataFrame) -> DataFrame:
