@@ -19,7 +19,7 @@ from ritornel.plans.snapshot.jobs import take_snapshot, upsert_daily_readings
 from ritornel.schemas import CRAWL_RESPONSE, POPULARITY_MEASURE, POPULARITY_PAYLOAD, SEARCH_RESPONSE
 from ritornel.services import SERVICE_NAMES
 from ritornel.sources.catalog_store import attach_folder, open_catalog
-from ritornel.sources.crawl import read_crawl_lines
+from ritornel.sources.crawl import read_crawl, read_crawl_lines
 from ritornel.sources.store import Store, Version
 from ritornel.sources.tables import scan_table, stream_table
 from ritornel.streaming import current, daily_stats, rankings, registry, retries, snapshot
@@ -62,31 +62,31 @@ def run_attach(spark: SparkSession, catalog: str, source: str) -> None:
 
 def run_rebuild(spark: SparkSession, catalog: str, landing: str) -> None:
     """Create a merged catalog from nothing but the crawl."""
-    crawl = scan_table(spark, landing, CRAWL_RESPONSE)
+    crawl = read_crawl(spark, landing)
     _announce(rebuild_catalog(Store(spark, catalog), crawl).version)
 
 
 def run_ingest(spark: SparkSession, catalog: str, landing: str, service: str) -> None:
     """Load all tracks that one service lists."""
-    crawl = scan_table(spark, landing, CRAWL_RESPONSE)
+    crawl = read_crawl(spark, landing)
     _announce(ingest.ingest_service(Store.existing(spark, catalog), crawl, SERVICE_IDS[service]))
 
 
 def run_upsert(spark: SparkSession, catalog: str, landing: str) -> None:
     """Load the tracks of all services that the catalog lacks."""
-    crawl = scan_table(spark, landing, CRAWL_RESPONSE)
+    crawl = read_crawl(spark, landing)
     _announce(ingest.upsert_tracks(Store.existing(spark, catalog), crawl).version)
 
 
 def run_validate(spark: SparkSession, landing: str, output: str) -> None:
     """Check the crawl and list the requests to fetch again."""
-    crawl = scan_table(spark, landing, CRAWL_RESPONSE)
+    crawl = read_crawl(spark, landing)
     _announce(ingest.validate_crawl(Store(spark, output), crawl))
 
 
 def run_stage(spark: SparkSession, landing: str, output: str) -> None:
     """Write all services' tracks as one staging table."""
-    _announce(ingest.stage_tracks(Store(spark, output), scan_table(spark, landing, CRAWL_RESPONSE)))
+    _announce(ingest.stage_tracks(Store(spark, output), read_crawl(spark, landing)))
 
 
 def run_import_lines(spark: SparkSession, landing: str, output: str) -> None:

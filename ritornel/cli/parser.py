@@ -2,7 +2,7 @@
 
 import inspect
 import os
-from argparse import ArgumentParser
+from argparse import ArgumentParser, RawDescriptionHelpFormatter
 from typing import Any
 
 from ritornel.cli import jobs, reading
@@ -20,7 +20,7 @@ LOCATIONS = {
 }
 
 POSITIONALS: dict[str, dict[str, Any]] = {
-    "report": {"choices": reading.REPORTS, "metavar": "REPORT", "help": "one of: %(choices)s"},
+    "report": {"choices": reading.REPORTS, "metavar": "REPORT", "help": "see the list below"},
     "statement": {"help": "a Spark SQL statement"},
     "stream": {"choices": jobs.STREAMS},
     "table": {"help": "the name of a published table"},
@@ -63,6 +63,11 @@ def _add_parameter(parser: ArgumentParser, parameter: inspect.Parameter) -> None
         parser.add_argument(flag, default=default, required=required, **OPTIONS[name])
 
 
+def _report_list() -> str:
+    summaries = {name: plan.__doc__.splitlines()[0] for name, (plan, _) in reading.REPORTS.items()}
+    return "reports:" + "".join(f"\n  {name}\n      {text}" for name, text in summaries.items())
+
+
 def build_parser() -> ArgumentParser:
     """A parser whose result holds the ``command`` to call and its keyword arguments."""
     parser = ArgumentParser("ritornel", description="Build a music catalog and report on it.")
@@ -71,6 +76,9 @@ def build_parser() -> ArgumentParser:
         name = command.__name__.removeprefix("run_").replace("_", "-")
         subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
+        if command is reading.run_report:
+            subparser.formatter_class = RawDescriptionHelpFormatter
+            subparser.epilog = _report_list()
         for parameter in list(inspect.signature(command).parameters.values())[1:]:
             _add_parameter(subparser, parameter)
     return parser

@@ -4,6 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ritornel.functions.json_bodies import failure_reason, is_good, parse_body, parse_envelope
+from ritornel.schemas import CRAWL_RESPONSE
+from ritornel.services import CHART_SERVICE, LIST_SERVICE, PLAYLIST_SERVICE, TAG_SERVICE
+from ritornel.sources import files
+from ritornel.sources.scratch import materialize
+from ritornel.sources.tables import conform, scan_table
 
 _ID_LIST = "STRUCT<data: ARRAY<STRUCT<id: STRING>>>"
 _ARTIST = "STRUCT<name: STRING>"
@@ -38,6 +43,16 @@ ENTRY_LISTS = {
     "tag_page": "tracks.track",
 }
 
+KINDS_BY_SERVICE = {
+    CHART_SERVICE: ("chart", "album", "chart_track"),
+    PLAYLIST_SERVICE: ("playlist_index", "playlist_page", "playlist_track"),
+    TAG_SERVICE: ("tag_page",),
+    LIST_SERVICE: ("list_track",),
+}
+
+# The kinds that are asked for by the id that their body carries.
+_ASKED_FOR_BY_ID = ("album", "chart_track", "playlist_track")
+
 
 def with_failure_reason(responses: DataFrame) -> DataFrame:
     """Add ``reason``: why the ``body`` cannot be used, or null if it can."""
@@ -71,8 +86,35 @@ def newest_responses(crawl: DataFrame, kind: str) -> DataFrame:
     )
 
 
-def read_crawl_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the JSON Lines files in ``<folder>/kind=<kind>/``, as ``kind`` and ``body``."""
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
     lines = spark.read.text(folder)
     kind = "coalesce(string(kind), '')" if "kind" in lines.columns else "''"
-    return lines.selectExpr(f"{kind} AS kind", "value AS body")
+    written_at = "_metadata.file_modification_time AS fetched_at"
+    return lines.selectExpr(f"{kind} AS kind", "value AS body", written_at)
+
+
+def read_crawl_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the JSON Lines files in ``<folder>/kind=<kind>/``, as ``kind`` and ``body``."""
+    return _lines(spark, folder).select("kind", "body")
+
+
+def read_crawl(spark: SparkSession, landing: str) -> DataFrame:
+    """The crawl in a landing folder: its table of responses, or its folders of JSON Lines.
+
+    A bare line counts as fetched when its file was written. One that describes an album or a
+    listed track answers the request for its id; any other is a request of its own. Kinds that no
+    service is known for are left out.
+    """
+    if not files.list_names(spark, landing, prefix="kind="):
+        return scan_table(spark, landing, CRAWL_RESPONSE)
+    kind = F.col("kind")
+    services = (F.when(kind.isin(*kinds), service) for service, kinds in KINDS_BY_SERVICE.items())
+    own_id = F.when(kind.isin(*_ASKED_FOR_BY_ID), F.get_json_object("body", "$.id"))
+    responses = (
+        _lines(spark, landing)
+        .withColumn("source_id", F.coalesce(*services))
+        .dropna(subset="source_id")
+        .withColumn("response_id", F.monotonically_increasing_id())
+        .withColumn("request_key", F.coalesce(own_id, F.expr("concat('line ', response_id)")))
+    )
+    return materialize(conform(responses, CRAWL_RESPONSE))

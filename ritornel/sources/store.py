@@ -13,6 +13,7 @@ Appending a day of readings, or correcting one, writes nothing but that day.
 from __future__ import annotations
 
 import json
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
@@ -27,6 +28,8 @@ from ritornel.session import run_together
 from ritornel.sources import files
 from ritornel.sources.scratch import scratch_path
 
+_log = logging.getLogger(__name__)
+
 # What Spark calls the folder of the rows whose partition value is null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -216,6 +219,7 @@ class Version:
             files.create_text(self.store.spark, location, json.dumps(described))
         except FileExistsError as error:
             raise ConcurrentUpdate(f"{location} was published by another job") from error
+        _log.info("%s published version %d of %s", self.job, self.number, self.store.root)
         return Version(self.store, self.number, **described)
 
     def _scan(self, name: str, folders: list[str]) -> DataFrame:

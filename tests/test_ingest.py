@@ -1,5 +1,7 @@
 """What the loaders store, reject and leave alone."""
 
+import json
+import os
 from datetime import date
 
 import pytest
@@ -11,7 +13,7 @@ from ritornel.plans.routines.jobs import rebuild_catalog
 from ritornel.schemas import CRAWL_RESPONSE
 from ritornel.services import CHART_SERVICE, PLAYLIST_SERVICE, SERVICE_NAMES, TAG_SERVICE
 from ritornel.sources.catalog_store import attach_folder, read_catalog
-from ritornel.sources.crawl import read_crawl_lines
+from ritornel.sources.crawl import read_crawl, read_crawl_lines
 from ritornel.sources.tables import scan_table
 from tests.comparison import rows_of
 from tests.stopping import stopped_at_commit
@@ -151,6 +153,23 @@ def test_failed_requests_are_listed_to_fetch_again(spark, store, folder_of):
     assert rejected == [(2, "error_body", '{"error": 1}'), (3, "malformed", '{"id')]
 
 
+def test_the_loaders_take_json_lines_and_prefer_the_newer_file(spark, store, tmp_path):
+    def land_lines(kind, age, *bodies):
+        path = tmp_path / "landing" / f"kind={kind}" / f"{age}.jsonl"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("\n".join(map(json.dumps, bodies)))
+        os.utime(path, (1e9 - age, 1e9 - age))
+
+    chart = {"tracks": {"data": [{"id": 1}]}}
+    land_lines("chart", 0, chart, chart, {"error": 1})
+    land_lines("chart_track", 0, {"id": 1, "title": "New", "artist": {"name": "A"}})
+    land_lines("chart_track", 60, {"id": 1, "title": "Old", "artist": {"name": "A"}})
+    crawl = read_crawl(spark, str(tmp_path / "landing"))
+    catalog = read_catalog(jobs.ingest_service(store, crawl, CHART_SERVICE))
+    assert rows_of(catalog.song, "title") == [("New",), ("New",)]
+    assert rows_of(catalog.recording_source) == [(1, 1, "1"), (2, 1, "1")]
+
+
 def test_json_lines_become_typed_tables_and_bad_lines_are_kept(spark, store, tmp_path):
     # The line that is cut short is made up for the test.
     albums = '{"id": 4, "tracks": {"data": [{"id": 1}, null]}}\n{"id": 5, "tr\n'
