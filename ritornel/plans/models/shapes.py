@@ -23,11 +23,13 @@ def weekly_profiles(readings: DataFrame, measure: int) -> DataFrame:
     last_day = positive.agg(F.max("pop_date")).scalar()
     means = [f"avg(if(weeks_ago = {age}, value, NULL))" for age in reversed(range(NUM_WEEKS))]
     level = f"(({' + '.join(means)}) / {NUM_WEEKS})"
+    # Rounded, so that a curve and its multiple have the very same profile.
+    profile = ", ".join(f"round({mean} / {level}, 12)" for mean in means)
     return (
         positive.withColumn("weeks_ago", F.floor(F.datediff(last_day, "pop_date") / 7))
         .where(F.col("weeks_ago") < NUM_WEEKS)
         .groupBy("recording_id")
-        .agg(F.expr(f"array({', '.join(f'{mean} / {level}' for mean in means)}) AS profile"))
+        .agg(F.expr(f"array({profile}) AS profile"))
         .where("profile[0] IS NOT NULL")
     )
 

@@ -48,6 +48,10 @@ class Table:
     def schema(self) -> StructType:
         return StructType([*self.fields, *self.extras])
 
+    @property
+    def stored_schema(self) -> StructType:
+        return self.schema.add("pop_date", DateType()) if self.day_of else self.schema
+
 
 def _required(name: str, data_type: DataType) -> StructField:
     return StructField(name, data_type, nullable=False)

@@ -29,7 +29,7 @@ def read_catalog(version: Version) -> Catalog:
         if table.name in attached:
             parts.append(scan_table(spark, attached[table.name], table))
         if table.name in version.tables:
-            parts.append(version.read(table.name))
+            parts.append(version.read(table.name, schema=table.stored_schema))
         return union_all(parts) if parts else empty_table(spark, table)
 
     return Catalog(spark, stored, last_ids=version.notes.get("last_ids", {}))

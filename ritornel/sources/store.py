@@ -167,11 +167,13 @@ class Version:
     tables: Mapping[str, dict[str, Any]] = field(default_factory=dict)
     notes: Mapping[str, Any] = field(default_factory=dict)
 
-    def read(self, name: str, partitions: Collection | None = None) -> DataFrame:
-        """A table, or only its partitions with the given values."""
+    def read(
+        self, name: str, partitions: Collection | None = None, schema: StructType | None = None
+    ) -> DataFrame:
+        """A table or some of its partitions, with the schema last written unless one is given."""
         folders = self.tables[name]["folders"]
         chosen = folders if partitions is None else _with_values(folders, partitions)
-        return self._scan(name, chosen)
+        return self._scan(name, chosen, schema)
 
     def partitions(self, name: str) -> list[str]:
         """A table's non-null partition values as text; none if there is no such table yet."""
@@ -222,9 +224,9 @@ class Version:
         _log.info("%s published version %d of %s", self.job, self.number, self.store.root)
         return Version(self.store, self.number, **described)
 
-    def _scan(self, name: str, folders: list[str]) -> DataFrame:
+    def _scan(self, name: str, folders: list[str], schema: StructType | None = None) -> DataFrame:
         spark, base = self.store.spark, f"{self.store.root}/{name}"
-        schema = StructType.fromJson(self.tables[name]["schema"])
+        schema = schema or StructType.fromJson(self.tables[name]["schema"])
         if not folders:
             return constant_rows(spark, [], schema)
         reader = spark.read.schema(schema).option("basePath", base)
