@@ -36,6 +36,22 @@ def daily_values(readings: DataFrame) -> DataFrame:
     return last_values(readings, "pop_date")
 
 
+def weekly_means(readings: DataFrame, num_weeks: int) -> DataFrame:
+    """Each series' mean value in the ``weeks`` that end on the latest day of all, oldest first.
+
+    A week without a value has a null mean.
+    """
+    known = known_readings(readings)
+    last_day = known.agg(F.max("pop_date")).scalar()
+    means = (f"avg(if(weeks_ago = {age}, value, NULL))" for age in reversed(range(num_weeks)))
+    return (
+        known.withColumn("weeks_ago", F.floor(F.datediff(last_day, "pop_date") / 7))
+        .where(F.col("weeks_ago") < num_weeks)
+        .groupBy(*SERIES)
+        .agg(F.array(*map(F.expr, means)).alias("weeks"))
+    )
+
+
 def by_day() -> WindowSpec:
     """A series' daily values in order, with range frames counted in calendar days."""
     return Window.partitionBy(*SERIES).orderBy(F.unix_date("pop_date"))

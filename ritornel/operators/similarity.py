@@ -66,7 +66,12 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
 
 
 def _signatures(sets: DataFrame, ratio: Fraction, as_smaller: bool) -> DataFrame:
-    """A set's join keys towards partners that are at least, or at most, as large as itself."""
+    """A set's join keys towards partners that are at least, or at most, as large as itself.
+
+    For each possible partner size, the ratio ``t`` asks for an overlap of ``t / (1 + t)`` of both
+    sizes together. At most ``size - overlap`` tokens are not shared, so the second shared one is
+    at that index plus one at the latest. All bounds are computed in integers, rounded exactly.
+    """
     top, bottom = f"{ratio.numerator}L", f"{ratio.denominator}L"
     partner_sizes = (
         f"sequence(size, size * {bottom} div {top})"

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from ritornel.operators.series import weekly_means
 from ritornel.services import CHART_RANK
 from ritornel.session import run_together
 from ritornel.sources.scratch import materialize_counted
@@ -19,18 +20,14 @@ def weekly_profiles(readings: DataFrame, measure: int) -> DataFrame:
 
     It lists the weeks' mean positive values, oldest first, each divided by the mean of the six.
     """
-    positive = readings.where(f"pop_measure_type_id = {measure:d} AND value > 0")
-    last_day = positive.agg(F.max("pop_date")).scalar()
-    means = [f"avg(if(weeks_ago = {age}, value, NULL))" for age in reversed(range(NUM_WEEKS))]
-    level = f"(({' + '.join(means)}) / {NUM_WEEKS})"
+    positive = readings.where((F.col("pop_measure_type_id") == measure) & (F.col("value") > 0))
     # Rounded, so that a curve and its multiple have the very same profile.
-    profile = ", ".join(f"round({mean} / {level}, 12)" for mean in means)
+    profile = "transform(weeks, mean -> round(mean / level, 12)) AS profile"
     return (
-        positive.withColumn("weeks_ago", F.floor(F.datediff(last_day, "pop_date") / 7))
-        .where(F.col("weeks_ago") < NUM_WEEKS)
-        .groupBy("recording_id")
-        .agg(F.expr(f"array({profile}) AS profile"))
-        .where("profile[0] IS NOT NULL")
+        weekly_means(positive, NUM_WEEKS)
+        .selectExpr("*", "aggregate(weeks, 0D, (sum, mean) -> sum + mean) / size(weeks) AS level")
+        .dropna(subset="level")
+        .selectExpr("recording_id", profile)
     )
 
 

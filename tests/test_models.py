@@ -131,7 +131,7 @@ def test_six_shapes_explain_most_of_the_variation(sample):
 
 def test_equal_shapes_share_a_cluster_and_incomplete_ones_are_left_out(catalog_of):
     rising = [1, 2, 3, 4, 5, 6]
-    curves = {1: rising, 2: [2 * value for value in rising], 3: [5] * 6, 4: [5, 5, 0, 5, 5, 5]}
+    curves = {1: rising, 2: [7 * value for value in rising], 3: [5] * 6, 4: [5, 5, 0, 5, 5, 5]}
     readings = catalog_of(popularity_measure=weekly_readings(curves)).popularity_measure
     clusters = rows_of(shapes.cluster_trend_shapes(readings), "recording_id", "cluster_id")
     assert clusters == [(1, 1), (2, 1), (3, 3)]
