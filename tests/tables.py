@@ -42,12 +42,13 @@ def response(response_id: int, kind: str, key: object, body: object, minute: flo
 
 
 def land(folder: Path | str, name: str, rows: list[tuple]) -> None:
-    """Add one more file of rows to a table."""
+    """Add one more file of rows to a table, which a stream sees only once it is complete."""
     schema = to_arrow_schema(StructType(list(TABLES[name].fields)).toNullable())
     table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
     target = Path(folder) / f"{name}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(table, target / f"{uuid4().hex}.parquet")
+    pq.write_table(table, target / "_unfinished")
+    (target / "_unfinished").rename(target / f"{uuid4().hex}.parquet")
 
 
 def write_tables(folder: Path, **tables: list[tuple]) -> str:

@@ -1,5 +1,8 @@
 """Streams give the batch result whatever the batches, the order of arrival and the stops."""
 
+from concurrent.futures import ThreadPoolExecutor
+from time import sleep
+
 import pytest
 
 from ritornel import open_catalog
@@ -61,6 +64,26 @@ def test_a_late_attempt_joins_two_bursts_across_midnight(spark, store, tmp_path)
     assert run(failure, (3, 1, "a", at(2, 1), "{}")) == [(at(2, -4), at(2, 6), 3, 1, True)]
 
 
+def test_with_an_interval_a_stream_keeps_taking_new_files(spark, store, tmp_path):
+    land(tmp_path, POPULARITY_MEASURE.name, [(1, 1, at(1), 10, 7)])
+    landed = stream_table(spark, str(tmp_path), POPULARITY_MEASURE)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(current.stream_current_popularity, store, landed, "0.2 seconds")
+        while not (spark.streams.active or running.done()):
+            sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                query.processAllAvailable()
+                land(tmp_path, POPULARITY_MEASURE.name, [(2, 1, at(2), 30, 7)])
+                # The first wait may end with a look at the folder that began before the landing.
+                query.processAllAvailable()
+                query.processAllAvailable()
+            finally:
+                query.stop()
+    table = running.result().read(current.CURRENT_POPULARITY)
+    assert rows_of(table, "current_value", "previous_value") == [(30, 10)]
+
+
 def test_the_tables_exist_before_anything_lands_and_bad_responses_are_kept(spark, store, tmp_path):
     (tmp_path / "crawl_response.parquet").mkdir()
     landed = stream_table(spark, str(tmp_path), CRAWL_RESPONSE)
