@@ -15,17 +15,26 @@ class KeyViolation(ValueError):
 
 
 def _profile(rows: DataFrame, table: Table) -> DataFrame:
+    """Ids are counted as bits in blocks of 64, so that far fewer rows are shuffled than ids."""
+    key = table.key or table.columns
+    if len(key) == 1:
+        block = [F.shiftright(key[0], 6)]
+        distinct_keys = f"bit_count(bit_or(shiftleft(1L, int(`{key[0]}` & 63))))"
+    else:
+        block, distinct_keys = key, "1"
+    null_key = " OR ".join(f"`{column}` IS NULL" for column in table.key) or "false"
     null_cells = " + ".join(f"int(`{column}` IS NULL)" for column in table.columns)
     too_long = [f"length(`{column}`) > {limit}" for column, limit in table.text_limits.items()]
-    null_key = [f"`{column}` IS NULL" for column in table.key]
-    return rows.agg(
-        F.lit(table.name).alias("table_name"),
-        F.count("*").alias("num_rows"),
-        F.count_distinct(*(table.key or table.columns)).alias("num_keys"),
-        F.expr(f"coalesce(sum({null_cells}), 0)").alias("num_null_cells"),
-        F.expr(f"count_if({' OR '.join(too_long) or 'false'})").alias("num_too_long"),
-        F.expr(f"count_if({' OR '.join(null_key) or 'false'})").alias("num_null_keys"),
-    )
+    counts = {
+        "num_rows": "count(*)",
+        "num_keys": f"if(bool_or({null_key}), 0, {distinct_keys})",
+        "num_null_cells": f"sum({null_cells})",
+        "num_too_long": f"count_if({' OR '.join(too_long) or 'false'})",
+        "num_null_keys": f"count_if({null_key})",
+    }
+    blocks = rows.groupBy(*block).agg(*(F.expr(sql).alias(name) for name, sql in counts.items()))
+    totals = (f"coalesce(sum({name}), 0) AS {name}" for name in counts)
+    return blocks.selectExpr(f"'{table.name}' AS table_name", *totals)
 
 
 def table_profiles(catalog: Catalog) -> DataFrame:
