@@ -38,14 +38,20 @@ def read_text(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, location: str, text: str) -> None:
-    """Make a small text file appear whole, or raise ``FileExistsError`` if the name is taken."""
+def write_bytes(spark: SparkSession, location: str, data: bytes) -> None:
+    """Write a small new file."""
     file_system, path = locate(spark, location)
-    draft = path.suffix(f".{uuid4().hex}.draft")
-    stream = file_system.create(draft, False)
+    stream = file_system.create(path, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(data))
     finally:
         stream.close()
+
+
+def create_text(spark: SparkSession, location: str, text: str) -> None:
+    """Make a small text file appear whole, or raise ``FileExistsError`` if the name is taken."""
+    file_system, path = locate(spark, location)
+    draft = path.suffix(f".{uuid4().hex}.draft")
+    write_bytes(spark, draft.toString(), text.encode())
     if file_system.exists(path) or not file_system.rename(draft, path):
         raise FileExistsError(location)

@@ -8,10 +8,12 @@ own, which it makes on first use and removes when it ends.
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from tempfile import mkdtemp
+from pathlib import Path
+from tempfile import gettempdir
 from threading import Lock
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ from ritornel.sources.files import locate
 _application_folders: dict[str, str] = {}
 _application_lock = Lock()
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,8 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(mkdtemp(prefix="ritornel-"))
-    return context.getCheckpointDir()
+    return Path(gettempdir()).as_uri()
 
 
 def _application_folder(spark: SparkSession) -> str:
@@ -47,9 +49,10 @@ def _application_folder(spark: SparkSession) -> str:
         return _application_folders[application]
 
 
-def scratch_path(spark: SparkSession) -> str:
-    """An unused path that all executors can reach."""
-    return f"{_scope_folder.get() or _application_folder(spark)}/{uuid4().hex}"
+def scratch_path(spark: SparkSession, lasting: bool = False) -> str:
+    """An unused path that all executors can reach. A ``lasting`` one outlives any scope."""
+    scope = None if lasting else _scope_folder.get()
+    return f"{scope or _application_folder(spark)}/{uuid4().hex}"
 
 
 @contextmanager
@@ -71,7 +74,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark)
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _table_folders[stored] = path
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files behind results of ``materialize`` that no plan needs any more.
+
+    Any other DataFrame is left alone, so a loop need not know where its first table came from.
+    """
+    for table in tables:
+        if folder := _table_folders.pop(table, None):
+            file_system, path = locate(table.sparkSession, folder)
+            file_system.delete(path, True)
 
 
 def materialize_observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
