@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ritornel.operators.joins import skew_join
 from ritornel.operators.merging import remap_foreign_key
-from ritornel.sources.scratch import materialize, materialize_counted
+from ritornel.sources.scratch import materialize, materialize_counted, release
 
 
 def star_edges(rows: DataFrame, key: list[str], node: str) -> DataFrame:
@@ -30,14 +30,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
         leaders = materialize(_leaders(edges, seed=len(passes)))
         passes.append(leaders)
         relabelled = remap_foreign_key(remap_foreign_key(edges, "a", leaders), "b", leaders)
+        outdated = edges
         edges, num_edges = materialize_counted(_proper(relabelled))
+        release(outdated)
 
-    labels = passes.pop()
-    if not passes:
+    *earlier, labels = passes
+    if not earlier:
         return labels
-    for leaders in reversed(passes):
+    for leaders in reversed(earlier):
         labels = remap_foreign_key(leaders, "new_id", labels)
     labels = materialize(labels)
+    release(*passes)
     lowest = labels.groupBy("new_id").agg(F.min("old_id").alias("lowest"))
     return skew_join(labels, lowest, "new_id").selectExpr("old_id", "lowest AS new_id")
 

@@ -14,6 +14,9 @@ from ritornel.sources.scratch import materialize_counted
 
 NUM_WEEKS = 6
 
+# K-means always settles, so its limit on passes is lifted and only its tolerance ends it.
+_UNTIL_SETTLED = {"maxIter": 2**31 - 1, "tol": 1e-4}
+
 
 def weekly_profiles(readings: DataFrame, measure: int) -> DataFrame:
     """The ``profile`` of each recording read in all of the last six weeks.
@@ -83,7 +86,8 @@ def _fit_centres(profiles: DataFrame, num_clusters: int, num_starts: int) -> lis
 
     def fit(seed: int) -> KMeansModel:
         # Spark's k-means fails if it seeds too few centres; each seeding step adds at least one.
-        return KMeans(k=num_clusters, initSteps=num_clusters, tol=2e-3, seed=seed).fit(vectors)
+        learner = KMeans(k=num_clusters, initSteps=num_clusters, seed=seed, **_UNTIL_SETTLED)
+        return learner.fit(vectors)
 
     models = run_together(profiles.sparkSession, fit, range(num_starts))
     best = min(models, key=lambda model: model.summary.trainingCost)

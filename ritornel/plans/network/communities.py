@@ -15,17 +15,16 @@ from ritornel.operators.merging import remap_foreign_key
 from ritornel.operators.series import last_values
 from ritornel.plans.dedupe.stages import name_mapping
 from ritornel.plans.network.credits import shared_credits, valid_credits
-from ritornel.sources.scratch import materialize, materialize_counted
+from ritornel.session import run_together
+from ritornel.sources.scratch import materialize, materialize_counted, release
 
 
-def performer_communities(
-    catalog: Catalog, resolution: float = 1, max_passes: int = 6
-) -> DataFrame:
+def performer_communities(catalog: Catalog, resolution: float = 1) -> DataFrame:
     """Each performer's circle, named after its most recorded member, and its number of people.
 
     Performers of one name count as one person, since every load makes new rows for the same
-    people. Whoever only records alone is a circle of one. A pass roughly halves the number of
-    circles, so fewer passes or a higher ``resolution`` give smaller circles.
+    people. Whoever only records alone is a circle of one. Passes go on until no circle would gain
+    by joining another; a higher ``resolution`` gives smaller circles.
     """
     namesakes = materialize(name_mapping(catalog, "performer"))
     by_person = remap_foreign_key(catalog.recording_performer, "performer_id", namesakes)
@@ -35,18 +34,20 @@ def performer_communities(
     people = credits.groupBy(F.col("performer_id").alias("person")).count()
     people = people.selectExpr("person", "person AS circle", "count AS num_credits")
     seats = credits.selectExpr("recording_id", "cast_size", "performer_id AS circle", "1L AS seats")
-    for _ in range(max_passes):
+    while True:
         moves, num_moves = materialize_counted(_moves(seats, resolution / max(num_credits, 1)))
         if not num_moves:
             break
-        people = remap_foreign_key(people, "circle", moves)
-        seats = materialize(
+        outdated = people, seats, moves
+        moved = (
+            remap_foreign_key(people, "circle", moves),
             remap_foreign_key(seats, "circle", moves)
             .groupBy("recording_id", "cast_size", "circle")
-            .agg(F.sum("seats").alias("seats"))
+            .agg(F.sum("seats").alias("seats")),
         )
+        people, seats = run_together(catalog.spark, materialize, moved)
+        release(*outdated)
 
-    people = materialize(people)
     circles = people.groupBy("circle").agg(
         F.expr("min_by(person, struct(-num_credits, person)) AS community_id"),
         F.count("*").alias("community_size"),
@@ -71,11 +72,12 @@ def _moves(seats: DataFrame, chance: float) -> DataFrame:
     """The mapping of one pass, from the ``seats`` that each circle has on each recording.
 
     A recording ties its circles to the one with the most seats on it, not to each other. A circle
-    waits if its choice is itself about to move.
+    waits if its choice is itself about to move. Ties in size go by a hash, so that ids in a row
+    make no long queue.
     """
     volumes = seats.groupBy("circle").agg(F.sum("seats").alias("volume"))
     seated = skew_join(seats, volumes, "circle").selectExpr(
-        "recording_id", "cast_size", "seats", "struct(volume, circle) AS own"
+        "recording_id", "cast_size", "seats", "struct(volume, hash(circle), circle) AS own"
     )
     leads = seated.groupBy("recording_id").agg(
         F.expr("max(seats) AS lead_seats"), F.expr("min_by(own, struct(-seats, own)) AS lead")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ritornel.catalog import Catalog
 from ritornel.operators.joins import count_by, skew_join
 from ritornel.plans.network.credits import shared_credits, valid_credits
-from ritornel.sources.scratch import materialize, materialize_observed
+from ritornel.sources.scratch import materialize, materialize_observed, release
 
 DAMPING = 0.85
 BASE_SCORE = 1 - DAMPING
@@ -98,11 +98,13 @@ def _scores(credits: DataFrame, tolerance: float) -> DataFrame:
     allowed = BASE_SCORE * tolerance / (2 + tolerance)
     excess = F.expr(f"max((abs(next - score) - {allowed}D) / total_weight)")
     least_share = F.expr("min(score / total_weight)")
-    stride = 1.0
+    stride, step = 1.0, scores
     while True:
+        outdated = step
         step, seen = materialize_observed(
             _with_next_scores(scores, credits), excess=excess, least_share=least_share
         )
+        release(outdated)
         if seen["excess"] is None or seen["excess"] <= allowed * seen["least_share"]:
             return step.selectExpr("performer_id", "total_weight", "next AS score")
         scores = step.selectExpr(
