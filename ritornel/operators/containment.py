@@ -1,38 +1,55 @@
-"""Finding, for every set in a group, the largest set of that group that contains it."""
+"""Finding, for every set in a group, the largest set of that group that contains it.
+
+A group may be huge, so its sets are not compared pair by pair. Equal sets are collapsed, and each
+remaining one lists some of its *parts*: a small set all its proper subsets, a medium one its single
+members and their pairs, and a large one only its members. A set that is such a part is settled by
+one aggregation. Only against the medium and large sets, whose lists are incomplete, does it have to
+probe: with its two rarest members, or its rarest. No large set is ever gathered into one row.
+"""
+
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ritornel.operators.joins import skew_join
 from ritornel.operators.merging import remap_foreign_key
+from ritornel.operators.ranking import top_k
 from ritornel.sources.scratch import materialize
 
+# The most members of a small and of a medium set.
+SMALL_SET, MEDIUM_SET = 6, 32
+
+_SET = ["group", "set_id", "size", "mask"]
+
 
 def largest_supersets(members: DataFrame, group: str, set_id: str, member: str) -> DataFrame:
     """Map each set to the largest set of its group that contains it, the lowest id on a tie.
 
     ``members`` has one distinct row per set and member. Sets that map to themselves are left out.
     A target is never mapped away, since whatever contained it would have been a better target.
-
-    A group may be huge, so its sets are not compared pair by pair. Equal sets are collapsed first,
-    and each remaining set is tried only against the larger sets that hold its rarest member and
-    whose ``mask``, one hashed bit per member, covers its own. No set is ever gathered into one row.
     """
     members = materialize(members.select(group, set_id, member).toDF("group", "set_id", "member"))
     sets = materialize(_first_equal_sets(members))
-    distinct_sets = sets.where(F.col("set_id") == F.col("first_id")).drop("first_id")
-    postings = materialize(skew_join(members, distinct_sets, "set_id"))
+    distinct_sets = sets.where("set_id = first_id").drop("first_id")
+    postings = skew_join(members, distinct_sets, "set_id")
+    parts = materialize(_parts(postings))
+    probed = _contained(_candidates(parts), members)
     best = (
-        _contained(_candidates(postings), postings)
+        _listed_as_part(parts)
+        .unionByName(probed)
         .groupBy(F.col("set_id").alias("old_id"))
-        .agg(F.min_by("larger_id", F.struct(-F.col("larger_size"), "larger_id")).alias("new_id"))
+        .agg(F.min("holder").set_id.alias("new_id"))
     )
-    to_equal = sets.select(F.col("set_id").alias("old_id"), F.col("first_id").alias("new_id"))
-    return remap_foreign_key(to_equal, "new_id", best).where(F.col("old_id") != F.col("new_id"))
+    to_equal = sets.selectExpr("set_id AS old_id", "first_id AS new_id")
+    return remap_foreign_key(to_equal, "new_id", best).where("old_id != new_id")
 
 
 def _first_equal_sets(members: DataFrame) -> DataFrame:
-    """Each set's size and the lowest id of an equal set, told by a 128-bit fingerprint."""
+    """Each set's size and the lowest id of an equal set, told by a 128-bit fingerprint.
+
+    Its ``mask`` has one hashed bit per member, so a superset's mask covers it.
+    """
     sets = members.groupBy("group", "set_id").agg(
         F.count("*").alias("size"),
         F.expr("bit_or(shiftleft(1L, pmod(hash(member), 64)))").alias("mask"),
@@ -44,38 +61,65 @@ def _first_equal_sets(members: DataFrame) -> DataFrame:
     return skew_join(sets, firsts, content).select("set_id", "size", "mask", "first_id")
 
 
-def _candidates(postings: DataFrame) -> DataFrame:
-    """Pair each set with the larger sets that hold its rarest member and cover its mask."""
-    usage = postings.groupBy("group", "member").agg(
-        F.count("*").alias("num_sets"), F.max("size").alias("largest")
+def _picks(size: int) -> list[int]:
+    """The whole and the listed parts of a small or medium set, each as one bit per member."""
+    counts = {size, *(range(1, size) if size <= SMALL_SET else (1, 2))}
+    choices = (chosen for count in counts for chosen in combinations(range(size), count))
+    return [sum(1 << place for place in chosen) for chosen in choices]
+
+
+def _parts(postings: DataFrame) -> DataFrame:
+    """Each set with every ``part`` that it lists, and with itself unless it is large."""
+    picks = F.from_json(F.lit(str([*map(_picks, range(MEDIUM_SET + 1))])), "array<array<long>>")
+    alone_if_large = F.when(F.col("size") > MEDIUM_SET, F.col("member"))
+    picked = F.filter("members", lambda _, place: F.bit_get("pick", place) == 1)
+    return (
+        postings.groupBy(*_SET, alone_if_large)
+        .agg(F.sort_array(F.collect_list("member")).alias("members"))
+        .withColumn("pick", F.explode(picks[F.size("members")]))
+        .select(*_SET, picked.alias("part"))
     )
+
+
+def _holders(parts: DataFrame) -> DataFrame:
+    """The parts with their set as a ``holder``, which sorts the best target first."""
+    return parts.selectExpr("group", "part", "struct(-size AS rank, set_id, mask) AS holder")
+
+
+def _listed_as_part(parts: DataFrame) -> DataFrame:
+    """Each set that a larger one lists as a part, with the best ``holder`` that does."""
+    proper = _holders(parts.where("size(part) < size"))
+    best = proper.groupBy("group", "part").agg(F.min("holder").alias("holder"))
+    return parts.where("size(part) = size").join(best, ["group", "part"]).select("set_id", "holder")
+
+
+def _candidates(parts: DataFrame) -> DataFrame:
+    """Pair each set with the medium and large sets that hold its rarest members."""
+    singles = parts.where("size > 1 AND size(part) = 1")
+    usage = singles.where(F.col("size") > SMALL_SET).groupBy("group", "part").count()
+    # A member that none of these sets has is left out here; the mask or the final count sees it.
+    held = skew_join(singles, usage, ["group", "part"])
     probes = (
-        skew_join(postings, usage, ["group", "member"])
-        .groupBy("group", "set_id", "size", "mask")
-        .agg(
-            F.min_by("member", F.struct("num_sets", "member")).alias("member"),
-            F.min("largest").alias("largest_possible"),
-        )
-        .where(F.col("largest_possible") > F.col("size"))
-    )
-    holders = postings.withColumnsRenamed(
-        {"set_id": "larger_id", "size": "larger_size", "mask": "larger_mask"}
-    )
-    return (
-        skew_join(holders, probes, ["group", "member"])
-        .where(F.col("larger_size").between(F.col("size") + 1, F.col("largest_possible")))
-        .where("(mask & larger_mask) = mask")
-        .select("set_id", "size", "larger_id", "larger_size")
+        top_k(held, _SET, ["count", "part"], 2, "rarity")
+        .groupBy(*_SET)
+        .agg(F.expr("min_by(part, rarity) AS one"), F.flatten(F.collect_list("part")).alias("two"))
+        .where("size(two) = 2")
+        .selectExpr(*_SET, "explode(array(one, if(size > 2, sort_array(two), NULL))) AS part")
     )
+    deepest = f"size > {SMALL_SET} AND size(part) = if(size > {MEDIUM_SET}, 1, 2)"
+    return skew_join(_holders(parts.where(deepest)), probes, ["group", "part"])
 
 
-def _contained(candidates: DataFrame, postings: DataFrame) -> DataFrame:
-    """The candidate pairs in which the larger set holds every member of the smaller."""
-    members = postings.select("set_id", "member")
+def _contained(candidates: DataFrame, members: DataFrame) -> DataFrame:
+    """The candidates whose ``holder`` is larger and has every member of the set."""
+    plausible = candidates.where("-holder.rank > size AND (mask & holder.mask) = mask")
+    held = members.selectExpr("set_id AS holder_id", "member")
     return (
-        skew_join(candidates, members, "set_id")
-        .join(members.withColumnRenamed("set_id", "larger_id"), ["larger_id", "member"], "semi")
-        .groupBy(*candidates.columns)
+        skew_join(plausible, members.drop("group"), "set_id")
+        .withColumn("holder_id", F.col("holder.set_id"))
+        .join(held, ["holder_id", "member"], "semi")
+        .groupBy("set_id", "size", "holder")
         .count()
-        .where(F.col("count") == F.col("size"))
+        .where("count = size")
+        .select("set_id", "holder")
     )

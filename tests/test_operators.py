@@ -6,7 +6,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from ritornel.operators import merging, ranking
+from ritornel.operators import containment, merging, ranking
 from ritornel.operators.components import connected_components
 from ritornel.operators.containment import largest_supersets
 from ritornel.operators.joins import skew_join
@@ -87,6 +87,11 @@ def test_sets_go_to_their_largest_superset(spark, spread_out):
         for number in range(300)
     }
     sets[300] = (2, set(range(3, 400)))
+    for size in (6, 7, 20, 32, 33, 50):
+        whole = random.sample(range(60), size)
+        for part_size in (1, 2, 3, size // 2, size - 1, size):
+            sets[len(sets)] = (3, set(random.sample(whole, part_size)))
+            sets[len(sets)] = (3, {random.randrange(70), *random.sample(whole, part_size - 1)})
     rows = [(group, number, member) for number, (group, own) in sets.items() for member in own]
 
     def target(group, own):
@@ -98,6 +103,23 @@ def test_sets_go_to_their_largest_superset(spark, spread_out):
     assert_same_rows(largest_supersets(members, "g", "s", "m"), expected)
 
 
+def test_the_work_in_one_large_group_grows_like_its_sets(spark, monkeypatch):
+    contained, num_candidates = containment._contained, []
+
+    def counting(candidates, members):
+        num_candidates.append(candidates.count())
+        return contained(candidates, members)
+
+    monkeypatch.setattr(containment, "_contained", counting)
+    seats = spark.range(20_000).selectExpr(
+        "id AS s", "explode(sequence(0, if(id % 100 = 0, 19, 1 + id % 3))) AS seat"
+    )
+    members = seats.selectExpr("1 AS g", "s", "pmod(hash(s, seat), 200) AS m").distinct()
+    assert not largest_supersets(members.where("s % 100 > 0"), "g", "s", "m").isEmpty()
+    largest_supersets(members, "g", "s", "m")
+    assert num_candidates[0] == 0 and num_candidates[1] < 20_000
+
+
 def test_components_span_long_chains_and_big_stars(spark):
     random = Random(3)
     chain = [(node, node + 1) for node in range(-100, 200)]
