@@ -1,0 +1,56 @@
+"""Keeping a stream's state in hash buckets, so that a batch rewrites only those that it touches."""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ritornel.sources.scratch import materialize_observed
+from ritornel.sources.store import Replace, ReplacePartitions, Version, Write
+
+BUCKET = "bucket"
+NUM_BUCKETS = 32
+
+
+@dataclass(frozen=True)
+class BucketedTable:
+    """A stored table with one row per ``key``, in a folder per bucket of keys.
+
+    A bucket should hold some hundred megabytes. If ``num_buckets`` changes between runs, the next
+    batch deals all rows anew.
+    """
+
+    name: str
+    key: Sequence[str]
+    num_buckets: int = NUM_BUCKETS
+
+    @property
+    def notes(self) -> dict[str, int]:
+        """What must be published with each write, for the next batch to know the layout."""
+        return {f"buckets_of_{self.name}": self.num_buckets}
+
+    def bucket(self) -> Column:
+        """The bucket of a row's key."""
+        return F.pmod(F.xxhash64(*self.key), F.lit(self.num_buckets)).cast("int")
+
+    def locate(self, version: Version, rows: DataFrame) -> tuple[DataFrame, list[int] | None]:
+        """The rows, and the buckets that they touch: None if the table must be laid out anew."""
+        if not self.notes.items() <= version.notes.items():
+            return rows, None
+        stored, observed = materialize_observed(rows, buckets=F.collect_set(self.bucket()))
+        return stored, observed["buckets"]
+
+    def write(self, rows: DataFrame, buckets: list[int] | None) -> Write:
+        """Let the rows take the place of the buckets that ``locate`` has named."""
+        dealt = rows.withColumn(BUCKET, self.bucket())
+        if buckets is None:
+            return Replace(dealt, BUCKET)
+        return ReplacePartitions(dealt, BUCKET, buckets)
+
+    def merge(
+        self, version: Version, parts: DataFrame, combine: Callable[[DataFrame], DataFrame]
+    ) -> Write:
+        """The write that folds new rows of the table's shape into the stored ones of their key."""
+        parts, buckets = self.locate(version, parts)
+        return self.write(combine(version.union_stored(self.name, parts, buckets)), buckets)

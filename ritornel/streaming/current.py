@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from ritornel.operators.ranking import top_k
 from ritornel.operators.series import known_readings
 from ritornel.schemas import SERIES
-from ritornel.sources.store import Replace, Store, Version
+from ritornel.sources.store import Store, Version
+from ritornel.streaming.buckets import NUM_BUCKETS, BucketedTable
 from ritornel.streaming.runner import run_stream
 
 CURRENT_POPULARITY = "current_popularity"
@@ -32,36 +33,43 @@ def _peaks(parts: DataFrame) -> DataFrame:
     )
 
 
-def _merge(version: Version, readings: DataFrame) -> DataFrame:
-    points = readings
-    if CURRENT_POPULARITY in version.tables:
-        stored = version.read(CURRENT_POPULARITY)
-        points = readings.unionByName(stored.select(*SERIES, F.inline("latest")))
-    parts = readings.selectExpr(*SERIES, "value peak_value", "date peak_at", "1L num_readings")
-    peaks = _peaks(version.union_stored(CURRENT_POPULARITY, parts))
-    return peaks.join(_latest_two(points), SERIES).selectExpr(
-        *SERIES,
-        "latest[0].value AS current_value",
-        "latest[0].date AS read_at",
-        "get(latest, 1).value AS previous_value",
-        "peak_value",
-        "peak_at",
-        "num_readings",
-        "latest",
+def _combine(parts: DataFrame) -> DataFrame:
+    points = parts.select(*SERIES, F.inline("latest"))
+    return (
+        _peaks(parts)
+        .join(_latest_two(points), SERIES)
+        .selectExpr(
+            *SERIES,
+            "latest[0].value AS current_value",
+            "latest[0].date AS read_at",
+            "get(latest, 1).value AS previous_value",
+            "peak_value",
+            "peak_at",
+            "num_readings",
+            "latest",
+        )
     )
 
 
 def stream_current_popularity(
-    store: Store, readings: DataFrame, interval: str | None = None
+    store: Store, readings: DataFrame, interval: str | None = None, num_buckets: int = NUM_BUCKETS
 ) -> Version:
     """Keep one row per series, in order of reading time and never of arrival.
 
     A row keeps its two ``latest`` readings whole, so that a late one can find its place among them.
     """
+    table = BucketedTable(CURRENT_POPULARITY, SERIES, num_buckets)
 
     def apply_batch(version: Version, batch: DataFrame) -> Version:
-        merged = Replace(_merge(version, batch))
-        return version.publish(CURRENT_POPULARITY, {CURRENT_POPULARITY: merged})
+        parts = batch.selectExpr(
+            *SERIES,
+            "value AS peak_value",
+            "date AS peak_at",
+            "1L AS num_readings",
+            f"array(struct({', '.join(_POINT)})) AS latest",
+        )
+        writes = {table.name: table.merge(version, parts, _combine)}
+        return version.publish(CURRENT_POPULARITY, writes, **table.notes)
 
     known = known_readings(readings).select(*SERIES, *_POINT)
     return run_stream(store, CURRENT_POPULARITY, known, apply_batch, interval)

@@ -9,6 +9,7 @@ from ritornel.sources.catalog_store import open_catalog, working_copy
 from ritornel.sources.store import Store
 from ritornel.sources.tables import stream_table
 from ritornel.streaming import current, daily_stats, rankings, registry, retries, snapshot
+from ritornel.streaming.buckets import BUCKET
 
 
 def stream_popularity_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,14 +23,14 @@ def stream_track_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every track that the crawl has seen, with its newest title."""
     crawl = stream_table(spark, data_dir, CRAWL_RESPONSE)
     version = registry.stream_track_registry(Store.temporary(spark), crawl)
-    return version.read(registry.TRACK_REGISTRY).drop("title_from")
+    return version.read(registry.TRACK_REGISTRY).drop("title_from", BUCKET)
 
 
 def stream_current_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recording's current, previous and peak value on each measure."""
     readings = stream_table(spark, data_dir, POPULARITY_MEASURE)
     version = current.stream_current_popularity(Store.temporary(spark), readings)
-    return version.read(current.CURRENT_POPULARITY).drop("latest")
+    return version.read(current.CURRENT_POPULARITY).drop("latest", BUCKET)
 
 
 def stream_daily_measure_stats(spark: SparkSession, data_dir: str) -> DataFrame:

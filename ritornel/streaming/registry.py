@@ -9,7 +9,8 @@ from ritornel.plans.ingest.staging import is_identified
 from ritornel.schemas import TRACK
 from ritornel.sources.crawl import BODY_SCHEMAS, with_failure_reason
 from ritornel.sources.ledger import Ledger
-from ritornel.sources.store import Append, Replace, Store, Version
+from ritornel.sources.store import Append, Store, Version
+from ritornel.streaming.buckets import NUM_BUCKETS, BucketedTable
 from ritornel.streaming.runner import run_stream
 
 TRACK_REGISTRY = "track_registry"
@@ -71,21 +72,23 @@ def _combine(entries: DataFrame) -> DataFrame:
     )
 
 
-def stream_track_registry(store: Store, crawl: DataFrame, interval: str | None = None) -> Version:
+def stream_track_registry(
+    store: Store, crawl: DataFrame, interval: str | None = None, num_buckets: int = NUM_BUCKETS
+) -> Version:
     """Keep each track's newest title, first and last sighting and number of sightings.
 
     A row remembers which response its title came from, so a late, older one never overwrites it.
     """
+    table = BucketedTable(TRACK_REGISTRY, TRACK, num_buckets)
 
     def apply_batch(version: Version, batch: DataFrame) -> Version:
         responses = REGISTRY_LEDGER.unseen(version, batch.distinct())
         good, rejected = quarantine_failures(responses)
-        entries = version.union_stored(TRACK_REGISTRY, _sightings(good))
         writes = {
             **REGISTRY_LEDGER.record(responses),
-            TRACK_REGISTRY: Replace(_combine(entries)),
+            TRACK_REGISTRY: table.merge(version, _sightings(good), _combine),
             REGISTRY_REJECTS: Append(rejected.drop("tracks")),
         }
-        return version.publish(TRACK_REGISTRY, writes)
+        return version.publish(TRACK_REGISTRY, writes, **table.notes)
 
     return run_stream(store, TRACK_REGISTRY, described_tracks(crawl), apply_batch, interval)

@@ -52,6 +52,41 @@ def test_lateness_and_stops_do_not_matter(spark, awkward_store, awkward_dir, tmp
     assert stored.distinct().count() == stored.count() > 0
 
 
+@pytest.mark.parametrize(
+    "name, state",
+    [
+        (registry.TRACK_REGISTRY, [registry.TRACK_REGISTRY]),
+        (current.CURRENT_POPULARITY, [current.CURRENT_POPULARITY]),
+        (rankings.COMPOSER_LEADERBOARD, [rankings.SONGS_READ, rankings.COMPOSER_TOTALS]),
+    ],
+)
+def test_one_new_row_rewrites_one_bucket_also_after_their_number_changed(
+    spark, store, folder_of, name, state
+):
+    job, table = STREAMS[name]
+    numbers = range(240)
+    folder = folder_of(
+        composer=[(n, f"C{n}") for n in range(80)],
+        song=[(n, n % 80, "T") for n in numbers],
+        recording=[(n, n) for n in numbers],
+    )
+    lookups = [open_catalog(spark, folder)] if job.__module__ == rankings.__name__ else []
+
+    def run(ids, num_buckets):
+        readings = [(n, 1, at(1, n), n, n % 240) for n in ids]
+        responses = [response(n, "chart_track", n, {"id": n % 240, "title": str(n)}) for n in ids]
+        land(folder, table.name, responses if table is CRAWL_RESPONSE else readings)
+        return job(store, stream_table(spark, folder, table), *lookups, num_buckets=num_buckets)
+
+    run(numbers[:200], 3)
+    before, after = run(range(200, 260), 8), run([10_000], 8)
+    for kept in state:
+        assert len(before.folders(kept)) == len(after.folders(kept)) == 8
+        assert len(set(after.folders(kept)) - set(before.folders(kept))) == 1
+    sql = expand(f"${{{name}}}")
+    assert_matches_sql(after.read(name).select(*connect(folder).sql(sql).columns), folder, sql)
+
+
 def test_a_late_attempt_joins_two_bursts_across_midnight(spark, store, tmp_path):
     def run(*attempts):
         land(tmp_path, POPULARITY_PAYLOAD.name, list(attempts))
