@@ -23,6 +23,7 @@ class Catalog:
 
     It remembers what was replaced or appended since it was read, so that publishing it writes
     only that difference. ``last_ids`` holds the highest id given out per id column, where known.
+    ``stored_recently``, where the days are known, reads the readings without their earlier days.
     """
 
     spark: SparkSession
@@ -30,6 +31,7 @@ class Catalog:
     replaced: Mapping[str, DataFrame] = field(default_factory=dict)
     appended: Mapping[str, DataFrame] = field(default_factory=dict)
     last_ids: Mapping[str, int] = field(default_factory=dict)
+    stored_recently: Callable[[Table], DataFrame] | None = None
 
     composer = _table("composer")
     performer = _table("performer")
@@ -51,6 +53,10 @@ class Catalog:
         rows = self.replaced[name] if name in self.replaced else self.stored(CATALOG_TABLES[name])
         return rows.unionByName(self.appended[name]) if name in self.appended else rows
 
+    def recent_readings(self) -> DataFrame:
+        """All readings of the latest day, and as few of the others as their storage allows."""
+        return replace(self, stored=self.stored_recently or self.stored).popularity_measure
+
     def replace(self, **tables: DataFrame) -> Catalog:
         """Give the named tables updated or fewer rows. Rows with new ids go through ``append``."""
         contents = {name: conform(rows, CATALOG_TABLES[name]) for name, rows in tables.items()}

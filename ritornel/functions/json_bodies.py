@@ -18,11 +18,12 @@ def parse_envelope(body: Column, *members: str) -> Column:
     """Parse a body so that ``failure_reason`` can tell whether it is one complete JSON object.
 
     Spark's parser stops after the first value and ignores what follows. As the first element of
-    a two-element array, the body has to be read to its end. The element holds ``error`` as text
+    a two-element array, the body has to be read to its end. The second element holds the body's
+    hash, which a body that closes the array itself cannot supply. The first holds ``error`` as text
     and the other ``members`` as variants, which tell an explicit null from an absent member.
     """
     fields = ", ".join(["error: STRING", *(f"`{member}`: VARIANT" for member in members)])
-    wrapped = F.concat(F.lit("["), body, F.lit(",null]"))
+    wrapped = F.concat(F.lit("["), body, F.lit(',{"error":"'), _end_mark(body), F.lit('"}]'))
     return F.from_json(wrapped, f"ARRAY<STRUCT<{fields}>>", _STRICT)
 
 
@@ -31,17 +32,23 @@ def envelope_member(envelope: Column, member: str) -> Column:
     return F.get(envelope, 0)[member]
 
 
-def failure_reason(envelope: Column) -> Column:
+def failure_reason(envelope: Column, body: Column) -> Column:
     """``malformed``, ``error_body``, or null for an object whose ``error`` is absent or null."""
-    malformed = envelope.isNull() | (F.size(envelope) != 2) | F.get(envelope, 0).isNull()
+    is_complete = F.get(envelope, 1)["error"].eqNullSafe(_end_mark(body))
+    malformed = ~is_complete | F.get(envelope, 0).isNull()
     is_error = envelope_member(envelope, "error").isNotNull()
     return F.when(malformed, MALFORMED).when(is_error, ERROR_BODY)
 
 
 def is_good(body: Column) -> Column:
     """Whether the body has no ``failure_reason``. In a filter, this parses it only once."""
-    without_error = F.struct(F.lit(None).cast("string").alias("error"))
-    return parse_envelope(body).eqNullSafe(F.array(without_error, F.lit(None)))
+    errors = F.lit(None).cast("string"), _end_mark(body)
+    expected = F.array(*(F.struct(error.alias("error")) for error in errors))
+    return parse_envelope(body).eqNullSafe(expected)
+
+
+def _end_mark(body: Column) -> Column:
+    return F.xxhash64(body).cast("string")
 
 
 def json_integer(value: Column) -> Column:

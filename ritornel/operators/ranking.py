@@ -20,10 +20,13 @@ Order = Sequence[Column | str]
 _ROW_BITS = 33
 
 
-def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
-    """The rows in order, with their ``_slice`` and their ``_place`` in it, counted from 0."""
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    marked = materialize(ordered.withColumn("_place", F.monotonically_increasing_id()))
+def _sorted(rows: DataFrame, order: Order) -> DataFrame:
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def _slices(rows: DataFrame) -> DataFrame:
+    """The rows as they lie, with their ``_slice`` and their ``_place`` in it, counted from 0."""
+    marked = materialize(rows.withColumn("_place", F.monotonically_increasing_id()))
     return marked.withColumns(
         {
             "_slice": F.shiftright("_place", _ROW_BITS).cast("int"),
@@ -49,12 +52,17 @@ def _with_slice_totals(slices: DataFrame, group: Sequence[str], weight: Column)
 
 
 def number_rows(rows: DataFrame, order: Order, name: str, after: int = 0) -> tuple[DataFrame, int]:
-    """Number all rows in ``order`` from ``after + 1`` without gaps, as for new ids.
+    """Like ``assign_ids``, for numbers that must rise in ``order``."""
+    return assign_ids(_sorted(rows, order), name, after)
+
+
+def assign_ids(rows: DataFrame, name: str, after: int = 0) -> tuple[DataFrame, int]:
+    """Number all rows from ``after + 1`` without gaps, writing them once and shuffling nothing.
 
     Returns the rows and the last number given, which is ``after`` if there are no rows. The
     numbers stay the same however often the result is read.
     """
-    slices = _sorted_slices(rows, order)
+    slices = _slices(rows)
     sizes = dict(slices.groupBy("_slice").count().collect())
     in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0) + 1))
     starts = list(accumulate(in_order, initial=after))
@@ -67,7 +75,7 @@ def rank_in_groups(rows: DataFrame, group: Sequence[str], order: Order, name: st
 
     The group columns must not be null.
     """
-    slices = _with_slice_totals(_sorted_slices(rows, [*group, *order]), group, F.lit(1))
+    slices = _with_slice_totals(_slices(_sorted(rows, [*group, *order])), group, F.lit(1))
     rank = F.col("_earlier") + F.col("_place") - F.col("_first_place") + 1
     return slices.select(*rows.columns, rank.alias(name), F.col("_overall").alias("group_size"))
 
@@ -77,7 +85,7 @@ def running_total(rows: DataFrame, group: Sequence[str], order: Order, weight: s
 
     The group columns must not be null, and ``order`` must tell a group's rows apart.
     """
-    slices = _with_slice_totals(_sorted_slices(rows, [*group, *order]), group, F.col(weight))
+    slices = _with_slice_totals(_slices(_sorted(rows, [*group, *order])), group, F.col(weight))
     in_slice = F.sum(weight).over(Window.partitionBy("_slice", *group).orderBy("_place"))
     return slices.select(
         *rows.columns,

@@ -1,17 +1,21 @@
 """Checking a catalog's tables against their declarations."""
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ritornel.catalog import Catalog
-from ritornel.operators.frames import union_all
+from ritornel.operators.frames import constant_rows, union_all
 from ritornel.schemas import CATALOG_TABLES, Table
+from ritornel.sources.scratch import materialize_counted
+
+EXACT_COPY = "exact_copy"
+
+_REFUSED = "table_name STRING, refused_row STRING, num_refused BIGINT, reason STRING"
 
 
 class KeyViolation(ValueError):
-    """A primary key is null or repeated."""
+    """A primary key is null, or stands for different rows."""
 
 
 def _profile(rows: DataFrame, table: Table) -> DataFrame:
@@ -42,15 +46,33 @@ def table_profiles(catalog: Catalog) -> DataFrame:
     return union_all(_profile(catalog.table(name), table) for name, table in CATALOG_TABLES.items())
 
 
-def check_keys(profiles: DataFrame, may_repeat: Collection[str] = ()) -> None:
-    """Raise ``KeyViolation`` for any null key, and for a repeated one outside ``may_repeat``."""
-    problems = []
-    for profile in profiles.collect():
-        name = profile.table_name
-        repeats = profile.num_rows - profile.num_null_keys - profile.num_keys
+def refuse_copies(catalog: Catalog) -> tuple[Catalog, DataFrame]:
+    """The catalog with one of each set of exact copies under a key, and the other copies as JSON.
+
+    Raises ``KeyViolation`` for a null key, and for different rows under one key. Only a table
+    whose keys are found to repeat is ever shuffled whole.
+    """
+    problems, kept = [], {}
+    refused = [constant_rows(catalog.spark, [], StructType.fromDDL(_REFUSED))]
+    for profile in table_profiles(catalog).drop("num_null_cells", "num_too_long").collect():
+        table = CATALOG_TABLES[profile.table_name]
         if profile.num_null_keys:
-            problems.append(f"{name} has {profile.num_null_keys} rows with a null key")
-        if repeats and CATALOG_TABLES[name].key and name not in may_repeat:
-            problems.append(f"{name} has {repeats} rows that repeat a key")
+            problems.append(f"{table.name} has {profile.num_null_keys} rows with a null key")
+        elif table.key and profile.num_rows > profile.num_keys:
+            counted = catalog.table(table.name).groupBy(*table.schema.names).count()
+            kept[table.name], num_different = materialize_counted(counted)
+            refused.append(_surplus_copies(kept[table.name], table))
+            if clashes := num_different - profile.num_keys:
+                problems.append(f"{table.name} has {clashes} different rows that repeat a key")
     if problems:
         raise KeyViolation("; ".join(problems))
+    return catalog.replace(**kept), union_all(refused)
+
+
+def _surplus_copies(counted: DataFrame, table: Table) -> DataFrame:
+    return counted.where("count > 1").selectExpr(
+        f"'{table.name}' AS table_name",
+        f"to_json(struct({', '.join(table.schema.names)})) AS refused_row",
+        "count - 1 AS num_refused",
+        f"'{EXACT_COPY}' AS reason",
+    )

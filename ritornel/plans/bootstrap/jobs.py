@@ -3,38 +3,37 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ritornel.catalog import Catalog
-from ritornel.plans.bootstrap.constraints import check_keys, table_profiles
+from ritornel.plans.bootstrap.constraints import refuse_copies, table_profiles
 from ritornel.plans.bootstrap.seeds import register_sources
-from ritornel.schemas import CATALOG_TABLES, RECORDING_PERFORMER
-from ritornel.sources.catalog_store import catalog_writes, new_store_version, read_catalog
-from ritornel.sources.scratch import materialize
-from ritornel.sources.store import Store, Version
+from ritornel.schemas import CATALOG_TABLES, ID_COLUMNS
+from ritornel.sources.catalog_store import new_store_version, read_catalog, write_catalog
+from ritornel.sources.store import Replace, Store, Version
 
-ID_COLUMNS = ("composer_id", "performer_id", "song_id", "recording_id", "popularity_measure_id")
+REFUSED_ROWS = "refused_rows"
 
 
 class Created(NamedTuple):
-    """A store's first version, and the ``table_profiles`` of what it holds."""
+    """A store's first version, and the ``table_profiles`` of what it holds with ``num_refused``."""
 
     version: Version
     profiles: DataFrame
 
 
-def create_catalog(
-    store: Store, source: Catalog | None = None, allow_repeated_credits: bool = False
-) -> Created:
-    """Copy a catalog unchanged into a new store, or start one with only services and measures.
+def create_catalog(store: Store, source: Catalog | None = None) -> Created:
+    """Copy a catalog into a new store, or start one with only services and measures.
 
-    The copy is read back and checked before it becomes visible: a null or repeated primary key
-    raises ``KeyViolation`` and leaves the store empty. A credit is all key, so a repeated one is a
-    mere copy that makes nothing ambiguous; ``allow_repeated_credits`` lets those through.
+    A null primary key, or different rows under one, raise ``KeyViolation`` and leave the store
+    empty. Of exact copies under a key one is stored, and the rest are listed in ``refused_rows``.
     """
+    version = new_store_version(store)
     source = register_sources(Catalog.empty(store.spark)) if source is None else source
-    copy = source.replace(**{name: source.table(name) for name in CATALOG_TABLES})
-    staged = new_store_version(store).stage("create", catalog_writes(copy))
-    stored = read_catalog(staged).issued(**source.last_ids)
-    profiles = materialize(table_profiles(stored))
-    check_keys(profiles, [RECORDING_PERFORMER.name] if allow_repeated_credits else [])
-    return Created(staged.commit(last_ids=stored.with_last_ids(*ID_COLUMNS).last_ids), profiles)
+    checked, refused = refuse_copies(source.with_last_ids(*ID_COLUMNS))
+    copy = checked.replace(**{name: checked.table(name) for name in CATALOG_TABLES})
+    created = write_catalog(version, "create", copy, {REFUSED_ROWS: Replace(refused)})
+    counts = created.read(REFUSED_ROWS).groupBy("table_name").agg(F.sum("num_refused"))
+    profiles = table_profiles(read_catalog(created)).drop("num_null_keys")
+    described = profiles.join(counts.toDF("table_name", "num_refused"), "table_name", "left")
+    return Created(created, described.fillna(0))

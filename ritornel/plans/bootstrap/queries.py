@@ -9,6 +9,4 @@ from ritornel.sources.store import Store
 
 def create_catalog_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the nine tables into a new store, check their keys and describe the stored copy."""
-    source = open_catalog(spark, data_dir)
-    created = create_catalog(Store.temporary(spark), source, allow_repeated_credits=True)
-    return created.profiles.drop("num_null_keys")
+    return create_catalog(Store.temporary(spark), open_catalog(spark, data_dir)).profiles

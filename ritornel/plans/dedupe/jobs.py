@@ -1,16 +1,15 @@
 """Merging the catalog of a store."""
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from ritornel.operators.joins import skew_join
 from ritornel.operators.merging import remap_foreign_key
 from ritornel.plans.dedupe.stages import STAGES, Merge, dedupe_catalog
-from ritornel.schemas import POPULARITY_MEASURE
-from ritornel.sources.catalog_store import attached_tables, read_catalog, write_catalog
-from ritornel.sources.ledger import distinct_days
-from ritornel.sources.store import Append, Replace, ReplacePartitions, Store, Version, Write
+from ritornel.sources.catalog_store import read_catalog, rewrite_days, write_catalog
+from ritornel.sources.store import Append, Replace, Store, Version, Write
 
 MERGE_REPORT = "merge_report"
 
@@ -30,18 +29,11 @@ def moved_days(version: Version, recording_mapping: DataFrame) -> dict[str, Writ
     """A write of only those days that hold a reading of a merged recording.
 
     Duplicates come from recent loads, so a routine merge leaves nearly all history untouched.
-    Attached readings have no day folders yet; they get no such write and are rewritten whole.
     """
-    name = POPULARITY_MEASURE.name
-    if name in attached_tables(version) or name not in version.tables:
-        return {}
     merged = recording_mapping.selectExpr("old_id AS recording_id")
-    read_on = version.read(name).groupBy("recording_id").agg(F.min("pop_date").alias("day"))
-    first_days = distinct_days(read_on.join(merged, "recording_id", "semi"), "day")
-    later = [day for day in version.partitions(name) if first_days and day >= first_days[0]]
-    days = [None, *later]
-    moved = remap_foreign_key(version.read(name, days), "recording_id", recording_mapping)
-    return {name: ReplacePartitions(moved, "pop_date", days)}
+    moved = skew_join(read_catalog(version).popularity_measure, merged, "recording_id", "semi")
+    move = partial(remap_foreign_key, column="recording_id", mapping=recording_mapping)
+    return rewrite_days(version, moved, move)
 
 
 def dedupe(store: Store, stages: Collection[str] = STAGES) -> Version:

@@ -26,7 +26,7 @@ from ritornel.operators.joins import skew_join
 from ritornel.operators.merging import drop_merged_rows, pick_survivors, remap_foreign_key
 from ritornel.schemas import FOREIGN_KEYS, RECORDING_SOURCE
 from ritornel.session import run_together
-from ritornel.sources.scratch import materialize_counted
+from ritornel.sources.scratch import materialize, materialize_counted
 
 STAGES = ("composer", "performer", "song", "recording", "recording_source")
 NAME_COLUMNS = {"composer": "composer_name", "performer": "performer_name", "song": "title"}
@@ -126,6 +126,10 @@ def dedupe_catalog(catalog: Catalog, stages: Collection[str] = STAGES) -> Merge:
             catalog = catalog.replace(recording_source=catalog.recording_source.distinct())
             continue
         if table == "recording":
+            if num_merged.get("performer"):
+                # The casts and the merged table both start from the repointed credits.
+                credits = materialize(catalog.recording_performer)
+                catalog = catalog.replace(recording_performer=credits)
             counted[table] = materialize_counted(recording_mapping(catalog))
         mappings[table], num_merged[table] = counted[table]
         if num_merged[table]:

@@ -6,15 +6,18 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ritornel.operators.frames import quarantine_failures
+from ritornel.catalog import Catalog
+from ritornel.operators.frames import quarantine_failures, union_all
+from ritornel.operators.ranking import assign_ids
 from ritornel.plans.bootstrap.seeds import register_sources
 from ritornel.plans.ingest import listings, resolving, staging, validation
-from ritornel.plans.ingest.loading import load_tracks
+from ritornel.plans.ingest.loading import TRACK_NO, load_tracks, with_used_ids
 from ritornel.services import CHART_SERVICE, LIST_SERVICE, PLAYLIST_SERVICE, TAG_SERVICE
+from ritornel.session import call_together
 from ritornel.sources.catalog_store import read_catalog, write_catalog
-from ritornel.sources.crawl import failed_responses
+from ritornel.sources.crawl import failed_responses, unknown_kinds
 from ritornel.sources.scratch import materialize
-from ritornel.sources.store import Append, Replace, Store, Version
+from ritornel.sources.store import Append, Replace, Store, Version, Write
 
 STAGED_TRACKS = "staged_tracks"
 REJECTED_TRACKS = "rejected_tracks"
@@ -38,30 +41,38 @@ class Resolved(NamedTuple):
     rows: DataFrame
 
 
-def screened_tracks(crawl: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The accepted and the rejected staged tracks of all services, from one parse of the crawl."""
-    return quarantine_failures(materialize(staging.stage_all_tracks(crawl)))
+def screen_tracks(crawl: DataFrame, tracks: DataFrame) -> tuple[DataFrame, dict[str, Write]]:
+    """The tracks that pass, and the write of the others and of the crawl's unknown kinds."""
+    accepted, rejected = quarantine_failures(tracks)
+    rejects = union_all([rejected.drop(TRACK_NO), unknown_kinds(crawl)])
+    return accepted, {REJECTED_TRACKS: Append(rejects)}
 
 
 def ingest_service(store: Store, crawl: DataFrame, source_id: int) -> Version:
     """Load all tracks that one service lists, whether or not the catalog has them already."""
     version = store.latest()
-    listed = TRACKS_TO_LOAD[source_id](crawl).withColumn("source_id", F.lit(source_id).cast("long"))
-    tracks, rejected = quarantine_failures(materialize(listed))
-    catalog = register_sources(read_catalog(version), [source_id])
-    catalog = load_tracks(catalog, tracks, reuse_performers=source_id == CHART_SERVICE)
-    return write_catalog(version, "ingest", catalog, {REJECTED_TRACKS: Append(rejected)})
+
+    def read_tracks() -> tuple[DataFrame, int]:
+        listed = TRACKS_TO_LOAD[source_id](crawl)
+        return assign_ids(listed.withColumn("source_id", F.lit(source_id).cast("long")), TRACK_NO)
+
+    def prepare_catalog() -> Catalog:
+        return with_used_ids(register_sources(read_catalog(version), [source_id]))
+
+    catalog, (numbered, last_no) = call_together(store.spark, prepare_catalog, read_tracks)
+    tracks, rejects = screen_tracks(crawl, numbered)
+    catalog = load_tracks(catalog, tracks, last_no, reuse_performers=source_id == CHART_SERVICE)
+    return write_catalog(version, "ingest", catalog, rejects)
 
 
 def upsert_tracks(store: Store, crawl: DataFrame) -> Resolved:
     """Load only the tracks whose service id the catalog lacks, so that a crawl can be repeated."""
     version = store.latest()
     catalog = register_sources(read_catalog(version))
-    tracks, rejected = screened_tracks(crawl)
-    resolved = materialize(resolving.resolve_tracks(catalog, tracks))
-    catalog = load_tracks(catalog, resolved.where("known_recording_id IS NULL"))
-    published = write_catalog(version, "upsert", catalog, {REJECTED_TRACKS: Append(rejected)})
-    return Resolved(published, resolved)
+    tracks, rejects = screen_tracks(crawl, materialize(staging.stage_all_tracks(crawl)))
+    resolved, last_no = assign_ids(resolving.resolve_tracks(catalog, tracks), TRACK_NO)
+    catalog = load_tracks(catalog, resolved.where("known_recording_id IS NULL"), last_no)
+    return Resolved(write_catalog(version, "upsert", catalog, rejects), resolved.drop(TRACK_NO))
 
 
 def resolve_crawled_performers(store: Store, crawl: DataFrame) -> Resolved:
@@ -86,9 +97,8 @@ def resolve_crawled_recordings(store: Store, crawl: DataFrame) -> Resolved:
 def stage_tracks(store: Store, crawl: DataFrame) -> Version:
     """Replace the staging table of all services' tracks, without loading them."""
     version = store.latest()
-    tracks, rejected = screened_tracks(crawl)
-    writes = {STAGED_TRACKS: Replace(tracks), REJECTED_TRACKS: Append(rejected)}
-    return version.publish("stage_tracks", writes)
+    tracks, rejects = screen_tracks(crawl, materialize(staging.stage_all_tracks(crawl)))
+    return version.publish("stage_tracks", {STAGED_TRACKS: Replace(tracks), **rejects})
 
 
 def validate_crawl(store: Store, crawl: DataFrame) -> Version:

@@ -14,6 +14,9 @@ from ritornel.plans.ingest import staging
 from ritornel.plans.ingest.staging import NO_ARTIST, NO_RESPONSE, NO_TRACK_ID
 from ritornel.sources.crawl import newest_responses
 
+# A tag's pages are listed in runs of this many, so that no row holds them all.
+_PAGES_AT_ONCE = 4096
+
 
 def find_playlists(crawl: DataFrame, word: str) -> DataFrame:
     """The playlists whose name contains ``word`` in any case, with their position in the index."""
@@ -51,12 +54,36 @@ def playlist_track_ids(crawl: DataFrame) -> DataFrame:
     return listed.select("request_key").distinct()
 
 
+def _next_pages(crawl: DataFrame, kind: str) -> DataFrame:
+    """The requests that pages name as their successors."""
+    named = newest_responses(crawl, kind).selectExpr("body.next AS request_key")
+    return named.where("request_key != ''")
+
+
+def _announced_tag_pages(crawl: DataFrame) -> DataFrame:
+    """Every page of each tag, up to the highest number of pages that any of them gives."""
+    total = F.max(F.col("body.tracks.`@attr`.totalPages").try_cast("int")).cast("long")
+    run = f"sequence(first, least(first + {_PAGES_AT_ONCE - 1}, total))"
+    return (
+        newest_responses(crawl, "tag_page")
+        .groupBy(F.regexp_replace("request_key", r"@[^@]*\z", "").alias("tag"))
+        .agg(total.alias("total"))
+        .where("total > 0")
+        .selectExpr("*", f"explode(sequence(1L, total, {_PAGES_AT_ONCE})) AS first")
+        .selectExpr("tag", f"explode({run}) AS page")
+        .selectExpr("concat(tag, '@', page) AS request_key")
+    )
+
+
 def missing_requests(crawl: DataFrame) -> DataFrame:
-    """The albums and tracks that are listed but have no usable answer, asked for or not."""
+    """The listed albums and tracks and the announced pages without usable answer, tried or not."""
     listed = {
         "album": _listed_ids(newest_responses(crawl, "chart"), "body.albums.data.id"),
         "chart_track": charted_track_ids(crawl),
         "playlist_track": playlist_track_ids(crawl),
+        "playlist_index": _next_pages(crawl, "playlist_index"),
+        "playlist_page": _next_pages(crawl, "playlist_page"),
+        "tag_page": _announced_tag_pages(crawl),
     }
     wanted = union_all(ids.withColumn("kind", F.lit(kind)) for kind, ids in listed.items())
     answers = crawl.where(F.col("kind").isin(*listed)).groupBy("kind", "request_key")

@@ -5,32 +5,30 @@ from pyspark.sql import functions as F
 
 from ritornel.catalog import Catalog
 from ritornel.operators.joins import skew_join
-from ritornel.operators.ranking import number_rows
+from ritornel.operators.ranking import assign_ids
 from ritornel.plans.ingest.resolving import resolve_performers
-from ritornel.schemas import TRACK
 
-# Ids follow this order, so loading the same tracks into the same catalog gives the same ids.
-# Only copies from one response can tie in it, however many charts list a track.
-_LOAD_ORDER = [*TRACK, "request_key", "listed_by", "title", "performers"]
+TRACK_NO = "track_no"
+
 _TRACK_IDS = ("composer_id", "song_id", "recording_id")
 
 
-def load_tracks(catalog: Catalog, tracks: DataFrame, reuse_performers: bool = False) -> Catalog:
+def load_tracks(
+    catalog: Catalog, tracks: DataFrame, last_track_no: int, reuse_performers: bool = False
+) -> Catalog:
     """Add for each track a song, a recording, a link, credits, and a composer if it names one.
 
-    Each credit gets a new performer, unless ``reuse_performers`` asks for one per name. All other
-    duplicates are left to the catalog merge.
+    The new ids follow from ``track_no``, which ``assign_ids`` gives the tracks when they are first
+    written down; those that were rejected since leave gaps. Each credit gets a new performer,
+    unless ``reuse_performers`` asks for one per name. All other duplicates are left to the merge.
     """
-    catalog = catalog.with_last_ids(*_TRACK_IDS, "performer_id")
+    catalog = with_used_ids(catalog)
     before = {column: catalog.last_ids[column] for column in _TRACK_IDS}
-    order = [column for column in _LOAD_ORDER if column in tracks.columns]
-    numbered, num_tracks = number_rows(tracks, order, "track_no")
-    loaded = numbered.withColumns(
-        {column: F.col("track_no") + last_id for column, last_id in before.items()}
+    loaded = tracks.withColumns(
+        {column: F.col(TRACK_NO) + last_id for column, last_id in before.items()}
     ).withColumn("composer_id", F.expr("nvl2(composer_name, composer_id, NULL)"))
 
-    names = F.posexplode("performers").alias("place", "performer_name")
-    mentions = loaded.select("recording_id", names)
+    mentions = loaded.select("recording_id", F.explode("performers").alias("performer_name"))
     credit = _credit_by_name if reuse_performers else _credit_new_performers
     return (
         credit(catalog, mentions)
@@ -40,13 +38,17 @@ def load_tracks(catalog: Catalog, tracks: DataFrame, reuse_performers: bool = Fa
             recording=loaded,
             recording_source=loaded,
         )
-        .issued(**{column: last_id + num_tracks for column, last_id in before.items()})
+        .issued(**{column: last_id + last_track_no for column, last_id in before.items()})
     )
 
 
+def with_used_ids(catalog: Catalog) -> Catalog:
+    """The catalog, knowing the highest used id of each kind that a load gives out."""
+    return catalog.with_last_ids(*_TRACK_IDS, "performer_id")
+
+
 def _credit_new_performers(catalog: Catalog, mentions: DataFrame) -> Catalog:
-    after = catalog.last_ids["performer_id"]
-    credits, last_id = number_rows(mentions, ["recording_id", "place"], "performer_id", after)
+    credits, last_id = assign_ids(mentions, "performer_id", catalog.last_ids["performer_id"])
     credited = catalog.append(performer=credits, recording_performer=credits)
     return credited.issued(performer_id=last_id)
 

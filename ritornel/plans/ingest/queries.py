@@ -110,7 +110,7 @@ def validate_crawl_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_crawl_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listed albums and tracks that the crawl still has to fetch."""
+    """The listed albums and tracks, and the announced pages, that the crawl still has to fetch."""
     return listings.missing_requests(_crawl(spark, data_dir))
 
 

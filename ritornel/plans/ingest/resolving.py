@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ritornel.catalog import Catalog
 from ritornel.functions.text import fold
 from ritornel.operators.joins import skew_join
-from ritornel.operators.ranking import number_rows
+from ritornel.operators.ranking import assign_ids
 from ritornel.schemas import TRACK
 from ritornel.sources.scratch import materialize
 
@@ -31,8 +31,7 @@ def resolve_performers(catalog: Catalog, names: DataFrame) -> tuple[Catalog, Dat
         .groupBy("name_key")
         .agg(F.min("performer_name").alias("performer_name"))
     )
-    after = catalog.last_ids["performer_id"]
-    created, last_id = number_rows(unknown, ["performer_name"], "performer_id", after)
+    created, last_id = assign_ids(unknown, "performer_id", catalog.last_ids["performer_id"])
     resolved = skew_join(looked_up, created.drop("performer_name"), "name_key", "left").selectExpr(
         "performer_name",
         "num_mentions",
@@ -58,23 +57,20 @@ def resolve_recordings(catalog: Catalog, tracks: DataFrame) -> tuple[Catalog, Da
     catalog = catalog.with_last_ids("recording_id")
     lowest = F.min("recording_id").alias("existing_id")
     stored = catalog.recording.groupBy(*_SONG_AND_DATE).agg(lowest)
-    keys = tracks.select(*TRACK, *_SONG_AND_DATE, "request_key")
+    keys = tracks.select(*TRACK, *_SONG_AND_DATE)
     looked_up = materialize(skew_join(keys, stored, _SONG_AND_DATE, "left"))
     dated = looked_up.where("recorded_date IS NOT NULL")
     undated = looked_up.where("recorded_date IS NULL")
 
     new_dates = dated.where("existing_id IS NULL").select(*_SONG_AND_DATE).distinct()
     needed = undated.unionByName(new_dates, allowMissingColumns=True)
-    after = catalog.last_ids["recording_id"]
-    order = [*_SONG_AND_DATE, *TRACK, "request_key"]
-    created, last_id = number_rows(needed, order, "recording_id", after)
+    created, last_id = assign_ids(needed, "recording_id", catalog.last_ids["recording_id"])
 
     new_ids = created.select(*_SONG_AND_DATE, "recording_id")
     resolved = (
         skew_join(dated, new_ids, _SONG_AND_DATE, "left")
         .withColumn("recording_id", F.coalesce("existing_id", "recording_id"))
         .unionByName(created.where("recorded_date IS NULL"))
-        .drop("request_key")
     )
     return catalog.append(recording=created).issued(recording_id=last_id), resolved
 

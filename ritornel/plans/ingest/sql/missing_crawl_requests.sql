@@ -8,6 +8,13 @@ WITH newest AS (${newest_responses}), albums (request_key) AS (
     UNION
     SELECT 'playlist_track', unnest(document ->> '$.items[*].track.id') FROM newest
     WHERE kind = 'playlist_page'
+    UNION
+    SELECT kind, nullif(document ->> '$.next', '') FROM newest
+    WHERE kind IN ('playlist_index', 'playlist_page')
+    UNION
+    SELECT kind, regexp_replace(request_key, '@[^@]*$', '') || '@'
+        || unnest(generate_series(1, try_cast(document ->> '$.tracks."@attr".totalPages' AS INT)))
+    FROM newest WHERE kind = 'tag_page'
 )
 SELECT kind, request_key, coalesce(status, 'never_fetched') AS status
 FROM listed

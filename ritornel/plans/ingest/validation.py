@@ -7,14 +7,24 @@ from pyspark.sql import functions as F
 
 from ritornel.functions.json_bodies import ERROR_BODY, MALFORMED, is_good
 from ritornel.operators.frames import union_all
-from ritornel.sources.crawl import BODY_SCHEMAS, ENTRY_LISTS, good_responses, with_failure_reason
+from ritornel.sources.crawl import (
+    BODY_SCHEMAS,
+    ENTRY_LISTS,
+    UNKNOWN_KIND,
+    good_responses,
+    with_failure_reason,
+)
 
 OTHER_KINDS = "other"
 
 
 def classify_responses(crawl: DataFrame) -> DataFrame:
     """One row per response with its ``num_copies`` and failure ``reason``, and its body if bad."""
-    classified = with_failure_reason(crawl).withColumn("body", F.expr("nvl2(reason, body, NULL)"))
+    classified = (
+        with_failure_reason(crawl)
+        .withColumn("reason", F.nvl2("source_id", "reason", F.lit(UNKNOWN_KIND)))
+        .withColumn("body", F.expr("nvl2(reason, body, NULL)"))
+    )
     return classified.groupBy(*classified.columns).agg(F.count("*").alias("num_copies"))
 
 

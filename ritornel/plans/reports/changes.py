@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from ritornel.catalog import Catalog
 from ritornel.functions.numbers import DECIMAL_PLACES, percent_change
 from ritornel.operators.frames import union_all
-from ritornel.operators.joins import skew_join
-from ritornel.operators.ranking import rank_in_groups
+from ritornel.operators.joins import count_by, skew_join
+from ritornel.operators.ranking import top_k
 from ritornel.operators.series import summarize_series
 from ritornel.plans.reports.details import attributed_recordings, recording_songs
 from ritornel.schemas import SERIES
 from ritornel.services import MEASURE_IDS
+from ritornel.sources.scratch import materialize
 
 ENTITIES = ("composer", "performer")
 _FIGURES = ["min_date", "max_date", "avg_change", "num_recordings"]
@@ -133,12 +134,17 @@ def biggest_movers(
 ) -> DataFrame:
     """Per measure, the ``limit`` who rose most and the ``limit`` who fell most, each once."""
     series = _series_of(catalog, MEASURE_IDS, series)
-    changes = entity_changes(catalog, [entity], series).dropna(subset="avg_change")
-    position = F.col("position")
-    movers = (
-        rank_in_groups(changes, ["pop_measure_type"], _greatest_rise_first(), "position")
-        .where((position <= limit) | (position > F.col("group_size") - limit))
-        .select("pop_measure_type", "position", "entity_id", "entity_name", *_FIGURES)
+    changes = materialize(entity_changes(catalog, [entity], series).dropna(subset="avg_change"))
+    measure = "pop_measure_type"
+    risers = top_k(changes, [measure], _greatest_rise_first(), limit, "position")
+    fallers = (
+        top_k(changes, [measure], ["avg_change", F.desc("entity_id")], limit, "from_end")
+        .join(count_by(changes, measure, "num_ranked"), measure)
+        .withColumn("position", F.expr("num_ranked + 1 - from_end"))
+        .where(F.col("position") > limit)
+    )
+    movers = union_all([risers, fallers]).select(
+        measure, "position", "entity_id", "entity_name", *_FIGURES
     )
     return _named_for(movers, entity).orderBy("pop_measure_type", "position")
 

@@ -104,7 +104,7 @@ def describe_entries(catalog: Catalog, entries: DataFrame, per_measure: int) ->
 
 def latest_candidates(catalog: Catalog) -> DataFrame:
     """The readings that may enter the latest day's charts."""
-    readings = latest_day_measures(catalog.popularity_measure)
+    readings = latest_day_measures(catalog.recent_readings())
     return chart_candidates(catalog, readings, eligible_recordings(catalog))
 
 

@@ -7,17 +7,17 @@ After ``register_reports``, a report is a table function::
 
 The functions only filter and rank views of the same plans that the Python reports use. Spark
 inlines their arguments, so a measure filter reaches the scan and a limit cuts before the shuffle.
-On a very large catalog, prefer the Python ``song_history``: a function cannot first find out that a
-title has few recordings, so the one here shuffles the readings.
 """
 
 from ritornel.catalog import Catalog
 from ritornel.functions.text import fold_sql
 from ritornel.operators.series import summarize_series
-from ritornel.plans.reports import changes, charts, leaderboards, lookups
-from ritornel.plans.reports.details import recording_songs
+from ritornel.plans.reports import changes, charts, leaderboards
+from ritornel.plans.reports.details import measure_labels, recording_songs
 from ritornel.schemas import CATALOG_TABLES
 
+_BITMAP_WORDS = 1 << 16
+
 
 def _leaderboard(entity: str, counted: str) -> str:
     return f"""
@@ -43,6 +43,31 @@ def _popularity_change(entity: str) -> str:
         ORDER BY avg_change DESC NULLS LAST, entity_id"""
 
 
+def _song_history() -> str:
+    """A function cannot first find out whether a title's recordings are few enough to broadcast.
+
+    A bitmap of their hashes always is, and it keeps nearly all other readings from the shuffle.
+    """
+    word = f"pmod(xxhash64(recording_id), {_BITMAP_WORDS})"
+    bit = "shiftleft(1L, hash(recording_id) & 63)"
+    return f"""
+        WITH wanted AS (
+            SELECT recording_id AS wanted_id, title, {word} AS word, {bit} AS bit
+            FROM recording_songs
+            WHERE {fold_sql("title")} = {fold_sql("wanted_title")}
+        ), sifted AS (
+            SELECT /*+ BROADCAST(bitmap) */ *
+            FROM popularity_measure
+            SEMI JOIN (SELECT word, bit_or(bit) AS bits FROM wanted GROUP BY word) bitmap
+                ON word = {word} AND bits & {bit} != 0
+        )
+        SELECT pop_measure_type_id, title, value AS popularity_value, service_name AS source, date
+        FROM sifted
+        JOIN wanted ON recording_id = wanted_id
+        JOIN measure_labels USING (pop_measure_type_id)
+        ORDER BY pop_measure_type_id, date"""
+
+
 def _definitions() -> dict[str, str]:
     limits = "minimum BIGINT DEFAULT 1, num_entries INT DEFAULT 10"
     return {
@@ -50,10 +75,7 @@ def _definitions() -> dict[str, str]:
         "bottom_recordings()": "SELECT * FROM bottom_chart",
         f"top_composers({limits})": _leaderboard("composer", "num_songs"),
         f"top_performers({limits})": _leaderboard("performer", "num_recordings"),
-        "song_history(wanted_title STRING)": f"""
-            SELECT * FROM titled_readings
-            WHERE {fold_sql("title")} = {fold_sql("wanted_title")}
-            ORDER BY pop_measure_type_id, date""",
+        "song_history(wanted_title STRING)": _song_history(),
         "composer_popularity_change(measure_id BIGINT)": _popularity_change("composer"),
         "performer_popularity_change(measure_id BIGINT)": _popularity_change("performer"),
     }
@@ -69,7 +91,8 @@ def register_reports(catalog: Catalog) -> None:
         "bottom_chart": charts.bottom_recordings(catalog),
         "composer_popularity": leaderboards.composer_popularity(catalog, songs),
         "performer_popularity": leaderboards.performer_popularity(catalog, series),
-        "titled_readings": lookups.titled_readings(catalog, recording_songs(catalog)),
+        "recording_songs": recording_songs(catalog),
+        "measure_labels": measure_labels(catalog),
         "composer_changes": changes.entity_changes(catalog, ["composer"], series),
         "performer_changes": changes.entity_changes(catalog, ["performer"], series),
     }

@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame
 
 from ritornel.catalog import Catalog
 from ritornel.operators.merging import remap_foreign_key
+from ritornel.operators.ranking import assign_ids
 from ritornel.plans.bootstrap.seeds import register_sources
 from ritornel.plans.dedupe.stages import dedupe_catalog
-from ritornel.plans.ingest.jobs import REJECTED_TRACKS, screened_tracks
-from ritornel.plans.ingest.loading import load_tracks
+from ritornel.plans.ingest.jobs import screen_tracks
+from ritornel.plans.ingest.loading import TRACK_NO, load_tracks
+from ritornel.plans.ingest.staging import stage_all_tracks
 from ritornel.plans.reports import charts
 from ritornel.plans.snapshot.jobs import take_snapshot
 from ritornel.sources.catalog_store import new_store_version, read_catalog, write_catalog
-from ritornel.sources.store import Append, Replace, Store, Version
+from ritornel.sources.store import Replace, Store, Version
 
 LATEST_CHART = "latest_chart"
 
@@ -28,19 +30,20 @@ class Rebuilt(NamedTuple):
 def rebuild_catalog(store: Store, crawl: DataFrame) -> Rebuilt:
     """Fill a new store with the merged catalog of all tracks that a crawl describes."""
     version = new_store_version(store)
-    tracks, rejected = screened_tracks(crawl)
-    loaded = load_tracks(register_sources(Catalog.empty(store.spark)), tracks)
+    numbered, last_no = assign_ids(stage_all_tracks(crawl), TRACK_NO)
+    tracks, rejects = screen_tracks(crawl, numbered)
+    loaded = load_tracks(register_sources(Catalog.empty(store.spark)), tracks, last_no)
     merge = dedupe_catalog(loaded)
-    built = write_catalog(version, "rebuild", merge.catalog, {REJECTED_TRACKS: Append(rejected)})
+    built = write_catalog(version, "rebuild", merge.catalog, rejects)
     titles = loaded.song.select("song_id", "title")
     return Rebuilt(built, remap_foreign_key(titles, "song_id", merge.mappings["song"]))
 
 
-def nightly_refresh(store: Store, landed: DataFrame, limit: int = 10) -> Version:
+def nightly_refresh(store: Store, landing: str, limit: int = 10) -> Version:
     """Take the snapshot, then publish the latest day's top chart from the stored readings.
 
     Ties go to the lowest recording, so the chart does not depend on the order of the fetches.
     """
-    version = take_snapshot(store, landed)
+    version = take_snapshot(store, landing)
     chart = charts.latest_chart(read_catalog(version), charts.highest_first("recording_id"), limit)
     return version.publish("nightly_chart", {LATEST_CHART: Replace(chart)})

@@ -6,13 +6,16 @@ from pyspark.sql import functions as F
 from ritornel.catalog import Catalog
 from ritornel.operators.frames import quarantine_failures, union_all
 from ritornel.plans.snapshot import daily, readings
+from ritornel.schemas import POPULARITY_PAYLOAD, TRACK
+from ritornel.session import call_together
 from ritornel.sources.catalog_store import read_catalog, write_catalog
-from ritornel.sources.ledger import Ledger, distinct_days
+from ritornel.sources.ledger import FileLedger, Ledger, distinct_days
 from ritornel.sources.payloads import read_popularity_payloads
 from ritornel.sources.scratch import materialize
 from ritornel.sources.store import Append, Replace, ReplacePartitions, Store, Version, Write
 
 FAILED_LINKS = "failed_links"
+ANSWERED_TRACKS = "answered_tracks"
 UNANSWERED_LINKS = "unanswered_links"
 REJECTED_PAYLOADS = "rejected_payloads"
 SNAPSHOT_FAILURES = "snapshot_failures"
@@ -21,13 +24,18 @@ DAILY_READINGS = "daily_readings"
 # Shared by the batch and the streaming snapshot, so that either can take over from the other.
 SNAPSHOT_LEDGER = Ledger("snapshot_payload_ids", "payload_id")
 
+SNAPSHOT_FILES = FileLedger("snapshot_files", POPULARITY_PAYLOAD)
+
 _DAILY_UP_TO = "daily_readings_up_to"
 
 
 def apply_payloads(version: Version, landed: DataFrame) -> tuple[Catalog, dict[str, Write]]:
     """The catalog with the readings of the payloads not handled before, and the side tables."""
-    catalog = read_catalog(version)
-    payloads = SNAPSHOT_LEDGER.unseen(version, read_popularity_payloads(landed))
+    catalog, payloads = call_together(
+        version.store.spark,
+        lambda: read_catalog(version).with_last_ids("popularity_measure_id"),
+        lambda: SNAPSHOT_LEDGER.unseen(version, read_popularity_payloads(landed)),
+    )
     side_tables = {
         **SNAPSHOT_LEDGER.record(payloads),
         REJECTED_PAYLOADS: Append(quarantine_failures(payloads)[1]),
@@ -36,13 +44,24 @@ def apply_payloads(version: Version, landed: DataFrame) -> tuple[Catalog, dict[s
     return readings.popularity_snapshot(catalog, payloads), side_tables
 
 
-def take_snapshot(store: Store, landed: DataFrame) -> Version:
-    """Append the readings of newly landed payloads, and list the links that got none."""
+def take_snapshot(store: Store, landing: str) -> Version:
+    """Append the readings of newly landed payloads, and list the links that never got any.
+
+    Only new files are read, and the tracks answered so far are kept in a table, so a run's work
+    does not grow with the history in the landing folder.
+    """
     version = store.latest()
-    recent = SNAPSHOT_LEDGER.from_first_unseen(version, landed)
-    catalog, side_tables = apply_payloads(version, recent)
-    unanswered = readings.unanswered_links(catalog.recording_source, landed)
-    side_tables[UNANSWERED_LINKS] = Replace(unanswered)
+    landed, file_records = SNAPSHOT_FILES.unread(version, landing)
+    catalog, side_tables = apply_payloads(version, landed)
+    tracks = landed.select(*TRACK).distinct()
+    answered = version.union_stored(ANSWERED_TRACKS, tracks)
+    if ANSWERED_TRACKS in version.tables:
+        tracks = tracks.join(version.read(ANSWERED_TRACKS), TRACK, "anti")
+    side_tables |= {
+        **file_records,
+        ANSWERED_TRACKS: Append(tracks),
+        UNANSWERED_LINKS: Replace(readings.unanswered_links(catalog.recording_source, answered)),
+    }
     return write_catalog(version, "snapshot", catalog, side_tables)
 
 

@@ -21,8 +21,7 @@ NEW_READING_COLUMNS = [
 
 def popularity_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the snapshot from the landed payloads, and show the readings that it appended."""
-    landed = scan_table(spark, data_dir, POPULARITY_PAYLOAD)
-    version = jobs.take_snapshot(working_copy(spark, data_dir), landed)
+    version = jobs.take_snapshot(working_copy(spark, data_dir), data_dir)
     return version.written("popularity_measure").select(*NEW_READING_COLUMNS)
 
 

@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from ritornel.catalog import Catalog
 from ritornel.operators.frames import quarantine_failures
 from ritornel.operators.joins import skew_join
-from ritornel.operators.ranking import number_rows, rank_in_groups
-from ritornel.schemas import SERIES, TRACK
+from ritornel.operators.ranking import assign_ids, rank_in_groups
+from ritornel.schemas import TRACK
 from ritornel.services import MEASURES, SERVICE_NAMES
 from ritornel.sources.payloads import UNKNOWN_SERVICE
-from ritornel.sources.scratch import materialize
 
 NO_PAYLOAD = "no_payload"
 
@@ -32,7 +31,6 @@ def unpivot_measures(matched: DataFrame) -> DataFrame:
         f"{measure.source_id}, {measure.type_id}L, {measure.type_name}" for measure in MEASURES
     )
     stacked = matched.selectExpr(
-        "payload_id",
         "source_id",
         "recording_id",
         "fetched_at AS date",
@@ -41,15 +39,12 @@ def unpivot_measures(matched: DataFrame) -> DataFrame:
     return stacked.where("source_id = measured_by").drop("source_id", "measured_by")
 
 
-def append_measures(catalog: Catalog, readings: DataFrame, *tie_breaks: str) -> Catalog:
-    """Append readings with new ids in order of time. Without a ``date`` column, they are of now."""
+def append_measures(catalog: Catalog, readings: DataFrame) -> Catalog:
+    """Append readings under new ids. Without a ``date`` column, they are of now."""
     if "date" not in readings.columns:
         readings = readings.withColumn("date", F.localtimestamp())
     catalog = catalog.with_last_ids(_ID)
-    # Repeated links give equal readings. A written-down serial lets the sort spread even those.
-    readings = materialize(readings.withColumn("serial", F.monotonically_increasing_id()))
-    order = ["date", *tie_breaks, *SERIES, "value", "serial"]
-    numbered, last_id = number_rows(readings, order, _ID, catalog.last_ids[_ID])
+    numbered, last_id = assign_ids(readings, _ID, catalog.last_ids[_ID])
     return catalog.append(popularity_measure=numbered).issued(popularity_measure_id=last_id)
 
 
@@ -57,7 +52,7 @@ def popularity_snapshot(catalog: Catalog, payloads: DataFrame) -> Catalog:
     """Append the readings of the usable payloads."""
     usable, _ = quarantine_failures(payloads)
     readings = unpivot_measures(match_payloads(catalog.recording_source, usable))
-    return append_measures(catalog, readings, "payload_id")
+    return append_measures(catalog, readings)
 
 
 def failed_links(links: DataFrame, payloads: DataFrame) -> DataFrame:
@@ -74,18 +69,19 @@ def unanswered_links(links: DataFrame, landed: DataFrame) -> DataFrame:
     return skew_join(links, answered, TRACK, "anti").withColumn("reason", reason)
 
 
+def linked_tracks(links: DataFrame) -> DataFrame:
+    """The distinct tracks linked on the known services, each with its ``num_links``."""
+    known = links.where(F.col("source_id").isin(*SERVICE_NAMES))
+    return known.groupBy(*TRACK).agg(F.count("*").alias("num_links"))
+
+
 def fetch_work_list(links: DataFrame, payloads: DataFrame) -> DataFrame:
     """The distinct linked tracks of each service, in the order in which to fetch them next.
 
     Those that never had a usable answer come first, then those whose last one is oldest, so that
     a run cut short by a rate limit misses the tracks that need it least.
     """
-    tracks = (
-        links.where(F.col("source_id").isin(*SERVICE_NAMES))
-        .groupBy(*TRACK)
-        .agg(F.count("*").alias("num_links"))
-    )
     last_read = F.expr("max(if(reason IS NULL, fetched_at, NULL))").alias("last_read_at")
-    due = tracks.join(payloads.groupBy(*TRACK).agg(last_read), TRACK, "left")
+    due = linked_tracks(links).join(payloads.groupBy(*TRACK).agg(last_read), TRACK, "left")
     order = [F.asc_nulls_first("last_read_at"), "source_song_id"]
     return rank_in_groups(due, ["source_id"], order, "position").drop("group_size")

@@ -173,6 +173,9 @@ FOREIGN_KEYS = (
     ForeignKey("pop_measure_type", "source_id", "music_service"),
 )
 
+# The ids that jobs give out.
+ID_COLUMNS = ("composer_id", "performer_id", "song_id", "recording_id", "popularity_measure_id")
+
 # A track id means something only within its service, and is always compared exactly.
 TRACK = ["source_id", "source_song_id"]
 

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -45,3 +45,8 @@ def run_together(
             for item in items
         ]
         return [future.result() for future in futures]
+
+
+def call_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps concurrently, and return their results in order."""
+    return run_together(spark, lambda step: step(), steps)

@@ -1,16 +1,16 @@
 """Reading a catalog from a store or a plain folder, and publishing what a job changed in it."""
 
-from collections.abc import Mapping
-from functools import cache
+from collections.abc import Callable, Mapping
+from functools import cache, partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ritornel.catalog import Catalog
 from ritornel.operators.frames import union_all
-from ritornel.schemas import CATALOG_TABLES, Table
+from ritornel.schemas import CATALOG_TABLES, POPULARITY_MEASURE, Table
 from ritornel.sources import files
-from ritornel.sources.store import Append, Replace, Store, Version, Write
+from ritornel.sources.store import Append, Replace, ReplacePartitions, Store, Version, Write
 from ritornel.sources.tables import empty_table, file_name, scan_table
 
 
@@ -24,15 +24,17 @@ def read_catalog(version: Version) -> Catalog:
     spark, attached = version.store.spark, attached_tables(version)
 
     @cache
-    def stored(table: Table) -> DataFrame:
+    def stored(table: Table, last_day_only: bool = False) -> DataFrame:
         parts = []
         if table.name in attached:
             parts.append(scan_table(spark, attached[table.name], table))
         if table.name in version.tables:
-            parts.append(version.read(table.name, schema=table.stored_schema))
+            days = version.partitions(table.name)[-1:] if last_day_only else None
+            parts.append(version.read(table.name, days, table.stored_schema))
         return union_all(parts) if parts else empty_table(spark, table)
 
-    return Catalog(spark, stored, last_ids=version.notes.get("last_ids", {}))
+    last_ids, recent = version.notes.get("last_ids", {}), partial(stored, last_day_only=True)
+    return Catalog(spark, stored, last_ids=last_ids, stored_recently=recent)
 
 
 def written_catalog(version: Version) -> Catalog:
@@ -60,6 +62,20 @@ def catalog_writes(catalog: Catalog) -> dict[str, Write]:
     return writes
 
 
+def rewrite_days(
+    version: Version, changed: DataFrame, change: Callable[[DataFrame], DataFrame]
+) -> dict[str, Write]:
+    """A write that applies ``change`` to only the days that hold one of the ``changed`` readings.
+
+    Attached readings have no day folders yet; they get no such write and are rewritten whole.
+    """
+    name = POPULARITY_MEASURE.name
+    if name in attached_tables(version) or name not in version.tables:
+        return {}
+    days = [day for (day,) in changed.selectExpr("string(pop_date)").distinct().collect()]
+    return {name: ReplacePartitions(change(version.read(name, days)), "pop_date", days)}
+
+
 def write_catalog(
     version: Version,
     job: str,

@@ -1,6 +1,6 @@
 """Reading landed crawl responses: raw JSON bodies of eight kinds, fetched once or repeatedly."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ritornel.functions.json_bodies import failure_reason, is_good, parse_body, parse_envelope
@@ -19,7 +19,7 @@ BODY_SCHEMAS = {
     "album": f"id STRING, tracks {_ID_LIST}",
     "chart_track": f"id STRING, title STRING, release_date STRING, rank BIGINT, artist {_ARTIST}",
     "playlist_index": "offset STRING, next STRING, items ARRAY<STRUCT<uri: STRING, name: STRING>>",
-    "playlist_page": "items ARRAY<STRUCT<track: STRUCT<id: STRING>>>",
+    "playlist_page": "next STRING, items ARRAY<STRUCT<track: STRUCT<id: STRING>>>",
     "playlist_track": (
         f"id STRING, name STRING, popularity BIGINT, artists ARRAY<{_ARTIST}>, "
         "album STRUCT<release_date: STRING, release_date_precision: STRING>"
@@ -53,12 +53,26 @@ KINDS_BY_SERVICE = {
 # The kinds that are asked for by the id that their body carries.
 _ASKED_FOR_BY_ID = ("album", "chart_track", "playlist_track")
 
+UNKNOWN_KIND = "unknown_kind"
+
+
+def service_of(kind: Column) -> Column:
+    """The ``source_id`` of the service that answers a kind of request; null if none does."""
+    options = (F.when(kind.isin(*kinds), service) for service, kinds in KINDS_BY_SERVICE.items())
+    return F.coalesce(*options).cast("long").alias("source_id")
+
+
+def unknown_kinds(crawl: DataFrame) -> DataFrame:
+    """The landed lines that no service is known for, as rejected requests."""
+    unknown = crawl.where(F.isnull("source_id"))
+    return unknown.select("kind", "request_key", F.lit(UNKNOWN_KIND).alias("reason"))
+
 
 def with_failure_reason(responses: DataFrame) -> DataFrame:
     """Add ``reason``: why the ``body`` cannot be used, or null if it can."""
     return (
         responses.withColumn("envelope", parse_envelope(F.col("body")))
-        .withColumn("reason", failure_reason(F.col("envelope")))
+        .withColumn("reason", failure_reason(F.col("envelope"), F.col("body")))
         .drop("envelope")
     )
 
@@ -89,7 +103,7 @@ def newest_responses(crawl: DataFrame, kind: str) -> DataFrame:
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     lines = spark.read.text(folder)
     kind = "coalesce(string(kind), '')" if "kind" in lines.columns else "''"
-    written_at = "_metadata.file_modification_time AS fetched_at"
+    written_at = "CAST(_metadata.file_modification_time AS timestamp_ntz) AS fetched_at"
     return lines.selectExpr(f"{kind} AS kind", "value AS body", written_at)
 
 
@@ -101,20 +115,39 @@ def read_crawl_lines(spark: SparkSession, folder: str) -> DataFrame:
 def read_crawl(spark: SparkSession, landing: str) -> DataFrame:
     """The crawl in a landing folder: its table of responses, or its folders of JSON Lines.
 
-    A bare line counts as fetched when its file was written. One that describes an album or a
-    listed track answers the request for its id; any other is a request of its own. Kinds that no
-    service is known for are left out.
+    A line is best written as ``{"request_key": ..., "fetched_at": ..., "body": ...}``, with the
+    body as JSON or as text. Without a time it counts as fetched when its file was written. A bare
+    body has to name its own request: an album or a listed track by its id, a tag page by its tag
+    and number, and any other by its content, so that a line delivered twice still counts once.
+    Lines of a kind that no service is known for have a null ``source_id``; the jobs reject them.
     """
     if not files.list_names(spark, landing, prefix="kind="):
         return scan_table(spark, landing, CRAWL_RESPONSE)
-    kind = F.col("kind")
-    services = (F.when(kind.isin(*kinds), service) for service, kinds in KINDS_BY_SERVICE.items())
-    own_id = F.when(kind.isin(*_ASKED_FOR_BY_ID), F.get_json_object("body", "$.id"))
+    line = parse_body(F.col("body"), "request_key STRING, fetched_at STRING, body STRING")
+    is_wrapped = F.col("line.request_key").isNotNull() & is_good(F.col("body"))
     responses = (
         _lines(spark, landing)
-        .withColumn("source_id", F.coalesce(*services))
-        .dropna(subset="source_id")
-        .withColumn("response_id", F.monotonically_increasing_id())
-        .withColumn("request_key", F.coalesce(own_id, F.expr("concat('line ', response_id)")))
+        .withColumn("line", line)
+        .withColumn("line", F.when(is_wrapped, F.col("line")))
+        .withColumn("body", F.expr("nvl2(line, line.body, body)"))
+        .select(
+            F.monotonically_increasing_id().alias("response_id"),
+            service_of(F.col("kind")),
+            "kind",
+            F.coalesce("line.request_key", _own_request_key()).alias("request_key"),
+            F.expr("nvl(try_cast(line.fetched_at AS timestamp_ntz), fetched_at) AS fetched_at"),
+            "body",
+        )
     )
     return materialize(conform(responses, CRAWL_RESPONSE))
+
+
+def _own_request_key() -> Column:
+    kind = F.col("kind")
+    paging = "tracks STRUCT<`@attr`: STRUCT<tag: STRING, page: STRING>>"
+    page = parse_body(F.col("body"), paging)["tracks"]["@attr"]
+    return F.coalesce(
+        F.when(kind.isin(*_ASKED_FOR_BY_ID), F.get_json_object("body", "$.id")),
+        F.when(kind == "tag_page", F.concat(F.nvl(page.tag, F.lit("")), F.lit("@"), page.page)),
+        F.concat(F.lit("line "), F.md5("body")),
+    )

@@ -1,5 +1,6 @@
 """The few file operations that Spark lacks, on any file system that it can reach."""
 
+import os
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -49,9 +50,19 @@ def write_bytes(spark: SparkSession, location: str, data: bytes) -> None:
 
 
 def create_text(spark: SparkSession, location: str, text: str) -> None:
-    """Make a small text file appear whole, or raise ``FileExistsError`` if the name is taken."""
+    """Make a small text file appear whole, or raise ``FileExistsError`` if the name is taken.
+
+    Of several writers exactly one succeeds on HDFS, whose rename never overwrites, and on local or
+    mounted file systems, where a hard link does the same. An object store whose rename is a copy
+    gives no such promise.
+    """
     file_system, path = locate(spark, location)
     draft = path.suffix(f".{uuid4().hex}.draft")
     write_bytes(spark, draft.toString(), text.encode())
-    if file_system.exists(path) or not file_system.rename(draft, path):
-        raise FileExistsError(location)
+    try:
+        if file_system.getUri().getScheme() == "file":
+            os.link(*(file_system.makeQualified(end).toUri().getPath() for end in (draft, path)))
+        elif file_system.exists(path) or not file_system.rename(draft, path):
+            raise FileExistsError(location)
+    finally:
+        file_system.delete(draft, False)

@@ -3,12 +3,12 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ritornel.functions.dates import day_of
-from ritornel.operators.joins import skew_join
+from ritornel.schemas import Table
 from ritornel.sources.scratch import materialize
 from ritornel.sources.store import Append, Version, Write
+from ritornel.sources.tables import scan_files, table_files
 
 
 def distinct_days(rows: DataFrame, column: str) -> list[str]:
@@ -29,13 +29,6 @@ class Ledger:
     table: str
     id_column: str
 
-    def from_first_unseen(self, version: Version, landed: DataFrame) -> DataFrame:
-        """Leave out what was fetched before the earliest new response, without reading a body."""
-        if self.table not in version.tables:
-            return landed
-        new = skew_join(landed, version.read(self.table), self.id_column, "anti")
-        return landed.where(F.col("fetched_at") >= new.agg(F.min("fetched_at")).scalar())
-
     def unseen(self, version: Version, responses: DataFrame) -> DataFrame:
         """Those of the distinct responses that no earlier run has handled, written down."""
         responses = materialize(responses)
@@ -48,3 +41,23 @@ class Ledger:
         """The write that lists these responses as handled."""
         entries = responses.select(self.id_column, day_of("fetched_at").alias("fetch_date"))
         return {self.table: Append(entries, "fetch_date")}
+
+
+@dataclass(frozen=True)
+class FileLedger:
+    """A stored table of the landed files that a job has read, so that it never opens them again.
+
+    A file is known by its path, size and time, so one that is replaced is read anew.
+    """
+
+    table: str
+    landed: Table
+
+    def unread(self, version: Version, landing: str) -> tuple[DataFrame, dict[str, Write]]:
+        """The rows of the files that no earlier run has read, and the write that lists these."""
+        spark = version.store.spark
+        files = table_files(spark, landing, self.landed)
+        if self.table in version.tables:
+            files = files.join(version.read(self.table), files.columns, "anti")
+        paths = [file.path for file in files.select("path").collect()]
+        return scan_files(spark, paths, self.landed), {self.table: Append(files)}

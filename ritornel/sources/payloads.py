@@ -41,7 +41,7 @@ def read_popularity_payloads(payloads: DataFrame) -> DataFrame:
     ]
     reason = F.coalesce(
         F.when(~F.col("source_id").isin(*SERVICE_NAMES), UNKNOWN_SERVICE),
-        failure_reason(F.col("envelope")),
+        failure_reason(F.col("envelope"), F.col("body")),
         *(F.when(bad_field, BAD_FIELD) for bad_field in bad_fields),
     )
     return (

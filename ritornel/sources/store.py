@@ -16,7 +16,7 @@ import json
 import logging
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 from uuid import uuid4
 
@@ -90,6 +90,7 @@ class Store:
 
     spark: SparkSession
     root: str
+    further_notes: Mapping[str, Any] = field(default_factory=dict, compare=False)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Store:
@@ -104,6 +105,10 @@ class Store:
             raise FileNotFoundError(f"{root} is not a store")
         return store
 
+    def noting(self, **notes: Any) -> Store:
+        """The same store, but whatever a job publishes through it carries these notes too."""
+        return replace(self, further_notes=notes)
+
     def version_numbers(self) -> list[int]:
         """The published versions, oldest first."""
         names = files.list_names(self.spark, f"{self.root}/_versions")
@@ -180,6 +185,10 @@ class Version:
         folders = self.tables[name]["folders"] if name in self.tables else []
         return sorted(set(map(_partition_value, folders)) - {None})
 
+    def folders(self, name: str) -> list[str]:
+        """Where a table's Parquet files lie, for readers outside Spark."""
+        return [f"{self.store.root}/{name}/{folder}" for folder in self.tables[name]["folders"]]
+
     def written(self, name: str) -> DataFrame:
         """Only the rows of a table that this very version wrote."""
         folders = self.tables[name]["folders"]
@@ -214,7 +223,7 @@ class Version:
             "job": self.job,
             "segment": self.segment,
             "tables": self.tables,
-            "notes": {**self.notes, **notes},
+            "notes": {**self.notes, **self.store.further_notes, **notes},
         }
         location = self.store.version_file(self.number)
         try:

@@ -1,5 +1,8 @@
 """Typed scans of a plain folder that holds each table as ``<name>.parquet``, file or folder."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField
 
@@ -22,6 +25,19 @@ def scan_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return _with_day(spark.read.schema(table.schema).parquet(f"{folder}/{file_name(table)}"), table)
 
 
+def table_files(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """The ``path``, ``modificationTime`` and ``length`` of a table's files now. None is opened."""
+    return spark.read.format("binaryFile").load(f"{folder}/{file_name(table)}").drop("content")
+
+
+def scan_files(spark: SparkSession, paths: Sequence[str], table: Table) -> DataFrame:
+    """Read some of a table's files, or none, with its declared schema."""
+    if not paths:
+        return empty_table(spark, table)
+    literal = (re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path) for path in paths)
+    return _with_day(spark.read.schema(table.schema).parquet(*literal), table)
+
+
 def stream_table(
     spark: SparkSession, folder: str, table: Table, max_files_per_batch: int | None = None
 ) -> DataFrame:

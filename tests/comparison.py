@@ -1,11 +1,14 @@
 """Comparing Spark results with DuckDB statements over the same Parquet files."""
 
 import math
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
+from ritornel.schemas import CATALOG_TABLES
+
 SPARK_TYPES = {
     "BIGINT": "bigint",
     "BOOLEAN": "boolean",
@@ -59,10 +62,38 @@ def assert_same_rows(result: DataFrame, expected: list[tuple]) -> None:
         assert len(found) == len(wanted) and all(map(_same, found, wanted)), f"{found} != {wanted}"
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
-    """The result has the columns, types and rows of the statement."""
+def _expected_rows(result: DataFrame, data_dir: str, sql: str) -> list[tuple]:
+    """The statement's rows, once its columns and types are found to be those of the result."""
     relation = connect(data_dir).sql(sql)
     types = [SPARK_TYPES.get(str(sql_type), str(sql_type)) for sql_type in relation.types]
     columns = list(zip(relation.columns, types))
     assert result.dtypes == columns, f"{result.dtypes} != {columns}"
-    assert_same_rows(result, relation.fetchall())
+    return relation.fetchall()
+
+
+def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
+    """The result has the columns, types and rows of the statement."""
+    assert_same_rows(result, _expected_rows(result, data_dir, sql))
+
+
+def assert_matches_sql_up_to_new_ids(
+    result: DataFrame, data_dir: str, sql: str, id_column: str
+) -> None:
+    """Like ``assert_matches_sql``, but the ids above all used ones may be renamed one to one.
+
+    They must stay the same when the result is read again.
+    """
+    users = [name for name, table in CATALOG_TABLES.items() if id_column in table.columns]
+    highest = ", ".join(f"(SELECT max({id_column}) FROM {name})" for name in users)
+    ((last_used,),) = fetch(data_dir, f"SELECT greatest(0, {highest})")
+    place = result.columns.index(id_column)
+
+    def per_id(rows: list[tuple]) -> Counter:
+        groups = defaultdict(Counter)
+        for row in rows:
+            groups[row[place]][row[:place] + row[place + 1 :]] += 1
+        return Counter((min(n, last_used + 1), frozenset(own.items())) for n, own in groups.items())
+
+    actual = rows_of(result)
+    assert per_id(actual) == per_id(_expected_rows(result, data_dir, sql))
+    assert rows_of(result.select("*")) == actual

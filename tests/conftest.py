@@ -17,12 +17,13 @@ SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+Use
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory) -> SparkSession:
     # A zone with daylight saving time shows any result that depends on the session's zone.
     return build_session(
         "tests",
         {
             "spark.master": "local[*]",
+            "spark.checkpoint.dir": tmp_path_factory.mktemp("shared").as_uri(),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.driver.memory": "2g",
@@ -37,6 +38,8 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01/.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

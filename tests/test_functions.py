@@ -103,8 +103,9 @@ def test_only_one_complete_object_without_error_is_good(evaluate):
         **dict.fromkeys(['{"error": 0}', '{"error": ""}', '{"error": {}}'], "error_body"),
         **dict.fromkeys([None, "", "null", "7", "[{}]", "<p>", '{"a": [1'], "malformed"),
         **dict.fromkeys(["{} x", "{}}", "{}]", "{},{}", "{'a': 1}", '{"a": NaN}'], "malformed"),
+        **dict.fromkeys(['{"rank":1},null] junk', '{},{"error":"0"}]', "{},null"], "malformed"),
     }
-    reason = json_bodies.failure_reason(json_bodies.parse_envelope(F.col("x")))
+    reason = json_bodies.failure_reason(json_bodies.parse_envelope(F.col("x")), F.col("x"))
     found = evaluate(F.struct(reason, json_bodies.is_good(F.col("x"))), cases)
     assert found == [(expected, expected is None) for expected in cases.values()]
 

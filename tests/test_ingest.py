@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 
 from ritornel import open_catalog
-from ritornel.plans.ingest import jobs
+from ritornel.plans.ingest import jobs, listings
 from ritornel.plans.quality.integrity import key_findings
 from ritornel.plans.routines.jobs import rebuild_catalog
 from ritornel.schemas import CRAWL_RESPONSE
@@ -56,8 +56,10 @@ def test_charted_tracks_reuse_performers_and_load_again_through_albums(ingest):
     )
     assert rows_of(catalog.song, "title") == [("T",), ("T",)]
     assert rows_of(catalog.performer) == [(4, "Dvořák"), (5, "dvorak"), (9, "NOVÁ")]
-    assert rows_of(catalog.recording_performer) == [(70, 8), (71, 4), (71, 9), (72, 4), (72, 9)]
-    assert rows_of(catalog.recording_source) == [(71, 1, "1"), (72, 1, "1")]
+    (a,), (b,) = rows_of(catalog.recording, "recording_id")
+    assert 70 < a < b
+    assert rows_of(catalog.recording_performer) == [(70, 8), (a, 4), (a, 9), (b, 4), (b, 9)]
+    assert rows_of(catalog.recording_source) == [(a, 1, "1"), (b, 1, "1")]
     assert rows_of(catalog.music_service) == [(1, "Stored name")]
     assert rejected == [("2", "no_artist"), ("3", "no_response")]
 
@@ -93,7 +95,8 @@ def test_each_tag_page_is_read_once(ingest):
     first = page(1, {"mbid": "a", "artist": artist}, {"mbid": "", "artist": artist})
     second = page(2, {"mbid": "b", "artist": artist}, {"mbid": "c"})
     catalog, rejected = ingest(TAG_SERVICE, crawl_response=[first, first, second])
-    assert rows_of(catalog.recording_source) == [(1, 3, "a"), (2, 3, "b")]
+    linked = catalog.recording_source.join(catalog.recording, "recording_id")
+    assert rows_of(linked, "source_id", "source_song_id") == [(3, "a"), (3, "b")]
     assert rows_of(catalog.performer) == [(1, "A and B"), (2, "A and B")]
     assert rejected == [("t@2", "no_artist")]
 
@@ -153,23 +156,76 @@ def test_failed_requests_are_listed_to_fetch_again(spark, store, folder_of):
     assert rejected == [(2, "error_body", '{"error": 1}'), (3, "malformed", '{"id')]
 
 
-def test_the_loaders_take_json_lines_and_prefer_the_newer_file(spark, store, tmp_path):
-    def land_lines(kind, age, *bodies):
+def test_announced_pages_are_missing_until_they_are_answered(spark, folder_of):
+    def tag_page(total):
+        return {"tracks": {"@attr": {"totalPages": total}}}
+
+    responses = [
+        response(1, "playlist_index", "o@0", {"next": "o@50"}),
+        response(2, "playlist_index", "o@50", {"next": "o@100"}),
+        response(3, "playlist_index", "p@0", {"next": None}),
+        response(4, "playlist_page", "list@0", {"next": "list@100"}),
+        response(5, "tag_page", "a@b@2", tag_page("4")),
+        response(6, "tag_page", "a@b@3", {"error": 8}),
+        response(7, "tag_page", "c@1", tag_page("many")),
+        response(8, "tag_page", "d@1", tag_page(5000)),
+    ]
+    crawl = scan_table(spark, folder_of(crawl_response=responses), CRAWL_RESPONSE)
+    assert rows_of(listings.missing_requests(crawl)) == [
+        ("playlist_index", "o@100", "never_fetched"),
+        ("playlist_page", "list@100", "never_fetched"),
+        ("tag_page", "a@b@1", "never_fetched"),
+        ("tag_page", "a@b@3", "failed"),
+        ("tag_page", "a@b@4", "never_fetched"),
+        *sorted(("tag_page", f"d@{page}", "never_fetched") for page in range(2, 5001)),
+    ]
+
+
+@pytest.fixture
+def land_lines(spark, tmp_path):
+    """Lands a file of the given age in seconds, and returns the whole crawl."""
+
+    def land(kind, age, *bodies):
         path = tmp_path / "landing" / f"kind={kind}" / f"{age}.jsonl"
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_text("\n".join(map(json.dumps, bodies)))
         os.utime(path, (1e9 - age, 1e9 - age))
+        return read_crawl(spark, str(tmp_path / "landing"))
+
+    return land
 
+
+def test_the_loaders_take_json_lines_once_and_prefer_the_newer_file(store, land_lines):
     chart = {"tracks": {"data": [{"id": 1}]}}
-    land_lines("chart", 0, chart, chart, {"error": 1})
+    land_lines("chart", 0, chart, chart, {"error": 1}, {"request_key": "other", "body": chart})
     land_lines("chart_track", 0, {"id": 1, "title": "New", "artist": {"name": "A"}})
-    land_lines("chart_track", 60, {"id": 1, "title": "Old", "artist": {"name": "A"}})
-    crawl = read_crawl(spark, str(tmp_path / "landing"))
+    crawl = land_lines("chart_track", 60, {"id": 1, "title": "Old", "artist": {"name": "A"}})
     catalog = read_catalog(jobs.ingest_service(store, crawl, CHART_SERVICE))
     assert rows_of(catalog.song, "title") == [("New",), ("New",)]
     assert rows_of(catalog.recording_source) == [(1, 1, "1"), (2, 1, "1")]
 
 
+def test_a_page_that_landed_twice_is_read_once_and_unknown_kinds_are_rejected(store, land_lines):
+    def page(title, **paging):
+        entry = {"name": title, "mbid": title, "artist": {"name": "A"}}
+        return {"tracks": {"@attr": {"page": "1", **paging}, "track": [entry]}}
+
+    def wrapped(day, body):
+        return {"request_key": "piano@1", "fetched_at": f"2024-01-0{day}T10:00:00", "body": body}
+
+    land_lines("tag_page", 60, page("Old"), wrapped(2, json.dumps(page("Fetched later"))))
+    land_lines("tag_page", 0, page("New"), page("Opera", tag="opera"), wrapped(1, page("Earlier")))
+    land_lines("tag_page", 30, wrapped(3, {"error": 1}))
+    crawl = land_lines("radio", 0, {"request_key": "station", "body": {}})
+    version = jobs.ingest_service(store, crawl, TAG_SERVICE)
+    assert rows_of(version.read("song"), "title") == [("Fetched later",), ("New",), ("Opera",)]
+    rejection = ["kind", "request_key", "reason"]
+    unknown = ("radio", "station", "unknown_kind")
+    assert rows_of(version.read(jobs.REJECTED_TRACKS), *rejection) == [unknown]
+    validated = jobs.validate_crawl(store, crawl).read(jobs.REJECTED_RESPONSES)
+    assert rows_of(validated, *rejection) == [unknown, ("tag_page", "piano@1", "error_body")]
+
+
 def test_json_lines_become_typed_tables_and_bad_lines_are_kept(spark, store, tmp_path):
     # The line that is cut short is made up for the test.
     albums = '{"id": 4, "tracks": {"data": [{"id": 1}, null]}}\n{"id": 5, "tr\n'

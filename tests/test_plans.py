@@ -71,7 +71,8 @@ def test_a_very_common_name_is_merged_by_several_tasks(hot_rows):
 
 
 def test_equal_readings_are_numbered_by_several_tasks(spark, catalog_of, spread_out):
-    copies = spark.range(400).selectExpr("1 recording_id", "1 pop_measure_type_id", "5 value")
+    rows = spark.range(400, numPartitions=8)
+    copies = rows.selectExpr("1 recording_id", "1 pop_measure_type_id", "5 value")
     added = append_measures(catalog_of(), copies).appended["popularity_measure"]
     assert len(added.inputFiles()) > 6
     assert rows_of(added, "popularity_measure_id") == [(number + 1,) for number in range(400)]
@@ -103,6 +104,20 @@ def test_a_chart_reads_one_day_and_cuts_before_the_shuffle(catalog, store):
     assert re.search("WindowGroupLimit.*Partial", plan)
 
 
+def test_the_latest_day_is_found_without_opening_the_others(catalog, store):
+    version = create_catalog(store, catalog).version
+    last_day = version.partitions("popularity_measure")[-1]
+    plan = plan_of(charts.top_recordings(read_catalog(version)))
+    assert set(re.findall(r"/pop_date=([\w-]+)", plan)) == {last_day}
+
+
+def test_a_history_in_sql_sifts_the_readings_before_it_shuffles_them(spark, catalog, spread_out):
+    register_reports(catalog)
+    plan = plan_of(spark.sql("SELECT * FROM song_history('Frostbell Carol')"))
+    up_to_the_scan = plan[: plan.index("popularity_measure.parquet")]
+    assert re.search("BroadcastHashJoin.*LeftSemi", up_to_the_scan.rpartition(" Exchange ")[2])
+
+
 def test_all_changes_come_from_one_scan_of_the_readings(catalog):
     plan = plan_of(changes.changes_for_all_measures(catalog))
     assert plan.count("popularity_measure.parquet") == 1

@@ -1,5 +1,8 @@
 """The snapshot and the daily table count everything once."""
 
+import os
+from pathlib import Path
+
 from ritornel import open_catalog
 from ritornel.crosscheck import statement
 from ritornel.plans.snapshot import jobs
@@ -7,7 +10,7 @@ from ritornel.plans.snapshot.daily import DAY_FIGURES, DAY_KEY
 from ritornel.plans.snapshot.readings import append_measures
 from ritornel.schemas import POPULARITY_PAYLOAD
 from ritornel.sources.catalog_store import attach_folder, read_catalog
-from ritornel.sources.tables import scan_table, stream_table
+from ritornel.sources.tables import stream_table
 from ritornel.streaming.snapshot import stream_snapshot
 from tests.comparison import assert_matches_sql, rows_of
 from tests.stopping import stopped_at_commit
@@ -16,7 +19,7 @@ from tests.tables import at, land
 READING = ["popularity_measure_id", "recording_id", "pop_measure_type_id", "value"]
 
 
-def test_a_failure_skips_only_its_own_link(spark, store, folder_of):
+def test_a_failure_skips_only_its_own_link(store, folder_of):
     folder = folder_of(
         recording_source=[(1, 3, "a"), (2, 2, "b"), (3, 1, "c"), (4, 9, "d"), (5, 2, "B")],
         popularity_measure=[(50, 1, None, 1, 1)],
@@ -28,9 +31,10 @@ def test_a_failure_skips_only_its_own_link(spark, store, folder_of):
         ],
     )
     attach_folder(store, folder)
-    version = jobs.take_snapshot(store, scan_table(spark, folder, POPULARITY_PAYLOAD))
+    version = jobs.take_snapshot(store, folder)
     readings = rows_of(read_catalog(version).popularity_measure, *READING)
-    assert readings == [(50, 1, 1, 1), (51, 1, 3, 30), (52, 1, 4, None), (53, 2, 2, 7)]
+    assert readings[0] == (50, 1, 1, 1) and [row[0] for row in readings] == [50, 51, 52, 53]
+    assert {row[1:] for row in readings[1:]} == {(1, 3, 30), (1, 4, None), (2, 2, 7)}
     assert version.partitions("popularity_measure") == ["2023-12-01", "2023-12-02"]
     failed = rows_of(version.read(jobs.FAILED_LINKS))
     assert failed == [(3, 1, "c", 3, "error_body", '{"error": "quota"}')]
@@ -51,24 +55,43 @@ def test_batch_and_stream_take_over_from_each_other(spark, store, folder_of):
     attach_folder(store, folder)
     for after in (False, True):
         with stopped_at_commit(after=after):
-            jobs.take_snapshot(store, scan_table(spark, folder, POPULARITY_PAYLOAD))
+            jobs.take_snapshot(store, folder)
     land(folder, "popularity_payload", [first, late])
     stream_snapshot(store, stream_table(spark, folder, POPULARITY_PAYLOAD))
-    version = jobs.take_snapshot(store, scan_table(spark, folder, POPULARITY_PAYLOAD))
+    version = jobs.take_snapshot(store, folder)
     readings = rows_of(read_catalog(version).popularity_measure, *READING)
     assert readings == [(1, 7, 1, 10), (2, 7, 1, 20)]
 
 
-def test_a_later_run_takes_late_payloads_and_no_others(spark, store, folder_of):
+def test_a_later_run_takes_late_payloads_and_no_others(store, folder_of):
     payloads = [(day, 1, "a", at(day), f'{{"rank": {day}}}') for day in (1, 3, 2)]
     folder = folder_of(recording_source=[(7, 1, "a")])
     attach_folder(store, folder)
     for arrived in (payloads[:2], payloads[2:]):
         land(folder, "popularity_payload", arrived)
-        version = jobs.take_snapshot(store, scan_table(spark, folder, POPULARITY_PAYLOAD))
+        version = jobs.take_snapshot(store, folder)
     assert rows_of(version.written("popularity_measure"), *READING) == [(3, 7, 1, 2)]
 
 
+def test_a_file_that_was_read_is_never_opened_again(store, folder_of, tmp_path):
+    attach_folder(store, folder_of(recording_source=[(7, 1, "a"), (8, 1, "b"), (9, 1, "c")]))
+    landing = tmp_path / "100% new answers"
+    land(landing, "popularity_payload", [(1, 1, "a", at(1), '{"rank": 1}')])
+    jobs.take_snapshot(store, str(landing))
+
+    # The file is corrupted on purpose, keeping its size and time, so that reading it would fail.
+    (handled,) = Path(landing).glob("*/*.parquet")
+    before = handled.stat()
+    handled.write_bytes(bytes(before.st_size))
+    os.utime(handled, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+    land(landing, "popularity_payload", [(2, 1, "b", at(1), '{"rank": 2}')])
+    for added in ([(2, 8, 1, 2)], []):
+        version = jobs.take_snapshot(store, str(landing))
+        assert rows_of(version.written("popularity_measure"), *READING) == added
+        assert rows_of(version.read(jobs.UNANSWERED_LINKS)) == [(9, 1, "c", "no_payload")]
+
+
 def test_the_daily_table_does_not_depend_on_loads_or_stops(spark, store, awkward_dir):
     readings = open_catalog(spark, awkward_dir).popularity_measure
     with stopped_at_commit(after=True):

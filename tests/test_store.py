@@ -1,7 +1,9 @@
 """Versions, intermediate tables and creating a catalog."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -9,10 +11,11 @@ import pytest
 
 from ritornel import Store, open_catalog
 from ritornel.plans.bootstrap.constraints import KeyViolation
-from ritornel.plans.bootstrap.jobs import create_catalog
+from ritornel.plans.bootstrap.jobs import REFUSED_ROWS, create_catalog
 from ritornel.schemas import CATALOG_TABLES
+from ritornel.sources import files
 from ritornel.sources.catalog_store import attach_folder, read_catalog, write_catalog
-from ritornel.sources.scratch import materialize, scratch_scope, shared_folder
+from ritornel.sources.scratch import materialize, release, scratch_scope, shared_folder
 from ritornel.sources.store import Append, ConcurrentUpdate, Replace, ReplacePartitions
 from tests.comparison import rows_of
 from tests.stopping import stopped_at_commit
@@ -62,6 +65,30 @@ def test_the_second_of_two_concurrent_jobs_is_refused(spark, store):
     assert store.latest().read("t").count() == 1
 
 
+def test_of_simultaneous_commits_exactly_one_succeeds(store, monkeypatch):
+    jobs, write_bytes = list("abcdefgh"), files.write_bytes
+    drafts_written = Barrier(len(jobs))
+
+    def write_and_wait(*arguments):
+        write_bytes(*arguments)
+        drafts_written.wait(60)
+
+    monkeypatch.setattr(files, "write_bytes", write_and_wait)
+    for _ in range(25):
+        start = store.latest()
+        with ThreadPoolExecutor(len(jobs)) as pool:
+            attempts = {job: pool.submit(start.publish, job, {}) for job in jobs}
+        assert attempts.pop(store.latest().job).result().number == start.number + 1
+        assert all(isinstance(other.exception(), ConcurrentUpdate) for other in attempts.values())
+
+
+def test_only_intermediate_tables_can_be_released(spark, catalog_of):
+    given, own = catalog_of(composer=[(1, "A")]).composer, materialize(spark.range(3))
+    own_file = Path(urlparse(own.inputFiles()[0]).path)
+    release(given, own, own)
+    assert not own_file.exists() and given.count() == 1
+
+
 def test_a_missing_store_is_not_mistaken_for_an_empty_one(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Store.existing(spark, str(tmp_path / "nowhere"))
@@ -121,16 +148,24 @@ def test_a_new_catalog_knows_the_services_even_after_a_stopped_attempt(store):
     assert (catalog.music_service.count(), catalog.pop_measure_type.count()) == (4, 5)
 
 
-def test_null_and_repeated_keys_are_refused(store, catalog_of):
-    source = catalog_of(
-        composer=[(1, "A"), (1, "B")], song=[(None, 1, "T")], recording_performer=[(1, 1), (1, 1)]
-    )
-    with pytest.raises(KeyViolation, match="composer .* repeat.*song .* null.*recording_performer"):
+def test_null_keys_and_different_rows_under_one_key_fail_the_load(store, catalog_of):
+    source = catalog_of(composer=[(1, "A"), (1, "A"), (1, "a")], song=[(None, 1, "T")])
+    with pytest.raises(KeyViolation, match="composer has 1 .* repeat.*song has 1 .* null"):
         create_catalog(store, source)
     assert store.version_numbers() == []
 
 
-def test_repeated_credits_can_be_let_through(store, catalog_of):
-    source = catalog_of(recording_performer=[(1, 1), (1, 1)])
-    created = create_catalog(store, source, allow_repeated_credits=True)
-    assert created.version.read("recording_performer").count() == 2
+def test_of_exact_copies_one_is_stored_but_links_may_repeat(store, catalog_of):
+    source = catalog_of(
+        song=[(1, None, "T")] * 2,
+        recording_performer=[(1, 1), (1, 1), (1, 1), (1, 2)],
+        recording_source=[(1, 1, "a")] * 2,
+    )
+    version, profiles = create_catalog(store, source)
+    assert rows_of(version.read("recording_performer")) == [(1, 1), (1, 2)]
+    counts = rows_of(profiles.where("num_rows > 0"), "table_name", "num_rows", "num_refused")
+    assert counts == [("recording_performer", 2, 2), ("recording_source", 2, 0), ("song", 1, 1)]
+    assert rows_of(version.read(REFUSED_ROWS)) == [
+        ("recording_performer", '{"recording_id":1,"performer_id":1}', 2, "exact_copy"),
+        ("song", '{"song_id":1,"title":"T"}', 1, "exact_copy"),
+    ]
