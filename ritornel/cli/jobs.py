@@ -1,5 +1,6 @@
 """The commands that publish something."""
 
+import inspect
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -9,12 +10,17 @@ from ritornel.plans.backfill import jobs as backfill
 from ritornel.plans.bootstrap.jobs import create_catalog
 from ritornel.plans.dedupe.jobs import MERGE_REPORT, dedupe
 from ritornel.plans.dedupe.stages import STAGES, dedupe_catalog
+from ritornel.plans.fetching import jobs as fetching
+from ritornel.plans.fetching.work_lists import DEFAULT_GENRE, WorkLists
 from ritornel.plans.ingest import jobs as ingest
 from ritornel.plans.quality.jobs import INTEGRITY_AUDIT, audit_catalog
 from ritornel.plans.reports.jobs import publish_measure_details, publish_report_book
 from ritornel.plans.reports.lookups import FOLLOWED_TITLES
+from ritornel.plans.revisions.differences import without_shared_files
+from ritornel.plans.revisions.jobs import REPAIR_REPORT, publish_changes, repair_references
 from ritornel.plans.routines.jobs import nightly_refresh, rebuild_catalog
 from ritornel.plans.routines.maintenance import maintain_catalog
+from ritornel.plans.routines.refresh import refresh_catalog
 from ritornel.plans.snapshot.jobs import take_snapshot, upsert_daily_readings
 from ritornel.schemas import CRAWL_RESPONSE, POPULARITY_MEASURE, POPULARITY_PAYLOAD, SEARCH_RESPONSE
 from ritornel.services import SERVICE_NAMES
@@ -44,15 +50,14 @@ def _announce(version: Version, *summaries: str) -> None:
         summary.orderBy(*summary.columns).show(truncate=False)
 
 
-def run_create(
-    spark: SparkSession,
-    catalog: str,
-    source: str | None = None,
-    allow_repeated_credits: bool = False,
-) -> None:
+def _announce_folders(version: Version, table: str) -> None:
+    print("\n".join(version.folders(table)))
+
+
+def run_create(spark: SparkSession, catalog: str, source: str | None = None) -> None:
     """Create a catalog, empty or as a checked copy of another."""
     copied = open_catalog(spark, source) if source else None
-    _announce(create_catalog(Store(spark, catalog), copied, allow_repeated_credits).version)
+    _announce(create_catalog(Store(spark, catalog), copied).version)
 
 
 def run_attach(spark: SparkSession, catalog: str, source: str) -> None:
@@ -124,14 +129,55 @@ def run_maintain(spark: SparkSession, catalog: str, landing: str) -> None:
 
 def run_snapshot(spark: SparkSession, catalog: str, landing: str) -> None:
     """Append the readings of the popularity answers not handled yet."""
-    landed = scan_table(spark, landing, POPULARITY_PAYLOAD)
-    _announce(take_snapshot(Store.existing(spark, catalog), landed))
+    _announce(take_snapshot(Store.existing(spark, catalog), landing))
 
 
 def run_nightly(spark: SparkSession, catalog: str, landing: str, limit: int = 10) -> None:
     """Take the snapshot and publish the fresh chart."""
-    landed = scan_table(spark, landing, POPULARITY_PAYLOAD)
-    _announce(nightly_refresh(Store.existing(spark, catalog), landed, limit))
+    _announce(nightly_refresh(Store.existing(spark, catalog), landing, limit))
+
+
+def run_refresh(spark: SparkSession, catalog: str, landing: str, output: str) -> None:
+    """Load, merge, backfill, snapshot and publish the reports; resumes after a stop."""
+    run = refresh_catalog(Store.existing(spark, catalog), Store(spark, output), landing)
+    _announce(run.steps["backfill"], MERGE_REPORT, backfill.BACKFILL_METRICS)
+    _announce(run.book)
+
+
+def run_queue(
+    spark: SparkSession, catalog: str, landing: str, output: str, genre: str = DEFAULT_GENRE
+) -> None:
+    """Publish all that is due to be fetched, and print each service's folder."""
+    due = WorkLists(open_catalog(spark, catalog), landing, genre)
+    _announce_folders(fetching.publish_fetch_queue(Store(spark, output), due), fetching.FETCH_QUEUE)
+
+
+def run_due(
+    spark: SparkSession,
+    work_list: str,
+    catalog: str,
+    landing: str,
+    output: str,
+    genre: str = DEFAULT_GENRE,
+) -> None:
+    """Publish one of the fetcher's work lists alone, and print its folder."""
+    due = WorkLists(open_catalog(spark, catalog), landing, genre)
+    version = fetching.publish_work_list(Store(spark, output), due, work_list)
+    _announce_folders(version, version.job)
+
+
+def run_repair(spark: SparkSession, catalog: str) -> None:
+    """Mend dangling references, setting broken rows aside."""
+    _announce(repair_references(Store.existing(spark, catalog)), REPAIR_REPORT)
+
+
+def run_diff(
+    spark: SparkSession, catalog: str, output: str, since: int, version: int | None = None
+) -> None:
+    """Publish each table's changes between two versions of the catalog."""
+    store = Store.existing(spark, catalog)
+    compared = store.version(since), store.latest() if version is None else store.version(version)
+    _announce(publish_changes(Store(spark, output), *without_shared_files(*compared)))
 
 
 def run_stream_snapshot(
@@ -154,14 +200,18 @@ def run_stream(
     catalog: str | None = None,
     interval: str | None = None,
     max_files: int | None = None,
+    buckets: int | None = None,
 ) -> None:
     """Bring a running table up to date with the files that landed since the last run."""
     job, table, needs_catalog = STREAMS[stream]
     if needs_catalog and not catalog:
         raise SystemExit(f"The stream {stream} needs --catalog.")
-    lookups = {"catalog": open_catalog(spark, catalog)} if needs_catalog else {}
+    if buckets and "num_buckets" not in inspect.signature(job).parameters:
+        raise SystemExit(f"The stream {stream} keeps no buckets.")
+    options = {"catalog": open_catalog(spark, catalog)} if needs_catalog else {}
+    options |= {"num_buckets": buckets} if buckets else {}
     rows = stream_table(spark, landing, table, max_files)
-    _announce(job(Store(spark, output), rows, interval=interval, **lookups))
+    _announce(job(Store(spark, output), rows, interval=interval, **options))
 
 
 def run_daily(spark: SparkSession, catalog: str, output: str, loads: int = 1) -> None:
@@ -182,9 +232,15 @@ def run_details(spark: SparkSession, catalog: str, output: str) -> None:
     _announce(publish_measure_details(Store(spark, output), open_catalog(spark, catalog)))
 
 
-def run_documents(spark: SparkSession, catalog: str, output: str) -> None:
-    """Publish every song as a nested document."""
-    _announce(backfill.export_song_documents(Store(spark, output), open_catalog(spark, catalog)))
+def run_documents(
+    spark: SparkSession, catalog: str, output: str, page_size: int | None = None
+) -> None:
+    """Publish every song as a nested document, whole or in pages."""
+    store, songs = Store(spark, output), open_catalog(spark, catalog)
+    if page_size is None:
+        _announce(backfill.export_song_documents(store, songs))
+    else:
+        _announce(backfill.export_song_pages(store, songs, page_size))
 
 
 def run_audit(spark: SparkSession, catalog: str, output: str) -> None:
@@ -206,6 +262,11 @@ COMMANDS = (
     run_maintain,
     run_snapshot,
     run_nightly,
+    run_refresh,
+    run_queue,
+    run_due,
+    run_repair,
+    run_diff,
     run_stream_snapshot,
     run_stream,
     run_daily,

@@ -7,6 +7,7 @@ from typing import Any
 
 from ritornel.cli import jobs, reading
 from ritornel.plans.dedupe.stages import STAGES
+from ritornel.plans.fetching.work_lists import WORK_LISTS
 
 COMMANDS = (*jobs.COMMANDS, *reading.COMMANDS)
 
@@ -24,10 +25,12 @@ POSITIONALS: dict[str, dict[str, Any]] = {
     "statement": {"help": "a Spark SQL statement"},
     "stream": {"choices": jobs.STREAMS},
     "table": {"help": "the name of a published table"},
+    "work_list": {"choices": WORK_LISTS},
 }
 
 OPTIONS: dict[str, dict[str, Any]] = {
-    "allow_repeated_credits": {"action": "store_true", "help": "accept exact copies of a credit"},
+    "buckets": {"type": int, "help": "hash buckets of the stream's state; keep it between runs"},
+    "genre": {"help": "a word in the names of the playlists to crawl"},
     "interval": {"help": "keep running and look for new files this often, like '5 minutes'"},
     "keep": {"type": int, "help": "how many of the newest versions must stay readable"},
     "limit": {"type": int, "help": "places per measure"},
@@ -37,11 +40,13 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "measure_name": {"help": "a measure's name"},
     "minimum": {"type": int, "help": "list only those with more works than this"},
     "name": {"help": "a composer's name"},
+    "page_size": {"type": int, "help": "cut each song into pages of this many recordings"},
     "preview": {"action": "store_true", "help": "show the counts and publish nothing"},
     "rows": {"type": int, "help": "how many rows to print"},
     "save_to": {"help": "write all rows to this new Parquet folder instead of printing some"},
     "service": {"choices": jobs.SERVICE_IDS},
     "service_name": {"help": "a service's name in the catalog"},
+    "since": {"type": int, "help": "the number of the version to compare with"},
     "stages": {"nargs": "+", "choices": STAGES},
     "titles": {"nargs": "+", "help": "whole titles"},
     "version": {"type": int, "help": "a version number instead of the latest"},

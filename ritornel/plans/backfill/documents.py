@@ -1,36 +1,64 @@
 """Songs as nested documents."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ritornel.catalog import Catalog
+from ritornel.operators.joins import skew_join
+from ritornel.operators.ranking import rank_in_groups
 from ritornel.plans.reports.details import performer_names
 
+PAGE_SIZE = 100
+
 
 def song_documents(catalog: Catalog) -> DataFrame:
     """Each song with its ``recordings`` in order of id, and each of those with its ``performers``.
 
-    Empty levels are kept as empty lists. A document is one row, so it must fit in memory; nothing
-    else in the library builds on it, and the composer search works recording by recording.
+    Empty levels are kept as empty lists. A document is one row, so it must fit in memory; where a
+    song may have too many recordings for that, use ``song_pages``.
     """
-    performers = F.coalesce("performer_names", F.array()).alias("performers")
-    recordings = (
-        catalog.recording.join(performer_names(catalog), "recording_id", "left")
-        .groupBy("song_id")
-        .agg(F.sort_array(F.collect_list(F.struct("recording_id", performers))).alias("recordings"))
-    )
+    performed = catalog.recording.join(performer_names(catalog), "recording_id", "left")
+    recordings = performed.groupBy("song_id").agg(_nested_recordings())
     return catalog.song.join(recordings, "song_id", "left").select(
         "song_id", "title", F.coalesce("recordings", F.array()).alias("recordings")
     )
 
 
+def song_pages(catalog: Catalog, page_size: int = PAGE_SIZE) -> DataFrame:
+    """The ``song_documents`` cut into pages of ``page_size`` recordings, numbered from 1.
+
+    No task ever holds more of a song than a page. A song without recordings has one empty page.
+    """
+    if page_size < 1:
+        raise ValueError("A page must hold at least one recording.")
+    recordings = catalog.recording.select("song_id", "recording_id")
+    pages = (
+        rank_in_groups(recordings, ["song_id"], ["recording_id"], "place")
+        .join(performer_names(catalog), "recording_id", "left")
+        .groupBy(
+            "song_id",
+            F.expr(f"(place - 1) div {page_size} + 1 AS page_no"),
+            F.expr(f"(group_size - 1) div {page_size} + 1 AS num_pages"),
+        )
+        .agg(_nested_recordings())
+    )
+    titles = catalog.song.select("song_id", "title")
+    unrecorded = titles.join(recordings.select("song_id").distinct(), "song_id", "anti")
+    empty_pages = unrecorded.selectExpr("*", "1L", "1L", "array()")
+    return skew_join(titles, pages, "song_id").union(empty_pages)
+
+
 def render_documents(documents: DataFrame) -> DataFrame:
-    """The documents with their sizes, and their recordings as text like ``7:A|B;9:``."""
+    """Documents or pages with their sizes, and their recordings as text like ``7:A|B;9:``."""
     piece = "concat(recording.recording_id, ':', array_join(recording.performers, '|'))"
     return documents.selectExpr(
-        "song_id",
-        "title",
+        "* EXCEPT (recordings)",
         "bigint(size(recordings)) AS num_recordings",
         "bigint(size(flatten(recordings.performers))) AS num_credits",
         f"array_join(transform(recordings, recording -> {piece}), ';') AS recordings",
     )
+
+
+def _nested_recordings() -> Column:
+    performers = F.coalesce("performer_names", F.array()).alias("performers")
+    return F.sort_array(F.collect_list(F.struct("recording_id", performers))).alias("recordings")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from ritornel.catalog import Catalog
 from ritornel.plans.backfill import composers
-from ritornel.plans.backfill.documents import song_documents
+from ritornel.plans.backfill.documents import PAGE_SIZE, song_documents, song_pages
 from ritornel.sources.catalog_store import read_catalog, write_catalog
 from ritornel.sources.scratch import materialize
 from ritornel.sources.store import Replace, Store, Version, Write
@@ -12,6 +12,7 @@ from ritornel.sources.store import Replace, Store, Version, Write
 BACKFILL_OUTCOMES = "backfill_outcomes"
 BACKFILL_METRICS = "backfill_metrics"
 SONG_DOCUMENTS = "song_documents"
+SONG_PAGES = "song_pages"
 
 
 def fill_composers(catalog: Catalog, searches: DataFrame) -> tuple[Catalog, dict[str, Write]]:
@@ -34,3 +35,8 @@ def export_song_documents(store: Store, catalog: Catalog) -> Version:
     """Replace the table of nested song documents in ``store``."""
     documents = Replace(song_documents(catalog))
     return store.latest().publish("song_documents", {SONG_DOCUMENTS: documents})
+
+
+def export_song_pages(store: Store, catalog: Catalog, page_size: int = PAGE_SIZE) -> Version:
+    """Replace the table of song documents in pages of bounded size in ``store``."""
+    return store.latest().publish(SONG_PAGES, {SONG_PAGES: Replace(song_pages(catalog, page_size))})

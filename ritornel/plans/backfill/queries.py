@@ -43,3 +43,9 @@ def song_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every song as a nested document, and show the stored documents as text."""
     version = jobs.export_song_documents(Store.temporary(spark), open_catalog(spark, data_dir))
     return render_documents(version.read(jobs.SONG_DOCUMENTS))
+
+
+def song_document_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export every song in pages of a hundred recordings, and show the stored pages as text."""
+    version = jobs.export_song_pages(Store.temporary(spark), open_catalog(spark, data_dir))
+    return render_documents(version.read(jobs.SONG_PAGES))

@@ -7,9 +7,9 @@ from ritornel.operators.joins import skew_join, with_counts
 from ritornel.plans.backfill.composers import FILLED
 from ritornel.plans.backfill.jobs import BACKFILL_OUTCOMES
 from ritornel.plans.reports.charts import RANK
-from ritornel.plans.routines import cleaned, jobs
+from ritornel.plans.routines import cleaned, jobs, refresh
 from ritornel.plans.routines.maintenance import maintain_catalog
-from ritornel.schemas import CRAWL_RESPONSE, POPULARITY_PAYLOAD, SEARCH_RESPONSE, TRACK
+from ritornel.schemas import CRAWL_RESPONSE, SEARCH_RESPONSE, TRACK
 from ritornel.sources.catalog_store import open_catalog, read_catalog, working_copy
 from ritornel.sources.store import Store
 from ritornel.sources.tables import scan_table
@@ -69,10 +69,15 @@ def catalog_maintenance_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def refresh_catalog_and_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load, merge, backfill, snapshot and report; show each final song with what it gathered."""
+    run = refresh.refresh_catalog(working_copy(spark, data_dir), Store.temporary(spark), data_dir)
+    return refresh.refreshed_songs(run)
+
+
 def nightly_refresh_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the landed popularity answers, and show the fresh top ten of each measure."""
-    landed = scan_table(spark, data_dir, POPULARITY_PAYLOAD)
-    version = jobs.nightly_refresh(working_copy(spark, data_dir), landed)
+    version = jobs.nightly_refresh(working_copy(spark, data_dir), data_dir)
     return version.read(jobs.LATEST_CHART).select(
         "measure_type",
         RANK,

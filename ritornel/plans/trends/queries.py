@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ritornel.plans.trends import comparisons, curves, movements, summaries
+from ritornel.plans.trends import comparisons, curves, movements, repertoire, summaries
 from ritornel.sources.catalog_store import open_catalog
 
 
@@ -31,6 +31,11 @@ def chart_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     return movements.chart_movements(open_catalog(spark, data_dir).popularity_measure)
 
 
+def genre_popularity_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole repertoire's popularity per measure, as a daily like-for-like index."""
+    return repertoire.popularity_index(open_catalog(spark, data_dir).popularity_measure)
+
+
 def holiday_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more popular each song is in the holidays."""
     return comparisons.holiday_lift(open_catalog(spark, data_dir))

@@ -1,9 +1,11 @@
 """The command line, from an empty folder to a printed report."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from ritornel import Store, open_catalog
 from ritornel.cli import main, scheduled_snapshot
+from tests.comparison import rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -51,6 +53,27 @@ def test_side_jobs_publish_to_the_output_and_previews_nowhere(
     assert "avg_popularity" in capsys.readouterr().out
 
 
+def test_the_queue_and_each_list_can_be_read_without_spark(locations, awkward_store, capsys):
+    main(["queue"])
+    folders = capsys.readouterr().out.split()
+    assert [folder[-11:] for folder in folders] == [f"source_id={n}" for n in (1, 2, 3, 4)]
+    assert all("popularity" in pq.read_table(own)["kind"].to_pylist() for own in folders)
+    for name in ("popularity", "crawl", "searches", "playlists"):
+        main(["due", name])
+        assert pq.read_table(capsys.readouterr().out.strip()).num_rows
+
+
+def test_a_repair_can_be_reviewed_and_songs_exported_in_pages(
+    spark, locations, awkward_store, tmp_path
+):
+    for command in ("repair", "diff --since 1", "documents --page-size 2"):
+        main(command.split())
+    published = Store(spark, str(tmp_path / "output")).latest()
+    set_aside = rows_of(awkward_store.latest().read("faulty_recording_rows"), "recording_id")
+    assert rows_of(published.read("recording_changes"), "recording_id") == set_aside != []
+    assert max(len(page.recordings) for page in published.read("song_pages").collect()) == 2
+
+
 @pytest.mark.parametrize(
     "command",
     [
@@ -58,6 +81,7 @@ def test_side_jobs_publish_to_the_output_and_previews_nowhere(
         "report composer_popularity_change --catalog somewhere",
         "report holiday_lift --limit 3 --catalog somewhere",
         "stream charts --landing somewhere --output elsewhere",
+        "stream retries --buckets 4 --landing somewhere --output elsewhere",
     ],
 )
 def test_missing_and_unfitting_options_end_the_command(command):

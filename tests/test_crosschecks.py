@@ -8,16 +8,18 @@ from ritornel.crosscheck import statement
 from ritornel.plans.backfill import queries as backfill
 from ritornel.plans.bootstrap import queries as bootstrap
 from ritornel.plans.dedupe import queries as dedupe
+from ritornel.plans.fetching import queries as fetching
 from ritornel.plans.ingest import queries as ingest
 from ritornel.plans.models import queries as models
 from ritornel.plans.network import queries as network
 from ritornel.plans.quality import queries as quality
 from ritornel.plans.reports import queries as reports
+from ritornel.plans.revisions import queries as revisions
 from ritornel.plans.routines import queries as routines
 from ritornel.plans.snapshot import queries as snapshot
 from ritornel.plans.trends import queries as trends
 from ritornel.streaming import queries as streaming
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_matches_sql_up_to_new_ids
 
 STATEMENTS = {
     bootstrap.create_catalog_store: "table_profiles",
@@ -72,6 +74,11 @@ STATEMENTS = {
     routines.nightly_refresh_chart: "nightly_refresh_chart",
     routines.cleaned_leaderboards: "cleaned_leaderboards",
     routines.cleaned_composer_changes: "cleaned_composer_changes",
+    backfill.song_document_pages: "song_pages",
+    fetching.publish_fetch_queue: "fetch_queue",
+    revisions.repair_catalog_references: "repair_report",
+    revisions.catalog_version_diff: "merge_changes",
+    trends.genre_popularity_index: "popularity_index",
     trends.daily_series_trend: "daily_series_trend",
     trends.fill_daily_series: "fill_daily_series",
     trends.popularity_spikes: "popularity_spikes",
@@ -97,6 +104,19 @@ STATEMENTS = {
     streaming.stream_fetch_retries: "failing_bursts",
 }
 
+# The queries that give out ids in no fixed order. Their statements show one possible numbering.
+NEW_IDS = {
+    ingest.ingest_chart_tracks: "recording_id",
+    ingest.ingest_playlist_tracks: "recording_id",
+    ingest.ingest_tag_tracks: "recording_id",
+    ingest.ingest_list_tracks: "recording_id",
+    ingest.upsert_crawled_tracks: "recording_id",
+    ingest.resolve_performers: "performer_id",
+    ingest.resolve_recordings: "recording_id",
+    snapshot.popularity_snapshot: "popularity_measure_id",
+    streaming.stream_popularity_snapshot: "popularity_measure_id",
+}
+
 
 @pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
 def checks(request, spark):
@@ -107,7 +127,11 @@ def checks(request, spark):
     )
 
     def check(query) -> None:
-        assert_matches_sql(query(spark, data_dir), data_dir, statement(STATEMENTS[query]))
+        result, sql = query(spark, data_dir), statement(STATEMENTS[query])
+        if query in NEW_IDS:
+            assert_matches_sql_up_to_new_ids(result, data_dir, sql, NEW_IDS[query])
+        else:
+            assert_matches_sql(result, data_dir, sql)
 
     pool = ThreadPoolExecutor(4)
     yield {query: pool.submit(check, query) for query in selected}

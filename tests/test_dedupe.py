@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from ritornel.plans.backfill import jobs as backfill
-from ritornel.plans.backfill.documents import song_documents
+from ritornel.plans.backfill.documents import song_documents, song_pages
 from ritornel.plans.bootstrap.jobs import create_catalog
 from ritornel.plans.dedupe.jobs import MERGE_REPORT, dedupe
 from ritornel.plans.dedupe.stages import dedupe_catalog
@@ -74,8 +74,8 @@ def test_a_merge_survives_a_stop_loses_nothing_and_is_final(awkward_store):
     assert twice.tables["popularity_measure"] == once.tables["popularity_measure"]
 
 
-def test_a_routine_merge_rewrites_only_recent_days_and_frees_no_id(store, catalog_of):
-    readings = [(1, at(1)), (1, at(2)), (2, at(2)), (1, at(3)), (2, None)]
+def test_a_routine_merge_rewrites_only_affected_days_and_frees_no_id(store, catalog_of):
+    readings = [(1, at(1)), (1, at(2)), (2, at(2)), (2, None), *((1, at(n)) for n in range(3, 31))]
     source = catalog_of(
         performer=[(1, "P")],
         recording=[(1, 1), (2, 1)],
@@ -88,7 +88,7 @@ def test_a_routine_merge_rewrites_only_recent_days_and_frees_no_id(store, catalo
     merged = read_catalog(version)
     assert rows_of(merged.popularity_measure, "recording_id") == [(1,)] * len(readings)
     rewritten = rows_of(version.written("popularity_measure"), "popularity_measure_id")
-    assert rewritten == [(1,), (2,), (3,), (4,)]
+    assert rewritten == [(1,), (2,), (3,)]
     assert merged.last_ids["recording_id"] == 2
 
 
@@ -155,6 +155,21 @@ def test_documents_keep_their_empty_levels(catalog_of):
     assert documents == [(1, "Played", [(7, []), (8, ["A", "b"])]), (2, None, [])]
 
 
+def test_a_long_document_is_cut_into_pages_and_loses_nothing(catalog_of, spread_out):
+    catalog = catalog_of(
+        performer=[(1, "A")],
+        song=[(1, None, "Played"), (2, None, None)],
+        recording=[(number, 1) for number in (50, 10, 40, 20, 30)] + [(60, 404)],
+        recording_performer=[(30, 1)],
+    )
+    assert rows_of(song_pages(catalog, page_size=2)) == [
+        (1, "Played", 1, 3, [(10, []), (20, [])]),
+        (1, "Played", 2, 3, [(30, ["A"]), (40, [])]),
+        (1, "Played", 3, 3, [(50, [])]),
+        (2, None, 1, 1, []),
+    ]
+
+
 def test_the_audit_keeps_each_dangling_row(store, catalog_of):
     catalog = catalog_of(song=[(1, 9, "T"), (2, None, "U")], recording=[(1, 1)])
     dangling = rows_of(audit_catalog(store, catalog).read(DANGLING_ROWS))
