@@ -24,7 +24,7 @@ MIN_LANGUAGE_SCORE = 0.4
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and set ``lang`` to each text's own.
 
-    A text goes if it is null, has no letter, or fits no learned language; without any label, all do.
+    A text goes if it is null, has no letter, or fits no learned language. Without labels, all do.
     """
     model = fit_language_filter(docs)
 
@@ -48,7 +48,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near copies: the smallest id. Texts without words are a group."""
+    """Keep the smallest id of each group of near copies. Texts without words are one group."""
     return drop_near_copies(docs, shingle_words=3, max_distance=3)
 
 
