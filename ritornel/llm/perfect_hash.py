@@ -16,7 +16,7 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class PerfectHash:
-    """Maps ``n`` distinct keys one to one onto ``0 .. n - 1``, and any other string to some slot."""
+    """Maps ``n`` distinct keys one to one onto ``0 .. n - 1``, and other strings to any slot."""
 
     def __init__(self, keys: Sequence[str]):
         if not keys or len(set(keys)) < len(keys):

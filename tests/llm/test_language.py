@@ -17,8 +17,8 @@ LANGUAGES = {f"l{number}": Random(number).sample(_ALL_SYLLABLES, 12) for number
 
 def labelled_rows(seed: int, num_words: int) -> list[tuple]:
     random = Random(seed)
-    names = list(LANGUAGES) * 6
-    return [(row, prose(random, num_words, LANGUAGES[name]), name) for row, name in enumerate(names)]
+    names = enumerate(list(LANGUAGES) * 6)
+    return [(row, prose(random, num_words, LANGUAGES[name]), name) for row, name in names]
 
 
 @pytest.fixture(scope="module")

@@ -23,9 +23,8 @@ def shortened(texts: dict[int, str | None], max_edits: int = 1, min_length: int
     def is_new(line: str) -> bool:
         size = len(line)
         near_sizes = range(max(size - 1, min_length), size + 2) if size >= min_length else ()
-        is_old = line in by_length[size] or any(
-            max_edits and one_edit_apart(line, old) for near in near_sizes for old in by_length[near]
-        )
+        are_near = (one_edit_apart(line, old) for near in near_sizes for old in by_length[near])
+        is_old = line in by_length[size] or max_edits and any(are_near)
         by_length[size].add(line)
         return not line or not is_old
 

@@ -60,8 +60,8 @@ def test_each_count_is_the_poisson_quantile_of_the_hash_at_any_rate(spark):
     rates = {"rare": 0.05, "even": 1.0, "often": 37.5, "flood": 2500.0}
     names = ["rare"] * 400 + ["even"] * 300 + ["often"] * 40 + ["flood"] * 4 + ["unlisted"]
     docs = documents(spark, [(row, f"t{row}", None, name) for row, name in enumerate(names)])
-    expected = []
-    for doc_id, drawn in rows_of(docs.select("doc_id", F.xxhash64(F.lit(0), "doc_id", "text")))[:-1]:
+    draws, expected = docs.select("doc_id", F.xxhash64(F.lit(0), "doc_id", "text")), []
+    for doc_id, drawn in rows_of(draws)[:-1]:
         count = poisson_quantile(rates[names[doc_id]], drawn % 2**64 / 2**64)
         expected += [(doc_id, index) for index in range(count)]
     mixed = mix_sources(docs, rates_of(spark, **rates))

@@ -20,7 +20,7 @@ FOOTED = {90: f"{prose(Random(90), 6)}\n{FOOTER}", 91: f"{FOOTER}.\n{prose(Rando
 
 @pytest.fixture(scope="module")
 def data_dir(tmp_path_factory) -> str:
-    rows = [(doc_id, text, "kl", "ab"[doc_id % 6 // 5], len(text)) for doc_id, text in CLEAN.items()]
+    rows = [(n, text, "kl", "large" if n % 6 else "small", len(text)) for n, text in CLEAN.items()]
     rows += [rows[0], *(REJECTED | COPIES | REWRAPPED | FOOTED).items()]
     return write_documents(tmp_path_factory.mktemp("corpus"), rows)
 
