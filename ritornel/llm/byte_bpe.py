@@ -1,16 +1,16 @@
 """Byte-level BPE encoding and decoding with a given vocabulary of ranks.
 
-A pattern splits a text into pre-tokens, which are looked up in two tiers. Most are tokens
-themselves, and a minimal perfect hash resolves all of a text's at once. The others start as a
-linked list of bytes, whose neighbours are merged from a heap, lowest rank and then leftmost first,
-so that even a pre-token of a megabyte takes only ``n log n`` steps. Nothing is shuffled.
+A pattern splits a batch of texts into pre-tokens, and the distinct ones are looked up in two tiers.
+A minimal perfect hash resolves at once all that are tokens themselves. The others start as a linked
+list of bytes, whose neighbours are merged from a heap, lowest rank and then leftmost first, so that
+even a pre-token of a megabyte takes only ``n log n`` steps. Nothing is shuffled.
 
 Token ids are kept as little-endian unsigned 32-bit integers in a binary column, the layout that
 training jobs read: ``numpy.frombuffer(token_ids, "<u4")``.
 """
 
 from base64 import b64decode
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import suppress
 from functools import cached_property, lru_cache
 from heapq import heapify, heappop, heappush
@@ -19,19 +19,22 @@ from struct import pack
 from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ritornel.llm.documents import add_fields, text_bytes
 from ritornel.llm.perfect_hash import PerfectHash
-from ritornel.llm.tasks import per_document
+from ritornel.llm.tasks import per_slice
 from ritornel.sources.files import read_text
 
 # Contractions; runs of letters, digits or other signs with the space before them; white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _ID_BYTES = 4
+_BATCH_BYTES = 8 << 20
 
 # Each Python worker remembers the ids of this many merged pre-tokens of at most this length.
 _REMEMBERED, _LONGEST_REMEMBERED = 1 << 19, 32
@@ -45,10 +48,9 @@ class Tokenizer:
             raise ValueError("A byte-level vocabulary must hold every single byte.")
         self._ranks = dict(ranks)
         self._pattern = regex.compile(pattern)
-        self._tokens = np.full(max(ranks.values()) + 2, None, object)
-        whole = {}
+        token_of, whole = {rank: token for token, rank in ranks.items()}, {}
+        self._tokens = pa.array(map(token_of.get, range(max(token_of) + 2)), pa.binary())
         for token, rank in ranks.items():
-            self._tokens[rank] = token
             with suppress(UnicodeDecodeError):
                 whole[token.decode()] = pack("<I", rank)
         self._hash = PerfectHash(list(whole))
@@ -57,27 +59,42 @@ class Tokenizer:
         self._slot_ids = np.fromiter(whole.values(), object)[by_slot]
 
     def encode(self, text: str) -> bytes:
-        """The packed ids of a text."""
-        found = self._pattern.findall(text)
-        pieces = np.fromiter(found, object, len(found))
-        slots = self._hash.slots(found)
-        ids = self._slot_ids[slots]
-        missed = self._slot_texts[slots] != pieces
+        """The packed ids of one text."""
+        return self.encode_batch(pa.array([text.encode()]))[0].as_py()
+
+    def decode(self, ids: bytes) -> bytes:
+        """The bytes that one text's packed ids stand for."""
+        return self.decode_batch(pa.array([ids]))[0].as_py()
+
+    def encode_batch(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of each of one or more UTF-8 texts."""
+        decoded = (text.as_py().decode(errors="replace") for text in texts)
+        split = (self._pattern.findall(text, concurrent=False) for text in decoded)
+        per_text = [pa.array(own, pa.string()) for own in split]
+        pieces = pa.concat_arrays(per_text).dictionary_encode()
+        ids = self._look_up(pieces.dictionary.to_numpy(zero_copy_only=False))
+        return _join(ids.take(pieces.indices), list(map(len, per_text)))
+
+    def decode_batch(self, packed: pa.Array) -> pa.Array:
+        """The bytes behind each row of packed ids. Raises ``ValueError`` for an unknown id."""
+        rows = packed.to_pylist()
+        ids = np.frombuffer(b"".join(rows), "<u4")
+        tokens = self._tokens.take(np.minimum(ids, len(self._tokens) - 1))
+        if tokens.null_count:
+            raise ValueError("An id is not in the vocabulary.")
+        return _join(tokens, [len(row) // _ID_BYTES for row in rows])
+
+    def _look_up(self, pieces: np.ndarray) -> pa.Array:
+        """The packed ids of each pre-token: from its slot if it is the one there, else merged."""
+        slots = self._hash.slots(pieces)
+        ids, missed = self._slot_ids[slots], self._slot_texts[slots] != pieces
         merge, recall = self._merge, self._recall
         merged = (
             recall(piece) if len(piece) <= _LONGEST_REMEMBERED else merge(piece)
-            for piece in pieces[missed].tolist()
+            for piece in pieces[missed]
         )
         ids[missed] = np.fromiter(merged, object)
-        return b"".join(ids.tolist())
-
-    def decode(self, ids: bytes) -> bytes:
-        """The bytes that packed ids stand for. Raises ``ValueError`` for an unknown id."""
-        tokens = self._tokens.take(np.frombuffer(ids, "<u4"), mode="clip")
-        try:
-            return b"".join(tokens.tolist())
-        except TypeError:
-            raise ValueError("An id is not in the vocabulary.") from None
+        return pa.array(ids, pa.binary())
 
     @cached_property
     def _recall(self) -> Callable[[str], bytes]:
@@ -113,7 +130,7 @@ class Tokenizer:
 
 
 def load_tokenizer(spark: SparkSession, location: str, pattern: str = SPLIT_PATTERN) -> Tokenizer:
-    """Read a rank file, with a token in base64 and its rank per line, from a local path or a URL."""
+    """Read a rank file, a token in base64 and its rank per line, from a local path or a URL."""
     text = read_text(spark, location) if urlparse(location).scheme else Path(location).read_text()
     entries = filter(None, map(str.split, text.splitlines()))
     return Tokenizer({b64decode(token): int(rank) for token, rank in entries}, pattern)
@@ -126,9 +143,10 @@ def encode_documents(docs: DataFrame, tokenizer: Tokenizer, decode: bool = False
     stands for itself, and other columns pass through unless a result has their name.
     """
 
-    def encode(own: Tokenizer, text: bytes) -> tuple:
-        ids = own.encode(text.decode(errors="replace"))
-        return ids, len(ids) // _ID_BYTES, *([own.decode(ids)] if decode else [])
+    def encode(own: Tokenizer, texts: pa.Array) -> list[pa.Array]:
+        ids = own.encode_batch(texts)
+        counts = pc.divide(pc.binary_length(ids).cast(pa.int64()), _ID_BYTES)
+        return [ids, counts, own.decode_batch(ids)] if decode else [ids, counts]
 
     fields = "token_ids binary, n_tokens long" + (", decoded binary" if decode else "")
     return _apply(docs, tokenizer, encode, fields, text_bytes())
@@ -137,17 +155,25 @@ def encode_documents(docs: DataFrame, tokenizer: Tokenizer, decode: bool = False
 def decode_documents(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add the bytes ``decoded`` from ``token_ids``; none for null. An unknown id fails the job."""
 
-    def decode(own: Tokenizer, ids: bytes | None) -> tuple[bytes]:
-        return (own.decode(ids or b""),)
+    def decode(own: Tokenizer, ids: pa.Array) -> list[pa.Array]:
+        return [own.decode_batch(ids.fill_null(b""))]
 
     return _apply(rows, tokenizer, decode, "decoded binary", F.col("token_ids"))
 
 
 def _apply(
-    rows: DataFrame, tokenizer: Tokenizer, step: Callable[..., tuple], fields: str, source: Column
+    rows: DataFrame, tokenizer: Tokenizer, step: Callable[..., list], fields: str, source: Column
 ) -> DataFrame:
     """The vocabulary's size is fixed by its file, so it is sent to every executor."""
     spark = rows.sparkSession
     shared = spark.sparkContext.broadcast(tokenizer)
-    computed = per_document(spark, lambda value: step(shared.value, value), fields, source)
-    return add_fields(rows, computed)
+
+    def apply(column: pa.Array) -> list[pa.Array]:
+        return step(shared.value, column)
+
+    return add_fields(rows, per_slice(spark, apply, fields, source, slice_bytes=_BATCH_BYTES))
+
+
+def _join(parts: pa.Array, sizes: Sequence[int]) -> pa.Array:
+    """Concatenate each run of so many parts."""
+    return pc.binary_join(pa.ListArray.from_arrays(np.cumsum([0, *sizes]), parts), b"")

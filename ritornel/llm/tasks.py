@@ -62,26 +62,40 @@ def map_batches(
     return rows.mapInArrow(step, schema)
 
 
-def per_document(
-    spark: SparkSession, function: Callable[..., tuple], fields: str, *inputs: Column | str
+def per_slice(
+    spark: SparkSession,
+    function: Callable[..., Iterable[pa.Array]],
+    fields: str,
+    *inputs: Column | str,
+    slice_bytes: int = _SLICE_BYTES,
 ) -> Column:
-    """A struct of ``fields``, which ``function`` computes from each row's ``inputs``."""
+    """A struct of ``fields``, whose columns ``function`` computes from slices of the ``inputs``."""
     ship_library(spark)
     schema = StructType.fromDDL(fields)
-    arrow_fields = list(to_arrow_type(schema))
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            step = max(1, len(batch) * _SLICE_BYTES // max(batch.nbytes, 1))
+            step = max(1, len(batch) * slice_bytes // max(batch.nbytes, 1))
             for start in range(0, len(batch), step):
-                results = [function(*row) for row in rows_of(batch.slice(start, step).flatten())]
-                columns = map(pa.array, zip(*results), (field.type for field in arrow_fields))
-                yield pa.StructArray.from_arrays(list(columns), fields=arrow_fields)
+                columns = function(*batch.slice(start, step).flatten())
+                yield pa.StructArray.from_arrays(list(columns), schema.names)
 
     # The results are deterministic. The flag keeps Spark from computing them again for a filter.
     return F.arrow_udf(apply, schema).asNondeterministic()(F.struct(*inputs))
 
 
+def per_document(
+    spark: SparkSession, function: Callable[..., tuple], fields: str, *inputs: Column | str
+) -> Column:
+    """A struct of ``fields``, which ``function`` computes from each row's ``inputs``."""
+    types = [field.type for field in to_arrow_type(StructType.fromDDL(fields))]
+
+    def apply(*columns: pa.Array) -> Iterable[pa.Array]:
+        return map(pa.array, zip(*(function(*row) for row in rows_of(columns))), types)
+
+    return per_slice(spark, apply, fields, *inputs)
+
+
 def rows_of(columns: Iterable[pa.Array]) -> Iterator[tuple]:
     """The rows of Arrow columns, one at a time, with lists of numbers as NumPy arrays."""
     return zip(*(map(_plain_value, column) for column in columns))
