@@ -12,7 +12,6 @@ training jobs read: ``numpy.frombuffer(token_ids, "<u4")``.
 from base64 import b64decode
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import suppress
-from functools import cached_property, lru_cache
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 from struct import pack
@@ -34,10 +33,11 @@ from ritornel.sources.files import read_text
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _ID_BYTES = 4
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 4 << 20
 
-# Each Python worker remembers the ids of this many merged pre-tokens of at most this length.
+# Each Python worker remembers the ids of this many merged pre-tokens of at most so many bytes.
 _REMEMBERED, _LONGEST_REMEMBERED = 1 << 19, 32
+_MERGED = pa.schema({"piece": pa.string(), "ids": pa.binary()})
 
 
 class Tokenizer:
@@ -55,8 +55,9 @@ class Tokenizer:
                 whole[token.decode()] = pack("<I", rank)
         self._hash = PerfectHash(list(whole))
         by_slot = np.argsort(self._hash.slots(list(whole)))
-        self._slot_texts = np.fromiter(whole, object)[by_slot]
-        self._slot_ids = np.fromiter(whole.values(), object)[by_slot]
+        self._slot_texts = pa.array(list(whole)).take(by_slot)
+        self._slot_ids = pa.array(list(whole.values())).take(by_slot)
+        self._recent = _MERGED.empty_table()
 
     def encode(self, text: str) -> bytes:
         """The packed ids of one text."""
@@ -72,7 +73,7 @@ class Tokenizer:
         split = (self._pattern.findall(text, concurrent=False) for text in decoded)
         per_text = [pa.array(own, pa.string()) for own in split]
         pieces = pa.concat_arrays(per_text).dictionary_encode()
-        ids = self._look_up(pieces.dictionary.to_numpy(zero_copy_only=False))
+        ids = self._look_up(pieces.dictionary)
         return _join(ids.take(pieces.indices), list(map(len, per_text)))
 
     def decode_batch(self, packed: pa.Array) -> pa.Array:
@@ -84,24 +85,26 @@ class Tokenizer:
             raise ValueError("An id is not in the vocabulary.")
         return _join(tokens, [len(row) // _ID_BYTES for row in rows])
 
-    def _look_up(self, pieces: np.ndarray) -> pa.Array:
+    def _look_up(self, pieces: pa.Array) -> pa.Array:
         """The packed ids of each pre-token: from its slot if it is the one there, else merged."""
-        slots = self._hash.slots(pieces)
-        ids, missed = self._slot_ids[slots], self._slot_texts[slots] != pieces
-        merge, recall = self._merge, self._recall
-        merged = (
-            recall(piece) if len(piece) <= _LONGEST_REMEMBERED else merge(piece)
-            for piece in pieces[missed]
-        )
-        ids[missed] = np.fromiter(merged, object)
-        return pa.array(ids, pa.binary())
-
-    @cached_property
-    def _recall(self) -> Callable[[str], bytes]:
-        return lru_cache(_REMEMBERED)(self._merge)
-
-    def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name != "_recall"}
+        slots = self._hash.slots(pieces.to_numpy(zero_copy_only=False))
+        missed = pc.not_equal(self._slot_texts.take(slots), pieces)
+        merged = self._merge_all(pieces.filter(missed))
+        return pc.replace_with_mask(self._slot_ids.take(slots), missed, merged)
+
+    def _merge_all(self, pieces: pa.Array) -> pa.Array:
+        """The packed ids of distinct pre-tokens, merging only those that no recent batch had."""
+        is_asked = pc.is_in(self._recent["piece"], pieces)
+        asked = self._recent.filter(is_asked)
+        ids = asked["ids"].take(pc.index_in(pieces, asked["piece"])).combine_chunks()
+        new = pieces.filter(ids.is_null()).to_numpy(zero_copy_only=False)
+        ids = pc.replace_with_mask(ids, ids.is_null(), pa.array(map(self._merge, new), pa.binary()))
+
+        is_short = pc.less_equal(pc.binary_length(pieces), _LONGEST_REMEMBERED)
+        latest = pa.table([pieces, ids], schema=_MERGED).filter(is_short)
+        older = self._recent.filter(pc.invert(is_asked))
+        self._recent = pa.concat_tables([latest, older]).slice(0, _REMEMBERED).combine_chunks()
+        return ids
 
     def _merge(self, piece: str) -> bytes:
         """The packed ids of a pre-token. A part is known by the offset of its first byte."""

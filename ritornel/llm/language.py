@@ -29,7 +29,7 @@ MAX_LANGUAGES = 256
 
 _LONGEST_NGRAM = 4
 _CHARACTERS_AT_ONCE = 1 << 18
-_NGRAMS_AT_ONCE = 1 << 22
+_NGRAMS_AT_ONCE = 1 << 21
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SPACE = ord(" ")
 

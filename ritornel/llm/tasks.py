@@ -79,6 +79,8 @@ def per_slice(
             for start in range(0, len(batch), step):
                 columns = function(*batch.slice(start, step).flatten())
                 yield pa.StructArray.from_arrays(list(columns), schema.names)
+        # The worker lives on for other steps, which cannot use what Arrow keeps in reserve.
+        pa.default_memory_pool().release_unused()
 
     # The results are deterministic. The flag keeps Spark from computing them again for a filter.
     return F.arrow_udf(apply, schema).asNondeterministic()(F.struct(*inputs))
