@@ -23,6 +23,14 @@ _SYMBOLS = b"#*$%&|<>"
 # Bytes that start no character of a word: ASCII white space and UTF-8 continuation bytes.
 _NO_WORD_CHARACTER = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 
+# Marks of spam and page furniture. One of these alone costs no document its place, but each counts
+# against its host. The first two follow Rae et al., "Scaling language models", 2021.
+HOST_RULES = {
+    "symbol_heavy": "10 * n_symbols > n_words",
+    "odd_word_length": "word_chars NOT BETWEEN 3 * n_words AND 10 * n_words",
+    "repeated_lines": "n_dup_lines >= 3",
+}
+
 # The prior counts for at least as many documents as a uniform one, and never for infinitely many.
 _WEAKEST_PRIOR, _STRONGEST_PRIOR = 2.0, 1e6
 
@@ -48,11 +56,16 @@ def measure_documents(
     Words lie between ASCII white space; a null text has none. ``word_chars`` counts their code
     points, ``n_dup_lines`` the lines with a word that equal an earlier line, and
     ``n_repeat_words`` the words in runs of three that the text has more than once.
+    ``failed_rules`` names the two base rules and the ``HOST_RULES`` that the text fails.
     """
     fields = ", ".join(f"{name} long" for name in SIGNALS)
     measured = add_fields(docs, per_document(docs.sparkSession, _signals, fields, text_bytes()))
+    is_short = F.col("n_words") < min_words
     is_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
-    return measured.withColumn("base_failed", (F.col("n_words") < min_words) | is_repetitive)
+    rules = {"short": is_short, "repetitive": is_repetitive}
+    rules |= {name: F.expr(rule) for name, rule in HOST_RULES.items()}
+    failed = F.array_compact(F.array(*(F.when(rule, name) for name, rule in rules.items())))
+    return measured.withColumns({"base_failed": is_short | is_repetitive, "failed_rules": failed})
 
 
 def fit_beta_prior(hosts: DataFrame) -> BetaPrior:
@@ -80,7 +93,7 @@ def fit_beta_prior(hosts: DataFrame) -> BetaPrior:
 
 
 def host_verdicts(measured: DataFrame, max_failure_rate: float = 0.5) -> DataFrame:
-    """From rows with ``host`` and ``base_failed``: each host's counts, shrunk rate and verdict.
+    """From rows with ``host`` and ``failed_rules``: each host's counts, shrunk rate and verdict.
 
     A host is rejected if its shrunk rate exceeds ``max_failure_rate`` and lies more than two
     standard deviations above the corpus's, so a corpus that is poor throughout rejects no host.
@@ -89,7 +102,7 @@ def host_verdicts(measured: DataFrame, max_failure_rate: float = 0.5) -> DataFra
     hosts = settle(
         measured.where(F.isnotnull("host"))
         .groupBy("host")
-        .agg(F.count("*").alias("n_docs"), F.count_if("base_failed").alias("n_failed"))
+        .agg(F.count("*").alias("n_docs"), F.expr("count_if(size(failed_rules) > 0) AS n_failed"))
     )
     prior = fit_beta_prior(hosts)
     evidence = F.col("n_docs") + prior.strength
@@ -109,8 +122,8 @@ def judge_documents(
     """Add the columns of ``measure_documents``, ``host``, its verdict, and ``kept``.
 
     The host is the ``domain_of`` the address, a URL or a plain name. A document is kept unless it
-    fails the rules or its host is rejected. One without an address has a null
-    ``host_failure_rate`` and is judged by the rules alone. A repeated row counts once for its
+    fails a base rule or its host is rejected. One without an address has a null
+    ``host_failure_rate`` and is judged by itself alone. A repeated row counts once for its
     host. See ``documents`` for null ids and other columns.
     """
     host = domain_of(address).alias("host")
@@ -121,7 +134,7 @@ def judge_documents(
     signals = measured.drop("host").dropDuplicates(KEY)
 
     def unpack(found: Column) -> Column:
-        return F.struct(*(found[name].alias(name) for name in (*SIGNALS, "base_failed")), host)
+        return F.struct(*(found[name].alias(name) for name in signals.drop(*KEY).columns), host)
 
     signed = annotate(docs, signals, unpack)
     key, verdict = spare_names(signed, "host", "verdict")

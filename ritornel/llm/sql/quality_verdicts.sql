@@ -32,7 +32,11 @@ signals AS (
     GROUP BY doc_id
 ),
 hosts AS (
-    SELECT host, count(*) AS n, count(*) FILTER (base_failed) AS k,
+    SELECT host, count(*) AS n,
+        count(*) FILTER (
+            base_failed OR n_symbols / n_words > 0.1 OR n_dup_lines > 2
+            OR word_chars / n_words < 3 OR word_chars / n_words > 10
+        ) AS k,
         sum(k) OVER () / sum(n) OVER () AS mean
     FROM signals
     WHERE host IS NOT NULL

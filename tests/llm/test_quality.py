@@ -60,6 +60,20 @@ def test_a_bad_host_loses_its_good_pages_but_a_small_one_has_the_benefit_of_doub
     assert rates[None] is None
 
 
+def test_spam_that_passes_the_base_rules_counts_against_its_host(spark):
+    text = prose(Random(2), 90)
+    spam = [text.replace(" ", "$ "), text.replace(" ", "_" * 9 + " "), text + "\nHome" * 4]
+    rows = [(1000 + number, spam[number % 3], None, "spam") for number in range(30)]
+    docs = hosted(spark, {"a": (40, 0), "b": (40, 0)})
+    judged = judge_documents(docs.union(documents(spark, [*rows, (999, spam[0], None, "a")])))
+    assert rows_of(judged.where("doc_id BETWEEN 999 AND 1002"), "host", "failed_rules", "kept") == [
+        ("a", ["symbol_heavy"], True),
+        ("spam", ["odd_word_length"], False),
+        ("spam", ["repeated_lines"], False),
+        ("spam", ["symbol_heavy"], False),
+    ]
+
+
 def test_a_corpus_that_is_poor_throughout_rejects_no_host(spark):
     judged = judge_documents(hosted(spark, {"a": (10, 30), "b": (9, 31), "c": (11, 29)}))
     assert judged.where("kept").count() == 30
