@@ -9,6 +9,8 @@ already decide, so a fingerprint that fills a third of the corpus arrives only a
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -16,13 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ritornel.llm.tasks import Batches, map_batches, rows_of, settle
+from ritornel.llm.documents import KEY
+from ritornel.llm.tasks import Batches, map_batches, rows_of, settle, shuffle_partitions
 
-# A task holds the entries of about this much text.
+# A bucket, all that a task holds at a time, has the entries of about this much text.
 BUCKET_BYTES = 8 << 20
 
 _ENTRIES_AT_ONCE = 1 << 19
 _BLOCKS = "bucket int, is_settled boolean, entries binary"
+_MARKS = "doc long, tag long, marks array<long>"
 _MARK, _DOC, _TAG = -3, -2, -1
 
 Fingerprinter = Callable[..., tuple[np.ndarray, np.ndarray]]
@@ -58,7 +62,7 @@ SEEN_EARLIER = Rule(2, _has_smaller_id, _has_smaller_id)
 
 
 def count_buckets(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> int:
-    """How many tasks the corpus needs if each is to hold the entries of ``bucket_bytes``."""
+    """How many buckets the corpus needs if each is to hold the entries of ``bucket_bytes``."""
     (num_bytes,) = docs.agg(F.sum(F.octet_length("text"))).first()
     return (num_bytes or 0) // bucket_bytes + 1
 
@@ -71,11 +75,17 @@ def matching_marks(
     ``rows`` holds a document's key and then the arguments of ``fingerprinter``, which returns the
     document's fingerprints and a mark for each.
     """
-    sent = map_batches(rows, partial(_send, fingerprinter, rule, num_buckets), _BLOCKS)
-    met = sent.repartitionById(num_buckets, "bucket")
-    matched = map_batches(met, partial(_match, rule, num_buckets), _BLOCKS)
-    returned = matched.repartitionById(num_buckets, "bucket")
-    return settle(map_batches(returned, _list_marks, "doc long, tag long, marks array<long>"))
+    # Which entries a task settles depends on their order, and a repeated task must choose the same.
+    ordered = rows.sortWithinPartitions(*KEY)
+    sent = map_batches(ordered, partial(_send, fingerprinter, rule, num_buckets), _BLOCKS)
+    matched = map_batches(_deliver(sent, num_buckets), partial(_match, rule, num_buckets), _BLOCKS)
+    return settle(map_batches(_deliver(matched, num_buckets), _list_marks, _MARKS))
+
+
+def _deliver(blocks: DataFrame, num_buckets: int) -> DataFrame:
+    """Deal the buckets out evenly. A task then meets its own one after the other."""
+    num_tasks = min(num_buckets, shuffle_partitions(blocks.sparkSession))
+    return blocks.repartitionById(num_tasks, "bucket").sortWithinPartitions("bucket")
 
 
 def _send(fingerprinter: Fingerprinter, rule: Rule, num_buckets: int, batches: Batches) -> Batches:
@@ -104,20 +114,20 @@ def _gather(fingerprinter: Fingerprinter, rule: Rule, batches: Batches) -> Itera
 
 
 def _match(rule: Rule, num_buckets: int, batches: Batches) -> Batches:
-    settled, undecided = _unpack(batches)
-    entries, matches = _choose(undecided.reshape(-1, rule.fingerprint_words + 3), rule.matches)
-    found = np.concatenate([settled.reshape(-1, 3), entries[matches, _MARK:]])
-    yield _pack(found, _TAG, num_buckets, is_settled=True)
+    for settled, undecided in _unpack(batches):
+        entries, matches = _choose(undecided.reshape(-1, rule.fingerprint_words + 3), rule.matches)
+        found = np.concatenate([settled, entries[matches, _MARK:]])
+        yield _pack(found, _TAG, num_buckets, is_settled=True)
 
 
 def _list_marks(batches: Batches) -> Batches:
-    entries = _unpack(batches)[0].reshape(-1, 3)
-    entries = entries[np.lexsort(entries.T)]
-    entries = entries[_group_starts(entries)]
-    starts = _group_starts(entries[:, _DOC:])
-    marks = pa.ListArray.from_arrays(np.append(starts, len(entries)), entries[:, _MARK])
-    docs, tags = entries[starts, _DOC:].T
-    yield pa.record_batch({"doc": docs, "tag": tags, "marks": marks})
+    for entries, _ in _unpack(batches):
+        entries = entries[np.lexsort(entries.T)]
+        entries = entries[_group_starts(entries)]
+        starts = _group_starts(entries[:, _DOC:])
+        marks = pa.ListArray.from_arrays(np.append(starts, len(entries)), entries[:, _MARK])
+        docs, tags = entries[starts, _DOC:].T
+        yield pa.record_batch({"doc": docs, "tag": tags, "marks": marks})
 
 
 def _choose(entries: np.ndarray, choice: Choice) -> tuple[np.ndarray, np.ndarray]:
@@ -149,10 +159,11 @@ def _pack(entries: np.ndarray, by: int, num_buckets: int, is_settled: bool) -> p
     )
 
 
-def _unpack(batches: Batches) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers in a bucket's settled blocks, and those in its other blocks."""
-    settled, undecided = bytearray(), bytearray()
-    for batch in batches:
-        for _, is_settled, block in rows_of(batch.columns):
+def _unpack(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For one bucket at a time: its settled entries, and the numbers in its other blocks."""
+    blocks = (row for batch in batches for row in rows_of(batch.columns))
+    for _, of_bucket in groupby(blocks, itemgetter(0)):
+        settled, undecided = bytearray(), bytearray()
+        for _, is_settled, block in of_bucket:
             (settled if is_settled else undecided).extend(block)
-    return np.frombuffer(settled, np.int64), np.frombuffer(undecided, np.int64)
+        yield np.frombuffer(settled, np.int64).reshape(-1, 3), np.frombuffer(undecided, np.int64)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ritornel.llm.documents import spare_names
+from ritornel.llm.tasks import spread
 from ritornel.sources.scratch import materialize_observed
 
 # A document with more copies than this has them written by several tasks.
@@ -73,7 +74,7 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
         .withColumn(block, F.explode(_range(F.lit(0), F.col(copies), _COPIES_PER_BLOCK)))
     )
     if (observed["top_rate"] or 0) > _COPIES_PER_BLOCK:
-        blocks = blocks.repartition(_num_partitions(docs), draw, block)
+        blocks = spread(blocks, draw, block)
     block_end = F.least(F.col(block) + _COPIES_PER_BLOCK, copies)
     return (
         blocks.withColumn("copy_index", F.explode(_range(F.col(block), block_end)))
@@ -116,8 +117,3 @@ def _poisson_laws(rates: DataFrame) -> DataFrame:
 def _range(start: Column, stop: Column, step: int = 1) -> Column:
     """The numbers from ``start`` to before ``stop``; null if there are none."""
     return F.when(start < stop, F.sequence(start, stop - 1, F.lit(step)))
-
-
-def _num_partitions(rows: DataFrame) -> int:
-    """A fixed number, since Spark would merge partitions that are small only until they explode."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -54,6 +54,16 @@ def settle(rows: DataFrame) -> DataFrame:
         settings.set(_FREE_SHUFFLES, before)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the cluster is set to use for a large shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal out rows that are about to multiply. Spark would merge their still small partitions."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *key)
+
+
 def map_batches(
     rows: DataFrame, step: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:

@@ -30,7 +30,7 @@ def test_a_cover_gives_every_difference_and_is_small(period):
 def test_the_anchors_miss_no_window(spark, small_batches, window, period):
     texts = overlapping_texts()
     docs = documents(spark, texts.items())
-    found = by_id(remove_repeated_words(docs, window, period, bucket_bytes=30_000))
+    found = by_id(remove_repeated_words(docs, window, period, bucket_bytes=5000))
     for doc_id, removed in removed_places(texts, window).items():
         row, words = found[doc_id], (texts[doc_id] or "").encode().split()
         assert {place for span in row.removed_spans for place in range(*span)} == removed
