@@ -76,7 +76,7 @@ def remove_repeated_bytes(
         union_all([sorted_out, *copies])
         .repartition(*KEY)
         .groupBy(*KEY)
-        .agg(F.expr("collect_set(shiftleft(start, 32) + stop) AS spans"))
+        .agg(F.expr("collect_set(shiftleft(start, 32) + stop - start) AS spans"))
     )
 
     def cut(found: Column) -> Column:
@@ -182,5 +182,6 @@ def _sift_batches(batches: Batches) -> Batches:
 def _cut_out(text: bytes, packed_spans: np.ndarray | None) -> tuple[list, bytes]:
     if packed_spans is None:
         return [], text
-    spans = merge_spans(packed_spans >> 32, packed_spans & _LOW_HALF)
+    starts = packed_spans >> 32
+    spans = merge_spans(starts, starts + (packed_spans & _LOW_HALF))
     return spans, b"".join(text[kept] for kept in between_spans(spans))

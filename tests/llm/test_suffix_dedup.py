@@ -73,6 +73,11 @@ def test_the_threshold_is_exact_and_a_long_text_is_read_to_its_end(spark):
     assert changed == {4: "<>", 5: "�", 6: "<"}
 
 
+def test_an_endless_run_of_one_letter_takes_no_quadratic_time(spark):
+    result = remove_repeated_bytes(documents(spark, [(1, "a" * 500_000)]))
+    assert rows_of(result, "text", "removed_spans") == [("a", [(1, 500_000)])]
+
+
 def test_a_repeated_row_is_one_document_and_a_null_id_comes_last(spark):
     text = prose(Random(3), 60)
     result = remove_repeated_bytes(documents(spark, [(None, text), *[(5, text)] * 9]))
