@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ritornel.llm.tasks import Batches, map_batches, run_heads, settle
+from ritornel.llm.tasks import Batches, map_batches, run_heads, settle, spread
 from ritornel.operators.joins import skew_join
 from ritornel.sources.scratch import release
 
@@ -31,7 +31,8 @@ def repeated_suffixes(
     steps = _steps(width, length)
     wanted = _wanted_offsets(max_size - length + 1, steps)
     prefixes = (
-        strings.withColumn("offset", F.explode(F.lit(wanted[0])))
+        spread(strings, "number")
+        .withColumn("offset", F.explode(F.lit(wanted[0])))
         .where(F.col("offset") + width <= F.length("bytes"))
         .select(
             (F.col("number") * max_size + F.col("offset")).alias("position"),
