@@ -7,7 +7,7 @@ holds the gap's place, so all lines of a key are neighbours of one another, and
 verified only against the earliest of them.
 
 A line has two variants per character, so they are emitted from coarse to fine: with a half
-deleted, then a block of that half, then a character of that block. Lines that share a fine variant
+deleted, then ever smaller blocks of that half, then a character. Lines that share a fine variant
 share the coarser ones around it, so only the gaps where different lines met need to be refined.
 """
 
@@ -16,10 +16,15 @@ from pyspark.sql import functions as F
 
 from ritornel.llm.documents import KEY, annotate, keyed
 from ritornel.llm.tasks import settle
+from ritornel.operators.frames import union_all
 from ritornel.operators.joins import skew_join
 from ritornel.sources.scratch import release
 
 _WHITE_SPACE = " \t\v\f\r"
+
+# A gap is cut into at most this many blocks at a time, until it is narrow enough for characters.
+_BLOCKS_PER_GAP, _NARROW_GAP = 32, 256
+
 _CONTENT = ["high_bits", "low_bits"]
 
 
@@ -85,11 +90,10 @@ def _edited_copies(split: DataFrame, distinct_lines: DataFrame) -> DataFrame:
     )
     own_half = F.array(*_halves())[F.col("half")]
     gaps = suspects.withColumn("size", F.length("line")).select("place", own_half.alias("variant"))
-    blocks = settle(_met(_refine(gaps.select("place", "variant.*"), "ceil(sqrt(width))")))
-    characters = _refine(blocks, "1")
+    characters = _refine(_narrowed(gaps.select("place", "variant.*")), "1")
     earliest = characters.groupBy("key").agg(F.min("place").alias("earliest"))
     pairs = (
-        skew_join(characters, earliest, "key")
+        _look_up(characters, earliest, "key")
         .where("earliest < place")
         .groupBy("place", "earliest")
         .agg(F.min(F.struct("head", "tail")).alias("gap"))
@@ -143,10 +147,20 @@ def _refine(variants: DataFrame, step: str) -> DataFrame:
     )
 
 
+def _narrowed(variants: DataFrame) -> DataFrame:
+    """The narrow blocks in which lines still meet. A longer line takes more passes to get there."""
+    is_narrow, passes = F.col("width") <= _NARROW_GAP, []
+    step = f"ceil(width / least(sqrt(width), {_BLOCKS_PER_GAP}))"
+    while not passes or not variants.isEmpty():
+        passes.append(settle(_met(_refine(variants, step))))
+        variants = passes[-1].where(~is_narrow)
+    return union_all(passes).where(is_narrow)
+
+
 def _met(variants: DataFrame) -> DataFrame:
     """The variants that several lines share, unless all of these play the shorter line."""
     groups = variants.groupBy("key").agg(F.expr("count(*) > 1 AND min(lacks) = 0 AS is_shared"))
-    return skew_join(variants, groups.where("is_shared").select("key"), "key", "semi")
+    return _look_up(variants, groups.where("is_shared").select("key"), "key", "semi")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -154,7 +168,7 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
     The edit distance takes quadratic time, so what the lines share at either end is left out of it.
     """
-    both = skew_join(skew_join(pairs, texts, "place"), texts.toDF("earliest", "other"), "earliest")
+    both = _look_up(_look_up(pairs, texts, "place"), texts.toDF("earliest", "other"), "earliest")
     middle = "substring({0}, gap.head + 1, length({0}) - gap.head - gap.tail)"
     return (
         both.where("left(line, gap.head) = left(other, gap.head)")
@@ -165,6 +179,11 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
+def _look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """A join that never broadcasts: Spark would size variants by the few lines they came from."""
+    return skew_join(rows, table.hint("merge"), key, how)
+
+
 def _place() -> Column:
     return F.struct(*KEY, "number").alias("place")
 

@@ -80,6 +80,6 @@ def test_lines_are_judged_on_the_input_and_blank_ones_stay(spark):
 
 
 def test_a_very_long_line_and_very_many_lines_take_no_quadratic_time(spark):
-    line = prose(Random(1), 60_000).replace("\n", " ")
+    line = prose(Random(1), 300_000).replace("\n", " ")
     rows = [(1, line), (2, f"{line[:-9]}#{line[-9:]}"), (3, "ab\n" * 100_000)]
     assert texts_of(remove_repeated_lines(documents(spark, rows))) == {1: line, 2: "", 3: "ab\n"}
