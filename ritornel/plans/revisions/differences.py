@@ -59,7 +59,7 @@ def change_log(changes: Mapping[str, DataFrame]) -> DataFrame:
     """From the ``table_changes`` by table name: one list of what changed, for review."""
 
     def entries(table: Table) -> DataFrame:
-        differing = map("if(old_row.{0} <=> new_row.{0}, NULL, '{0}')".format, table.columns)
+        differing = map("if(old_row.{0} <=> new_row.{0}, NULL, '{0}')".format, table.schema.names)
         return changes[table.name].selectExpr(
             f"'{table.name}' AS table_name",
             f"concat_ws(':', {', '.join(_identity(table))}) AS row_key",

@@ -27,7 +27,8 @@ def scan_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 
 def table_files(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """The ``path``, ``modificationTime`` and ``length`` of a table's files now. None is opened."""
-    return spark.read.format("binaryFile").load(f"{folder}/{file_name(table)}").drop("content")
+    listed = spark.read.format("binaryFile").load(f"{folder}/{file_name(table)}")
+    return listed.select("path", "modificationTime", "length")
 
 
 def scan_files(spark: SparkSession, paths: Sequence[str], table: Table) -> DataFrame:
