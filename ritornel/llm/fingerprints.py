@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ritornel.llm.documents import KEY
-from ritornel.llm.tasks import Batches, map_batches, rows_of, settle, shuffle_partitions
+from ritornel.llm.steps import settle, shuffle_partitions
+from ritornel.llm.tasks import Batches, map_batches, rows_of
 
 # A bucket, all that a task holds at a time, has the entries of about this much text.
 BUCKET_BYTES = 8 << 20

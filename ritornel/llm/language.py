@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ritornel.llm.documents import add_fields, text_bytes
-from ritornel.llm.tasks import Batches, map_batches, per_document, rows_of, settle
+from ritornel.llm.steps import settle
+from ritornel.llm.tasks import Batches, map_batches, per_document, rows_of
 from ritornel.sources.scratch import release
 
 UNDETERMINED = "und"

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ritornel.llm.documents import KEY, annotate, keyed
-from ritornel.llm.tasks import settle
+from ritornel.llm.steps import settle
 from ritornel.operators.frames import union_all
 from ritornel.operators.joins import skew_join
 from ritornel.sources.scratch import release

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ritornel.llm.documents import spare_names
-from ritornel.llm.tasks import spread
+from ritornel.llm.steps import spread
 from ritornel.sources.scratch import materialize_observed
 
 # A document with more copies than this has them written by several tasks.

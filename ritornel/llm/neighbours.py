@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ritornel.llm.pruned_graph import NONE, GraphSettings, beam_search, build_graph
-from ritornel.llm.tasks import settle, ship_library
+from ritornel.llm.steps import settle
+from ritornel.llm.tasks import ship_library
 from ritornel.operators.ranking import top_k
 from ritornel.sources.scratch import materialize_counted, release
 

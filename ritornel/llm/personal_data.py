@@ -13,7 +13,8 @@ from xxhash import xxh64_digest
 
 from ritornel.llm import identifiers
 from ritornel.llm.documents import KEY, annotate, keyed, text_bytes
-from ritornel.llm.tasks import per_document, settle
+from ritornel.llm.steps import settle
+from ritornel.llm.tasks import per_document
 from ritornel.llm.words import between_spans, merge_spans
 from ritornel.operators.joins import skew_join
 from ritornel.sources.scratch import materialize_counted, release

@@ -14,7 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ritornel.llm.tasks import Batches, map_batches, run_heads, settle, spread
+from ritornel.llm.steps import settle, spread
+from ritornel.llm.tasks import Batches, map_batches, run_heads
 from ritornel.operators.joins import skew_join
 from ritornel.sources.scratch import release
 

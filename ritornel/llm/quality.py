@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ritornel.llm.documents import KEY, add_fields, annotate, keyed, spare_names, text_bytes
-from ritornel.llm.tasks import per_document, settle
+from ritornel.llm.steps import settle
+from ritornel.llm.tasks import per_document
 
 SIGNALS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 

@@ -13,7 +13,8 @@ from xxhash import xxh64_intdigest
 
 from ritornel.llm.documents import KEY, annotate, key_columns, keyed, spare_names, text_bytes
 from ritornel.llm.hamming_join import hamming_links
-from ritornel.llm.tasks import per_document, settle
+from ritornel.llm.steps import settle
+from ritornel.llm.tasks import per_document
 from ritornel.llm.words import Words
 from ritornel.operators.components import connected_components
 from ritornel.operators.joins import skew_join

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from ritornel.llm.documents import KEY, annotate, keyed, text_bytes
 from ritornel.llm.fingerprints import BUCKET_BYTES, REPEATED, count_buckets, matching_marks
 from ritornel.llm.prefix_doubling import repeated_suffixes
-from ritornel.llm.tasks import Batches, map_batches, per_document, run_heads, settle
+from ritornel.llm.steps import settle
+from ritornel.llm.tasks import Batches, map_batches, per_document, run_heads
 from ritornel.llm.words import between_spans, merge_spans
 from ritornel.operators.frames import union_all
 from ritornel.operators.ranking import number_rows
