@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ritornel.llm.byte_bpe import encode_documents
-from ritornel.llm.documents import with_own_columns
+from ritornel.llm.documents import text_bytes, with_own_columns
 from ritornel.llm.language import fit_language_filter, identify_languages
 from ritornel.llm.line_dedup import remove_repeated_lines
 from ritornel.llm.mixing import mix_sources, source_rates
@@ -62,8 +62,13 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by ``token_ids`` and ``n_tokens``. A null text has no tokens."""
-    return encode_documents(docs, multilingual_tokenizer(spark)).drop("text")
+    """Replace each row's text by ``token_ids`` and ``n_tokens``. A null text has no tokens.
+
+    The ids are decoded again, and ``is_lossless`` tells whether that gave back the very text.
+    """
+    encoded = encode_documents(docs, multilingual_tokenizer(spark), decode=True)
+    checked = encoded.withColumn("is_lossless", F.col("decoded") == text_bytes())
+    return checked.drop("text", "decoded")
 
 
 STAGES = [
