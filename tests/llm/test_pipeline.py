@@ -59,7 +59,7 @@ def test_the_run_gives_the_tokens_of_the_mixed_documents(spark, data_dir, output
     tokens = corpus_pipeline.run(spark, data_dir).collect()
     mixed = sorted((row.doc_id, row.text) for row in outputs["source_mixing"].collect())
     assert sorted((row.doc_id, decode(row.token_ids).decode()) for row in tokens) == mixed
-    assert len(set(mixed)) < len(mixed)
+    assert len(set(mixed)) < len(mixed) and all(row.is_lossless for row in tokens)
 
 
 @pytest.mark.parametrize("rows", [[], [(), (1, "without a label")]], ids=["empty", "unlabelled"])
