@@ -12,7 +12,7 @@ fingerprints instead of pair by pair, since millions of documents may share an a
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -100,7 +100,7 @@ class _Anchoring:
         if windows is None:
             return text.decode(errors="replace"), len(text.split()), []
         words = Words(text)
-        starts = _equal_runs(words, self._extend(words, anchors), windows, self.window)
+        starts = _marked_starts(words, windows, self.window, partial(self._extend, anchors=anchors))
         spans = merge_spans(starts, starts + self.window)
         spaced = _WORD_AND_SPACE.findall(text)
         kept = b"".join(b"".join(spaced[part]) for part in between_spans(spans))
@@ -121,7 +121,7 @@ class _Anchoring:
 
     def _extend(self, words: Words, anchors: np.ndarray) -> np.ndarray:
         """The starts of all windows that hold one of the shared anchors."""
-        shared = _equal_runs(words, self._cover_positions(words), anchors, self._anchor)
+        shared = _marked_starts(words, anchors, self._anchor, self._cover_positions)
         is_start = np.zeros(len(words), bool)
         is_start[np.maximum(shared[:, None] - np.arange(self.period), 0)] = True
         return np.flatnonzero(is_start[: max(len(words) - self.window + 1, 0)])
@@ -130,12 +130,20 @@ class _Anchoring:
 def _fingerprints(
     words: Words, starts: np.ndarray, length: int, digest: Callable[[bytes], bytes]
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The fingerprint of each distinct run, and one of its starts."""
+    """The fingerprint of each distinct run, and one of its starts as its mark.
+
+    If any run repeats, all marks are complemented, to tell that they may stand for more starts.
+    """
     start_of = dict(zip(map(digest, words.runs(starts, length)), starts.tolist()))
-    return np.frombuffer(b"".join(start_of), np.int64), np.fromiter(start_of.values(), np.int64)
+    marks = starts if len(start_of) == len(starts) else ~np.fromiter(start_of.values(), np.int64)
+    return np.frombuffer(b"".join(start_of), np.int64), marks
 
 
-def _equal_runs(words: Words, starts: np.ndarray, models: np.ndarray, length: int) -> np.ndarray:
-    """Those of the starts whose run equals the run at one of ``models``."""
-    wanted = set(words.runs(models, length))
+def _marked_starts(
+    words: Words, marks: np.ndarray, length: int, fingerprinted: Callable[[Words], np.ndarray]
+) -> np.ndarray:
+    """All of the starts that were ``fingerprinted`` whose run is one of those marked."""
+    if marks[0] >= 0:
+        return marks
+    starts, wanted = fingerprinted(words), set(words.runs(~marks, length))
     return starts[np.fromiter(map(wanted.__contains__, words.runs(starts, length)), bool)]
