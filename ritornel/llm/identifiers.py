@@ -1,4 +1,4 @@
-"""Finding identifiers in one text: those of a known format, and candidates with their contexts.
+"""Finding identifiers in one text: those of a known format, and candidates for others.
 
 Every scan takes linear time, also on a text that is one endless word or number.
 """
@@ -11,11 +11,17 @@ from typing import NamedTuple
 # The kinds of a known format, in the order that breaks ties between spans of one start.
 BASE_KINDS = ("email", "ip", "card", "phone")
 
+# A long mix of letters and digits that is assigned to a name like "token" or "api_key".
+SECRET = "secret"
+
 _LOCAL_PART = string.ascii_letters + string.digits + "._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_ASSIGNED = re.compile(r"""[:=] ?["'`]?([\w+/-]{16,}(?:\.[\w+/-]+)*)""", re.ASCII)
+_SECRET_NAME = re.compile(r"""(?:token|secret|password|passwd|key)["'`]? ?\Z""", re.IGNORECASE)
+_LONGEST_NAME = len('password" ')
 
 # Every identifier holds a digit, an at sign or an underscore. A candidate goes on from there
 # through word characters, joining punctuation, and the gaps between groups of digits.
@@ -24,10 +30,6 @@ _CANDIDATE_TAIL = re.compile(r"[0-9@_](?:[\w@]|[.+/-](?=\w)|(?<=[0-9])\)? ?\(?[0
 _CANDIDATE_HEAD = string.ascii_letters + ".+-"
 _SHORTEST_CANDIDATE = 6
 
-_CONTEXT_CHARACTERS = 48
-_CONTEXT_TOKEN = re.compile(r"\w+|[^\w\s(]")
-_NUMBER = re.compile(r"\d+")
-
 
 class Span(NamedTuple):
     """A part of a text, in code points, the end exclusive."""
@@ -58,6 +60,14 @@ def base_spans(text: str) -> list[Span]:
     return sorted(spans, key=lambda span: span.start)
 
 
+def secret_spans(text: str) -> Iterator[Span]:
+    """The values that are assigned to a credential's name and hold both letters and digits."""
+    for hit in _ASSIGNED.finditer(text):
+        is_named = _SECRET_NAME.search(text, max(0, hit.start() - _LONGEST_NAME), hit.start())
+        if is_named and any(map(str.isdigit, hit[1])) and any(map(str.isalpha, hit[1])):
+            yield Span(SECRET, *hit.span(1))
+
+
 def candidate_spans(text: str, taken: list[Span], kind: str) -> Iterator[Span]:
     """Whatever could be a number, code or handle, and overlaps none of the ``taken`` spans."""
     is_taken = bytearray(len(text))
@@ -74,17 +84,6 @@ def candidate_spans(text: str, taken: list[Span], kind: str) -> Iterator[Span]:
             yield Span(kind, start, floor)
 
 
-def context_patterns(text: str, span: Span) -> list[str]:
-    """The lexical patterns around a span: the one or two tokens before it, and the two after it."""
-    before = _tokens(text[max(0, span.start - _CONTEXT_CHARACTERS) : span.start])
-    after = _tokens(text[span.end : span.end + _CONTEXT_CHARACTERS])
-    patterns = [[*before[-size:], "<id>"] for size in (1, 2) if len(before) >= size]
-    if len(after) >= 2:
-        patterns.append(["<id>", *after[:2]])
-    # Punctuation alone says nothing about what follows it.
-    return [" ".join(tokens) for tokens in patterns if any(map(str.isalpha, tokens))]
-
-
 def _emails(text: str) -> Iterator[Span]:
     """Look left from each domain, since a search from the left retries every letter of a word."""
     floor = 0
@@ -119,7 +118,3 @@ def _is_phone(value: str) -> bool:
 
 def _is_candidate(value: str) -> bool:
     return sum(map(str.isalnum, value)) >= _SHORTEST_CANDIDATE
-
-
-def _tokens(context: str) -> list[str]:
-    return _CONTEXT_TOKEN.findall(_NUMBER.sub("0", context.lower()))

@@ -5,6 +5,7 @@ the words around them are *patterns*; together they form a bipartite graph. A pa
 far as its instances are, and a trusted pattern vouches for its other instances, which in turn
 raise further patterns (Agichtein and Gravano, "Snowball", 2000; Pantel and Pennacchiotti,
 "Espresso", 2006). So "call me at", learned from international numbers, reveals local ones.
+Only the patterns that ``contexts`` finds telling take part.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
 from ritornel.llm import identifiers
+from ritornel.llm.contexts import SPARK_HASH_SEED, context_patterns, telling_patterns
 from ritornel.llm.documents import KEY, annotate, keyed, text_bytes
 from ritornel.llm.steps import settle
 from ritornel.llm.tasks import per_document
@@ -21,12 +23,11 @@ from ritornel.sources.scratch import materialize_counted, release
 
 LEARNED = "learned"
 
+_KINDS = [*identifiers.BASE_KINDS, identifiers.SECRET, LEARNED]
+
 # Every pattern counts this many unseen instances against itself, so a rare one earns little trust.
 _DOUBT = 2
 
-# An instance is known by the hash that Spark's xxhash64 gives it, so no table holds its value.
-_SPARK_HASH_SEED = 42
-
 _MENTIONS = (
     "mentions array<struct<kind: string, start: long, end: long, instance: long, "
     "patterns: array<string>>>"
@@ -35,15 +36,19 @@ _SPANS = "array<struct<kind: string, start: long, end: long, confidence: double>
 
 
 def find_personal_data(
-    docs: DataFrame, known_values: DataFrame | None = None, min_confidence: float = 0.8
+    docs: DataFrame,
+    known_values: DataFrame | None = None,
+    min_confidence: float = 0.8,
+    min_pattern_share: float = 0.1,
 ) -> DataFrame:
     """Add ``personal_data``: the ``kind``, ``start``, ``end`` and ``confidence`` of each find.
 
     Offsets are code points, the end exclusive. Spans are ordered by start and then by kind: email,
-    ip, card, phone, learned. The first four are found by format and have confidence 1. A learned
-    identifier is marked wherever it occurs, and never overlaps another span. ``known_values``
-    lists further seeds in a column ``value``, such as some account numbers. A null or empty text
-    has no spans. See ``documents`` for null ids, repeated rows and other columns.
+    ip, card, phone, secret, learned. All but the last are found by format and have confidence 1. A
+    learned identifier is marked wherever it occurs, and never overlaps another span. A pattern
+    counts if an identifier comes with at least ``min_pattern_share`` of its words' uses.
+    ``known_values`` lists further seeds in a column ``value``, such as some account numbers. A null
+    or empty text has no spans. See ``documents`` for null ids, repeated rows and other columns.
     """
     scanned = per_document(docs.sparkSession, _mentions, _MENTIONS, text_bytes())
     listed = keyed(docs, scanned.alias("scanned"))
@@ -53,10 +58,14 @@ def find_personal_data(
     if known_values is not None:
         seeds = seeds.union(known_values.select(F.xxhash64(F.col("value").cast("string"))))
     edges = mentions.select(F.explode("patterns").alias("pattern"), "instance")
-    trusted = bootstrap_instances(edges, seeds, min_confidence)
+    frequent = edges.groupBy("pattern").count().where(_could_convince("count", min_confidence))
+    telling = telling_patterns(docs, frequent, min_pattern_share)
+    telling_edges = skew_join(edges, telling, "pattern", "semi")
+    trusted = bootstrap_instances(telling_edges, seeds, min_confidence)
+    release(telling)
 
     learned = skew_join(mentions.where(F.col("kind") == LEARNED), trusted, "instance")
-    turn = F.array_position(F.lit([*identifiers.BASE_KINDS, LEARNED]), F.col("kind"))
+    turn = F.array_position(F.lit(_KINDS), F.col("kind"))
     span = F.struct("kind", "start", "end", "confidence").alias("span")
     finds = (
         by_format.withColumn("confidence", F.lit(1.0))
@@ -81,8 +90,8 @@ def bootstrap_instances(edges: DataFrame, seeds: DataFrame, min_confidence: floa
     """
     edges = settle(edges.distinct())
     sizes = edges.groupBy("pattern").agg(F.count("*").alias("size"))
-    could_convince = F.col("size") / (F.col("size") + _DOUBT) >= min_confidence
-    graph = settle(skew_join(edges, sizes.where(could_convince), "pattern"))
+    large = sizes.where(_could_convince("size", min_confidence))
+    graph = settle(skew_join(edges, large, "pattern"))
     trusted, count = materialize_counted(seeds.distinct().withColumn("confidence", F.lit(1.0)))
     count_before = 0
     while count > count_before:
@@ -118,14 +127,20 @@ def redact(found: DataFrame, placeholder: str = "[redacted]") -> DataFrame:
     return found.withColumn("text", F.when(F.isnotnull("text"), replaced.text))
 
 
+def _could_convince(size: str, min_confidence: float) -> Column:
+    """Whether a pattern of this many instances would be trusted if all of them were seeds."""
+    return F.col(size) / (F.col(size) + _DOUBT) >= min_confidence
+
+
 def _mentions(data: bytes) -> tuple[list[tuple]]:
+    """A text's identifiers. An instance is known by its hash, so no table holds its value."""
     text = data.decode(errors="replace")
     if not identifiers.may_hold_identifier(text):
         return ([],)
-    by_format = identifiers.base_spans(text)
+    by_format = [*identifiers.base_spans(text), *identifiers.secret_spans(text)]
     mentions = []
     for span in (*by_format, *identifiers.candidate_spans(text, by_format, LEARNED)):
-        digest = xxh64_digest(text[span.start : span.end].encode(), _SPARK_HASH_SEED)
+        digest = xxh64_digest(text[span.start : span.end].encode(), SPARK_HASH_SEED)
         instance = int.from_bytes(digest, "big", signed=True)
-        mentions.append((*span, instance, identifiers.context_patterns(text, span)))
+        mentions.append((*span, instance, context_patterns(text, span)))
     return (mentions,)

@@ -1,6 +1,6 @@
 """Personal data: the formats against plain patterns, and bootstrapping on planted contexts.
 
-Every address and number here is made up for the test.
+Every address, number and credential here is made up for the test.
 """
 
 import re
@@ -11,7 +11,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ritornel.llm import queries
-from ritornel.llm.identifiers import BASE_KINDS, base_spans, candidate_spans
+from ritornel.llm.contexts import telling_patterns
+from ritornel.llm.identifiers import BASE_KINDS, base_spans, candidate_spans, secret_spans
 from ritornel.llm.personal_data import bootstrap_instances, find_personal_data, redact
 from tests.comparison import rows_of
 from tests.llm.corpus import by_id, documents, stored_texts
@@ -105,3 +106,34 @@ def test_overlapping_spans_of_repeated_rows_are_redacted_once(spark):
         *[("🎻 #, # or 10.0.0.256", ["email", "ip", "card"])] * 2,
         (None, []),
     ]
+
+
+def test_a_common_word_vouches_for_nothing_however_many_seeds_follow_it(spark):
+    texts = [f"the user{number}@example.org" for number in range(40)] + ["the 20240131"]
+    assert learned_values(spark, texts) == {"20240131"}
+    assert learned_values(spark, [*texts, "the cat saw the dog. " * 250]) == set()
+
+
+@pytest.mark.parametrize("bitmap_bits", [6, 20])
+def test_a_patterns_uses_are_counted_exactly_with_any_bitmap(spark, small_batches, bitmap_bits):
+    docs = documents(spark, enumerate(["Tél: so at once, at last"] * 50 + [None, ""]))
+    counts = {"tél : <id>": 25, "<id> at once": 24, "at <id>": 49, "so at <id>": 50}
+    patterns = spark.createDataFrame(counts.items(), "pattern string, count long")
+    telling = telling_patterns(docs, patterns, 0.5, bitmap_bits)
+    assert rows_of(telling) == [("so at <id>",), ("tél : <id>",)]
+
+
+def test_a_secret_needs_a_credentials_name_and_a_random_looking_value():
+    value = "0a1b2c3d4e5f6a7b8c9d"
+    for form in ('token = "{}".', "API_KEY={}", '"password": "{}"'):
+        text = form.format(value)
+        assert [text[span.start : span.end] for span in secret_spans(text)] == [value]
+    for text in (f"commit: {value}", "token = read_token_from_the_file", "key: 1a", "=a" * 200_000):
+        assert not list(secret_spans(text))
+
+
+def test_quoted_fields_and_secrets_teach_their_contexts(spark):
+    texts = [f'{{"home_phone": "+1 202 555 01{number:02}"}}' for number in range(20)]
+    texts += [f'token = "0a1b2c3d4e5f6a7b{number:04}"' for number in range(20)]
+    texts += ['{"home_phone": "555-0199"}', "token = 'short-42x'", '{"order": "555-0198"}']
+    assert learned_values(spark, texts) == {"555-0199", "short-42x"}
