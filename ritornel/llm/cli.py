@@ -18,6 +18,10 @@ from ritornel.llm.suffix_dedup import remove_repeated_bytes
 from ritornel.session import build_session
 
 
+def _lines(docs: DataFrame, given: Namespace) -> DataFrame:
+    return remove_repeated_lines(docs, given.max_edits)
+
+
 def _languages(docs: DataFrame, given: Namespace) -> DataFrame:
     labelled = docs.sparkSession.read.parquet(given.labelled) if given.labelled else docs
     return identify_languages(docs, fit_language_filter(labelled))
@@ -57,7 +61,6 @@ def build_parser() -> ArgumentParser:
 
     for name, summary, operator in (
         ("quality", "judge documents and their hosts", judge_documents),
-        ("lines", "remove lines that repeat up to one edit", remove_repeated_lines),
         ("near-copies", "keep one document of each group of near copies", drop_near_copies),
         ("repeated-words", "remove runs of 13 words from earlier texts", remove_repeated_words),
         ("repeated-bytes", "remove repeats of 100 bytes or more", remove_repeated_bytes),
@@ -65,6 +68,8 @@ def build_parser() -> ArgumentParser:
     ):
         command(name, summary, lambda docs, _, operator=operator: operator(docs))
 
+    option = command("lines", "remove lines that repeat up to a few edits", _lines)
+    option("--max-edits", type=int, default=1, help="the characters by which a repeat may differ")
     option = command("languages", "predict each text's language", _languages)
     option("--labelled", help="learn from this table's text and lang instead of the input's")
     option = command("mix", "repeat and shuffle documents to weigh their sources", _mix)

@@ -1,4 +1,4 @@
-"""Removing lines that repeat an earlier line up to one edit, in DataFrame functions alone.
+"""Removing lines that repeat an earlier line up to a few edits, in DataFrame functions alone.
 
 Two lines are one edit apart exactly if they are equal but for a *gap* of one character, which one
 of them may lack. Each line's *variants*, the line with the gap at each place deleted, are hashed
@@ -9,13 +9,15 @@ verified only against the earliest of them.
 A line has two variants per character, so they are emitted from coarse to fine: with a half
 deleted, then ever smaller blocks of that half, then a character. Lines that share a fine variant
 share the coarser ones around it, so only the gaps where different lines met need to be refined.
+``edit_variants`` does the same with several gaps, for lines that are further apart.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ritornel.llm.documents import KEY, annotate, keyed
-from ritornel.llm.steps import settle
+from ritornel.llm.edit_variants import copies_within
+from ritornel.llm.steps import look_up, settle
 from ritornel.operators.frames import union_all
 from ritornel.operators.joins import skew_join
 from ritornel.sources.scratch import release
@@ -31,25 +33,28 @@ _CONTENT = ["high_bits", "low_bits"]
 def remove_repeated_lines(
     docs: DataFrame, max_edits: int = 1, min_edited_length: int = 20
 ) -> DataFrame:
-    """Remove each line that is within ``max_edits`` (0 or 1) character edits of an earlier line.
+    """Remove each line that is within ``max_edits`` character edits of an earlier line.
 
     Earlier means in an earlier document, or higher up in the same one; lines are judged on the
     input. Lines end at line feeds and are compared without the ASCII white space around them.
     Blank lines always stay. One edit turns a short line into another word, so a line of fewer than
     ``min_edited_length`` characters matches only its exact copies. Adds ``removed_lines``, their
     sorted numbers from 0. ``text`` becomes the remaining lines, and stays null if it was. See
-    ``documents`` for null ids, repeated rows and other columns.
+    ``documents`` for null ids, repeated rows and other columns. Each edit beyond the first
+    multiplies the work.
     """
-    if max_edits not in (0, 1):
-        raise ValueError("max_edits must be 0 or 1.")
+    if max_edits < 0:
+        raise ValueError("max_edits must not be negative.")
     split = keyed(docs, F.split("text", "\n").alias("lines"))
     may_differ = F.lit(max_edits > 0) & (F.col("size") >= min_edited_length)
-    lines = settle(
+    texts = (
         split.select(*KEY, F.posexplode("lines").alias("number", "line"))
         .select(_place(), _trimmed(F.col("line")))
         .withColumn("size", F.length("line"))
         .where(F.octet_length("line") > 0)
-        .select(
+    )
+    lines = settle(
+        texts.select(
             "place",
             *(F.xxhash64(F.lit(seed), "line").alias(name) for seed, name in enumerate(_CONTENT)),
             F.when(may_differ, F.array(*(half["key"] for half in _halves()))).alias("keys"),
@@ -64,6 +69,9 @@ def remove_repeated_lines(
     copies = skew_join(lines, repeated, _CONTENT).where("place > first").select("place")
     if max_edits:
         copies = copies.union(_edited_copies(split, firsts.selectExpr("first AS place", "keys")))
+    if max_edits > 1:
+        distinct = texts.where(may_differ).groupBy("line").agg(F.min("place").alias("place"))
+        copies = copies.union(copies_within(distinct.select("place", "line"), max_edits))
     removed = settle(
         copies.select("place.*")
         .groupBy(*KEY)
@@ -93,7 +101,7 @@ def _edited_copies(split: DataFrame, distinct_lines: DataFrame) -> DataFrame:
     characters = _refine(_narrowed(gaps.select("place", "variant.*")), "1")
     earliest = characters.groupBy("key").agg(F.min("place").alias("earliest"))
     pairs = (
-        _look_up(characters, earliest, "key")
+        look_up(characters, earliest, "key")
         .where("earliest < place")
         .groupBy("place", "earliest")
         .agg(F.min(F.struct("head", "tail")).alias("gap"))
@@ -160,7 +168,7 @@ def _narrowed(variants: DataFrame) -> DataFrame:
 def _met(variants: DataFrame) -> DataFrame:
     """The variants that several lines share, unless all of these play the shorter line."""
     groups = variants.groupBy("key").agg(F.expr("count(*) > 1 AND min(lacks) = 0 AS is_shared"))
-    return _look_up(variants, groups.where("is_shared").select("key"), "key", "semi")
+    return look_up(variants, groups.where("is_shared").select("key"), "key", "semi")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -168,7 +176,7 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
     The edit distance takes quadratic time, so what the lines share at either end is left out of it.
     """
-    both = _look_up(_look_up(pairs, texts, "place"), texts.toDF("earliest", "other"), "earliest")
+    both = look_up(look_up(pairs, texts, "place"), texts.toDF("earliest", "other"), "earliest")
     middle = "substring({0}, gap.head + 1, length({0}) - gap.head - gap.tail)"
     return (
         both.where("left(line, gap.head) = left(other, gap.head)")
@@ -179,11 +187,6 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def _look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """A join that never broadcasts: Spark would size variants by the few lines they came from."""
-    return skew_join(rows, table.hint("merge"), key, how)
-
-
 def _place() -> Column:
     return F.struct(*KEY, "number").alias("place")
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ritornel.operators.joins import skew_join
 from ritornel.sources.scratch import materialize
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -26,3 +27,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Deal out rows that are about to multiply. Spark would merge their still small partitions."""
     return rows.repartition(shuffle_partitions(rows.sparkSession), *key)
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """A join that never broadcasts: Spark would size exploded rows by the few they came from."""
+    return skew_join(rows, table.hint("merge"), key, how)

@@ -9,7 +9,7 @@ import pytest
 from ritornel.llm import queries
 from ritornel.llm.line_dedup import remove_repeated_lines
 from tests.comparison import rows_of
-from tests.llm.corpus import by_id, documents, overlapping_texts, prose, stored_texts
+from tests.llm.corpus import by_id, documents, edited, overlapping_texts, prose, stored_texts
 
 
 def one_edit_apart(one: str, other: str) -> bool:
@@ -17,6 +17,15 @@ def one_edit_apart(one: str, other: str) -> bool:
     return any(one[place + i :] == other[place + j :] for i, j in ((0, 1), (1, 0), (1, 1)))
 
 
+def edit_distance(one: str, other: str) -> int:
+    row = list(range(len(other) + 1))
+    for number, own in enumerate(one, 1):
+        above, row = row, [number]
+        for place, character in enumerate(other):
+            row.append(min(above[place] + (own != character), above[place + 1] + 1, row[-1] + 1))
+    return row[-1]
+
+
 def shortened(texts: dict[int, str | None], max_edits: int = 1, min_length: int = 20) -> dict:
     by_length, results = defaultdict(set), {}
 
@@ -83,3 +92,26 @@ def test_a_very_long_line_and_very_many_lines_take_no_quadratic_time(spark):
     line = prose(Random(1), 300_000).replace("\n", " ")
     rows = [(1, line), (2, f"{line[:-9]}#{line[-9:]}"), (3, "ab\n" * 100_000)]
     assert texts_of(remove_repeated_lines(documents(spark, rows))) == {1: line, 2: "", 3: "ab\n"}
+
+
+@pytest.mark.parametrize("max_edits", [2, 3])
+def test_a_wider_bound_equals_the_edit_distance_to_every_earlier_line(spark, max_edits):
+    random = Random(max_edits)
+    models = ["".join(random.choices("aéx🎻", k=random.randint(1, 24))) for _ in range(70)]
+    lines = [edited(random, random.choice(models), random.randint(0, 5)) for _ in range(200)]
+    lines = list(filter(None, lines))
+    nearest = [
+        min((edit_distance(line, earlier) for earlier in lines[:number]), default=99)
+        for number, line in enumerate(lines)
+    ]
+    assert {max_edits, max_edits + 1} <= set(nearest)
+    docs = documents(spark, [*enumerate(lines), (-1, None), (-2, "")])
+    result = remove_repeated_lines(docs, max_edits, min_edited_length=1)
+    expected = [(number,) for number, edits in enumerate(nearest) if edits <= max_edits]
+    assert rows_of(result.where("size(removed_lines) > 0"), "doc_id") == expected
+
+
+def test_a_wider_bound_copes_with_long_runs_of_one_letter_and_with_no_lines(spark):
+    rows = [(1, "a" * 4000), (2, "a" * 3998), (3, "a" * 3995)]
+    assert texts_of(remove_repeated_lines(documents(spark, rows), 2)) == {**dict(rows), 2: ""}
+    assert remove_repeated_lines(documents(spark, []), 2).isEmpty()
