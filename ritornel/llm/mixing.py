@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ritornel.llm.documents import spare_names
-from ritornel.llm.steps import spread
+from ritornel.llm.steps import shuffle_partitions, spread
 from ritornel.sources.scratch import materialize_observed
 
 # A document with more copies than this has them written by several tasks.
@@ -76,14 +76,24 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     if (observed["top_rate"] or 0) > _COPIES_PER_BLOCK:
         blocks = spread(blocks, draw, block)
     block_end = F.least(F.col(block) + _COPIES_PER_BLOCK, copies)
-    return (
+    return _in_hash_order(
         blocks.withColumn("copy_index", F.explode(_range(F.col(block), block_end)))
         .withColumn("shuffle_key", F.xxhash64(draw, "copy_index"))
         .drop(draw, copies, block)
-        .orderBy("shuffle_key")
     )
 
 
+def _in_hash_order(rows: DataFrame) -> DataFrame:
+    """Sort all rows by ``shuffle_key``. A hash fills equal ranges evenly, so none is sampled.
+
+    ``orderBy`` would read and replicate the whole corpus once more, just to choose its ranges.
+    """
+    num_ranges = shuffle_partitions(rows.sparkSession)
+    top_bits = F.shiftright("shuffle_key", 32) + 2**31
+    own_range = F.shiftright(top_bits * num_ranges, 32).cast("int")
+    return rows.repartitionById(num_ranges, own_range).sortWithinPartitions("shuffle_key")
+
+
 def _given_weight(weights: Weights) -> Column:
     named = {name: float(weight) for name, weight in weights.items() if name is not None}
     table = F.create_map(*(F.lit(part) for entry in named.items() for part in entry))

@@ -78,3 +78,11 @@ def test_the_mix_depends_on_the_seed_and_not_on_the_partitions(spark, docs):
 def test_equal_rows_get_equal_copies_even_without_id_or_text(spark):
     mixed = mix_sources(documents(spark, [(None, None, None, "a")] * 2), rates_of(spark, a=9.0))
     assert set(Counter(row.copy_index for row in mixed.collect()).values()) == {2}
+
+
+def test_the_shuffle_fills_its_partitions_evenly_and_samples_nothing(spark, docs, capsys):
+    mixed = mix_sources(docs, rates_of(spark, web=2.0))
+    mixed.explain()
+    assert "rangepartitioning" not in capsys.readouterr().out
+    sizes = Counter(row[0] for row in mixed.select(F.spark_partition_id()).collect())
+    assert list(sizes.values()) == pytest.approx([14_000 / 8] * 8, rel=0.1)
