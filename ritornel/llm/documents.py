@@ -11,7 +11,7 @@ Operators work on narrow tables under the key ``(doc, tag)``, the id and that ha
 shuffled only by the steps that need them.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,15 +21,20 @@ KEY = ["doc", "tag"]
 _LAST_ID = 2**63 - 1
 
 
-def key_columns() -> list[Column]:
-    """The expressions of ``doc`` and ``tag``. Neither is ever null."""
+def key_columns(apart_by: Sequence[Column] = ()) -> list[Column]:
+    """The expressions of ``doc`` and ``tag``. Neither is ever null.
+
+    Rows of one document get different tags where they differ in a value of ``apart_by``.
+    """
     doc_id = F.col("doc_id").cast("long")
-    return [F.coalesce(doc_id, F.lit(_LAST_ID)), F.xxhash64(doc_id, "text")]
+    tag = F.xxhash64(doc_id, "text", *map(F.xxhash64, apart_by))
+    return [F.coalesce(doc_id, F.lit(_LAST_ID)), tag]
 
 
-def keyed(docs: DataFrame, *columns: Column | str) -> DataFrame:
+def keyed(docs: DataFrame, *columns: Column | str, apart_by: Sequence[Column] = ()) -> DataFrame:
     """Each row's key and the given columns."""
-    return docs.select(*(value.alias(name) for name, value in zip(KEY, key_columns())), *columns)
+    key = (value.alias(name) for name, value in zip(KEY, key_columns(apart_by)))
+    return docs.select(*key, *columns)
 
 
 def text_bytes() -> Column:
@@ -51,14 +56,19 @@ def add_fields(rows: DataFrame, fields: Column) -> DataFrame:
     return held.withColumns(added).drop(name)
 
 
-def annotate(docs: DataFrame, findings: DataFrame, derive: Callable[[Column], Column]) -> DataFrame:
+def annotate(
+    docs: DataFrame,
+    findings: DataFrame,
+    derive: Callable[[Column], Column],
+    apart_by: Sequence[Column] = (),
+) -> DataFrame:
     """Add the fields of the struct that ``derive`` makes of each document's row in ``findings``.
 
     ``findings`` has at most one row per key. A document that it lacks is given a null.
     """
     *key, found = spare_names(docs, *KEY, "found")
     packed = findings.select(*KEY, F.struct(*findings.drop(*KEY).columns)).toDF(*key, found)
-    joined = docs.withColumns(dict(zip(key, key_columns()))).join(packed, key, "left")
+    joined = docs.withColumns(dict(zip(key, key_columns(apart_by)))).join(packed, key, "left")
     return add_fields(joined, derive(F.col(found))).drop(*key, found)
 
 

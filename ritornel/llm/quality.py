@@ -12,9 +12,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ritornel.llm.documents import KEY, add_fields, annotate, keyed, spare_names, text_bytes
+from ritornel.llm.documents import add_fields, annotate, keyed, text_bytes
 from ritornel.llm.steps import settle
 from ritornel.llm.tasks import per_document
+from ritornel.operators.joins import skew_join
 
 SIGNALS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -127,29 +128,19 @@ def judge_documents(
     ``host_failure_rate`` and is judged by itself alone. A repeated row counts once for its
     host. See ``documents`` for null ids and other columns.
     """
-    host = domain_of(address).alias("host")
-    texts = keyed(docs, host, "text")
+    host = domain_of(address)
+    texts = keyed(docs, host.alias("host"), "text", apart_by=[host])
     measured = settle(
         measure_documents(texts, min_words, max_repeat_percent).drop("text").distinct()
     )
-    signals = measured.drop("host").dropDuplicates(KEY)
-
-    def unpack(found: Column) -> Column:
-        return F.struct(*(found[name].alias(name) for name in signals.drop(*KEY).columns), host)
-
-    signed = annotate(docs, signals, unpack)
-    key, verdict = spare_names(signed, "host", "verdict")
-    verdicts = host_verdicts(measured, max_failure_rate).select(
-        F.col("host").alias(key), F.struct("host_failure_rate", "host_rejected").alias(verdict)
+    # The verdicts meet the narrow table, so that texts are never shuffled by their uneven hosts.
+    verdicts = host_verdicts(measured, max_failure_rate).drop("n_docs", "n_failed")
+    judged = (
+        skew_join(measured, verdicts, "host", "left")
+        .fillna({"host_rejected": False})
+        .withColumn("kept", ~F.col("base_failed") & ~F.col("host_rejected"))
     )
-    is_rejected = F.coalesce(F.col(verdict).host_rejected, F.lit(False))
-    outcome = {
-        "host_failure_rate": F.col(verdict).host_failure_rate,
-        "host_rejected": is_rejected,
-        "kept": ~F.col("base_failed") & ~is_rejected,
-    }
-    judged = signed.join(verdicts, F.col("host") == F.col(key), "left")
-    return judged.withColumns(outcome).drop(key, verdict)
+    return annotate(docs, judged, lambda found: found, apart_by=[host])
 
 
 def _signals(text: bytes) -> tuple[int, ...]:

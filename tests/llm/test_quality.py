@@ -95,3 +95,13 @@ def test_the_prior_that_made_the_hosts_is_recovered(spark):
     hosts = spark.createDataFrame(np.column_stack([sizes, failures]), ["n_docs", "n_failed"])
     assert fit_beta_prior(hosts) == pytest.approx((0.2, 15), rel=0.08)
     assert fit_beta_prior(hosts.limit(1)).strength == fit_beta_prior(hosts.limit(0)).strength == 2
+
+
+def test_one_document_on_two_hosts_gets_the_verdict_of_each(spark, spread_out):
+    text = " ".join(f"word{number}" for number in range(60))
+    rows = [(doc_id, text, None, "good") for doc_id in range(40)]
+    rows += [(doc_id, "junk", None, "bad") for doc_id in range(40, 60)]
+    rows += [(0, text, None, "bad"), (0, text, None, None)]
+    judged = judge_documents(documents(spark, rows)).where("doc_id = 0").collect()
+    assert len(judged) == 3
+    assert {row.host: row.kept for row in judged} == {"good": True, "bad": False, None: True}
