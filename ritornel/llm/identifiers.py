@@ -11,7 +11,7 @@ from typing import NamedTuple
 # The kinds of a known format, in the order that breaks ties between spans of one start.
 BASE_KINDS = ("email", "ip", "card", "phone")
 
-# A long mix of letters and digits that is assigned to a name like "token" or "api_key".
+# An access key, or a long mix of letters and digits that is assigned to a name like "api_token".
 SECRET = "secret"
 
 _LOCAL_PART = string.ascii_letters + string.digits + "._%+-"
@@ -23,7 +23,10 @@ _ASSIGNED = re.compile(r"""[:=] ?["'`]?([\w+/-]{16,}(?:\.[\w+/-]+)*)""", re.ASCI
 _SECRET_NAME = re.compile(r"""(?:token|secret|password|passwd|key)["'`]? ?\Z""", re.IGNORECASE)
 _LONGEST_NAME = len('password" ')
 
-# Every identifier holds a digit, an at sign or an underscore. A candidate goes on from there
+# The published formats of AWS key ids, Google API keys and GitHub tokens.
+_ACCESS_KEY = re.compile(r"A[KS]IA[A-Z0-9]{16}\b|AIza[\w-]{35}|gh[pousr]_\w{36,}", re.ASCII)
+
+# Every other identifier holds a digit, an at sign or an underscore. A candidate goes on from there
 # through word characters, joining punctuation, and the gaps between groups of digits.
 _TELLTALE = re.compile(r"[0-9@_]")
 _CANDIDATE_TAIL = re.compile(r"[0-9@_](?:[\w@]|[.+/-](?=\w)|(?<=[0-9])\)? ?\(?[0-9])*", re.ASCII)
@@ -41,7 +44,7 @@ class Span(NamedTuple):
 
 def may_hold_identifier(text: str) -> bool:
     """A quick test that spares most texts all other scans."""
-    return _TELLTALE.search(text) is not None
+    return bool(_TELLTALE.search(text) or _ACCESS_KEY.search(text))
 
 
 def base_spans(text: str) -> list[Span]:
@@ -60,12 +63,14 @@ def base_spans(text: str) -> list[Span]:
     return sorted(spans, key=lambda span: span.start)
 
 
-def secret_spans(text: str) -> Iterator[Span]:
-    """The values that are assigned to a credential's name and hold both letters and digits."""
+def secret_spans(text: str) -> list[Span]:
+    """Access keys, and values with letters and digits that are assigned to a credential's name."""
+    places = {hit.span() for hit in _ACCESS_KEY.finditer(text)}
     for hit in _ASSIGNED.finditer(text):
         is_named = _SECRET_NAME.search(text, max(0, hit.start() - _LONGEST_NAME), hit.start())
         if is_named and any(map(str.isdigit, hit[1])) and any(map(str.isalpha, hit[1])):
-            yield Span(SECRET, *hit.span(1))
+            places.add(hit.span(1))
+    return [Span(SECRET, *place) for place in sorted(places)]
 
 
 def candidate_spans(text: str, taken: list[Span], kind: str) -> Iterator[Span]:
