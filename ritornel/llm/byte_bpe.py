@@ -41,7 +41,11 @@ _MERGED = pa.schema({"piece": pa.string(), "ids": pa.binary()})
 
 
 class Tokenizer:
-    """A vocabulary with its split pattern. There are no special tokens."""
+    """A vocabulary with its split pattern. There are no special tokens.
+
+    What counts as a letter or digit follows the Unicode version of the installed ``regex``, so a
+    tokenizer with older tables may split differently at characters that it does not know yet.
+    """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         if any(bytes([byte]) not in ranks for byte in range(256)):
