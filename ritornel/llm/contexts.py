@@ -7,33 +7,32 @@ size spares the shuffle nearly all words that are in no pattern.
 """
 
 import re
-from functools import partial
-from itertools import chain, pairwise, repeat
+import sys
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from ritornel.llm.documents import text_bytes
 from ritornel.llm.identifiers import Span
 from ritornel.llm.steps import settle
-from ritornel.llm.tasks import Batches, map_batches, rows_of
+from ritornel.llm.tasks import Batches, map_batches, per_document, rows_of
 from ritornel.sources.scratch import materialize_counted, release
 
-# With this seed, XXH64 equals Spark's xxhash64.
-SPARK_HASH_SEED = 42
-
 _SLOT = "<id>"
 _CONTEXT_CHARACTERS = 48
 
-# Words and punctuation, but not the quotes and brackets that merely wrap a value.
-_TOKEN = re.compile(r"""\w+|[^\w\s("'`]""")
+# Tokens are words and single signs, but not the quotes and brackets that merely wrap a value.
+_WRAPPERS = "(\"'`"
+_TOKEN = re.compile(rf"\w+|[^\w\s{_WRAPPERS}]")
+_SKIPPED, _SIGN, _IN_WORD = range(3)
 _NUMBER = re.compile(r"\d+")
 
 _USES_AT_ONCE = 1 << 20
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def context_patterns(text: str, span: Span) -> list[str]:
@@ -54,7 +53,7 @@ def telling_patterns(
 
     The bitmap has ``2 ** bitmap_bits`` cells. A fuller one costs time, but changes no result.
     """
-    context = F.xxhash64(F.trim(F.replace("pattern", F.lit(_SLOT))))
+    context = per_document(docs.sparkSession, _context_of, "hash long", "pattern").hash
     wanted, num_wanted = materialize_counted(patterns.withColumn("context", context))
     if not num_wanted:
         return wanted.select("pattern")
@@ -101,15 +100,45 @@ def _count_uses(bitmap: Broadcast, batches: Batches) -> Batches:
         yield counts()
 
 
+def _context_of(pattern: str) -> tuple[int]:
+    return (int(_context_hashes(pattern.replace(_SLOT, ""))[-1]),)
+
+
 def _context_hashes(text: str) -> np.ndarray:
-    tokens = list(map(str.encode, _tokens(text)))
-    runs = chain(tokens, map(b" ".join, pairwise(tokens)))
-    hashes = map(xxh64_intdigest, runs, repeat(SPARK_HASH_SEED))
-    return np.fromiter(hashes, np.uint64).view(np.int64)
+    """A hash of each token, and then of each two in a row, without making a string of any."""
+    codes = np.frombuffer(f" {_normalized(text)}".encode("utf-32-le"), "<u4")
+    roles = _roles().take(codes)
+    goes_on = (roles[1:] == _IN_WORD) & (roles[:-1] == _IN_WORD)
+    counts = roles[1:] != _SKIPPED
+    codes, starts = codes[1:][counts], np.flatnonzero(~goes_on[counts])
+    offsets = np.arange(len(codes)) - np.repeat(starts, np.diff(starts, append=len(codes)))
+    tokens = np.add.reduceat(_mixed((offsets << 21 | codes).view(np.uint64) + 1), starts)
+    return np.concatenate([tokens, _mixed(tokens[:-1]) + tokens[1:]]).view(np.int64)
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    for shift in (32, 29):
+        values = values * _MULTIPLIER
+        values ^= values >> shift
+    return values
+
+
+@cache
+def _roles() -> np.ndarray:
+    """For each code point, the part that it plays in ``_TOKEN``."""
+    characters = np.arange(sys.maxunicode + 1, dtype="<u4").view("<U1")
+    roles = np.where(np.strings.isalnum(characters), _IN_WORD, _SIGN).astype(np.uint8)
+    roles[ord("_")] = _IN_WORD
+    roles[np.strings.isspace(characters)] = roles[list(map(ord, _WRAPPERS))] = _SKIPPED
+    return roles
+
+
+def _normalized(text: str) -> str:
+    return _NUMBER.sub("0", text.lower())
 
 
 def _tokens(text: str) -> list[str]:
-    return _TOKEN.findall(_NUMBER.sub("0", text.lower()))
+    return _TOKEN.findall(_normalized(text))
 
 
 def _is_word(token: str) -> bool:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
 from ritornel.llm import identifiers
-from ritornel.llm.contexts import SPARK_HASH_SEED, context_patterns, telling_patterns
+from ritornel.llm.contexts import context_patterns, telling_patterns
 from ritornel.llm.documents import KEY, annotate, keyed, text_bytes
 from ritornel.llm.steps import settle
 from ritornel.llm.tasks import per_document
@@ -28,6 +28,9 @@ _KINDS = [*identifiers.BASE_KINDS, identifiers.SECRET, LEARNED]
 # Every pattern counts this many unseen instances against itself, so a rare one earns little trust.
 _DOUBT = 2
 
+# With this seed, XXH64 equals Spark's xxhash64.
+_SPARK_HASH_SEED = 42
+
 _MENTIONS = (
     "mentions array<struct<kind: string, start: long, end: long, instance: long, "
     "patterns: array<string>>>"
@@ -140,7 +143,7 @@ def _mentions(data: bytes) -> tuple[list[tuple]]:
     by_format = [*identifiers.base_spans(text), *identifiers.secret_spans(text)]
     mentions = []
     for span in (*by_format, *identifiers.candidate_spans(text, by_format, LEARNED)):
-        digest = xxh64_digest(text[span.start : span.end].encode(), SPARK_HASH_SEED)
+        digest = xxh64_digest(text[span.start : span.end].encode(), _SPARK_HASH_SEED)
         instance = int.from_bytes(digest, "big", signed=True)
         mentions.append((*span, instance, context_patterns(text, span)))
     return (mentions,)

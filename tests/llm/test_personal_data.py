@@ -4,7 +4,9 @@ Every address, number and credential here is made up for the test.
 """
 
 import re
+from collections import Counter
 from hashlib import sha256
+from itertools import pairwise
 
 import pytest
 from hypothesis import given, settings
@@ -15,7 +17,7 @@ from ritornel.llm.contexts import telling_patterns
 from ritornel.llm.identifiers import BASE_KINDS, base_spans, candidate_spans, secret_spans
 from ritornel.llm.personal_data import bootstrap_instances, find_personal_data, redact
 from tests.comparison import rows_of
-from tests.llm.corpus import by_id, documents, stored_texts
+from tests.llm.corpus import by_id, documents, overlapping_texts, stored_texts
 
 FORMATS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -123,6 +125,18 @@ def test_a_patterns_uses_are_counted_exactly_with_any_bitmap(spark, small_batche
     assert rows_of(telling) == [("so at <id>",), ("tél : <id>",)]
 
 
+def test_uses_equal_a_plain_count_of_tokens_and_their_pairs(spark):
+    texts, uses = overlapping_texts(), Counter()
+    for text in filter(None, texts.values()):
+        tokens = re.findall(r"\w+|[^\w\s]", re.sub(r"\d+", "0", text.lower()))
+        uses.update([*tokens, *map(" ".join, pairwise(tokens))])
+    enough = [(f"{words} <id>", count) for words, count in uses.items()]
+    too_few = [(f"<id> {words}", count - 1) for words, count in uses.items()]
+    patterns = spark.createDataFrame(enough + too_few, "pattern string, count long")
+    telling = telling_patterns(documents(spark, texts.items()), patterns, 1)
+    assert {row.pattern for row in telling.collect()} == set(dict(enough))
+
+
 def test_a_secret_needs_a_credentials_name_and_a_random_looking_value():
     value = "0a1b2c3d4e5f6a7b8c9d"
     for form in ('token = "{}".', "API_KEY={}", '"password": "{}"'):
