@@ -5,27 +5,30 @@ instead of single rows: once by fingerprint to meet their equals, and once by do
 is a row of 64-bit numbers: the fingerprint, a *mark* that tells the document which place is meant,
 and the document's key. Before the shuffle, each task settles the entries that its own documents
 already decide, so a fingerprint that fills a third of the corpus arrives only a few times per task.
+The receiving task settles these in turn as they pile up, so it holds little but distinct ones.
 """
 
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ritornel.llm.documents import KEY
 from ritornel.llm.steps import settle, shuffle_partitions
-from ritornel.llm.tasks import Batches, map_batches, rows_of
+from ritornel.llm.tasks import Batches, map_batches, rows_of, run_heads
 
 # A bucket, all that a task holds at a time, has the entries of about this much text.
 BUCKET_BYTES = 8 << 20
 
-_ENTRIES_AT_ONCE = 1 << 19
+# A task sends this many entries at a time, and receives this many sendings before it settles some.
+_ENTRIES_AT_ONCE, _SENDINGS_HELD = 1 << 19, 4
+
 _BLOCKS = "bucket int, is_settled boolean, entries binary"
 _MARKS = "doc long, tag long, marks array<long>"
 _MARK, _DOC, _TAG = -3, -2, -1
@@ -69,17 +72,25 @@ def count_buckets(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> int:
 
 
 def matching_marks(
-    rows: DataFrame, fingerprinter: Fingerprinter, rule: Rule, num_buckets: int
+    rows: DataFrame,
+    fingerprinter: Fingerprinter,
+    rule: Rule,
+    num_buckets: int,
+    entries_at_once: int = _ENTRIES_AT_ONCE,
 ) -> DataFrame:
     """The key and sorted ``marks`` of each document that has matches under ``rule``.
 
     ``rows`` holds a document's key and then the arguments of ``fingerprinter``, which returns the
-    document's fingerprints and a mark for each.
+    document's fingerprints and a mark for each. The two sizes change no result.
     """
+
+    def send(batches: Batches) -> Batches:
+        return _send(rule, num_buckets, _gather(fingerprinter, rule, entries_at_once, batches))
+
     # Which entries a task settles depends on their order, and a repeated task must choose the same.
-    ordered = rows.sortWithinPartitions(*KEY)
-    sent = map_batches(ordered, partial(_send, fingerprinter, rule, num_buckets), _BLOCKS)
-    matched = map_batches(_deliver(sent, num_buckets), partial(_match, rule, num_buckets), _BLOCKS)
+    sent = map_batches(rows.sortWithinPartitions(*KEY), send, _BLOCKS)
+    match = partial(_match, rule, num_buckets, _SENDINGS_HELD * entries_at_once)
+    matched = map_batches(_deliver(sent, num_buckets), match, _BLOCKS)
     return settle(map_batches(_deliver(matched, num_buckets), _list_marks, _MARKS))
 
 
@@ -89,14 +100,16 @@ def _deliver(blocks: DataFrame, num_buckets: int) -> DataFrame:
     return blocks.repartitionById(num_tasks, "bucket").sortWithinPartitions("bucket")
 
 
-def _send(fingerprinter: Fingerprinter, rule: Rule, num_buckets: int, batches: Batches) -> Batches:
-    for entries in _gather(fingerprinter, rule, batches):
+def _send(rule: Rule, num_buckets: int, gathered: Iterator[np.ndarray]) -> Batches:
+    for entries in gathered:
         entries, is_settled = _choose(entries, rule.settles)
         yield _pack(entries[is_settled, _MARK:], _TAG, num_buckets, is_settled=True)
         yield _pack(entries[~is_settled], _MARK - 1, num_buckets, is_settled=False)
 
 
-def _gather(fingerprinter: Fingerprinter, rule: Rule, batches: Batches) -> Iterator[np.ndarray]:
+def _gather(
+    fingerprinter: Fingerprinter, rule: Rule, at_once: int, batches: Batches
+) -> Iterator[np.ndarray]:
     """The entries of as many documents at a time as make up a block worth sending."""
     by_key, num_entries = {}, 0
     for doc, tag, *arguments in (row for batch in batches for row in rows_of(batch.columns)):
@@ -107,22 +120,34 @@ def _gather(fingerprinter: Fingerprinter, rule: Rule, batches: Batches) -> Itera
         entries[:, :_MARK] = fingerprints.view(np.int64).reshape(-1, rule.fingerprint_words)
         entries[:, _MARK], entries[:, _DOC], entries[:, _TAG] = marks, doc, tag
         num_entries += len(marks) + 1
-        if num_entries >= _ENTRIES_AT_ONCE:
+        if num_entries >= at_once:
             yield np.concatenate(list(by_key.values()))
             by_key, num_entries = {}, 0
     if by_key:
         yield np.concatenate(list(by_key.values()))
 
 
-def _match(rule: Rule, num_buckets: int, batches: Batches) -> Batches:
-    for settled, undecided in _unpack(batches):
-        entries, matches = _choose(undecided.reshape(-1, rule.fingerprint_words + 3), rule.matches)
-        found = np.concatenate([settled, entries[matches, _MARK:]])
-        yield _pack(found, _TAG, num_buckets, is_settled=True)
+def _match(rule: Rule, num_buckets: int, room: int, batches: Batches) -> Batches:
+    for parts in _buckets(batches):
+        held, num_held, limit = [], 0, room
+        for part in parts:
+            yield part.filter(part["is_settled"])
+            undecided = part.filter(pc.invert(part["is_settled"]))
+            held.append(_unpack(undecided, rule.fingerprint_words))
+            num_held += len(held[-1])
+            if num_held > limit:
+                entries, is_settled = _choose(np.concatenate(held), rule.settles)
+                yield _pack(entries[is_settled, _MARK:], _TAG, num_buckets, is_settled=True)
+                held, num_held = [entries[~is_settled]], np.count_nonzero(~is_settled)
+                limit = max(room, 2 * num_held)
+        held = np.concatenate(held)
+        entries, matches = _choose(held, rule.matches)
+        yield _pack(entries[matches, _MARK:], _TAG, num_buckets, is_settled=True)
 
 
 def _list_marks(batches: Batches) -> Batches:
-    for entries, _ in _unpack(batches):
+    for parts in _buckets(batches):
+        entries = np.concatenate([_unpack(part, fingerprint_words=0) for part in parts])
         entries = entries[np.lexsort(entries.T)]
         entries = entries[_group_starts(entries)]
         starts = _group_starts(entries[:, _DOC:])
@@ -150,21 +175,30 @@ def _pack(entries: np.ndarray, by: int, num_buckets: int, is_settled: bool) -> p
     entries = entries.take(np.argsort(entries[:, by].view(np.uint64)), axis=0)
     buckets = ((entries[:, by].view(np.uint64) >> 32) * num_buckets >> 32).astype(np.int32)
     starts = _group_starts(buckets[:, None])
-    blocks = [block.tobytes() for block in np.split(entries, starts)[1:]]
+    bounds = np.append(starts, len(entries)) * entries.shape[1] * entries.itemsize
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(entries.ravel())]
+    blocks = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers)
     return pa.record_batch(
         {
             "bucket": buckets[starts],
             "is_settled": np.full(len(starts), is_settled),
-            "entries": pa.array(blocks, pa.binary()),
+            "entries": blocks.cast(pa.binary()),
         }
     )
 
 
-def _unpack(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For one bucket at a time: its settled entries, and the numbers in its other blocks."""
-    blocks = (row for batch in batches for row in rows_of(batch.columns))
-    for _, of_bucket in groupby(blocks, itemgetter(0)):
-        settled, undecided = bytearray(), bytearray()
-        for _, is_settled, block in of_bucket:
-            (settled if is_settled else undecided).extend(block)
-        yield np.frombuffer(settled, np.int64).reshape(-1, 3), np.frombuffer(undecided, np.int64)
+def _unpack(blocks: pa.RecordBatch, fingerprint_words: int) -> np.ndarray:
+    """The entries of all the blocks. Settled ones have no fingerprint any more."""
+    together = pa.ListArray.from_arrays([0, len(blocks)], blocks["entries"])
+    numbers = np.frombuffer(pc.binary_join(together, b"")[0].as_py(), np.int64)
+    return numbers.reshape(-1, fingerprint_words + 3)
+
+
+def _buckets(batches: Batches) -> Iterator[Batches]:
+    """For one bucket after the other, the parts of the batches that hold its blocks."""
+    parts = (
+        batch[start:stop]
+        for batch in batches
+        for start, stop in pairwise([*np.flatnonzero(run_heads(batch["bucket"])), len(batch)])
+    )
+    return (own for _, own in groupby(parts, lambda part: part["bucket"][0].as_py()))
