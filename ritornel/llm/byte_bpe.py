@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from ritornel.llm.documents import add_fields, text_bytes
 from ritornel.llm.perfect_hash import PerfectHash
+from ritornel.llm.pretokens import split_texts
 from ritornel.llm.tasks import per_slice
 from ritornel.sources.files import read_text
 
@@ -41,11 +42,7 @@ _MERGED = pa.schema({"piece": pa.string(), "ids": pa.binary()})
 
 
 class Tokenizer:
-    """A vocabulary with its split pattern. There are no special tokens.
-
-    What counts as a letter or digit follows the Unicode version of the installed ``regex``, so a
-    tokenizer with older tables may split differently at characters that it does not know yet.
-    """
+    """A vocabulary with its split pattern, which ``pretokens`` applies. No token is special."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         if any(bytes([byte]) not in ranks for byte in range(256)):
@@ -73,9 +70,7 @@ class Tokenizer:
 
     def encode_batch(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each of one or more UTF-8 texts."""
-        decoded = (text.as_py().decode(errors="replace") for text in texts)
-        split = (self._pattern.findall(text, concurrent=False) for text in decoded)
-        per_text = [pa.array(own, pa.string()) for own in split]
+        per_text = [pa.array(own, pa.string()) for own in split_texts(self._pattern, texts)]
         pieces = pa.concat_arrays(per_text).dictionary_encode()
         ids = self._look_up(pieces.dictionary)
         return _join(ids.take(pieces.indices), list(map(len, per_text)))

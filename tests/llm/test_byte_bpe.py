@@ -9,7 +9,9 @@ from pathlib import Path
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -58,6 +60,23 @@ def test_every_assigned_character_is_split_like_the_library(tokenizer, library_i
     assert tokenizer.encode(text) == library_ids(text)
 
 
+def test_letters_and_digits_of_any_unicode_version_are_split_like_the_library(
+    tokenizer, library_ids
+):
+    characters = "".join(map(chr, range(sys.maxunicode + 1)))
+    known = regex.findall(r"[\p{L}\p{N}]", characters)
+    texts = [f"a{c}'s 1{c}" for c in known if unicodedata.category(c) == "Cn"] + ["plain's"]
+    encoded = tokenizer.encode_batch(pa.array([text.encode() for text in texts]))
+    assert encoded.to_pylist() == list(map(library_ids, texts))
+
+
+def test_an_invalid_byte_reads_as_the_replacement_character(tokenizer, library_ids):
+    # Deliberately corrupted text, made up for the test.
+    corrupt = b"ab\xff \xe0" + "\U000323b0's".encode()
+    (ids,) = tokenizer.encode_batch(pa.array([corrupt])).to_pylist()
+    assert ids == library_ids(corrupt.decode(errors="replace"))
+
+
 def test_one_endless_word_takes_no_quadratic_time(tokenizer, library_ids):
     word = "".join(Random(1).choices("etaoinshr", k=300_000))
     assert tokenizer.encode(word[:20_000]) == library_ids(word[:20_000])
