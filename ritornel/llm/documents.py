@@ -6,6 +6,7 @@ The operators take a table with ``doc_id`` and ``text`` and share these rules:
   returned, with the same result, and none is a duplicate of the other.
 - Documents are ordered by id, null ids last. Those of one id are ordered by a hash of their text.
 - Further columns pass through untouched, except that a result replaces a column of its name.
+- A text is read whole however long it is, and an empty table gives no rows but the usual columns.
 
 Operators work on narrow tables under the key ``(doc, tag)``, the id and that hash, so texts are
 shuffled only by the steps that need them.

@@ -7,7 +7,7 @@ keeps each query's best answers.
 Both tables have ``vec_id`` and ``embedding``. A row takes no part if its id is null, or its vector
 is null, empty, all zero, or holds a null or a number that is not finite. Rows of one id count
 once, with the vector that sorts first. Only vectors of equal length are compared, and other
-columns are ignored.
+columns are ignored. A search without queries, or in an empty index, returns no rows.
 """
 
 import numpy as np
