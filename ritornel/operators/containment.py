@@ -31,8 +31,7 @@ def largest_supersets(members: DataFrame, group: str, set_id: str, member: str)
     """
     members = materialize(members.select(group, set_id, member).toDF("group", "set_id", "member"))
     sets = materialize(_first_equal_sets(members))
-    distinct_sets = sets.where("set_id = first_id").drop("first_id")
-    postings = skew_join(members, distinct_sets, "set_id")
+    postings = skew_join(members, _contenders(sets), "set_id")
     parts = materialize(_parts(postings))
     probed = _contained(_candidates(parts), members)
     best = (
@@ -58,7 +57,14 @@ def _first_equal_sets(members: DataFrame) -> DataFrame:
     )
     content = ["group", "size", "high_bits", "low_bits"]
     firsts = sets.groupBy(*content).agg(F.min("set_id").alias("first_id"))
-    return skew_join(sets, firsts, content).select("set_id", "size", "mask", "first_id")
+    return skew_join(sets, firsts, content).select(*_SET, "first_id")
+
+
+def _contenders(sets: DataFrame) -> DataFrame:
+    """The distinct sets of the groups in which sizes differ: only there can one hold another."""
+    groups = sets.groupBy("group").agg(F.expr("min(size) < max(size) AS is_uneven"))
+    firsts = sets.where("set_id = first_id")
+    return skew_join(firsts, groups.where("is_uneven"), "group", "semi").drop("group", "first_id")
 
 
 def _picks(size: int) -> list[int]:

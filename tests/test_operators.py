@@ -120,6 +120,21 @@ def test_the_work_in_one_large_group_grows_like_its_sets(spark, monkeypatch):
     assert num_candidates[0] == 0 and num_candidates[1] < 20_000
 
 
+def test_groups_of_one_set_size_list_no_parts_but_merge_their_equal_sets(spark, monkeypatch):
+    parts, listed = containment._parts, set()
+
+    def noting(postings):
+        listed.update(row.set_id for row in postings.collect())
+        return parts(postings)
+
+    monkeypatch.setattr(containment, "_parts", noting)
+    sets = [(1, "abc"), (1, "abc"), (1, "abd"), (2, "abcde"), (3, "ab"), (3, "abc")]
+    rows = [(group, n, member) for n, (group, members) in enumerate(sets) for member in members]
+    members = spark.createDataFrame(rows, "g long, s long, m string")
+    assert_same_rows(largest_supersets(members, "g", "s", "m"), [(1, 0), (4, 5)])
+    assert listed == {4, 5}
+
+
 def test_components_span_long_chains_and_big_stars(spark):
     random = Random(3)
     chain = [(node, node + 1) for node in range(-100, 200)]
