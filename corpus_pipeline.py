@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ritornel.llm.byte_bpe import encode_documents
 from ritornel.llm.documents import text_bytes, with_own_columns
 from ritornel.llm.language import fit_language_filter, identify_languages
-from ritornel.llm.line_dedup import remove_repeated_lines
+from ritornel.llm.line_dedup import MIN_REWORDED_WORDS, remove_repeated_lines
 from ritornel.llm.mixing import mix_sources, source_rates
 from ritornel.llm.queries import multilingual_tokenizer, read_documents
 from ritornel.llm.simhash import drop_near_copies
@@ -35,14 +35,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that repeat an earlier one up to an edit, and count ``n_chars`` anew.
+    """Remove lines that repeat an earlier one up to a character or a word; recount ``n_chars``.
 
     A document goes if this leaves it blank. One that was null or blank before stays as it is.
     """
 
     def shorten(rows: DataFrame) -> DataFrame:
         is_left = (F.size("removed_lines") == 0) | F.col("text").rlike(r"\S")
-        return remove_repeated_lines(rows).where(is_left)
+        return remove_repeated_lines(rows, min_reworded_words=MIN_REWORDED_WORDS).where(is_left)
 
     return with_own_columns(docs, shorten, text=F.col("text"), n_chars=F.length("text"))
 

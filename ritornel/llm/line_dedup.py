@@ -9,7 +9,8 @@ verified only against the earliest of them.
 A line has two variants per character, so they are emitted from coarse to fine: with a half
 deleted, then ever smaller blocks of that half, then a character. Lines that share a fine variant
 share the coarser ones around it, so only the gaps where different lines met need to be refined.
-``edit_variants`` does the same with several gaps, for lines that are further apart.
+``edit_variants`` does the same with several gaps, for lines that are further apart, and
+``word_variants`` deletes whole words.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,10 +19,14 @@ from pyspark.sql import functions as F
 from ritornel.llm.documents import KEY, annotate, keyed
 from ritornel.llm.edit_variants import copies_within
 from ritornel.llm.steps import look_up, settle
+from ritornel.llm.word_variants import reworded_copies, suspect_places
 from ritornel.operators.frames import union_all
 from ritornel.operators.joins import skew_join
 from ritornel.sources.scratch import release
 
+# From this many words on, two lines that differ in one word are near copies rather than two phrases.
+MIN_REWORDED_WORDS = 8
+
 _WHITE_SPACE = " \t\v\f\r"
 
 # A gap is cut into at most this many blocks at a time, until it is narrow enough for characters.
@@ -31,7 +36,10 @@ _CONTENT = ["high_bits", "low_bits"]
 
 
 def remove_repeated_lines(
-    docs: DataFrame, max_edits: int = 1, min_edited_length: int = 20
+    docs: DataFrame,
+    max_edits: int = 1,
+    min_edited_length: int = 20,
+    min_reworded_words: int | None = None,
 ) -> DataFrame:
     """Remove each line that is within ``max_edits`` character edits of an earlier line.
 
@@ -42,6 +50,9 @@ def remove_repeated_lines(
     sorted numbers from 0. ``text`` becomes the remaining lines, and stays null if it was. See
     ``documents`` for null ids, repeated rows and other columns. Each edit beyond the first
     multiplies the work.
+
+    With ``min_reworded_words``, a line also goes if it has the words of an earlier line once at
+    most one is deleted from each, and both had at least that many. ASCII white space parts words.
     """
     if max_edits < 0:
         raise ValueError("max_edits must not be negative.")
@@ -53,6 +64,10 @@ def remove_repeated_lines(
         .withColumn("size", F.length("line"))
         .where(F.octet_length("line") > 0)
     )
+    # Words come first, so that their tables are gone before those of the characters are written.
+    reworded = []
+    if min_reworded_words is not None:
+        reworded.append(_reworded_copies(split, texts, min_reworded_words))
     lines = settle(
         texts.select(
             "place",
@@ -72,15 +87,32 @@ def remove_repeated_lines(
     if max_edits > 1:
         distinct = texts.where(may_differ).groupBy("line").agg(F.min("place").alias("place"))
         copies = copies.union(copies_within(distinct.select("place", "line"), max_edits))
-    removed = settle(
-        copies.select("place.*")
-        .groupBy(*KEY)
-        .agg(F.sort_array(F.collect_set("number")).alias("numbers"))
-    )
-    release(lines, firsts)
+    removed = settle(_by_document(union_all([copies, *reworded])))
+    release(lines, firsts, *reworded)
     return annotate(docs, removed, _without_lines)
 
 
+def _by_document(places: DataFrame) -> DataFrame:
+    numbers = F.sort_array(F.collect_set("number")).alias("numbers")
+    return places.select("place.*").groupBy(*KEY).agg(numbers)
+
+
+def _reworded_copies(split: DataFrame, texts: DataFrame, min_words: int) -> DataFrame:
+    """The places of the distinct lines that are a word from an earlier one."""
+    words = F.split("line", f"[{_WHITE_SPACE}]+").alias("words")
+    places = suspect_places(texts.select("place", words), min_words)
+    suspects = (
+        split.join(_by_document(places), KEY)
+        .select(*KEY, "lines", F.explode("numbers").alias("number"))
+        .select(_place(), _trimmed(F.col("lines")[F.col("number")]))
+        .groupBy("line")
+        .agg(F.min("place").alias("place"))
+    )
+    copies = reworded_copies(suspects.select("place", words))
+    release(places)
+    return copies
+
+
 def _edited_copies(split: DataFrame, distinct_lines: DataFrame) -> DataFrame:
     """The places of the distinct lines that are one edit from an earlier one."""
     halves = distinct_lines.select("place", F.posexplode("keys").alias("half", "key"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ritornel.llm.byte_bpe import Tokenizer, encode_documents, load_tokenizer
 from ritornel.llm.identifiers import BASE_KINDS
 from ritornel.llm.language import fit_language_filter, identify_languages
-from ritornel.llm.line_dedup import remove_repeated_lines
+from ritornel.llm.line_dedup import MIN_REWORDED_WORDS, remove_repeated_lines
 from ritornel.llm.mixing import mix_sources, source_rates
 from ritornel.llm.neighbours import build_index, search_index
 from ritornel.llm.personal_data import find_personal_data
@@ -76,8 +76,9 @@ def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text without the lines that repeat an earlier line up to one edit."""
-    return remove_repeated_lines(read_documents(spark, data_dir)).selectExpr(
+    """Each text without the lines that repeat an earlier line up to a character or a word."""
+    docs = read_documents(spark, data_dir)
+    return remove_repeated_lines(docs, min_reworded_words=MIN_REWORDED_WORDS).selectExpr(
         "doc_id", "text", "bigint(size(removed_lines)) AS n_removed"
     )
 

@@ -1,6 +1,7 @@
 """Line deduplication against a comparison with every earlier line."""
 
 from collections import defaultdict
+from math import inf
 from os.path import commonprefix
 from random import Random
 
@@ -26,8 +27,18 @@ def edit_distance(one: str, other: str) -> int:
     return row[-1]
 
 
-def shortened(texts: dict[int, str | None], max_edits: int = 1, min_length: int = 20) -> dict:
-    by_length, results = defaultdict(set), {}
+def shortened(
+    texts: dict[int, str | None], max_edits: int = 1, min_length: int = 20, min_words: float = inf
+) -> dict:
+    by_length, known_variants, results = defaultdict(set), set(), {}
+
+    def is_reworded(line: str) -> bool:
+        words = line.encode().split()
+        gaps = range(len(words) + 1) if len(words) >= min_words else ()
+        variants = {b" ".join(words[:gap] + words[gap + 1 :]) for gap in gaps}
+        is_known = not known_variants.isdisjoint(variants)
+        known_variants.update(variants)
+        return is_known
 
     def is_new(line: str) -> bool:
         size = len(line)
@@ -35,7 +46,7 @@ def shortened(texts: dict[int, str | None], max_edits: int = 1, min_length: int
         are_near = (one_edit_apart(line, old) for near in near_sizes for old in by_length[near])
         is_old = line in by_length[size] or max_edits and any(are_near)
         by_length[size].add(line)
-        return not line or not is_old
+        return not line or not (is_reworded(line) or is_old)
 
     for doc_id, text in sorted(texts.items()):
         lines = (text or "").split("\n")
@@ -66,7 +77,29 @@ def test_short_lines_of_two_letters_meet_at_every_gap(spark, min_length):
 
 
 def test_the_query_on_the_sample(spark, sample_dir):
-    assert texts_of(queries.line_dedup(spark, sample_dir)) == shortened(stored_texts(sample_dir))
+    texts = stored_texts(sample_dir)
+    expected = shortened(texts, min_words=8)
+    assert texts_of(queries.line_dedup(spark, sample_dir)) == expected != shortened(texts)
+
+
+@pytest.mark.parametrize("min_words", [1, 8])
+def test_lines_of_few_different_words_meet_at_every_deleted_word(spark, spread_out, min_words):
+    random, words = Random(min_words), ["ka", "loré", "mitu", "🎻"]
+    lines = [
+        random.choice([" ", " \t"]).join(random.choices(words, k=random.randint(0, 13)))
+        for _ in range(1500)
+    ]
+    texts = {doc_id: "\n".join(lines[doc_id::30]) for doc_id in range(30)} | {30: None}
+    docs = documents(spark, [*texts.items(), (0, texts[0])])
+    result = remove_repeated_lines(docs, 0, min_reworded_words=min_words).distinct()
+    assert texts_of(result) == shortened(texts, 0, min_words=min_words) != shortened(texts, 0)
+
+
+def test_a_word_moved_across_a_very_long_line_takes_no_quadratic_time(spark):
+    line = " ".join(prose(Random(1), 100_000).split())
+    rows = [(1, f"moved {line}"), (2, f"{line} moved"), (3, f"{line} two more")]
+    result = remove_repeated_lines(documents(spark, rows), 0, min_reworded_words=8)
+    assert texts_of(result) == {**dict(rows), 2: ""}
 
 
 def test_lines_are_judged_on_the_input_and_blank_ones_stay(spark):

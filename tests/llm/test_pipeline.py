@@ -71,3 +71,9 @@ def test_texts_that_were_blank_before_pass_the_line_stage(spark):
     docs = documents(spark, [(1, None), (2, " \n"), (3, "line"), (4, "line\n \n")])
     kept = by_id(corpus_pipeline.drop_repeated_lines(spark, docs, ""))
     assert {doc_id: row.n_chars for doc_id, row in kept.items()} == {1: None, 2: 2, 3: 4}
+
+
+def test_the_line_stage_drops_a_line_with_one_word_replaced(spark):
+    line = "take the high road {} the low road home"
+    docs = documents(spark, [(1, line.format("or")), (2, line.format("as"))])
+    assert set(by_id(corpus_pipeline.drop_repeated_lines(spark, docs, ""))) == {1}
