@@ -4,6 +4,8 @@ Every language has a Bloom filter of the n-grams that are typical of it. The fil
 hash functions and are stored side by side, a bit per language in each cell, so that a few lookups
 return all languages that hold an n-gram. Counting each language's bit over a text gives its hits.
 A fuller filter also hits more by chance, so that share is taken out before the counts are compared.
+A filter keeps only part of its language, the less the larger the alphabet and the corpus, so hits
+are measured against those of the language's own training text.
 """
 
 import sys
@@ -41,14 +43,18 @@ _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, b
 
 
 class LanguageFilter(NamedTuple):
-    """The languages, best attested first; a plane of cells per eight of them; their error rates."""
+    """The languages, best attested first; a plane of cells per eight of them; their error rates.
+
+    ``retained_shares`` tells what share of its training text's n-grams each language holds.
+    """
 
     languages: list[str]
     planes: np.ndarray
     false_positive_rates: np.ndarray
+    retained_shares: np.ndarray
 
     def predict(self, text: bytes) -> tuple[str, float]:
-        """The language that truly holds the largest share of the text's n-grams, and that share."""
+        """The language that holds most of the text, relative to its training text, and how much."""
         hits, num_ngrams = np.zeros((len(self.planes), 8)), 0
         last_cell = self.planes.shape[1] - 1
         for ngrams in _ngram_hashes(text):
@@ -61,8 +67,9 @@ class LanguageFilter(NamedTuple):
             return UNDETERMINED, 0.0
         chance = self.false_positive_rates
         excess = hits.ravel()[: len(chance)] / num_ngrams - chance
-        shares = np.divide(excess, 1 - chance, out=np.zeros(len(chance)), where=excess > 0)
-        return self.languages[shares.argmax()], float(shares.max())
+        usual = (1 - chance) * self.retained_shares
+        scores = np.divide(excess.clip(0), usual, out=np.zeros(len(chance)), where=usual > 0)
+        return self.languages[scores.argmax()], min(1.0, float(scores.max()))
 
 
 def fit_language_filter(
@@ -85,20 +92,24 @@ def fit_language_filter(
 
     languages = [row.lang for row in totals]
     words = np.zeros((len(languages), max(1, (1 << cell_bits) // 64)), "<i8")
+    retained = np.zeros(len(languages))
     if languages:
         language = F.array_position(F.lit(languages), F.col("lang")).cast("int") - 1
         rate = F.col("uses") / F.lit([float(row.total) for row in totals])[language]
-        rates = counts.select(language.alias("language"), "ngram", rate.alias("rate"))
+        rates = counts.select(language.alias("language"), "ngram", "uses", rate.alias("rate"))
         filled = _filter_words(rates, min_rate, min_share, words.shape[1] * 64).toArrow()
         words[filled["language"].to_numpy(), filled["word"].to_numpy()] = filled["bits"].to_numpy()
+        np.add.at(retained, filled["language"].to_numpy(), filled["uses"].to_numpy())
+        retained /= [len(_CELL_SHIFTS) * row.total for row in totals]
     release(counts)
-    return _slice_bits(languages, words)
+    return _slice_bits(languages, words, retained)
 
 
 def identify_languages(docs: DataFrame, model: LanguageFilter) -> DataFrame:
     """Add ``lang_pred`` and its ``score`` from 0 to 1, judged on the whole text and nothing else.
 
-    The score estimates the share of the text's n-grams that are typical of that language, so it is
+    The score estimates the share of the text's n-grams that are typical of that language, divided
+    by that share in its training text. So it is near 1 for clean text at any corpus size, and
     low for gibberish and for languages that were not learned. A tie goes to the language with more
     training text. A text that is null or has no letter, and any text if nothing was learned, is
     ``und`` with score 0. Other columns pass through unless a result has their name.
@@ -114,19 +125,22 @@ def identify_languages(docs: DataFrame, model: LanguageFilter) -> DataFrame:
 
 
 def _filter_words(rates: DataFrame, min_rate: float, min_share: float, num_cells: int) -> DataFrame:
-    """Each language's Bloom filter, as the ``bits`` of its 64-bit words that are not zero."""
+    """Each language's Bloom filter, as the ``bits`` of its 64-bit words that are not zero.
+
+    ``uses`` sums those of the n-grams that set a word's bits, once for each of their cells in it.
+    """
     cells = [F.shiftright("ngram", shift).bitwiseAND(num_cells - 1) for shift in _CELL_SHIFTS]
     return (
         rates.where(F.col("rate") >= min_rate)
         .withColumn("highest", F.max("rate").over(Window.partitionBy("ngram")))
         .where(F.col("rate") >= min_share * F.col("highest"))
-        .select("language", F.explode(F.array(*cells)).alias("cell"))
+        .select("language", "uses", F.explode(F.array(*cells)).alias("cell"))
         .groupBy("language", F.expr("cell div 64 AS word"))
-        .agg(F.expr("bit_or(shiftleft(1L, cell % 64)) AS bits"))
+        .agg(F.expr("bit_or(shiftleft(1L, cell % 64)) AS bits"), F.sum("uses").alias("uses"))
     )
 
 
-def _slice_bits(languages: list[str], words: np.ndarray) -> LanguageFilter:
+def _slice_bits(languages: list[str], words: np.ndarray, retained: np.ndarray) -> LanguageFilter:
     """Turn a row of bits per language into a mask of languages per cell."""
     planes = np.zeros((-(-len(languages) // 8), words.shape[1] * 64), np.uint8)
     fills = np.zeros(len(languages))
@@ -134,7 +148,7 @@ def _slice_bits(languages: list[str], words: np.ndarray) -> LanguageFilter:
         bits = np.unpackbits(own_words.view(np.uint8), bitorder="little")
         planes[language // 8] |= bits << language % 8
         fills[language] = bits.mean()
-    return LanguageFilter(languages, planes, fills ** len(_CELL_SHIFTS))
+    return LanguageFilter(languages, planes, fills ** len(_CELL_SHIFTS), retained)
 
 
 def _count_ngrams(batches: Batches) -> Batches:

@@ -1,11 +1,12 @@
 """Language identification, on held-out documents and on made-up languages."""
 
-from itertools import product
+from itertools import accumulate, product
 from random import Random
 from zlib import crc32
 
 import pytest
 
+import corpus_pipeline
 from ritornel.llm import language, queries
 from ritornel.llm.language import fit_language_filter, identify_languages
 from tests.llm.corpus import by_id, documents, prose, write_documents
@@ -81,6 +82,27 @@ def test_a_crowded_filter_wins_nothing_by_its_false_positives(spark):
     assert name == "poor" and score == pytest.approx(1 / 3, abs=0.05)
 
 
+@pytest.mark.parametrize("num_texts", [40, 2000])
+def test_clean_texts_in_a_large_alphabet_stay_at_any_corpus_size(spark, num_texts):
+    # The language is made up for the test: 30,000 words of 3,000 characters, without spaces.
+    random, alphabet = Random(6), [chr(0x4E00 + offset) for offset in range(3000)]
+    words = ["".join(random.choices(alphabet, k=random.randint(1, 3))) for _ in range(30_000)]
+    weights = list(accumulate(1 / rank for rank in range(1, len(words) + 1)))
+    texts = ["".join(random.choices(words, cum_weights=weights, k=300)) for _ in range(num_texts)]
+    clean = [*labelled_rows(1, 300), *((n, text, "wide") for n, text in enumerate(texts, 100))]
+    quoting = (-1, f"{texts[0]} {prose(random, 50, LANGUAGES['l1'])}")
+    gibberish = (-2, "".join(random.choices(alphabet, k=600)))
+    docs = documents(spark, [*clean, quoting, gibberish])
+    kept = by_id(corpus_pipeline.keep_known_languages(spark, docs, ""))
+    assert len(kept) == len(clean) + 1 and kept[-1].lang == "wide"
+    assert all(kept[doc_id].lang == name for doc_id, _, name in clean)
+
+
+def test_a_language_that_holds_no_ngram_scores_nothing(spark):
+    empty = fit_language_filter(documents(spark, [(1, "wix xiw", "poor")]), min_rate=1)
+    assert empty.predict(b"wix xiw") == ("poor", 0)
+
+
 def test_too_many_languages_are_refused(spark):
     rows = [(number, "text", str(number)) for number in range(language.MAX_LANGUAGES + 1)]
     with pytest.raises(ValueError, match="at most"):
