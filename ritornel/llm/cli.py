@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame
 
 from ritornel.llm.byte_bpe import decode_documents, encode_documents, load_tokenizer
 from ritornel.llm.language import fit_language_filter, identify_languages
+from ritornel.llm.licenses import find_license_notices
 from ritornel.llm.line_dedup import remove_repeated_lines
 from ritornel.llm.mixing import mix_sources, source_rates
 from ritornel.llm.neighbours import build_index, search_index
+from ritornel.llm.periodic_runs import collapse_periodic_runs
 from ritornel.llm.personal_data import find_personal_data, redact
 from ritornel.llm.quality import judge_documents
 from ritornel.llm.simhash import drop_near_copies
+from ritornel.llm.spelling import group_spelling_variants, word_occurrences
 from ritornel.llm.substring_dedup import remove_repeated_words
 from ritornel.llm.suffix_dedup import remove_repeated_bytes
 from ritornel.session import build_session
@@ -42,6 +45,10 @@ def _neighbours(vectors: DataFrame, given: Namespace) -> DataFrame:
     return search_index(build_index(vectors), queries, given.k)
 
 
+def _spellings(docs: DataFrame) -> DataFrame:
+    return group_spelling_variants(word_occurrences(docs))
+
+
 def _source_weight(text: str) -> tuple[str, float]:
     source, weight = text.rsplit("=", 1)
     return source, float(weight)
@@ -65,6 +72,9 @@ def build_parser() -> ArgumentParser:
         ("repeated-words", "remove runs of 13 words from earlier texts", remove_repeated_words),
         ("repeated-bytes", "remove repeats of 100 bytes or more", remove_repeated_bytes),
         ("redact", "mask personal data", lambda docs: redact(find_personal_data(docs))),
+        ("licenses", "find license notices, misspelt ones too", find_license_notices),
+        ("spellings", "group rare spellings under common words", _spellings),
+        ("loops", "collapse words and passages that repeat back to back", collapse_periodic_runs),
     ):
         command(name, summary, lambda docs, _, operator=operator: operator(docs))
 

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from ritornel.llm.byte_bpe import Tokenizer, encode_documents, load_tokenizer
 from ritornel.llm.identifiers import BASE_KINDS
 from ritornel.llm.language import fit_language_filter, identify_languages
+from ritornel.llm.licenses import COMMON_NOTICES, find_license_notices
 from ritornel.llm.line_dedup import MIN_REWORDED_WORDS, remove_repeated_lines
 from ritornel.llm.mixing import mix_sources, source_rates
 from ritornel.llm.neighbours import build_index, search_index
+from ritornel.llm.periodic_runs import collapse_periodic_runs
 from ritornel.llm.personal_data import find_personal_data
 from ritornel.llm.quality import SIGNALS, judge_documents
 from ritornel.llm.simhash import group_near_copies
@@ -96,12 +98,11 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each text loses and keeps when runs of 13 words from earlier documents are removed."""
-    spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t-\r]{2,}|[\t-\r]", " ")
     return remove_repeated_words(read_documents(spark, data_dir)).select(
         "doc_id",
         "n_words",
         F.expr(_REMOVED).alias("n_removed"),
-        F.sha2(F.trim(spaced), 256).alias("kept_sha256"),
+        _words_sha256().alias("kept_sha256"),
     )
 
 
@@ -127,3 +128,44 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
         listed("personal_data").alias("spans"),
     )
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's license labels, and where it names one of the common licenses exactly."""
+    common = [notice.phrase for notice in COMMON_NOTICES]
+    exact = F.filter("notices", lambda notice: (notice.edits == 0) & notice.phrase.isin(common))
+    scanned = find_license_notices(read_documents(spark, data_dir))
+    return scanned.withColumn("base", exact).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(base)) AS n_base",
+        "array_min(base.first_word) AS first_word",
+        "array_max(base.first_word) AS last_word",
+        "array_join(sort_array(array_distinct(base.label)), ',') AS base_labels",
+        "array_join(licenses, ',') AS labels",
+        "license_score AS score",
+    )
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Each text's number of runs, the first of its longest, and digests of all and what is left."""
+    listed = "transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, '\\n'))"
+    longest = "get(runs, int(array_position(runs.length, array_max(runs.length))) - 1)"
+    return (
+        collapse_periodic_runs(docs)
+        .withColumns({"longest": F.expr(longest), "collapsed_sha256": _words_sha256()})
+        .selectExpr(
+            "doc_id",
+            "bigint(size(runs)) AS n_runs",
+            "longest.*",
+            "1000 * longest.length div longest.period AS exponent_milli",
+            f"sha2(array_join({listed}, ''), 256) AS runs_sha256",
+            "collapsed_sha256",
+        )
+    )
+
+
+def _words_sha256() -> Column:
+    """The digest of the text's words, joined by single spaces."""
+    spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t-\r]{2,}|[\t-\r]", " ")
+    return F.sha2(F.trim(spaced), 256)

@@ -1,6 +1,7 @@
 """Small corpora for the tests. All of their text is made up."""
 
 from collections.abc import Iterable, Sequence
+from os.path import commonprefix
 from pathlib import Path
 from random import Random
 
@@ -50,6 +51,22 @@ def edited(random: Random, text: str, num_edits: int) -> str:
     return text
 
 
+def within_one_edit(one: str, other: str) -> bool:
+    """Whether the texts are equal but for one added, removed or replaced character at most."""
+    place = len(commonprefix([one, other]))
+    return any(one[place + i :] == other[place + j :] for i, j in ((0, 1), (1, 0), (1, 1)))
+
+
+def edit_distance(one: str, other: str) -> int:
+    """The fewest characters to add, remove or replace that turn one text into the other."""
+    row = list(range(len(other) + 1))
+    for number, own in enumerate(one, 1):
+        above, row = row, [number]
+        for place, character in enumerate(other):
+            row.append(min(above[place] + (own != character), above[place + 1] + 1, row[-1] + 1))
+    return row[-1]
+
+
 def overlapping_texts(seed: int = 0) -> dict[int, str | None]:
     """By ids in no order: originals, copies, near copies, quotations, echoes and odd texts."""
     random = Random(seed)

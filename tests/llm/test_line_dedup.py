@@ -2,7 +2,6 @@
 
 from collections import defaultdict
 from math import inf
-from os.path import commonprefix
 from random import Random
 
 import pytest
@@ -10,21 +9,16 @@ import pytest
 from ritornel.llm import queries
 from ritornel.llm.line_dedup import remove_repeated_lines
 from tests.comparison import rows_of
-from tests.llm.corpus import by_id, documents, edited, overlapping_texts, prose, stored_texts
-
-
-def one_edit_apart(one: str, other: str) -> bool:
-    place = len(commonprefix([one, other]))
-    return any(one[place + i :] == other[place + j :] for i, j in ((0, 1), (1, 0), (1, 1)))
-
-
-def edit_distance(one: str, other: str) -> int:
-    row = list(range(len(other) + 1))
-    for number, own in enumerate(one, 1):
-        above, row = row, [number]
-        for place, character in enumerate(other):
-            row.append(min(above[place] + (own != character), above[place + 1] + 1, row[-1] + 1))
-    return row[-1]
+from tests.llm.corpus import (
+    by_id,
+    documents,
+    edit_distance,
+    edited,
+    overlapping_texts,
+    prose,
+    stored_texts,
+    within_one_edit,
+)
 
 
 def shortened(
@@ -43,7 +37,7 @@ def shortened(
     def is_new(line: str) -> bool:
         size = len(line)
         near_sizes = range(max(size - 1, min_length), size + 2) if size >= min_length else ()
-        are_near = (one_edit_apart(line, old) for near in near_sizes for old in by_length[near])
+        are_near = (within_one_edit(line, old) for near in near_sizes for old in by_length[near])
         is_old = line in by_length[size] or max_edits and any(are_near)
         by_length[size].add(line)
         return not line or not (is_reworded(line) or is_old)

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from ritornel.llm.byte_bpe import Tokenizer, encode_documents
 from ritornel.llm.language import fit_language_filter, identify_languages
+from ritornel.llm.licenses import find_license_notices
 from ritornel.llm.line_dedup import remove_repeated_lines
 from ritornel.llm.mixing import mix_sources, source_rates
+from ritornel.llm.periodic_runs import collapse_periodic_runs
 from ritornel.llm.personal_data import find_personal_data
 from ritornel.llm.quality import judge_documents
 from ritornel.llm.simhash import drop_near_copies, group_near_copies
@@ -28,6 +30,8 @@ OPERATORS = {
     "tokens": lambda docs: encode_documents(docs, Tokenizer({b"%c" % b: b for b in range(256)})),
     "substrings": remove_repeated_words,
     "personal_data": find_personal_data,
+    "licenses": find_license_notices,
+    "periodic_runs": collapse_periodic_runs,
 }
 
 # Names that the operators use inside, and names that need quoting.
