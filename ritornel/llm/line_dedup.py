@@ -38,18 +38,17 @@ _CONTENT = ["high_bits", "low_bits"]
 def remove_repeated_lines(
     docs: DataFrame,
     max_edits: int = 1,
-    min_edited_length: int = 20,
+    min_edited_length: int = 1,
     min_reworded_words: int | None = None,
 ) -> DataFrame:
     """Remove each line that is within ``max_edits`` character edits of an earlier line.
 
     Earlier means in an earlier document, or higher up in the same one; lines are judged on the
     input. Lines end at line feeds and are compared without the ASCII white space around them.
-    Blank lines always stay. One edit turns a short line into another word, so a line of fewer than
-    ``min_edited_length`` characters matches only its exact copies. Adds ``removed_lines``, their
-    sorted numbers from 0. ``text`` becomes the remaining lines, and stays null if it was. See
-    ``documents`` for null ids, repeated rows and other columns. Each edit beyond the first
-    multiplies the work.
+    Blank lines always stay. The bound holds at every length, unless ``min_edited_length`` lets
+    shorter lines match only their exact copies. Adds ``removed_lines``, their sorted numbers from
+    0. ``text`` becomes the remaining lines, and stays null if it was. See ``documents`` for null
+    ids, repeated rows and other columns. Each edit beyond the first multiplies the work.
 
     With ``min_reworded_words``, a line also goes if it has the words of an earlier line once at
     most one is deleted from each, and both had at least that many. ASCII white space parts words.

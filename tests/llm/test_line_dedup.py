@@ -22,7 +22,7 @@ from tests.llm.corpus import (
 
 
 def shortened(
-    texts: dict[int, str | None], max_edits: int = 1, min_length: int = 20, min_words: float = inf
+    texts: dict[int, str | None], max_edits: int = 1, min_length: int = 1, min_words: float = inf
 ) -> dict:
     by_length, known_variants, results = defaultdict(set), set(), {}
 
@@ -105,7 +105,7 @@ def test_lines_are_judged_on_the_input_and_blank_ones_stay(spark):
         (2, f"  {line}!\r\n\nYet\nYes"),
         (None, "Yet"),
     ]
-    result = remove_repeated_lines(documents(spark, rows))
+    result = remove_repeated_lines(documents(spark, rows), min_edited_length=20)
     assert rows_of(result, "doc_id", "removed_lines") == [
         (1, []),
         (1, []),
