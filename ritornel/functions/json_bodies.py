@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 MALFORMED = "malformed"
 ERROR_BODY = "error_body"
+BAD_FIELD = "bad_field"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -14,15 +15,17 @@ def parse_body(body: Column, members: str) -> Column:
     return F.from_json(body, members, _STRICT)
 
 
-def parse_envelope(body: Column, *members: str) -> Column:
+def parse_envelope(body: Column, *members: str, as_text: bool = False) -> Column:
     """Parse a body so that ``failure_reason`` can tell whether it is one complete JSON object.
 
     Spark's parser stops after the first value and ignores what follows. As the first element of
     a two-element array, the body has to be read to its end. The second element holds the body's
     hash, which a body that closes the array itself cannot supply. The first holds ``error`` as text
-    and the other ``members`` as variants, which tell an explicit null from an absent member.
+    and the other ``members`` as variants, which tell an explicit null from an absent member, or
+    ``as_text``.
     """
-    fields = ", ".join(["error: STRING", *(f"`{member}`: VARIANT" for member in members)])
+    member_type = "STRING" if as_text else "VARIANT"
+    fields = ", ".join(["error: STRING", *(f"`{member}`: {member_type}" for member in members)])
     wrapped = F.concat(F.lit("["), body, F.lit(',{"error":"'), _end_mark(body), F.lit('"}]'))
     return F.from_json(wrapped, f"ARRAY<STRUCT<{fields}>>", _STRICT)
 

@@ -7,20 +7,24 @@ from ritornel.plans.backfill import composers
 from ritornel.plans.backfill.documents import PAGE_SIZE, song_documents, song_pages
 from ritornel.sources.catalog_store import read_catalog, write_catalog
 from ritornel.sources.scratch import materialize
+from ritornel.sources.searches import SEARCHES, rejected_searches
 from ritornel.sources.store import Replace, Store, Version, Write
 
 BACKFILL_OUTCOMES = "backfill_outcomes"
 BACKFILL_METRICS = "backfill_metrics"
+REJECTED_SEARCHES = "rejected_searches"
+BACKFILL_TABLES = (BACKFILL_OUTCOMES, BACKFILL_METRICS, REJECTED_SEARCHES)
 SONG_DOCUMENTS = "song_documents"
 SONG_PAGES = "song_pages"
 
 
 def fill_composers(catalog: Catalog, searches: DataFrame) -> tuple[Catalog, dict[str, Write]]:
-    """The filled catalog, and its side tables: each song's outcome and the counts."""
-    consensus = materialize(composers.composer_consensus(catalog, searches))
+    """The filled catalog, and its side tables: outcomes, counts and unusable searches."""
+    consensus = materialize(composers.composer_consensus(catalog, SEARCHES.responses(searches)))
     records: dict[str, Write] = {
         BACKFILL_OUTCOMES: Replace(consensus),
         BACKFILL_METRICS: Replace(composers.backfill_metrics(consensus)),
+        REJECTED_SEARCHES: Replace(rejected_searches(searches)),
     }
     return composers.apply_composer_backfill(catalog, consensus), records
 

@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ritornel.plans.backfill import composers, jobs
 from ritornel.plans.backfill.documents import render_documents
-from ritornel.schemas import SEARCH_RESPONSE
 from ritornel.sources.catalog_store import open_catalog, working_copy
+from ritornel.sources.searches import SEARCHES
 from ritornel.sources.store import Store
-from ritornel.sources.tables import scan_table
 
 
 def backfill_composers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill composers in a temporary store; show the outcome for each song that lacked one."""
-    searches = scan_table(spark, data_dir, SEARCH_RESPONSE)
+    searches = SEARCHES.read(spark, data_dir)
     version = jobs.backfill_composers(working_copy(spark, data_dir), searches)
     outcomes = version.read(jobs.BACKFILL_OUTCOMES).join(version.read("song"), "song_id")
     return outcomes.select(
@@ -28,14 +27,14 @@ def backfill_composers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many songs a backfill would search, fill and find ambiguous."""
-    searches = scan_table(spark, data_dir, SEARCH_RESPONSE)
+    searches = SEARCHES.read_responses(spark, data_dir)
     consensus = composers.composer_consensus(open_catalog(spark, data_dir), searches)
     return composers.backfill_metrics(consensus)
 
 
 def build_search_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The track searches needed for the missing composers, and which have landed."""
-    searches = scan_table(spark, data_dir, SEARCH_RESPONSE)
+    searches = SEARCHES.read_responses(spark, data_dir)
     return composers.search_work_list(open_catalog(spark, data_dir), searches)
 
 

@@ -13,11 +13,10 @@ from ritornel.operators.frames import union_all
 from ritornel.plans.backfill.composers import search_work_list
 from ritornel.plans.ingest.listings import find_playlists, missing_requests
 from ritornel.plans.snapshot.readings import fetch_work_list, linked_tracks
-from ritornel.schemas import POPULARITY_PAYLOAD, SEARCH_RESPONSE
 from ritornel.services import PLAYLIST_SERVICE
 from ritornel.sources.crawl import read_crawl, service_of
-from ritornel.sources.payloads import read_popularity_payloads
-from ritornel.sources.tables import scan_table
+from ritornel.sources.payloads import PAYLOADS, read_popularity_payloads
+from ritornel.sources.searches import SEARCHES
 
 DEFAULT_GENRE = "classical"
 REQUEST = ["source_id", "kind", "request_key"]
@@ -92,11 +91,11 @@ class WorkLists:
 
     @cached_property
     def _payloads(self) -> DataFrame:
-        return scan_table(self.catalog.spark, self.landing, POPULARITY_PAYLOAD)
+        return PAYLOADS.read_responses(self.catalog.spark, self.landing)
 
     @cached_property
     def _searches(self) -> DataFrame:
-        return scan_table(self.catalog.spark, self.landing, SEARCH_RESPONSE)
+        return SEARCHES.read_responses(self.catalog.spark, self.landing)
 
 
 WORK_LISTS: dict[str, Callable[[WorkLists], DataFrame]] = {

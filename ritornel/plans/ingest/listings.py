@@ -70,6 +70,7 @@ def _announced_tag_pages(crawl: DataFrame) -> DataFrame:
         .agg(total.alias("total"))
         .where("total > 0")
         .selectExpr("*", f"explode(sequence(1L, total, {_PAGES_AT_ONCE})) AS first")
+        .repartition("tag", "first")
         .selectExpr("tag", f"explode({run}) AS page")
         .selectExpr("concat(tag, '@', page) AS request_key")
     )

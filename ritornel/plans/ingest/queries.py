@@ -7,22 +7,18 @@ from ritornel.catalog import Catalog
 from ritornel.operators.joins import skew_join
 from ritornel.plans.ingest import jobs, listings
 from ritornel.plans.reports.details import performer_names
-from ritornel.schemas import CRAWL_RESPONSE, TRACK
+from ritornel.schemas import TRACK
 from ritornel.services import CHART_SERVICE, LIST_SERVICE, PLAYLIST_SERVICE, TAG_SERVICE
 from ritornel.sources.catalog_store import working_copy, written_catalog
+from ritornel.sources.crawl import read_crawl
 from ritornel.sources.store import Store
-from ritornel.sources.tables import scan_table
 
 _LOADED = ["recording_id", "source_song_id", "title"]
 
 
-def _crawl(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scan_table(spark, data_dir, CRAWL_RESPONSE)
-
-
 def _ingest(spark: SparkSession, data_dir: str, source_id: int) -> Catalog:
     store = working_copy(spark, data_dir)
-    return written_catalog(jobs.ingest_service(store, _crawl(spark, data_dir), source_id))
+    return written_catalog(jobs.ingest_service(store, read_crawl(spark, data_dir), source_id))
 
 
 def _linked_recordings(added: Catalog) -> DataFrame:
@@ -74,7 +70,8 @@ def ingest_list_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_crawled_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the unknown tracks of all services; show for each track id whether it was known."""
-    version, tracks = jobs.upsert_tracks(working_copy(spark, data_dir), _crawl(spark, data_dir))
+    store = working_copy(spark, data_dir)
+    version, tracks = jobs.upsert_tracks(store, read_crawl(spark, data_dir))
     return tracks.join(version.written("recording_source"), TRACK, "left").selectExpr(
         *TRACK,
         "num_staged",
@@ -87,33 +84,33 @@ def upsert_crawled_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_performers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored or new performer of every spelling of a name in the crawl."""
     store = working_copy(spark, data_dir)
-    return jobs.resolve_crawled_performers(store, _crawl(spark, data_dir)).rows
+    return jobs.resolve_crawled_performers(store, read_crawl(spark, data_dir)).rows
 
 
 def resolve_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored or new recording of every crawled track whose title is known."""
     store = working_copy(spark, data_dir)
-    return jobs.resolve_crawled_recordings(store, _crawl(spark, data_dir)).rows
+    return jobs.resolve_crawled_recordings(store, read_crawl(spark, data_dir)).rows
 
 
 def stage_all_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the staging table of all four services, and read it back."""
-    version = jobs.stage_tracks(Store.temporary(spark), _crawl(spark, data_dir))
+    version = jobs.stage_tracks(Store.temporary(spark), read_crawl(spark, data_dir))
     staged = version.read(jobs.STAGED_TRACKS)
     return staged.select(*TRACK, "title", "composer_name", _joined("performers"), "recorded_date")
 
 
 def validate_crawl_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the crawl, and show for each request whether it has a usable answer."""
-    version = jobs.validate_crawl(Store.temporary(spark), _crawl(spark, data_dir))
+    version = jobs.validate_crawl(Store.temporary(spark), read_crawl(spark, data_dir))
     return version.read(jobs.REQUEST_STATUSES)
 
 
 def missing_crawl_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed albums and tracks, and the announced pages, that the crawl still has to fetch."""
-    return listings.missing_requests(_crawl(spark, data_dir))
+    return listings.missing_requests(read_crawl(spark, data_dir))
 
 
 def find_genre_playlists(spark: SparkSession, data_dir: str, word: str = "classical") -> DataFrame:
     """The playlists worth crawling for a genre."""
-    return listings.find_playlists(_crawl(spark, data_dir), word)
+    return listings.find_playlists(read_crawl(spark, data_dir), word)

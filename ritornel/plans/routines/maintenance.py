@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from ritornel.catalog import Catalog
 from ritornel.operators.merging import chain_mappings, remap_foreign_key
-from ritornel.plans.backfill.jobs import BACKFILL_METRICS, BACKFILL_OUTCOMES, fill_composers
+from ritornel.plans.backfill.jobs import BACKFILL_METRICS, BACKFILL_TABLES, fill_composers
 from ritornel.plans.dedupe.jobs import MERGE_REPORT, merge_records, merged_ids_table, moved_days
 from ritornel.plans.dedupe.stages import NAME_COLUMNS, Merge, dedupe_catalog
 from ritornel.schemas import CATALOG_TABLES, POPULARITY_MEASURE
@@ -74,5 +74,5 @@ def _cycle_records(steps: Version, second: Merge) -> dict[str, Write]:
     second_report = second.report().selectExpr("2 AS merge_no", "*")
     return {
         MERGE_REPORT: Replace(first_report.unionByName(second_report)),
-        **{name: Replace(steps.read(name)) for name in (BACKFILL_OUTCOMES, BACKFILL_METRICS)},
+        **{name: Replace(steps.read(name)) for name in BACKFILL_TABLES},
     }

@@ -9,15 +9,16 @@ from ritornel.plans.backfill.jobs import BACKFILL_OUTCOMES
 from ritornel.plans.reports.charts import RANK
 from ritornel.plans.routines import cleaned, jobs, refresh
 from ritornel.plans.routines.maintenance import maintain_catalog
-from ritornel.schemas import CRAWL_RESPONSE, SEARCH_RESPONSE, TRACK
+from ritornel.schemas import TRACK
 from ritornel.sources.catalog_store import open_catalog, read_catalog, working_copy
+from ritornel.sources.crawl import read_crawl
+from ritornel.sources.searches import SEARCHES
 from ritornel.sources.store import Store
-from ritornel.sources.tables import scan_table
 
 
 def rebuild_catalog_from_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a merged catalog from the crawl alone; show what each of its songs was made of."""
-    crawl = scan_table(spark, data_dir, CRAWL_RESPONSE)
+    crawl = read_crawl(spark, data_dir)
     version, titles = jobs.rebuild_catalog(Store.temporary(spark), crawl)
     built = read_catalog(version)
     tracks = titles.groupBy("song_id").agg(
@@ -46,7 +47,7 @@ def rebuild_catalog_from_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_maintenance_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge, backfill and merge again; show each remaining song with all that it gathered."""
-    searches = scan_table(spark, data_dir, SEARCH_RESPONSE)
+    searches = SEARCHES.read(spark, data_dir)
     version = maintain_catalog(working_copy(spark, data_dir), searches)
     final = read_catalog(version)
     recordings = with_counts(

@@ -19,13 +19,12 @@ from ritornel.plans.ingest.jobs import ingest_service
 from ritornel.plans.reports.details import named_credits
 from ritornel.plans.reports.jobs import publish_report_book
 from ritornel.plans.snapshot.jobs import take_snapshot
-from ritornel.schemas import SEARCH_RESPONSE
 from ritornel.services import SERVICE_NAMES
 from ritornel.sources.catalog_store import read_catalog, written_catalog
 from ritornel.sources.crawl import read_crawl
 from ritornel.sources.scratch import scratch_scope
+from ritornel.sources.searches import SEARCHES
 from ritornel.sources.store import Store, Version
-from ritornel.sources.tables import scan_table
 
 # The version that each finished step of the current run has published; empty between runs.
 _PROGRESS = "refresh_progress"
@@ -57,7 +56,7 @@ def refresh_catalog(store: Store, reports: Store, landing: str) -> Refreshed:
 
 def _steps(spark: SparkSession, landing: str) -> dict[str, Callable[[Store], Version]]:
     load = partial(ingest_service, crawl=read_crawl(spark, landing))
-    searches = scan_table(spark, landing, SEARCH_RESPONSE)
+    searches = SEARCHES.read(spark, landing)
     return {
         **{name: partial(load, source_id=source_id) for source_id, name in SERVICE_NAMES.items()},
         "merge": dedupe,

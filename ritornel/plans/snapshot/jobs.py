@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from ritornel.catalog import Catalog
 from ritornel.operators.frames import quarantine_failures, union_all
 from ritornel.plans.snapshot import daily, readings
-from ritornel.schemas import POPULARITY_PAYLOAD, TRACK
+from ritornel.schemas import POPULARITY_MEASURE, SERIES, TRACK
 from ritornel.session import call_together
 from ritornel.sources.catalog_store import read_catalog, write_catalog
-from ritornel.sources.ledger import FileLedger, Ledger, distinct_days
-from ritornel.sources.payloads import read_popularity_payloads
+from ritornel.sources.ledger import FileLedger, Ledger, distinct_days, record_bad_lines
+from ritornel.sources.payloads import PAYLOADS, read_popularity_payloads
 from ritornel.sources.scratch import materialize
 from ritornel.sources.store import Append, Replace, ReplacePartitions, Store, Version, Write
 
@@ -18,25 +18,29 @@ FAILED_LINKS = "failed_links"
 ANSWERED_TRACKS = "answered_tracks"
 UNANSWERED_LINKS = "unanswered_links"
 REJECTED_PAYLOADS = "rejected_payloads"
+BAD_PAYLOAD_LINES = "bad_payload_lines"
 SNAPSHOT_FAILURES = "snapshot_failures"
 DAILY_READINGS = "daily_readings"
 
 # Shared by the batch and the streaming snapshot, so that either can take over from the other.
 SNAPSHOT_LEDGER = Ledger("snapshot_payload_ids", "payload_id")
 
-SNAPSHOT_FILES = FileLedger("snapshot_files", POPULARITY_PAYLOAD)
+SNAPSHOT_FILES = FileLedger("snapshot_files", PAYLOADS)
 
 _DAILY_UP_TO = "daily_readings_up_to"
 
 
 def apply_payloads(version: Version, landed: DataFrame) -> tuple[Catalog, dict[str, Write]]:
     """The catalog with the readings of the payloads not handled before, and the side tables."""
-    catalog, payloads = call_together(
+    parsed = read_popularity_payloads(PAYLOADS.responses(landed))
+    catalog, payloads, bad_lines = call_together(
         version.store.spark,
         lambda: read_catalog(version).with_last_ids("popularity_measure_id"),
-        lambda: SNAPSHOT_LEDGER.unseen(version, read_popularity_payloads(landed)),
+        lambda: SNAPSHOT_LEDGER.unseen(version, parsed),
+        lambda: record_bad_lines(version, BAD_PAYLOAD_LINES, landed),
     )
     side_tables = {
+        **bad_lines,
         **SNAPSHOT_LEDGER.record(payloads),
         REJECTED_PAYLOADS: Append(quarantine_failures(payloads)[1]),
         FAILED_LINKS: Append(readings.failed_links(catalog.recording_source, payloads)),
@@ -53,7 +57,7 @@ def take_snapshot(store: Store, landing: str) -> Version:
     version = store.latest()
     landed, file_records = SNAPSHOT_FILES.unread(version, landing)
     catalog, side_tables = apply_payloads(version, landed)
-    tracks = landed.select(*TRACK).distinct()
+    tracks = PAYLOADS.responses(landed).select(*TRACK).distinct()
     answered = version.union_stored(ANSWERED_TRACKS, tracks)
     if ANSWERED_TRACKS in version.tables:
         tracks = tracks.join(version.read(ANSWERED_TRACKS), TRACK, "anti")
@@ -65,12 +69,30 @@ def take_snapshot(store: Store, landing: str) -> Version:
     return write_catalog(version, "snapshot", catalog, side_tables)
 
 
+def snapshot_outcomes(version: Version) -> DataFrame:
+    """All that the store's snapshots made of what landed, told apart by ``outcome``.
+
+    That is ``reading`` for each reading in the store's own folders, and the reason for each payload
+    and line that was set aside.
+    """
+    reading = [*SERIES, "date", "value"]
+    parts = [
+        version.read(REJECTED_PAYLOADS).selectExpr("reason AS outcome", "payload_id"),
+        version.read(POPULARITY_MEASURE.name).selectExpr("'reading' AS outcome", *reading),
+    ]
+    if BAD_PAYLOAD_LINES in version.tables:
+        parts.append(version.read(BAD_PAYLOAD_LINES).selectExpr("reason AS outcome"))
+    return union_all(parts)
+
+
 def quarantine_snapshot_failures(store: Store, links: DataFrame, landed: DataFrame) -> Version:
     """Replace the table of all links and payloads that give no reading, with their raw bodies."""
     version = store.latest()
-    failed = readings.failed_links(links, materialize(read_popularity_payloads(landed)))
-    failures = union_all([failed, readings.unanswered_links(links, landed)])
-    return version.publish("quarantine", {SNAPSHOT_FAILURES: Replace(failures)})
+    payloads = materialize(read_popularity_payloads(PAYLOADS.responses(landed)))
+    failed = readings.failed_links(links, payloads)
+    failures = union_all([failed, readings.unanswered_links(links, payloads)])
+    bad_lines = record_bad_lines(version, BAD_PAYLOAD_LINES, landed)
+    return version.publish("quarantine", {SNAPSHOT_FAILURES: Replace(failures), **bad_lines})
 
 
 def upsert_daily_readings(store: Store, all_readings: DataFrame, num_loads: int = 1) -> Version:

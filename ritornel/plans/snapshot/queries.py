@@ -4,11 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ritornel.plans.snapshot import jobs, readings
 from ritornel.plans.snapshot.daily import DAY_FIGURES, DAY_KEY
-from ritornel.schemas import POPULARITY_PAYLOAD
 from ritornel.sources.catalog_store import open_catalog, working_copy
-from ritornel.sources.payloads import read_popularity_payloads
+from ritornel.sources.payloads import PAYLOADS, read_popularity_payloads
 from ritornel.sources.store import Store
-from ritornel.sources.tables import scan_table
 
 NEW_READING_COLUMNS = [
     "popularity_measure_id",
@@ -28,14 +26,14 @@ def popularity_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_snapshot_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link and payload that gives the snapshot no reading, and why."""
     links = open_catalog(spark, data_dir).recording_source
-    landed = scan_table(spark, data_dir, POPULARITY_PAYLOAD)
+    landed = PAYLOADS.read(spark, data_dir)
     version = jobs.quarantine_snapshot_failures(Store.temporary(spark), links, landed)
     return version.read(jobs.SNAPSHOT_FAILURES).drop("body")
 
 
 def fetch_work_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracks that the next snapshot has to fetch from each service, the stalest first."""
-    payloads = read_popularity_payloads(scan_table(spark, data_dir, POPULARITY_PAYLOAD))
+    payloads = read_popularity_payloads(PAYLOADS.read_responses(spark, data_dir))
     return readings.fetch_work_list(open_catalog(spark, data_dir).recording_source, payloads)
 
 

@@ -2,13 +2,16 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ritornel.functions.json_bodies import failure_reason, is_good, parse_body, parse_envelope
+from ritornel.operators.frames import constant_rows
+from ritornel.operators.joins import skew_join
 from ritornel.schemas import CRAWL_RESPONSE
 from ritornel.services import CHART_SERVICE, LIST_SERVICE, PLAYLIST_SERVICE, TAG_SERVICE
 from ritornel.sources import files
 from ritornel.sources.scratch import materialize
-from ritornel.sources.tables import conform, scan_table
+from ritornel.sources.tables import conform, file_name, scan_table
 
 _ID_LIST = "STRUCT<data: ARRAY<STRUCT<id: STRING>>>"
 _ARTIST = "STRUCT<name: STRING>"
@@ -100,46 +103,77 @@ def newest_responses(crawl: DataFrame, kind: str) -> DataFrame:
     )
 
 
-def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    lines = spark.read.text(folder)
-    kind = "coalesce(string(kind), '')" if "kind" in lines.columns else "''"
-    written_at = "CAST(_metadata.file_modification_time AS timestamp_ntz) AS fetched_at"
-    return lines.selectExpr(f"{kind} AS kind", "value AS body", written_at)
+def _lines(spark: SparkSession, landing: str) -> DataFrame:
+    """The lines below ``kind=*``. Whatever else lies in the landing folder is left alone."""
+    if not files.last_name(spark, f"{landing}/kind=*/[!._]*"):
+        columns = StructType.fromDDL("kind STRING, body STRING, written_at TIMESTAMP_NTZ")
+        return constant_rows(spark, [], columns)
+    reader = spark.read.schema("value STRING, kind STRING").option("basePath", landing)
+    return reader.text(f"{landing}/kind=*").selectExpr(
+        "coalesce(kind, '') AS kind",
+        "value AS body",
+        "CAST(_metadata.file_modification_time AS timestamp_ntz) AS written_at",
+    )
 
 
 def read_crawl_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the JSON Lines files in ``<folder>/kind=<kind>/``, as ``kind`` and ``body``."""
+    if not files.exists(spark, folder):
+        raise FileNotFoundError(f"There is no folder {folder}")
     return _lines(spark, folder).select("kind", "body")
 
 
 def read_crawl(spark: SparkSession, landing: str) -> DataFrame:
-    """The crawl in a landing folder: its table of responses, or its folders of JSON Lines.
+    """The crawl in a landing folder: its table of responses, its folders of JSON Lines, or both.
 
     A line is best written as ``{"request_key": ..., "fetched_at": ..., "body": ...}``, with the
-    body as JSON or as text. Without a time it counts as fetched when its file was written. A bare
-    body has to name its own request: an album or a listed track by its id, a tag page by its tag
-    and number, and any other by its content, so that a line delivered twice still counts once.
-    Lines of a kind that no service is known for have a null ``source_id``; the jobs reject them.
+    body as JSON or as text, and may carry a ``response_id`` and ``source_id`` too. Without an id it
+    is known by its content, so equal lines are one response delivered twice. Without a time it
+    counts as fetched when its first copy was written. A bare body has to name its own request: an
+    album or a listed track by its id, a tag page by its tag and number, and any other by its
+    content. Lines of a kind that no service is known for have a null ``source_id``; the jobs reject
+    them.
     """
-    if not files.list_names(spark, landing, prefix="kind="):
+    names = files.list_names(spark, landing)
+    if not any(name.startswith("kind=") for name in names):
         return scan_table(spark, landing, CRAWL_RESPONSE)
-    line = parse_body(F.col("body"), "request_key STRING, fetched_at STRING, body STRING")
+    responses = _dated(materialize(_line_responses(_lines(spark, landing))))
+    if file_name(CRAWL_RESPONSE) in names:
+        return responses.union(scan_table(spark, landing, CRAWL_RESPONSE))
+    return responses
+
+
+def _line_responses(lines: DataFrame) -> DataFrame:
+    members = ("response_id", "source_id", "request_key", "fetched_at", "body")
+    line = parse_body(F.col("body"), ", ".join(f"{member} STRING" for member in members))
     is_wrapped = F.col("line.request_key").isNotNull() & is_good(F.col("body"))
-    responses = (
-        _lines(spark, landing)
-        .withColumn("line", line)
+
+    def given(member: str, data_type: str, *fallbacks: Column | str) -> Column:
+        return F.coalesce(F.col(f"line.{member}").try_cast(data_type), *fallbacks).alias(member)
+
+    return (
+        lines.withColumns({"line": line, "content": F.xxhash64("kind", "body")})
         .withColumn("line", F.when(is_wrapped, F.col("line")))
         .withColumn("body", F.expr("nvl2(line, line.body, body)"))
         .select(
-            F.monotonically_increasing_id().alias("response_id"),
-            service_of(F.col("kind")),
+            given("response_id", "long", "content"),
+            given("source_id", "long", service_of(F.col("kind"))),
             "kind",
-            F.coalesce("line.request_key", _own_request_key()).alias("request_key"),
-            F.expr("nvl(try_cast(line.fetched_at AS timestamp_ntz), fetched_at) AS fetched_at"),
+            given("request_key", "string", _own_request_key()),
+            given("fetched_at", "timestamp_ntz"),
+            "written_at",
             "body",
         )
     )
-    return materialize(conform(responses, CRAWL_RESPONSE))
+
+
+def _dated(responses: DataFrame) -> DataFrame:
+    """Give all copies of a line without a time that of the first, so that they stay equal."""
+    deliveries = responses.where("fetched_at IS NULL").groupBy("response_id")
+    times = deliveries.agg(F.min("written_at").alias("first"), F.max("written_at").alias("last"))
+    dated = skew_join(responses, materialize(times.where("first < last")), "response_id", "left")
+    fetched_at = F.coalesce("fetched_at", "first", "written_at")
+    return conform(dated.withColumn("fetched_at", fetched_at), CRAWL_RESPONSE)
 
 
 def _own_request_key() -> Column:

@@ -13,6 +13,12 @@ def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is such a file or folder."""
+    file_system, path = locate(spark, location)
+    return file_system.exists(path)
+
+
 def list_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     """The sorted names of a folder's entries; none if there is no such folder."""
     file_system, path = locate(spark, folder)

@@ -3,12 +3,13 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ritornel.functions.dates import day_of
-from ritornel.schemas import Table
+from ritornel.operators.joins import skew_join
+from ritornel.sources.landing import FAULT, Feed, faults
 from ritornel.sources.scratch import materialize
 from ritornel.sources.store import Append, Version, Write
-from ritornel.sources.tables import scan_files, table_files
 
 
 def distinct_days(rows: DataFrame, column: str) -> list[str]:
@@ -51,13 +52,31 @@ class FileLedger:
     """
 
     table: str
-    landed: Table
+    feed: Feed
 
     def unread(self, version: Version, landing: str) -> tuple[DataFrame, dict[str, Write]]:
         """The rows of the files that no earlier run has read, and the write that lists these."""
         spark = version.store.spark
-        files = table_files(spark, landing, self.landed)
+        files = self.feed.files(spark, landing)
         if self.table in version.tables:
             files = files.join(version.read(self.table), files.columns, "anti")
         paths = [file.path for file in files.select("path").collect()]
-        return scan_files(spark, paths, self.landed), {self.table: Append(files)}
+        return self.feed.read_files(spark, paths), {self.table: Append(files)}
+
+
+def record_bad_lines(version: Version, table: str, landed: DataFrame) -> dict[str, Write]:
+    """The write that sets the bad lines among landed rows aside; none if no row is from a line.
+
+    A torn line has no id, so each of its copies counts. But a file's lines are set aside only once,
+    even if a batch job and a stream both read it. They lie in the day on which the file landed.
+    """
+    if FAULT not in landed.columns:
+        return {}
+    utc_day = F.expr("date_from_unix_date(int(unix_seconds(landed_at) div 86400))")
+    lines = faults(landed).withColumn("landing_date", utc_day)
+    if version.partitions(table):
+        lines = materialize(lines)
+        known = version.read(table, distinct_days(lines, "landing_date"))
+        file = ["file", "landed_at"]
+        lines = skew_join(lines, known.select(*file).distinct(), file, "anti")
+    return {table: Append(lines, "landing_date")}

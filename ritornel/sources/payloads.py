@@ -4,16 +4,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ritornel.functions.json_bodies import (
+    BAD_FIELD,
     envelope_member,
     failure_reason,
     json_integer,
     parse_envelope,
 )
-from ritornel.schemas import TRACK
+from ritornel.schemas import POPULARITY_PAYLOAD, TRACK
 from ritornel.services import MEASURES, SERVICE_NAMES, Measure
+from ritornel.sources.landing import Feed
+
+PAYLOADS = Feed(POPULARITY_PAYLOAD)
 
 UNKNOWN_SERVICE = "unknown_service"
-BAD_FIELD = "bad_field"
 
 
 def _field(measure: Measure) -> Column:

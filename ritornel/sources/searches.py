@@ -1,26 +1,63 @@
-"""Reading landed track searches."""
+"""Reading landed track searches: a table of parsed answers, or JSON Lines of raw ones."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ritornel.functions.json_bodies import BAD_FIELD, ERROR_BODY, parse_body
+from ritornel.schemas import SEARCH_RESPONSE
+from ritornel.sources.crawl import with_failure_reason
+from ritornel.sources.landing import FAULT, FAULT_TYPE, Feed
+
+_ANSWER_SCHEMA = f"tracks {SEARCH_RESPONSE.schema['tracks'].dataType.simpleString()}"
+
+
+def decode_answers(searches: DataFrame) -> DataFrame:
+    """Add the ``tracks`` of each raw ``body``, or the ``reason`` why the search failed."""
+    tracks = parse_body(F.col("body"), _ANSWER_SCHEMA)["tracks"]
+    return (
+        with_failure_reason(searches)
+        .withColumn("tracks", F.when(F.isnull("reason"), tracks))
+        .withColumn("reason", F.when(F.isnull("tracks"), F.coalesce("reason", F.lit(BAD_FIELD))))
+    )
+
+
+SEARCHES = Feed(SEARCH_RESPONSE, decode_answers)
+
+
+def rejected_searches(landed: DataFrame) -> DataFrame:
+    """Each failed search once and every bad line, with a ``reason`` and the raw ``line``.
+
+    A bad line has no ``search_id``. A table of parsed answers keeps no raw text of its failures.
+    """
+    search = ["search_id", "query", "fetched_at"]
+    fault = F.col(FAULT) if FAULT in landed.columns else F.lit(None).cast(FAULT_TYPE)
+    unusable = landed.where("tracks IS NULL").select(*search, fault.alias(FAULT))
+    failed = unusable.dropna(subset="search_id").groupBy(*search).agg(F.min(FAULT))
+    rejected = unusable.where("search_id IS NULL").union(failed).select(*search, f"{FAULT}.*")
+    return rejected.fillna({"reason": ERROR_BODY})
+
 
 def answered_searches(searches: DataFrame) -> DataFrame:
     """The searches that did not fail, even if they found nothing."""
     return searches.where(F.col("tracks").isNotNull())
 
 
+def best_hit() -> Column:
+    """The ``source_song_id`` and first ``artist_name`` of a search's first hit; null if missing."""
+    best = F.get("tracks.items", 0)
+    return F.struct(
+        best["id"].alias("source_song_id"), F.get(best["artists"], 0)["name"].alias("artist_name")
+    )
+
+
 def first_search_hits(searches: DataFrame) -> DataFrame:
     """Per query, the ``source_song_id`` and first ``artist_name`` of its newest answer's best hit.
 
     A query whose best hit lacks either has no row; neither later hits nor older answers step in.
     """
-    best = F.get("tracks.items", 0)
-    hit = F.struct(
-        best["id"].alias("source_song_id"), F.get(best["artists"], 0)["name"].alias("artist_name")
-    )
     return (
         answered_searches(searches)
-        .select("query", hit.alias("hit"), "fetched_at", "search_id")
+        .select("query", best_hit().alias("hit"), "fetched_at", "search_id")
         .groupBy("query")
         .agg(F.max_by("hit", F.struct("fetched_at", "search_id")).alias("hit"))
         .select("query", "hit.*")

@@ -4,6 +4,7 @@ import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructField
 
 from ritornel.functions.dates import day_of
@@ -25,27 +26,31 @@ def scan_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return _with_day(spark.read.schema(table.schema).parquet(f"{folder}/{file_name(table)}"), table)
 
 
-def table_files(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """The ``path``, ``modificationTime`` and ``length`` of a table's files now. None is opened."""
-    listed = spark.read.format("binaryFile").load(f"{folder}/{file_name(table)}")
-    return listed.select("path", "modificationTime", "length")
+def literal_path(path: str) -> str:
+    """The pattern that matches just this path, whatever characters it has."""
+    return re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path)
 
 
 def scan_files(spark: SparkSession, paths: Sequence[str], table: Table) -> DataFrame:
     """Read some of a table's files, or none, with its declared schema."""
     if not paths:
         return empty_table(spark, table)
-    literal = (re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path) for path in paths)
-    return _with_day(spark.read.schema(table.schema).parquet(*literal), table)
+    return _with_day(spark.read.schema(table.schema).parquet(*map(literal_path, paths)), table)
+
+
+def file_stream(spark: SparkSession, max_files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes files as they land, however old they look."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if max_files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    return reader
 
 
 def stream_table(
     spark: SparkSession, folder: str, table: Table, max_files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read a table's files as they land, with its declared schema, however old they look."""
-    reader = spark.readStream.schema(table.schema).option("maxFileAge", "36500d")
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    """Read a table's files as they land, with its declared schema."""
+    reader = file_stream(spark, max_files_per_batch).schema(table.schema)
     # A stream takes a plain path for a folder; a pattern matches a single file as well.
     return _with_day(reader.parquet(f"{folder}/{{{file_name(table)}}}"), table)
 

@@ -51,6 +51,24 @@ def land(folder: Path | str, name: str, rows: list[tuple]) -> None:
     (target / "_unfinished").rename(target / f"{uuid4().hex}.parquet")
 
 
+def json_line(name: str, row: tuple) -> str:
+    """A landed row as a fetcher writes it. A search's hits, or else an error, become its body."""
+    members = dict(zip(TABLES[name].columns, row))
+    if name == SEARCH_RESPONSE.name:
+        tracks = members.pop("tracks", None)
+        members["body"] = json.dumps({"error": 502} if tracks is None else {"tracks": tracks})
+    return json.dumps(members, default=datetime.isoformat, ensure_ascii=False)
+
+
+def land_lines(folder: Path | str, name: str, lines: list[tuple | str]) -> None:
+    """Add one more file of JSON Lines to a feed, from rows and from lines given as they are."""
+    target = Path(folder) / f"{name}.jsonl"
+    target.mkdir(parents=True, exist_ok=True)
+    texts = (line if isinstance(line, str) else json_line(name, line) for line in lines)
+    (target / "_unfinished").write_text("\n".join(texts), encoding="utf-8")
+    (target / "_unfinished").rename(target / f"{uuid4().hex}.jsonl")
+
+
 def write_tables(folder: Path, **tables: list[tuple]) -> str:
     """Write all tables, empty unless rows are given. Missing trailing columns are null."""
     assert set(tables) <= set(TABLES)
