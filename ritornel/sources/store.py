@@ -2,7 +2,7 @@
 
 Parquet files are written once and never changed::
 
-    <root>/<table>/segment=<id>/[<partition>=<value>/]part-*.parquet
+    <root>/<table>/segment=v<number>-<job>-<id>/[<partition>=<value>/]part-*.parquet
     <root>/_versions/<number>.json
 
 A version is one small file that lists the folders of each table. It is written last, so readers
@@ -31,7 +31,7 @@ from ritornel.sources.scratch import scratch_path
 _log = logging.getLogger(__name__)
 
 # What Spark calls the folder of the rows whose partition value is null.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class ConcurrentUpdate(RuntimeError):
@@ -40,10 +40,15 @@ class ConcurrentUpdate(RuntimeError):
 
 @dataclass(frozen=True)
 class Write(ABC):
-    """Rows for one table, optionally in one folder per value of a date or integer column."""
+    """Rows for one table, optionally in one folder per value of a date or integer column.
+
+    Such rows are gathered by that column first, unless the caller has dealt them out already and
+    turns ``rebalance`` off.
+    """
 
     rows: DataFrame
     partition_by: str | None = None
+    rebalance: bool = field(default=True, kw_only=True)
 
     @abstractmethod
     def kept(self, folders: list[str]) -> list[str]:
@@ -74,14 +79,20 @@ class ReplacePartitions(Write):
         return sorted(set(folders) - set(_with_values(folders, self.values)))
 
 
-def _partition_value(folder: str) -> str | None:
+def partition_value(folder: str) -> str | None:
+    """A folder's partition value as text. Without partitions, each folder has one of its own."""
     value = folder.rpartition("=")[2]
-    return None if value == _NULL_PARTITION else value
+    return None if value == NULL_PARTITION else value
+
+
+def writing_job(folder: str) -> str:
+    """The name of the job that wrote a folder."""
+    return folder.rpartition("segment=")[2].split("-")[1]
 
 
 def _with_values(folders: list[str], values: Collection) -> list[str]:
     wanted = {None if value is None else str(value) for value in values}
-    return [folder for folder in folders if _partition_value(folder) in wanted]
+    return [folder for folder in folders if partition_value(folder) in wanted]
 
 
 @dataclass(frozen=True)
@@ -183,11 +194,13 @@ class Version:
     def partitions(self, name: str) -> list[str]:
         """A table's non-null partition values as text; none if there is no such table yet."""
         folders = self.tables[name]["folders"] if name in self.tables else []
-        return sorted(set(map(_partition_value, folders)) - {None})
+        return sorted(set(map(partition_value, folders)) - {None})
 
-    def folders(self, name: str) -> list[str]:
-        """Where a table's Parquet files lie, for readers outside Spark."""
-        return [f"{self.store.root}/{name}/{folder}" for folder in self.tables[name]["folders"]]
+    def folders(self, name: str, partitions: Collection | None = None) -> list[str]:
+        """Where the Parquet files of a table or of some of its partitions lie."""
+        folders = self.tables[name]["folders"]
+        chosen = folders if partitions is None else _with_values(folders, partitions)
+        return [f"{self.store.root}/{name}/{folder}" for folder in chosen]
 
     def written(self, name: str) -> DataFrame:
         """Only the rows of a table that this very version wrote."""
@@ -208,7 +221,7 @@ class Version:
 
     def stage(self, job: str, writes: Mapping[str, Write]) -> Version:
         """Write the tables of the next version, which can be checked before ``commit``."""
-        segment = f"segment=v{self.number + 1}-{uuid4().hex}"
+        segment = f"segment=v{self.number + 1}-{job}-{uuid4().hex}"
 
         def write_table(name: str) -> dict[str, Any]:
             return self._write(name, writes[name], segment)
@@ -245,7 +258,8 @@ class Version:
         path, column = f"{self.store.root}/{name}/{segment}", write.partition_by
         if column:
             # Rebalancing gathers a small partition into one file and splits a large one.
-            write.rows.hint("rebalance", column).write.partitionBy(column).parquet(path)
+            rows = write.rows.hint("rebalance", column) if write.rebalance else write.rows
+            rows.write.partitionBy(column).parquet(path)
             entries = files.list_names(self.store.spark, path, prefix=f"{column}=")
             added = [f"{segment}/{entry}" for entry in entries]
         else:
