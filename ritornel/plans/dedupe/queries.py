@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from ritornel.catalog import Catalog
 from ritornel.operators.joins import skew_join, with_counts
 from ritornel.operators.merging import remap_foreign_key
-from ritornel.plans.dedupe import jobs, review, stages, variants
+from ritornel.plans.dedupe import approved, jobs, review, stages, variants
 from ritornel.schemas import RECORDING_SOURCE
+from ritornel.session import call_together
 from ritornel.sources.catalog_store import open_catalog, read_catalog, working_copy
 
 
@@ -23,15 +24,17 @@ def _fates(survivors: DataFrame, id_column: str, mapping: DataFrame) -> DataFram
     return skew_join(ids.toDF(id_column, "kept_id"), kept, "kept_id")
 
 
+def _casts(catalog: Catalog) -> DataFrame:
+    members = F.sort_array(F.collect_set("performer_id")).alias("members")
+    return catalog.recording_performer.groupBy("recording_id").agg(members)
+
+
 def dedupe_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all five merge stages; show each surviving recording with all that it gathered."""
     merged = read_catalog(jobs.dedupe(working_copy(spark, data_dir)))
-    casts = merged.recording_performer.groupBy("recording_id").agg(
-        F.sort_array(F.collect_set("performer_id")).alias("members")
-    )
     recordings = (
         skew_join(merged.recording, merged.song, "song_id", "left")
-        .join(casts, "recording_id", "left")
+        .join(_casts(merged), "recording_id", "left")
         .selectExpr(
             "recording_id",
             "song_id",
@@ -129,3 +132,30 @@ def name_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of titles that share four fifths of their words."""
     return variants.near_duplicate_titles(open_catalog(spark, data_dir).song)
+
+
+def apply_reviewed_merges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all name variants and linked recordings; show what each survivor has gathered."""
+    reviewed = call_together(
+        spark,
+        lambda: name_variant_groups(spark, data_dir),
+        lambda: linked_recording_groups(spark, data_dir),
+    )
+    version = approved.merge_approved(working_copy(spark, data_dir), *reviewed)
+    merged, mapping = read_catalog(version), version.read(jobs.merged_ids_table("recording"))
+    counted = with_counts(
+        merged.recording.join(_casts(merged), "recording_id", "left"),
+        "recording_id",
+        num_absorbed=mapping.selectExpr("new_id AS recording_id"),
+        num_links=merged.recording_source,
+        num_readings=merged.popularity_measure,
+    )
+    return counted.selectExpr(
+        "recording_id",
+        "song_id",
+        "recorded_date",
+        "num_absorbed + 1 AS num_merged",
+        "concat_ws(',', members) AS performer_ids",
+        "num_links",
+        "num_readings",
+    )

@@ -46,6 +46,7 @@ STATEMENTS = {
     dedupe.linked_recording_groups: "linked_recording_groups",
     dedupe.name_variant_groups: "name_variant_groups",
     dedupe.near_duplicate_titles: "near_duplicate_titles",
+    dedupe.apply_reviewed_merges: "approved_merges",
     backfill.backfill_composers: "backfill_composers",
     backfill.backfill_metrics: "backfill_metrics",
     backfill.build_search_queries: "build_search_queries",
