@@ -1,13 +1,15 @@
 """The commands that publish something."""
 
-import inspect
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from ritornel.plans.backfill import composers
+from ritornel.plans.backfill import answers, composers
 from ritornel.plans.backfill import jobs as backfill
 from ritornel.plans.bootstrap.jobs import create_catalog
+from ritornel.plans.compaction.jobs import FILE_BYTES, compact_store
+from ritornel.plans.dedupe.approved import REJECTED_PAIRS, merge_approved
 from ritornel.plans.dedupe.jobs import MERGE_REPORT, dedupe
 from ritornel.plans.dedupe.stages import STAGES, dedupe_catalog
 from ritornel.plans.fetching import jobs as fetching
@@ -22,24 +24,30 @@ from ritornel.plans.routines.jobs import nightly_refresh, rebuild_catalog
 from ritornel.plans.routines.maintenance import maintain_catalog
 from ritornel.plans.routines.refresh import refresh_catalog
 from ritornel.plans.snapshot.jobs import take_snapshot, upsert_daily_readings
-from ritornel.schemas import CRAWL_RESPONSE, POPULARITY_MEASURE, POPULARITY_PAYLOAD, SEARCH_RESPONSE
+from ritornel.schemas import CRAWL_RESPONSE, POPULARITY_MEASURE
 from ritornel.services import SERVICE_NAMES
 from ritornel.sources.catalog_store import attach_folder, open_catalog
 from ritornel.sources.crawl import read_crawl, read_crawl_lines
+from ritornel.sources.payloads import PAYLOADS
+from ritornel.sources.searches import SEARCHES
 from ritornel.sources.store import Store, Version
-from ritornel.sources.tables import scan_table, stream_table
+from ritornel.sources.tables import stream_table
 from ritornel.streaming import current, daily_stats, rankings, registry, retries, snapshot
+from ritornel.streaming.state import fold_running_tables
 
 SERVICE_IDS = {name: source_id for source_id, name in SERVICE_NAMES.items()}
 
-# Each stream, the landed table that it follows, and whether it looks rows up in the catalog.
+_stream_crawl = partial(stream_table, table=CRAWL_RESPONSE)
+_stream_readings = partial(stream_table, table=POPULARITY_MEASURE)
+
+# Each stream, the reader of the files that it follows, and whether it looks rows up in the catalog.
 STREAMS = {
-    "registry": (registry.stream_track_registry, CRAWL_RESPONSE, False),
-    "retries": (retries.stream_fetch_retries, POPULARITY_PAYLOAD, False),
-    "current": (current.stream_current_popularity, POPULARITY_MEASURE, False),
-    "daily-stats": (daily_stats.stream_daily_stats, POPULARITY_MEASURE, False),
-    "charts": (rankings.stream_daily_charts, POPULARITY_MEASURE, True),
-    "leaderboard": (rankings.stream_composer_leaderboard, POPULARITY_MEASURE, True),
+    "registry": (registry.stream_track_registry, _stream_crawl, False),
+    "retries": (retries.stream_fetch_retries, PAYLOADS.stream, False),
+    "current": (current.stream_current_popularity, _stream_readings, False),
+    "daily-stats": (daily_stats.stream_daily_stats, _stream_readings, False),
+    "charts": (rankings.stream_daily_charts, _stream_readings, True),
+    "leaderboard": (rankings.stream_composer_leaderboard, _stream_readings, True),
 }
 
 
@@ -99,6 +107,11 @@ def run_import_lines(spark: SparkSession, landing: str, output: str) -> None:
     ingest.import_crawl_lines(Store(spark, output), read_crawl_lines(spark, landing)).show()
 
 
+def run_load_searches(spark: SparkSession, landing: str, output: str) -> None:
+    """Add the newly landed search answers to a typed table, setting unusable ones aside."""
+    _announce(answers.load_searches(Store(spark, output), landing))
+
+
 def run_dedupe(
     spark: SparkSession, catalog: str, stages: Sequence[str] = STAGES, preview: bool = False
 ) -> None:
@@ -109,9 +122,27 @@ def run_dedupe(
         _announce(dedupe(Store.existing(spark, catalog), stages), MERGE_REPORT)
 
 
+def run_merge_approved(
+    spark: SparkSession,
+    catalog: str,
+    performer_pairs: str | None = None,
+    recording_pairs: str | None = None,
+) -> None:
+    """Merge the pairs of duplicates that a person has approved."""
+    if not (performer_pairs or recording_pairs):
+        raise SystemExit("Give --performer-pairs, --recording-pairs or both.")
+
+    def read_pairs(path: str) -> DataFrame:
+        is_csv = path.endswith(".csv")
+        return spark.read.csv(path, header=True) if is_csv else spark.read.parquet(path)
+
+    lists = (read_pairs(path) if path else None for path in (performer_pairs, recording_pairs))
+    _announce(merge_approved(Store.existing(spark, catalog), *lists), REJECTED_PAIRS)
+
+
 def run_backfill(spark: SparkSession, catalog: str, landing: str, preview: bool = False) -> None:
     """Fill in missing composers from the landed searches."""
-    searches = scan_table(spark, landing, SEARCH_RESPONSE)
+    searches = SEARCHES.read(spark, landing)
     if preview:
         consensus = composers.composer_consensus(open_catalog(spark, catalog), searches)
         composers.backfill_metrics(consensus).show()
@@ -122,7 +153,7 @@ def run_backfill(spark: SparkSession, catalog: str, landing: str, preview: bool
 
 def run_maintain(spark: SparkSession, catalog: str, landing: str) -> None:
     """Merge, fill in composers and merge again; resumes after a stop."""
-    searches = scan_table(spark, landing, SEARCH_RESPONSE)
+    searches = SEARCHES.read(spark, landing)
     version = maintain_catalog(Store.existing(spark, catalog), searches)
     _announce(version, MERGE_REPORT, backfill.BACKFILL_METRICS)
 
@@ -171,6 +202,18 @@ def run_repair(spark: SparkSession, catalog: str) -> None:
     _announce(repair_references(Store.existing(spark, catalog)), REPAIR_REPORT)
 
 
+def run_compact(
+    spark: SparkSession,
+    catalog: str,
+    tables: Sequence[str] | None = None,
+    file_megabytes: int = FILE_BYTES >> 20,
+) -> None:
+    """Gather the small files that appends have left in the catalog, or in any other store."""
+    store = Store.existing(spark, catalog)
+    fold_running_tables(store.latest())
+    _announce(compact_store(store, tables, file_megabytes << 20))
+
+
 def run_diff(
     spark: SparkSession, catalog: str, output: str, since: int, version: int | None = None
 ) -> None:
@@ -188,7 +231,7 @@ def run_stream_snapshot(
     max_files: int | None = None,
 ) -> None:
     """Take the snapshot from the files that landed since the last run."""
-    landed = stream_table(spark, landing, POPULARITY_PAYLOAD, max_files)
+    landed = PAYLOADS.stream(spark, landing, max_files)
     _announce(snapshot.stream_snapshot(Store.existing(spark, catalog), landed, interval))
 
 
@@ -200,17 +243,13 @@ def run_stream(
     catalog: str | None = None,
     interval: str | None = None,
     max_files: int | None = None,
-    buckets: int | None = None,
 ) -> None:
     """Bring a running table up to date with the files that landed since the last run."""
-    job, table, needs_catalog = STREAMS[stream]
+    job, reader, needs_catalog = STREAMS[stream]
     if needs_catalog and not catalog:
         raise SystemExit(f"The stream {stream} needs --catalog.")
-    if buckets and "num_buckets" not in inspect.signature(job).parameters:
-        raise SystemExit(f"The stream {stream} keeps no buckets.")
     options = {"catalog": open_catalog(spark, catalog)} if needs_catalog else {}
-    options |= {"num_buckets": buckets} if buckets else {}
-    rows = stream_table(spark, landing, table, max_files)
+    rows = reader(spark, landing, max_files_per_batch=max_files)
     _announce(job(Store(spark, output), rows, interval=interval, **options))
 
 
@@ -257,7 +296,9 @@ COMMANDS = (
     run_validate,
     run_stage,
     run_import_lines,
+    run_load_searches,
     run_dedupe,
+    run_merge_approved,
     run_backfill,
     run_maintain,
     run_snapshot,
@@ -266,6 +307,7 @@ COMMANDS = (
     run_queue,
     run_due,
     run_repair,
+    run_compact,
     run_diff,
     run_stream_snapshot,
     run_stream,

@@ -29,7 +29,7 @@ POSITIONALS: dict[str, dict[str, Any]] = {
 }
 
 OPTIONS: dict[str, dict[str, Any]] = {
-    "buckets": {"type": int, "help": "hash buckets of the stream's state; keep it between runs"},
+    "file_megabytes": {"type": int, "help": "the size that the new files should have"},
     "genre": {"help": "a word in the names of the playlists to crawl"},
     "interval": {"help": "keep running and look for new files this often, like '5 minutes'"},
     "keep": {"type": int, "help": "how many of the newest versions must stay readable"},
@@ -41,13 +41,16 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "minimum": {"type": int, "help": "list only those with more works than this"},
     "name": {"help": "a composer's name"},
     "page_size": {"type": int, "help": "cut each song into pages of this many recordings"},
+    "performer_pairs": {"help": "Parquet or a .csv with a header; its first two columns hold ids"},
     "preview": {"action": "store_true", "help": "show the counts and publish nothing"},
+    "recording_pairs": {"help": "the same for recordings"},
     "rows": {"type": int, "help": "how many rows to print"},
     "save_to": {"help": "write all rows to this new Parquet folder instead of printing some"},
     "service": {"choices": jobs.SERVICE_IDS},
     "service_name": {"help": "a service's name in the catalog"},
     "since": {"type": int, "help": "the number of the version to compare with"},
     "stages": {"nargs": "+", "choices": STAGES},
+    "tables": {"nargs": "+", "help": "only these tables"},
     "titles": {"nargs": "+", "help": "whole titles"},
     "version": {"type": int, "help": "a version number instead of the latest"},
 }

@@ -15,6 +15,7 @@ from ritornel.plans.reports.sql_functions import register_reports
 from ritornel.plans.trends import comparisons, curves, movements, summaries
 from ritornel.sources.catalog_store import open_catalog
 from ritornel.sources.store import Store
+from ritornel.streaming.state import RUNNING_TABLES
 
 # The plans that can be run by name, under the table that they take; None stands for the catalog.
 _PLANS: dict[str | None, tuple[Callable[..., DataFrame], ...]] = {
@@ -122,7 +123,10 @@ def run_show(
     if table not in published.tables:
         raise SystemExit(f"No table {table}. There are: {', '.join(sorted(published.tables))}")
     chosen = measure_name if measure is None else measure
-    whole = read_report(published, table) if table in CHAPTERS else published.read(table)
+    if table in RUNNING_TABLES:
+        whole = RUNNING_TABLES[table].read(published)
+    else:
+        whole = read_report(published, table) if table in CHAPTERS else published.read(table)
     _deliver(slice_report(whole, service_name, chosen), rows, save_to)
 
 

@@ -3,6 +3,6 @@
 Nothing bounds how late a row may arrive, so no job uses a watermark or drops a row. What must be
 remembered per track or series is kept in the stored table itself, as aggregates that a batch can be
 merged into. Unlike operator state, those are combined before the shuffle and take no executor
-memory between batches. A table that grows with the catalog lies in folders by day or by hash
-bucket, and a batch reads and replaces only the folders that it touches.
+memory between batches. A batch appends to such a table only the rows that it changes, and a stream
+compacts the folders that its batches pile up.
 """

@@ -7,8 +7,8 @@ from ritornel.operators.ranking import top_k
 from ritornel.operators.series import known_readings
 from ritornel.schemas import SERIES
 from ritornel.sources.store import Store, Version
-from ritornel.streaming.buckets import NUM_BUCKETS, BucketedTable
 from ritornel.streaming.runner import run_stream
+from ritornel.streaming.running import RunningTable
 
 CURRENT_POPULARITY = "current_popularity"
 
@@ -51,14 +51,17 @@ def _combine(parts: DataFrame) -> DataFrame:
     )
 
 
+CURRENT_TABLE = RunningTable(CURRENT_POPULARITY, _combine)
+
+
 def stream_current_popularity(
-    store: Store, readings: DataFrame, interval: str | None = None, num_buckets: int = NUM_BUCKETS
+    store: Store, readings: DataFrame, interval: str | None = None
 ) -> Version:
     """Keep one row per series, in order of reading time and never of arrival.
 
     A row keeps its two ``latest`` readings whole, so that a late one can find its place among them.
+    Read the rows through ``CURRENT_TABLE``.
     """
-    table = BucketedTable(CURRENT_POPULARITY, SERIES, num_buckets)
 
     def apply_batch(version: Version, batch: DataFrame) -> Version:
         parts = batch.selectExpr(
@@ -68,8 +71,8 @@ def stream_current_popularity(
             "1L AS num_readings",
             f"array(struct({', '.join(_POINT)})) AS latest",
         )
-        writes = {table.name: table.merge(version, parts, _combine)}
-        return version.publish(CURRENT_POPULARITY, writes, **table.notes)
+        upsert = CURRENT_TABLE.upsert(version, parts)
+        return version.publish(CURRENT_POPULARITY, upsert.writes, **upsert.notes)
 
     known = known_readings(readings).select(*SERIES, *_POINT)
     return run_stream(store, CURRENT_POPULARITY, known, apply_batch, interval)

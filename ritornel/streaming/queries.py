@@ -4,17 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ritornel.plans.reports.charts import RANK
 from ritornel.plans.snapshot.queries import NEW_READING_COLUMNS
-from ritornel.schemas import CRAWL_RESPONSE, POPULARITY_MEASURE, POPULARITY_PAYLOAD
+from ritornel.schemas import CRAWL_RESPONSE, POPULARITY_MEASURE
 from ritornel.sources.catalog_store import open_catalog, working_copy
+from ritornel.sources.payloads import PAYLOADS
 from ritornel.sources.store import Store
 from ritornel.sources.tables import stream_table
 from ritornel.streaming import current, daily_stats, rankings, registry, retries, snapshot
-from ritornel.streaming.buckets import BUCKET
 
 
 def stream_popularity_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that the landed payloads add to the catalog."""
-    payloads = stream_table(spark, data_dir, POPULARITY_PAYLOAD)
+    payloads = PAYLOADS.stream(spark, data_dir)
     version = snapshot.stream_snapshot(working_copy(spark, data_dir), payloads)
     return version.read(POPULARITY_MEASURE.name).select(*NEW_READING_COLUMNS)
 
@@ -23,14 +23,14 @@ def stream_track_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every track that the crawl has seen, with its newest title."""
     crawl = stream_table(spark, data_dir, CRAWL_RESPONSE)
     version = registry.stream_track_registry(Store.temporary(spark), crawl)
-    return version.read(registry.TRACK_REGISTRY).drop("title_from", BUCKET)
+    return registry.REGISTRY_TABLE.read(version).drop("title_from")
 
 
 def stream_current_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recording's current, previous and peak value on each measure."""
     readings = stream_table(spark, data_dir, POPULARITY_MEASURE)
     version = current.stream_current_popularity(Store.temporary(spark), readings)
-    return version.read(current.CURRENT_POPULARITY).drop("latest", BUCKET)
+    return current.CURRENT_TABLE.read(version).drop("latest")
 
 
 def stream_daily_measure_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +67,6 @@ def stream_composer_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_fetch_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bursts of fetch attempts in which something failed."""
-    payloads = stream_table(spark, data_dir, POPULARITY_PAYLOAD)
+    payloads = PAYLOADS.stream(spark, data_dir)
     version = retries.stream_fetch_retries(Store.temporary(spark), payloads)
     return version.read(retries.FAILING_BURSTS).drop("last_day")

@@ -11,17 +11,17 @@ from ritornel.operators.series import summarize_series
 from ritornel.plans.reports import charts, leaderboards
 from ritornel.schemas import MEASURE_DAY
 from ritornel.sources.scratch import materialize, materialize_counted
-from ritornel.sources.store import Replace, Store, Version, Write
-from ritornel.streaming.buckets import BUCKET, NUM_BUCKETS, BucketedTable
+from ritornel.sources.store import Append, Replace, Store, Version
 from ritornel.streaming.runner import run_stream
+from ritornel.streaming.running import RunningTable
 
 DAILY_CHARTS = "daily_charts"
 COMPOSER_LEADERBOARD = "composer_leaderboard"
 SONGS_READ = "songs_read"
 COMPOSER_TOTALS = "composer_totals"
-BUCKET_LEADERS = "bucket_leaders"
 
 _MEASURE = leaderboards.MEASURE
+_SONG_READ = ["song_id", _MEASURE]
 
 
 def stream_daily_charts(
@@ -51,6 +51,17 @@ def stream_daily_charts(
     return run_stream(store, DAILY_CHARTS, readings, apply_batch, interval)
 
 
+def _by_composer(parts: DataFrame) -> DataFrame:
+    return (
+        parts.groupBy("composer_id", "composer_name", _MEASURE)
+        .agg(*leaderboards.totals(), F.sum("num_songs").alias("num_songs"))
+        .withColumn("avg_popularity", rounded_mean(F.col("total"), F.col("num_values")))
+    )
+
+
+TOTALS_TABLE = RunningTable(COMPOSER_TOTALS, _by_composer)
+
+
 def stream_composer_leaderboard(
     store: Store,
     readings: DataFrame,
@@ -58,67 +69,37 @@ def stream_composer_leaderboard(
     minimum: int = 1,
     limit: int = 10,
     interval: str | None = None,
-    num_buckets: int = NUM_BUCKETS,
 ) -> Version:
     """Keep the all-time composer leaderboard current.
 
     Any composer may yet enter it, so all have their totals stored, and the songs read so far are
-    listed to count each once. The leaderboard is drawn from the best of each bucket of composers,
-    and a batch ranks only the buckets that it touches again.
+    listed to count each once. A batch writes its own totals, its new songs and the few leaders.
     """
-    songs = BucketedTable(SONGS_READ, ["song_id", _MEASURE], num_buckets)
-    composers = BucketedTable(COMPOSER_TOTALS, ["composer_id"], num_buckets)
-    notes = {**songs.notes, **composers.notes, "leaderboard_cut": [minimum, limit]}
-
-    def best(totals: DataFrame, *within: str) -> DataFrame:
-        qualified = totals.where(F.col("num_songs") > minimum)
-        order = [F.desc_nulls_last("avg_popularity"), "composer_id"]
-        return top_k(qualified, [_MEASURE, *within], order, limit, "source_rank")
 
     def apply_batch(version: Version, batch: DataFrame) -> Version:
         totals = leaderboards.song_totals(catalog, summarize_series(batch))
-        composed = skew_join(totals.join(catalog.song, "song_id"), catalog.composer, "composer_id")
-        added, songs_write = _mark_new_songs(version, songs, composed)
-        parts, buckets = composers.locate(version, _by_composer(added))
-        if not notes.items() <= version.notes.items():
-            buckets = None
-        stored = version.union_stored(COMPOSER_TOTALS, parts, buckets)
-        updated = materialize(_by_composer(stored).withColumn(BUCKET, composers.bucket()))
-        leaders = best(updated, BUCKET)
-        if buckets is not None:
-            untouched = version.read(BUCKET_LEADERS).where(~F.col(BUCKET).isin(buckets))
-            leaders = leaders.union(untouched)
-        board = best(leaders).select(
+        songs = catalog.song.select("song_id", "composer_id")
+        composed = skew_join(totals.join(songs, "song_id"), catalog.composer, "composer_id")
+        marked = materialize(_mark_new_songs(version, composed))
+        upsert = TOTALS_TABLE.upsert(version, marked)
+        qualified = upsert.rows.where(F.col("num_songs") > minimum)
+        order = [F.desc_nulls_last("avg_popularity"), "composer_id"]
+        board = top_k(qualified, [_MEASURE], order, limit, "source_rank").select(
             _MEASURE, "source_rank", "composer_id", "composer_name", "avg_popularity", "num_songs"
         )
         writes = {
-            SONGS_READ: songs_write,
-            COMPOSER_TOTALS: composers.write(updated, buckets),
-            BUCKET_LEADERS: Replace(leaders),
+            **upsert.writes,
+            SONGS_READ: Append(marked.where("num_songs = 1").select(*_SONG_READ)),
             COMPOSER_LEADERBOARD: Replace(board),
         }
-        return version.publish(COMPOSER_LEADERBOARD, writes, **notes)
+        return version.publish(COMPOSER_LEADERBOARD, writes, **upsert.notes)
 
     return run_stream(store, COMPOSER_LEADERBOARD, readings, apply_batch, interval)
 
 
-def _mark_new_songs(
-    version: Version, songs: BucketedTable, totals: DataFrame
-) -> tuple[DataFrame, Write]:
-    """A batch's song totals with ``num_songs`` 1 where new, and the write that lists the songs."""
-    totals, buckets = songs.locate(version, totals.drop("title", "year"))
-    if songs.name not in version.tables:
-        totals = materialize(totals)
-        return totals.selectExpr("*", "1L AS num_songs"), songs.write(totals[songs.key], None)
-    known = version.read(songs.name, buckets).select(*songs.key)
-    marked = totals.join(known.selectExpr("*", "0L AS num_songs"), songs.key, "left")
-    listed = known.union(totals[songs.key]).distinct()
-    return marked.fillna({"num_songs": 1}), songs.write(listed, buckets)
-
-
-def _by_composer(parts: DataFrame) -> DataFrame:
-    return (
-        parts.groupBy("composer_id", "composer_name", _MEASURE)
-        .agg(*leaderboards.totals(), F.sum("num_songs").alias("num_songs"))
-        .withColumn("avg_popularity", rounded_mean(F.col("total"), F.col("num_values")))
-    )
+def _mark_new_songs(version: Version, totals: DataFrame) -> DataFrame:
+    """Add ``num_songs``: 1 where a song had no reading of that measure before, and else 0."""
+    if SONGS_READ not in version.tables:
+        return totals.selectExpr("*", "1L AS num_songs")
+    known = version.read(SONGS_READ).selectExpr(*_SONG_READ, "0L AS num_songs")
+    return totals.join(known, _SONG_READ, "left").fillna({"num_songs": 1})

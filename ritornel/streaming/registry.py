@@ -10,8 +10,8 @@ from ritornel.schemas import TRACK
 from ritornel.sources.crawl import BODY_SCHEMAS, with_failure_reason
 from ritornel.sources.ledger import Ledger
 from ritornel.sources.store import Append, Store, Version
-from ritornel.streaming.buckets import NUM_BUCKETS, BucketedTable
 from ritornel.streaming.runner import run_stream
+from ritornel.streaming.running import RunningTable
 
 TRACK_REGISTRY = "track_registry"
 REGISTRY_REJECTS = "registry_rejected_responses"
@@ -72,23 +72,25 @@ def _combine(entries: DataFrame) -> DataFrame:
     )
 
 
-def stream_track_registry(
-    store: Store, crawl: DataFrame, interval: str | None = None, num_buckets: int = NUM_BUCKETS
-) -> Version:
+REGISTRY_TABLE = RunningTable(TRACK_REGISTRY, _combine)
+
+
+def stream_track_registry(store: Store, crawl: DataFrame, interval: str | None = None) -> Version:
     """Keep each track's newest title, first and last sighting and number of sightings.
 
     A row remembers which response its title came from, so a late, older one never overwrites it.
+    Read the rows through ``REGISTRY_TABLE``.
     """
-    table = BucketedTable(TRACK_REGISTRY, TRACK, num_buckets)
 
     def apply_batch(version: Version, batch: DataFrame) -> Version:
         responses = REGISTRY_LEDGER.unseen(version, batch.distinct())
         good, rejected = quarantine_failures(responses)
+        upsert = REGISTRY_TABLE.upsert(version, _sightings(good))
         writes = {
             **REGISTRY_LEDGER.record(responses),
-            TRACK_REGISTRY: table.merge(version, _sightings(good), _combine),
+            **upsert.writes,
             REGISTRY_REJECTS: Append(rejected.drop("tracks")),
         }
-        return version.publish(TRACK_REGISTRY, writes, **table.notes)
+        return version.publish(TRACK_REGISTRY, writes, **upsert.notes)
 
     return run_stream(store, TRACK_REGISTRY, described_tracks(crawl), apply_batch, interval)

@@ -9,13 +9,15 @@ from ritornel.functions.dates import day_of
 from ritornel.functions.json_bodies import is_good
 from ritornel.operators.intervals import number_runs
 from ritornel.schemas import TRACK
-from ritornel.sources.ledger import Ledger
+from ritornel.sources.ledger import Ledger, record_bad_lines
+from ritornel.sources.payloads import PAYLOADS
 from ritornel.sources.scratch import materialize
 from ritornel.sources.store import ReplacePartitions, Store, Version
 from ritornel.streaming.runner import run_stream
 
 FETCH_BURSTS = "fetch_bursts"
 FAILING_BURSTS = "failing_bursts"
+BAD_ATTEMPT_LINES = "bad_attempt_lines"
 ATTEMPT_LEDGER = Ledger("attempt_payload_ids", "payload_id")
 
 # A longer pause than this between two attempts starts a new burst.
@@ -62,7 +64,7 @@ def stream_fetch_retries(store: Store, payloads: DataFrame, interval: str | None
     """
 
     def apply_batch(version: Version, batch: DataFrame) -> Version:
-        attempts = ATTEMPT_LEDGER.unseen(version, batch.distinct())
+        attempts = ATTEMPT_LEDGER.unseen(version, PAYLOADS.responses(batch).distinct())
         days = _affected_days(version, attempts)
         parts = version.union_stored(FETCH_BURSTS, _slots(attempts), days)
         joined = _combine(number_runs(parts, TRACK, BURST_GAP), F.col("run_no"))
@@ -71,11 +73,11 @@ def stream_fetch_retries(store: Store, payloads: DataFrame, interval: str | None
         failing = bursts.where("num_failed > 0").withColumn("recovered", recovered)
         writes = {
             **ATTEMPT_LEDGER.record(attempts),
+            **record_bad_lines(version, BAD_ATTEMPT_LINES, batch),
             FETCH_BURSTS: ReplacePartitions(bursts, "last_day", days),
             FAILING_BURSTS: ReplacePartitions(failing.drop("last_attempt"), "last_day", days),
         }
         return version.publish(FAILING_BURSTS, writes)
 
-    failed = (~is_good(F.col("body"))).alias("failed")
-    attempts = payloads.select("payload_id", *TRACK, "fetched_at", failed)
+    attempts = payloads.withColumn("failed", ~is_good(F.col("body"))).drop("body")
     return run_stream(store, FAILING_BURSTS, attempts, apply_batch, interval)

@@ -6,12 +6,16 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from ritornel.operators.frames import constant_rows
+from ritornel.plans.compaction.jobs import compact_store
 from ritornel.sources.scratch import scratch_scope
 from ritornel.sources.store import Store, Version
 
 # Publishes one batch on top of a version, in a single step.
 ApplyBatch = Callable[[Version, DataFrame], Version]
 
+# A stream is its store's only writer, so it compacts a day itself once that has this many folders.
+COMPACT_AFTER = 32
+
 
 def run_stream(
     store: Store,
@@ -36,7 +40,9 @@ def run_stream(
             batch.write.format("noop").mode("append").save()
             return
         with scratch_scope(store.spark):
-            apply_batch(replace(version, notes={**version.notes, note: batch_id}), batch)
+            applied = apply_batch(replace(version, notes={**version.notes, note: batch_id}), batch)
+        written = [key for key, table in applied.tables.items() if table != version.tables.get(key)]
+        compact_store(store, written, min_appends=COMPACT_AFTER)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     (

@@ -9,7 +9,10 @@ from ritornel.streaming.runner import run_stream
 
 
 def stream_snapshot(store: Store, payloads: DataFrame, interval: str | None = None) -> Version:
-    """Append the readings of payloads to the store's catalog, each to the day of its fetch."""
+    """Append the readings of payloads to the store's catalog, each to the day of its fetch.
+
+    Unusable payloads, and bad lines if the stream has any, are set aside in the same version.
+    """
 
     def apply_batch(version: Version, batch: DataFrame) -> Version:
         return write_catalog(version, "stream_snapshot", *apply_payloads(version, batch))

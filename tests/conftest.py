@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from ritornel import Catalog, Store, build_session, open_catalog
+from ritornel.cli import main
 from ritornel.sources.catalog_store import attach_folder
 from tests.awkward import awkward_tables
 from tests.tables import write_tables
@@ -99,3 +100,12 @@ def spread_out(configure) -> None:
             "spark.sql.autoBroadcastJoinThreshold": "-1",
         }
     )
+
+
+@pytest.fixture
+def command_line(spark, monkeypatch) -> Callable[[str], None]:
+    """Runs commands in the tests' session, without the locations of the environment."""
+    monkeypatch.setattr("ritornel.cli.build_session", lambda name: spark)
+    for location in ("CATALOG", "LANDING", "OUTPUT", "SOURCE", "STORE"):
+        monkeypatch.delenv(f"RITORNEL_{location}", raising=False)
+    return lambda command: main(command.split())

@@ -7,12 +7,7 @@ from ritornel import Store, open_catalog
 from ritornel.cli import main, scheduled_snapshot
 from tests.comparison import rows_of
 
-
-@pytest.fixture(autouse=True)
-def shared_session(spark, monkeypatch):
-    monkeypatch.setattr("ritornel.cli.build_session", lambda name: spark)
-    for location in ("CATALOG", "LANDING", "OUTPUT", "SOURCE", "STORE"):
-        monkeypatch.delenv(f"RITORNEL_{location}", raising=False)
+pytestmark = pytest.mark.usefixtures("command_line")
 
 
 @pytest.fixture
@@ -81,7 +76,7 @@ def test_a_repair_can_be_reviewed_and_songs_exported_in_pages(
         "report composer_popularity_change --catalog somewhere",
         "report holiday_lift --limit 3 --catalog somewhere",
         "stream charts --landing somewhere --output elsewhere",
-        "stream retries --buckets 4 --landing somewhere --output elsewhere",
+        "merge-approved --catalog somewhere",
     ],
 )
 def test_missing_and_unfitting_options_end_the_command(command):

@@ -10,6 +10,7 @@ from ritornel.crosscheck import expand
 from ritornel.schemas import CRAWL_RESPONSE, POPULARITY_MEASURE, POPULARITY_PAYLOAD
 from ritornel.sources.tables import stream_table
 from ritornel.streaming import current, daily_stats, rankings, registry, retries, snapshot
+from ritornel.streaming.state import RUNNING_TABLES
 from tests.awkward import awkward_tables
 from tests.comparison import assert_matches_sql, connect, rows_of
 from tests.stopping import stopped_at_commit
@@ -28,6 +29,10 @@ STREAMS = {
 NEW_READINGS = "SELECT * EXCLUDE (popularity_measure_id) FROM (${popularity_snapshot})"
 
 
+def read_table(version, name):
+    return RUNNING_TABLES[name].read(version) if name in RUNNING_TABLES else version.read(name)
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_lateness_and_stops_do_not_matter(spark, awkward_store, awkward_dir, tmp_path, name):
     job, table = STREAMS[name]
@@ -47,7 +52,7 @@ def test_lateness_and_stops_do_not_matter(spark, awkward_store, awkward_dir, tmp
     assert version.number == 4 and run() == version
 
     sql = expand(NEW_READINGS if name == "popularity_measure" else f"${{{name}}}")
-    stored = version.read(name)
+    stored = read_table(version, name)
     assert_matches_sql(stored.select(*connect(awkward_dir).sql(sql).columns), awkward_dir, sql)
     assert stored.distinct().count() == stored.count() > 0
 
@@ -60,31 +65,49 @@ def test_lateness_and_stops_do_not_matter(spark, awkward_store, awkward_dir, tmp
         (rankings.COMPOSER_LEADERBOARD, [rankings.SONGS_READ, rankings.COMPOSER_TOTALS]),
     ],
 )
-def test_one_new_row_rewrites_one_bucket_also_after_their_number_changed(
-    spark, store, folder_of, name, state
-):
+def test_a_batch_writes_rows_in_proportion_to_itself(spark, store, folder_of, name, state):
     job, table = STREAMS[name]
-    numbers = range(240)
+    size = 20_000
     folder = folder_of(
-        composer=[(n, f"C{n}") for n in range(80)],
-        song=[(n, n % 80, "T") for n in numbers],
-        recording=[(n, n) for n in numbers],
+        composer=[(n, f"C{n}") for n in range(size // 2)],
+        song=[(n, n // 2, "T") for n in range(size)],
+        recording=[(n, n) for n in range(size)],
     )
     lookups = [open_catalog(spark, folder)] if job.__module__ == rankings.__name__ else []
+    sql = expand(f"${{{name}}}")
 
-    def run(ids, num_buckets):
-        readings = [(n, 1, at(1, n), n, n % 240) for n in ids]
-        responses = [response(n, "chart_track", n, {"id": n % 240, "title": str(n)}) for n in ids]
+    def run(ids):
+        readings = [(n, 1, at(1, n % 977), n * n % 10_007, n % size) for n in ids]
+        responses = [response(n, "chart_track", n, {"id": n % size, "title": str(n)}) for n in ids]
         land(folder, table.name, responses if table is CRAWL_RESPONSE else readings)
-        return job(store, stream_table(spark, folder, table), *lookups, num_buckets=num_buckets)
+        version = job(store, stream_table(spark, folder, table), *lookups)
+        stored = read_table(version, name).select(*connect(folder).sql(sql).columns)
+        assert_matches_sql(stored, folder, sql)
+        return version
 
-    run(numbers[:200], 3)
-    before, after = run(range(200, 260), 8), run([10_000], 8)
+    before, after = run(range(size - 250)), run(range(size - 250, size + 250))
     for kept in state:
-        assert len(before.folders(kept)) == len(after.folders(kept)) == 8
-        assert len(set(after.folders(kept)) - set(before.folders(kept))) == 1
-    sql = expand(f"${{{name}}}")
-    assert_matches_sql(after.read(name).select(*connect(folder).sql(sql).columns), folder, sql)
+        assert set(before.folders(kept)) < set(after.folders(kept))
+        assert 0 < after.written(kept).count() <= 500
+
+
+def test_appended_rows_are_folded_once_they_double_a_table_or_on_request(
+    spark, store, tmp_path, command_line, capsys
+):
+    def run(first_id, num_series):
+        readings = [(first_id + n, 1, at(1, first_id), first_id, n) for n in range(num_series)]
+        land(tmp_path, POPULARITY_MEASURE.name, readings)
+        landed = stream_table(spark, str(tmp_path), POPULARITY_MEASURE)
+        return current.stream_current_popularity(store, landed).read(current.CURRENT_POPULARITY)
+
+    batches = [(100, 10), (200, 6), (300, 4), (400, 1)]
+    assert [run(*batch).count() for batch in batches] == [10, 16, 10, 11]
+    command_line(f"show current_popularity --store {store.root}")
+    assert capsys.readouterr().out.count("[{") == 10
+    command_line(f"compact --catalog {store.root}")
+    stored = store.latest().read(current.CURRENT_POPULARITY).where("recording_id = 0")
+    assert rows_of(stored, "current_value", "previous_value", "num_readings") == [(400, 300, 4)]
+    assert run(500, 2).count() == 12
 
 
 def test_a_late_attempt_joins_two_bursts_across_midnight(spark, store, tmp_path):
