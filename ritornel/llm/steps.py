@@ -1,22 +1,40 @@
 """Cutting a long job into steps, and dealing their rows out. Nothing here leaves the JVM."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ritornel.operators.joins import skew_join
 from ritornel.sources.scratch import materialize
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Per session, the value that the setting had before, once for each step that is running.
+_earlier_values: dict[SparkSession, list[str]] = {}
+_setting_lock = Lock()
 
 
 def settle(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, and free the step's shuffle files at once, so steps don't add up."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, True)
-    try:
+    with _freeing_shuffles(rows.sparkSession):
         return materialize(rows)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Turn the session's setting on until the last of any concurrent steps has ended."""
+    with _setting_lock:
+        _earlier_values.setdefault(spark, []).append(spark.conf.get(FREE_SHUFFLES))
+        spark.conf.set(FREE_SHUFFLES, True)
+    try:
+        yield
     finally:
-        settings.set(_FREE_SHUFFLES, before)
+        with _setting_lock:
+            spark.conf.set(FREE_SHUFFLES, _earlier_values[spark].pop())
+            if not _earlier_values[spark]:
+                del _earlier_values[spark]
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
