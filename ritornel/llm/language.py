@@ -8,6 +8,7 @@ A filter keeps only part of its language, the less the larger the alphabet and t
 are measured against those of the language's own training text.
 """
 
+import math
 import sys
 import unicodedata
 from collections import defaultdict
@@ -27,8 +28,11 @@ from ritornel.sources.scratch import release
 
 UNDETERMINED = "und"
 
-# Bounds the filter, which every executor holds, to 32 bytes per cell.
-MAX_LANGUAGES = 256
+# Every executor holds the filter. With more languages than fit this, each gets fewer cells.
+MAX_FILTER_BYTES = 64 << 20
+
+# Above this, a score no longer grows in step with a text's share of hits, and only approaches 1.
+_KNEE = 0.8
 
 _LONGEST_NGRAM = 4
 _CHARACTERS_AT_ONCE = 1 << 18
@@ -69,7 +73,7 @@ class LanguageFilter(NamedTuple):
         excess = hits.ravel()[: len(chance)] / num_ngrams - chance
         usual = (1 - chance) * self.retained_shares
         scores = np.divide(excess.clip(0), usual, out=np.zeros(len(chance)), where=usual > 0)
-        return self.languages[scores.argmax()], min(1.0, float(scores.max()))
+        return self.languages[scores.argmax()], _below_one(float(scores.max()))
 
 
 def fit_language_filter(
@@ -79,19 +83,20 @@ def fit_language_filter(
 
     A language holds an n-gram that makes up at least ``min_rate`` of its n-grams, which bounds its
     filter's load at any corpus size, and at least ``min_share`` of the n-gram's highest rate in
-    any language, which keeps out quoted foreign text. The filter has ``2 ** cell_bits`` cells.
-    Raises ``ValueError`` beyond ``MAX_LANGUAGES`` languages.
+    any language, which keeps out quoted foreign text. The filter has ``2 ** cell_bits`` cells, or
+    as many as ``MAX_FILTER_BYTES`` leaves for the number of labels; no n-gram is left out for that,
+    and the further false positives are corrected for. An empty table teaches no language.
     """
     examples = docs.where(F.isnotnull("lang")).select(F.col("lang").cast("string"), text_bytes())
     counted = map_batches(examples, _count_ngrams, "lang string, ngram long, uses long")
     counts = settle(counted.groupBy("lang", "ngram").agg(F.sum("uses").alias("uses")))
     by_language = counts.groupBy("lang").agg(F.sum("uses").alias("total"))
-    totals = by_language.orderBy(F.desc("total"), "lang").take(MAX_LANGUAGES + 1)
-    if len(totals) > MAX_LANGUAGES:
-        raise ValueError(f"A filter holds at most {MAX_LANGUAGES} languages.")
+    totals = by_language.orderBy(F.desc("total"), "lang").collect()
 
     languages = [row.lang for row in totals]
-    words = np.zeros((len(languages), max(1, (1 << cell_bits) // 64)), "<i8")
+    affordable = 8 * MAX_FILTER_BYTES // max(len(languages), 1)
+    num_cells = 1 << min(cell_bits, affordable.bit_length() - 1)
+    words = np.zeros((len(languages), max(1, num_cells // 64)), "<i8")
     retained = np.zeros(len(languages))
     if languages:
         language = F.array_position(F.lit(languages), F.col("lang")).cast("int") - 1
@@ -109,10 +114,11 @@ def identify_languages(docs: DataFrame, model: LanguageFilter) -> DataFrame:
     """Add ``lang_pred`` and its ``score`` from 0 to 1, judged on the whole text and nothing else.
 
     The score estimates the share of the text's n-grams that are typical of that language, divided
-    by that share in its training text. So it is near 1 for clean text at any corpus size, and
-    low for gibberish and for languages that were not learned. A tie goes to the language with more
-    training text. A text that is null or has no letter, and any text if nothing was learned, is
-    ``und`` with score 0. Other columns pass through unless a result has their name.
+    by that share in its training text, and flattens towards 1 so that it still ranks the best
+    texts. So it is about 0.9 for clean text at any corpus size, and low for gibberish and for
+    languages that were not learned. A tie goes to the language with more training text, then to the
+    first by name. A text that is null or has no letter, and any text if nothing was learned, is
+    ``und`` with score 0. See ``documents`` for repeated rows, other columns and empty tables.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)
@@ -124,6 +130,11 @@ def identify_languages(docs: DataFrame, model: LanguageFilter) -> DataFrame:
     return add_fields(docs, per_document(spark, predict, fields, text_bytes()))
 
 
+def _below_one(ratio: float) -> float:
+    room = 1 - _KNEE
+    return ratio if ratio <= _KNEE else 1 - room * math.exp((_KNEE - ratio) / room)
+
+
 def _filter_words(rates: DataFrame, min_rate: float, min_share: float, num_cells: int) -> DataFrame:
     """Each language's Bloom filter, as the ``bits`` of its 64-bit words that are not zero.
 

@@ -1,5 +1,7 @@
 """Language identification, on held-out documents and on made-up languages."""
 
+import re
+from collections import Counter, defaultdict
 from itertools import accumulate, product
 from random import Random
 from zlib import crc32
@@ -103,7 +105,51 @@ def test_a_language_that_holds_no_ngram_scores_nothing(spark):
     assert empty.predict(b"wix xiw") == ("poor", 0)
 
 
-def test_too_many_languages_are_refused(spark):
-    rows = [(number, "text", str(number)) for number in range(language.MAX_LANGUAGES + 1)]
-    with pytest.raises(ValueError, match="at most"):
-        fit_language_filter(documents(spark, rows))
+def test_hundreds_of_languages_share_a_filter_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(language, "MAX_FILTER_BYTES", 1 << 20)
+    spoken = {str(number): Random(number).sample(_ALL_SYLLABLES, 6) for number in range(300)}
+    rows = [(0, prose(Random(1), 150, own), name) for name, own in spoken.items()]
+    many = fit_language_filter(documents(spark, rows))
+    assert many.planes.nbytes <= 1 << 20
+    for name, own in spoken.items():
+        assert many.predict(prose(Random(2), 60, own).encode())[0] == name
+
+
+def test_a_tie_goes_to_more_training_text_and_then_to_the_first_name(spark):
+    rows = [(0, "wix xiw", name) for name in ("a", "c", "c", "b", "b")]
+    assert fit_language_filter(documents(spark, rows)).predict(b"xiw wix")[0] == "b"
+
+
+def plain_ngrams(text: str) -> list[str]:
+    spaced = " {} ".format(" ".join(re.findall(r"[^\W\d_]+", text.lower())))
+    return [spaced[at : at + size] for size in (2, 3, 4) for at in range(len(spaced) - size + 1)]
+
+
+def test_predictions_equal_those_of_exact_sets_of_ngrams(spark):
+    training, counts = labelled_rows(1, 300), defaultdict(Counter)
+    for _, text, name in training:
+        counts[name].update(plain_ngrams(text))
+    totals = {name: own.total() for name, own in counts.items()}
+
+    def is_typical(gram: str, name: str) -> bool:
+        rates = {other: own[gram] / totals[other] for other, own in counts.items()}
+        return rates[name] >= max(1e-4, max(rates.values()) / 4)
+
+    typical = {name: {g for g in own if is_typical(g, name)} for name, own in counts.items()}
+    usual = {name: sum(map(counts[name].get, own)) / totals[name] for name, own in typical.items()}
+    fitted, random = fit_language_filter(documents(spark, training), min_rate=1e-4), Random(7)
+    high = []
+    for _ in range(80):
+        main, quoted = random.sample(list(LANGUAGES.values()), 2)
+        text = f"{prose(random, 40, main)} {prose(random, random.randrange(30), quoted)}"
+        grams = plain_ngrams(text)
+        shares = {name: sum(g in own for g in grams) / len(grams) for name, own in typical.items()}
+        ratio, best = max((share / usual[name], name) for name, share in shares.items())
+        name, score = fitted.predict(text.encode())
+        assert name == best
+        if ratio <= 0.8:
+            assert score == pytest.approx(ratio, abs=1e-4)
+        else:
+            high.append((round(ratio, 4), score))
+    scores = [score for _, score in sorted(high)]
+    assert 10 < len(high) < 70 and scores == sorted(set(scores)) and 0.8 < scores[-1] < 1
