@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by Euclidean distance, in shards of robust-pruned graphs.
 
 Vectors are dealt into shards by a hash of their id, so that shards stay even however the vectors
-cluster. Each shard builds its own graph, each block of queries searches every shard, and Spark
-keeps each query's best answers.
+cluster. Each shard builds its own graph. In a search a task loads one shard, once, and the queries
+stream past it in packed blocks; Spark then keeps each query's best answers. Every query walks every
+shard, so shards are made as large as a task's memory allows.
 
 Both tables have ``vec_id`` and ``embedding``. A row takes no part if its id is null, or its vector
 is null, empty, all zero, or holds a null or a number that is not finite. Rows of one id count
@@ -10,41 +11,53 @@ once, with the vector that sorts first. Only vectors of equal length are compare
 columns are ignored. A search without queries, or in an empty index, returns no rows.
 """
 
+from collections.abc import Iterator
+from functools import partial
+from itertools import groupby, pairwise
+from math import ceil
+from operator import itemgetter
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ritornel.llm.pruned_graph import NONE, GraphSettings, beam_search, build_graph
 from ritornel.llm.steps import settle
-from ritornel.llm.tasks import ship_library
+from ritornel.llm.tasks import Batches, map_batches, run_heads
+from ritornel.operators.frames import union_all
 from ritornel.operators.ranking import top_k
-from ritornel.sources.scratch import materialize_counted, release
+from ritornel.sources.scratch import materialize_counted, materialize_observed, release
+
+# Of vectors and edges as stored. Building or searching a shard takes about six times as much.
+SHARD_BYTES = 64 << 20
+
+# A table that fills fewer shards than there are cores is still spread, in shards of this many.
+_WORTH_A_TASK = 8192
 
 _SHARD = ["dimensions", "shard"]
 _ANSWERS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
 def build_index(
-    vectors: DataFrame, shard_size: int = 8192, settings: GraphSettings = GraphSettings()
+    vectors: DataFrame, shard_bytes: int = SHARD_BYTES, settings: GraphSettings = GraphSettings()
 ) -> DataFrame:
-    """Index every vector, in shards of about ``shard_size``. The result can be stored as Parquet.
+    """Index every vector, in shards of up to ``shard_bytes``. The result can be stored as Parquet.
 
     It has a row per ``node`` of each shard's graph, with its ``embedding``, its ``neighbours`` and
     the sorted ``vec_ids`` of the shard's rows that have this very vector.
     """
-    ship_library(vectors.sparkSession)
-    usable, count = materialize_counted(_usable(vectors))
+    stored_bytes = F.sum(4 * (F.col("dimensions") + settings.degree))
+    usable, sizes = materialize_observed(_usable(vectors), count=F.count("*"), bytes=stored_bytes)
+    num_cores = vectors.sparkSession.sparkContext.defaultParallelism
+    busy_cores = min(num_cores, sizes["count"] // _WORTH_A_TASK + 1)
+    num_shards = max(ceil((sizes["bytes"] or 0) / shard_bytes), busy_cores)
     kind = usable.schema["embedding"].dataType.simpleString()
-
-    def build(shard: pa.Table) -> pa.Table:
-        return _build_shard(shard, settings)
-
     index = settle(
-        usable.withColumn("shard", _dealt(count // shard_size + 1))
-        .groupBy(*_SHARD)
-        .applyInArrow(
-            build,
+        map_batches(
+            _by_shard(usable.withColumn("shard", _dealt(num_shards)), num_shards),
+            partial(_build_shards, settings),
             f"dimensions int, shard int, embedding {kind}, node int, "
             "neighbours array<int>, vec_ids array<long>",
         )
@@ -54,29 +67,28 @@ def build_index(
 
 
 def search_index(
-    index: DataFrame, queries: DataFrame, k: int = 10, beam: int = 100, block_size: int = 8192
+    index: DataFrame, queries: DataFrame, k: int = 10, beam: int = 100, block_size: int = 1024
 ) -> DataFrame:
     """Each query's ``k`` nearest rows found, other than the row of its own id.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact distance in double
     precision. Ties go to the smaller id, and a query with fewer candidates gets them all. A wider
-    ``beam`` finds more of the true neighbours; ``block_size`` only limits the queries per task.
+    ``beam`` finds more of the true neighbours; ``block_size`` only sets how many queries travel in
+    one row. The index is shuffled once, whatever the number of queries.
     """
-    ship_library(index.sparkSession)
     asked, count = materialize_counted(_usable(queries))
-    num_blocks = count // block_size + 1
-    (last_shard,) = index.agg(F.max("shard")).first()
-    shards = index.withColumn("block", _each_up_to(num_blocks - 1))
-    blocks = asked.withColumn("block", _dealt(num_blocks))
-    blocks = blocks.withColumn("shard", _each_up_to(last_shard or 0))
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return _search_shard(shard, block, k, max(beam, k + 1))
-
-    answers = (
-        shards.groupBy(*_SHARD, "block")
-        .cogroup(blocks.groupBy(*_SHARD, "block"))
-        .applyInArrow(search, "query_id long, vec_id long, score double")
+    num_shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
+    blocks = (
+        asked.groupBy("dimensions", _dealt(count // block_size + 1))
+        .agg(F.collect_list(F.struct("vec_id", "embedding")).alias("block"))
+        .selectExpr("dimensions", "block.vec_id AS vec_ids", "flatten(block.embedding) AS targets")
+        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(num_shards - 1))))
+    )
+    both = union_all([index, blocks]).withColumn("is_block", F.isnull("node"))
+    answers = map_batches(
+        _by_shard(both, num_shards, "is_block"),
+        partial(_search_shards, k, max(beam, k + 1)),
+        "query_id long, vec_id long, score double",
     )
     best = top_k(answers, ["query_id"], ["score", "vec_id"], k, "rank")
     return best.select("query_id", "rank", "vec_id", "score")
@@ -97,8 +109,35 @@ def _dealt(num_parts: int) -> Column:
     return F.pmod(F.xxhash64("vec_id"), F.lit(num_parts)).cast("int")
 
 
-def _each_up_to(last: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(last)))
+def _by_shard(rows: DataFrame, num_shards: int, *order: str) -> DataFrame:
+    return rows.repartitionById(num_shards, "shard").sortWithinPartitions(*_SHARD, *order)
+
+
+def _runs(batches: Batches, *key: str) -> Iterator[tuple[tuple, Iterator[pa.RecordBatch]]]:
+    """Each value of the key in sorted batches, with its rows as they stream in."""
+
+    def pieces() -> Iterator[tuple[tuple, pa.RecordBatch]]:
+        for batch in batches:
+            starts = np.flatnonzero(run_heads(*batch.select(key).columns))
+            for start, end in pairwise([*starts, batch.num_rows]):
+                yield tuple(batch[name][start].as_py() for name in key), batch[start:end]
+
+    return ((value, map(itemgetter(1), run)) for value, run in groupby(pieces(), itemgetter(0)))
+
+
+def _build_shards(settings: GraphSettings, batches: Batches) -> Batches:
+    for _, rows in _runs(batches, *_SHARD):
+        yield from _build_shard(pa.Table.from_batches(rows), settings).to_batches()
+
+
+def _search_shards(k: int, beam: int, batches: Batches) -> Batches:
+    graphs = {}
+    for (*shard, is_block), rows in _runs(batches, *_SHARD, "is_block"):
+        if not is_block:
+            graphs = {tuple(shard): _Graph(pa.Table.from_batches(rows), k, beam)}
+        elif graph := graphs.get(tuple(shard)):
+            for blocks in rows:
+                yield from map(graph.search, blocks["vec_ids"], blocks["targets"])
 
 
 def _build_shard(shard: pa.Table, settings: GraphSettings) -> pa.Table:
@@ -106,7 +145,7 @@ def _build_shard(shard: pa.Table, settings: GraphSettings) -> pa.Table:
     distinct, first_rows, owners = np.unique(
         _matrix(shard), axis=0, return_index=True, return_inverse=True
     )
-    (points,) = _single_precision(distinct)
+    points = _Scale(distinct).apply(distinct)
     order = np.random.default_rng(0).permutation(len(points))
     central = np.linalg.norm(points[order] - points.mean(axis=0), axis=1).argmin()
     order[[0, central]] = order[[central, 0]]
@@ -124,40 +163,45 @@ def _build_shard(shard: pa.Table, settings: GraphSettings) -> pa.Table:
     )
 
 
-def _search_shard(shard: pa.Table, block: pa.Table, k: int, beam: int) -> pa.Table:
-    """Walk the graph in single precision, then measure all that the beam holds exactly."""
-    if not shard.num_rows or not block.num_rows:
-        return _ANSWERS.empty_table()
-    shard = shard.sort_by("node")
-    vectors, targets = _matrix(shard), _matrix(block)
-    graph = _flat(shard["neighbours"]).reshape(len(vectors), -1)
-    points, rough_targets = _single_precision(vectors, targets)
-    found = beam_search(points, graph, rough_targets, beam)
-    first_ids = [ids[: k + 1] for ids in shard["vec_ids"].to_pylist()]
-
-    answers = []
-    for query_id, target, nodes in zip(block["vec_id"].to_pylist(), targets, found):
-        nodes = nodes[nodes != NONE]
-        scores = np.linalg.norm(vectors[nodes] - target, axis=1)
-        hits = sorted(
-            (score, vec_id)
-            for score, node in zip(scores.tolist(), nodes.tolist())
-            for vec_id in first_ids[node]
-            if vec_id != query_id
-        )
-        answers += [(query_id, vec_id, score) for score, vec_id in hits[:k]]
-    return pa.table(list(zip(*answers)), schema=_ANSWERS) if answers else _ANSWERS.empty_table()
-
-
-def _single_precision(vectors: np.ndarray, *others: np.ndarray) -> list[np.ndarray]:
-    """Move and scale all alike, so that typical distances of ``vectors`` are near 1.
-
-    Outliers are clipped, so that no sum of squares overflows.
-    """
-    centre = np.median(vectors, axis=0)
-    scale = np.median(np.abs(vectors - centre).max(axis=1)) or 1
-    scaled = ((matrix - centre) / scale for matrix in (vectors, *others))
-    return [matrix.clip(-1e15, 1e15).astype(np.float32) for matrix in scaled]
+class _Graph:
+    """A shard, ready for any number of searches."""
+
+    def __init__(self, shard: pa.Table, k: int, beam: int):
+        shard = shard.sort_by("node")
+        self._k, self._beam, self._vectors = k, beam, _matrix(shard)
+        self._scale = _Scale(self._vectors)
+        self._points = self._scale.apply(self._vectors)
+        self._edges = _flat(shard["neighbours"]).reshape(shard.num_rows, -1)
+        self._first_ids = pc.list_slice(shard["vec_ids"], 0, k + 1).to_pylist()
+
+    def search(self, query_ids: pa.ListScalar, packed: pa.ListScalar) -> pa.RecordBatch:
+        """Walk the graph in single precision, then measure all that the beam holds exactly."""
+        targets = packed.values.to_numpy().astype(np.float64).reshape(len(query_ids), -1)
+        found = beam_search(self._points, self._edges, self._scale.apply(targets), self._beam)
+        answers = []
+        for query_id, target, nodes in zip(query_ids.as_py(), targets, found):
+            nodes = nodes[nodes != NONE]
+            scores = np.linalg.norm(self._vectors[nodes] - target, axis=1)
+            hits = sorted(
+                (score, vec_id)
+                for score, node in zip(scores.tolist(), nodes.tolist())
+                for vec_id in self._first_ids[node]
+                if vec_id != query_id
+            )
+            answers += [(query_id, vec_id, score) for score, vec_id in hits[: self._k]]
+        return pa.RecordBatch.from_struct_array(pa.array(answers, pa.struct(_ANSWERS)))
+
+
+class _Scale:
+    """Moves and scales vectors alike, so that the typical distances of some of them are near 1."""
+
+    def __init__(self, vectors: np.ndarray):
+        self._centre = np.median(vectors, axis=0)
+        self._unit = np.median(np.abs(vectors - self._centre).max(axis=1)) or 1
+
+    def apply(self, vectors: np.ndarray) -> np.ndarray:
+        """The vectors in single precision. Outliers are clipped, so no sum of squares overflows."""
+        return ((vectors - self._centre) / self._unit).clip(-1e15, 1e15).astype(np.float32)
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:

@@ -6,10 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from ritornel.llm import queries
+from ritornel.llm import neighbours, pruned_graph, queries
 from ritornel.llm.neighbours import build_index, search_index
-from ritornel.llm.pruned_graph import NONE, GraphSettings, robust_prune
+from ritornel.llm.pruned_graph import NONE, GraphSettings, beam_search, build_graph, robust_prune
 from tests.comparison import assert_same_rows, rows_of
 
 
@@ -44,7 +45,8 @@ def test_recall_over_several_shards_and_blocks(spark, shape):
         vectors[::3] = vectors[0]
     vectors = vectors.astype(np.float32)
     table = vector_table(spark, list(enumerate(vectors)))
-    index = build_index(table, shard_size=1500)
+    index = build_index(table, shard_bytes=450_000)
+    assert index.select("shard").distinct().count() == 3
     assert rows_of(index.selectExpr("explode(vec_ids)")) == list(zip(range(4000)))
     result = search_index(index, table.where("vec_id % 20 = 0"), block_size=90)
     assert recall(result, vectors, range(0, 4000, 20)) >= 0.97
@@ -79,3 +81,21 @@ def test_pruning_keeps_diverse_edges_and_relaxing_it_adds_long_ones(alpha, kept)
     candidates = np.array([[4, 2, NONE, 3, 1]])
     chosen = robust_prune(points, np.array([0]), candidates, GraphSettings(3, alpha=alpha))
     assert chosen.tolist() == [kept]
+
+
+def test_many_blocks_of_queries_pass_one_copy_of_the_index(spark, small_batches, monkeypatch):
+    vectors = np.random.default_rng(2).normal(size=(300, 8)).astype(np.float32)
+    table = vector_table(spark, list(enumerate(vectors)))
+    index, shuffled, deal = build_index(table, shard_bytes=12_000), [], neighbours._by_shard
+    monkeypatch.setattr(neighbours, "_by_shard", lambda *how: shuffled.append(how[0]) or deal(*how))
+    assert recall(search_index(index, table, block_size=7), vectors, range(300)) == 1
+    (rows,) = shuffled
+    assert rows.agg(F.count("node"), F.count("targets")).first() == (300, 4 * 43)
+
+
+def test_a_walk_that_forgets_most_points_finds_the_same(monkeypatch):
+    points = np.random.default_rng(3).normal(size=(900, 12)).astype(np.float32)
+    graph = build_graph(points[:800], GraphSettings(8, 16))
+    remembering = beam_search(points[:800], graph, points[800:], 20)
+    monkeypatch.setattr(pruned_graph, "_SEEN_SLOTS", 4)
+    assert (beam_search(points[:800], graph, points[800:], 20) == remembering).all()
