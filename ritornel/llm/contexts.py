@@ -1,14 +1,16 @@
-"""The lexical patterns around identifiers, and which of them are telling.
+"""The tokens of a text, the lexical patterns that they form around a value, and their uses.
 
-Where most identifiers of a corpus are personal, so are most of those after "the", which says
-nothing about the next one. A pattern therefore counts only if its words go with an identifier in a
-fair share of all their uses. These uses are counted exactly, over every text. A bitmap of fixed
-size spares the shuffle nearly all words that are in no pattern.
+Tokens are words and single signs, lower-cased and with every number as 0; the quotes and brackets
+that merely wrap a value are skipped. A *context* is a token or two in a row, known by a hash, and a
+*pattern* is a context together with the side on which its *slot* lies. No token is made a string.
+
+Scans look for what a table lists through a ``Sieve`` of fixed size, and an exact join follows.
 """
 
-import re
 import sys
+from collections.abc import Iterator
 from functools import cache, partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,81 +19,109 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ritornel.llm.documents import text_bytes
-from ritornel.llm.identifiers import Span
 from ritornel.llm.steps import settle
-from ritornel.llm.tasks import Batches, map_batches, per_document, rows_of
-from ritornel.sources.scratch import materialize_counted, release
+from ritornel.llm.tasks import Batches, map_batches, rows_of
 
-_SLOT = "<id>"
-_CONTEXT_CHARACTERS = 48
+# The lowest two bits of a context are 0. Added to it, these say where a value is to be found.
+SLOT_AFTER, SLOT_BEFORE, VALUE_START = range(3)
 
-# Tokens are words and single signs, but not the quotes and brackets that merely wrap a value.
 _WRAPPERS = "(\"'`"
-_TOKEN = re.compile(rf"\w+|[^\w\s{_WRAPPERS}]")
-_SKIPPED, _SIGN, _IN_WORD = range(3)
-_NUMBER = re.compile(r"\d+")
+_SKIPPED, _SIGN, _LETTER, _DIGIT = range(4)
 
 _USES_AT_ONCE = 1 << 20
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-
-
-def context_patterns(text: str, span: Span) -> list[str]:
-    """The lexical patterns around a span: the one or two tokens before it, and the two after it."""
-    before = _tokens(text[max(0, span.start - _CONTEXT_CHARACTERS) : span.start])
-    after = _tokens(text[span.end : span.end + _CONTEXT_CHARACTERS])
-    patterns = [[*before[-size:], _SLOT] for size in (1, 2) if len(before) >= size]
-    if len(after) >= 2:
-        patterns.append([_SLOT, *after[:2]])
-    # Punctuation and numbers alone say nothing about what follows them.
-    return [" ".join(tokens) for tokens in patterns if any(map(_is_word, tokens))]
-
-
-def telling_patterns(
-    docs: DataFrame, patterns: DataFrame, min_share: float, bitmap_bits: int = 26
-) -> DataFrame:
-    """Each ``pattern`` whose ``count`` of identifiers is at least ``min_share`` of its words' uses.
-
-    The bitmap has ``2 ** bitmap_bits`` cells. A fuller one costs time, but changes no result.
-    """
-    context = per_document(docs.sparkSession, _context_of, "hash long", "pattern").hash
-    wanted, num_wanted = materialize_counted(patterns.withColumn("context", context))
-    if not num_wanted:
-        return wanted.select("pattern")
-    bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap(wanted, 1 << max(bitmap_bits, 6)))
-    texts = docs.select(text_bytes())
-    counted = map_batches(texts, partial(_count_uses, bitmap), "context long, uses long")
-    uses = counted.groupBy("context").agg(F.sum("uses").alias("uses"))
-    is_telling = F.col("count") >= min_share * F.col("uses")
-    telling = settle(wanted.join(uses, "context").where(is_telling).select("pattern"))
-    release(wanted)
-    bitmap.unpersist()
-    return telling
-
-
-def _bitmap(wanted: DataFrame, num_cells: int) -> np.ndarray:
-    """64-bit words with a bit set for each ``context``."""
-    words = np.zeros(num_cells // 64, np.int64)
+_INVERSE = np.uint64(pow(int(_MULTIPLIER), -1, 1 << 64))
+
+
+class Tokens:
+    """Where each token of a text ``starts`` and ``ends``, and the contexts that begin with it."""
+
+    def __init__(self, text: str):
+        self._text = text
+        roles, weights = _character_tables()
+        codes = np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4")
+        own = roles.take(codes)
+        is_cut = (own[1:] < _LETTER) | (own[:-1] < _LETTER)
+        self.starts = np.flatnonzero(is_cut & (own[1:] != _SKIPPED))
+        self.ends = np.flatnonzero(is_cut & (own[:-1] != _SKIPPED))
+
+        # A polynomial over the whole text gives each token's own, once its place is divided out.
+        terms, firsts = weights.take(codes[1:]), self.starts
+        if len(further_digits := np.flatnonzero((own[1:] == _DIGIT) & (own[:-1] == _DIGIT))):
+            terms = np.delete(terms, further_digits)
+            firsts = firsts - np.searchsorted(further_digits, firsts)
+        powers, inverses = _powers(len(terms).bit_length())
+        hashes = _mixed(np.add.reduceat(terms * powers[: len(terms)], firsts) * inverses[firsts])
+        self.singles = (hashes << 2).view(np.int64)
+        self.pairs = (_mixed(hashes[:-1]) + hashes[1:] << 2).view(np.int64)
+
+    def patterns(self, start: int, end: int) -> list[int]:
+        """The patterns of a span: the one or two whole tokens before it, and the two after it.
+
+        Punctuation and numbers alone say nothing about what they stand next to, and form none.
+        """
+        last = int(np.searchsorted(self.ends, start, "right")) - 1
+        first = int(np.searchsorted(self.starts, end))
+        found = []
+        if last >= 0 and self._has_word(last):
+            found.append(self.singles[last] + SLOT_AFTER)
+        if last >= 1 and self._has_word(last - 1, last):
+            found.append(self.pairs[last - 1] + SLOT_AFTER)
+        if first < len(self.pairs) and self._has_word(first, first + 1):
+            found.append(self.pairs[first] + SLOT_BEFORE)
+        return found
+
+    def _has_word(self, *numbers: int) -> bool:
+        return any(self._text[self.ends[number] - 1].isalpha() for number in numbers)
+
+
+class Sieve(NamedTuple):
+    """A set of hashes as a bitmap, which may seem to hold others too."""
+
+    words: np.ndarray
+
+    def holds(self, hashes: np.ndarray) -> np.ndarray:
+        """For each hash, whether it may be in the set."""
+        return self.words[hashes >> 6 & len(self.words) - 1] >> (hashes & 63) & 1 == 1
+
+
+def broadcast_sieve(hashes: DataFrame, bits: int = 26) -> Broadcast:
+    """A sieve of ``2 ** bits`` cells for a table's only column. A fuller one only costs time."""
+    words = np.zeros(1 << max(bits - 6, 0), np.int64)
     filled = (
-        wanted.groupBy(F.shiftright("context", 6).bitwiseAND(len(words) - 1).alias("word"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(context & 63))) AS bits"))
+        hashes.toDF("hash")
+        .groupBy(F.shiftright("hash", 6).bitwiseAND(len(words) - 1).alias("word"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(hash & 63))) AS bits"))
         .toArrow()
     )
     words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    return words
+    return hashes.sparkSession.sparkContext.broadcast(Sieve(words))
+
+
+def count_uses(docs: DataFrame, patterns: DataFrame, sieve_bits: int = 26) -> DataFrame:
+    """Add to each ``pattern`` the ``uses`` of its context in all texts, whatever fills its slot."""
+    wanted = patterns.selectExpr("pattern", "pattern & ~3L AS context")
+    sieve = broadcast_sieve(wanted.select("context"), sieve_bits)
+    texts = docs.select(text_bytes())
+    counted = map_batches(texts, partial(_count_contexts, sieve), "context long, uses long")
+    uses = counted.groupBy("context").agg(F.sum("uses").alias("uses"))
+    found = settle(wanted.join(uses, "context", "left").selectExpr("pattern", "nvl(uses, 0) uses"))
+    sieve.unpersist()
+    return found
 
 
-def _count_uses(bitmap: Broadcast, batches: Batches) -> Batches:
-    """Counts of the runs of one and two tokens that the bitmap lets through."""
-    words, held, num_held = bitmap.value, [], 0
+def _count_contexts(sieve: Broadcast, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Counts of the contexts that the sieve lets through."""
+    held, num_held = [], 0
 
     def counts() -> pa.RecordBatch:
         contexts, uses = np.unique(np.concatenate(held), return_counts=True)
         return pa.record_batch({"context": contexts, "uses": uses})
 
     for (text,) in (row for batch in batches for row in rows_of(batch.columns)):
-        contexts = _context_hashes(text.decode(errors="replace"))
-        bits = words[contexts >> 6 & len(words) - 1] >> (contexts & 63) & 1
-        held.append(contexts[bits == 1])
+        tokens = Tokens(text.decode(errors="replace"))
+        contexts = np.concatenate([tokens.singles, tokens.pairs])
+        held.append(contexts[sieve.value.holds(contexts)])
         num_held += len(held[-1]) + 1
         if num_held >= _USES_AT_ONCE:
             yield counts()
@@ -100,22 +130,6 @@ def _count_uses(bitmap: Broadcast, batches: Batches) -> Batches:
         yield counts()
 
 
-def _context_of(pattern: str) -> tuple[int]:
-    return (int(_context_hashes(pattern.replace(_SLOT, ""))[-1]),)
-
-
-def _context_hashes(text: str) -> np.ndarray:
-    """A hash of each token, and then of each two in a row, without making a string of any."""
-    codes = np.frombuffer(f" {_normalized(text)}".encode("utf-32-le"), "<u4")
-    roles = _roles().take(codes)
-    goes_on = (roles[1:] == _IN_WORD) & (roles[:-1] == _IN_WORD)
-    counts = roles[1:] != _SKIPPED
-    codes, starts = codes[1:][counts], np.flatnonzero(~goes_on[counts])
-    offsets = np.arange(len(codes)) - np.repeat(starts, np.diff(starts, append=len(codes)))
-    tokens = np.add.reduceat(_mixed((offsets << 21 | codes).view(np.uint64) + 1), starts)
-    return np.concatenate([tokens, _mixed(tokens[:-1]) + tokens[1:]]).view(np.int64)
-
-
 def _mixed(values: np.ndarray) -> np.ndarray:
     for shift in (32, 29):
         values = values * _MULTIPLIER
@@ -124,22 +138,18 @@ def _mixed(values: np.ndarray) -> np.ndarray:
 
 
 @cache
-def _roles() -> np.ndarray:
-    """For each code point, the part that it plays in ``_TOKEN``."""
-    characters = np.arange(sys.maxunicode + 1, dtype="<u4").view("<U1")
-    roles = np.where(np.strings.isalnum(characters), _IN_WORD, _SIGN).astype(np.uint8)
-    roles[ord("_")] = _IN_WORD
-    roles[np.strings.isspace(characters)] = roles[list(map(ord, _WRAPPERS))] = _SKIPPED
-    return roles
-
+def _powers(bits: int) -> list[np.ndarray]:
+    return [np.full(1 << bits, base).cumprod() for base in (_MULTIPLIER, _INVERSE)]
 
-def _normalized(text: str) -> str:
-    return _NUMBER.sub("0", text.lower())
 
-
-def _tokens(text: str) -> list[str]:
-    return _TOKEN.findall(_normalized(text))
-
-
-def _is_word(token: str) -> bool:
-    return token.replace("_", "").isalpha()
+@cache
+def _character_tables() -> tuple[np.ndarray, np.ndarray]:
+    """For each code point, its role in a token and a hash of its normal form; 0 if skipped."""
+    characters = np.arange(sys.maxunicode + 1, dtype="<u4").view("<U1")
+    roles = np.where(np.strings.isalnum(characters), _LETTER, _SIGN).astype(np.uint8)
+    roles[ord("_")], roles[np.strings.isdecimal(characters)] = _LETTER, _DIGIT
+    roles[np.strings.isspace(characters)] = roles[list(map(ord, _WRAPPERS))] = _SKIPPED
+    normal = np.where(roles == _DIGIT, ord("0"), np.arange(len(roles))).astype(np.uint64)
+    for capital in np.flatnonzero(np.strings.isupper(characters)):
+        normal[capital] = ord(chr(capital).lower()[0])
+    return roles, _mixed(normal + 1) * (roles != _SKIPPED)

@@ -1,19 +1,24 @@
-"""Finding identifiers in one text: those of a known format, and candidates for others.
+"""Finding identifiers in one text: those of a known format, and any value at a given place.
 
 Every scan takes linear time, also on a text that is one endless word or number.
 """
 
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
+import regex
+
 # The kinds of a known format, in the order that breaks ties between spans of one start.
 BASE_KINDS = ("email", "ip", "card", "phone")
 
 # An access key, or a long mix of letters and digits that is assigned to a name like "api_token".
 SECRET = "secret"
 
+# Any other value, once the company that it keeps has given it away.
+LEARNED = "learned"
+
 _LOCAL_PART = string.ascii_letters + string.digits + "._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*(?:\.[0-9]+){3}")
@@ -26,12 +31,19 @@ _LONGEST_NAME = len('password" ')
 # The published formats of AWS key ids, Google API keys and GitHub tokens.
 _ACCESS_KEY = re.compile(r"A[KS]IA[A-Z0-9]{16}\b|AIza[\w-]{35}|gh[pousr]_\w{36,}", re.ASCII)
 
-# Every other identifier holds a digit, an at sign or an underscore. A candidate goes on from there
-# through word characters, joining punctuation, and the gaps between groups of digits.
-_TELLTALE = re.compile(r"[0-9@_]")
-_CANDIDATE_TAIL = re.compile(r"[0-9@_](?:[\w@]|[.+/-](?=\w)|(?<=[0-9])\)? ?\(?[0-9])*", re.ASCII)
-_CANDIDATE_HEAD = string.ascii_letters + ".+-"
-_SHORTEST_CANDIDATE = 6
+_TELLTALE = re.compile(r"[0-9@]")
+
+# A value is a word, number or handle of any length. It goes on through joining punctuation and the
+# gaps between groups of digits. Capitalised words in a row are one value too, as in a full name.
+_PART = r"[\p{L}\p{N}_]"
+_JOINT = r"(?:[@.+/'-]|(?<=\d)(?:\) ?\(?| \(?|\()(?=\d))"
+_NAME_PART = r"\p{Lu}[\p{L}'-]*\p{Ll}"
+_VALUE_END = regex.compile(f"(?<={_PART})(?!{_JOINT}?{_PART})")
+_VALUE = regex.compile(
+    rf"(?<![+@#])[+@#]?(?<!{_PART}{_JOINT}?)"
+    rf"(?:{_NAME_PART}(?: {_NAME_PART}){{1,5}}|(?>{_PART}+(?:{_JOINT}{_PART}+)*))"
+    + _VALUE_END.pattern
+)
 
 
 class Span(NamedTuple):
@@ -42,9 +54,11 @@ class Span(NamedTuple):
     end: int
 
 
-def may_hold_identifier(text: str) -> bool:
-    """A quick test that spares most texts all other scans."""
-    return bool(_TELLTALE.search(text) or _ACCESS_KEY.search(text))
+def format_spans(text: str) -> list[Span]:
+    """The ``base_spans`` and ``secret_spans``. A quick test spares most texts these scans."""
+    if not (_TELLTALE.search(text) or _ACCESS_KEY.search(text)):
+        return []
+    return base_spans(text) + secret_spans(text)
 
 
 def base_spans(text: str) -> list[Span]:
@@ -73,20 +87,31 @@ def secret_spans(text: str) -> list[Span]:
     return [Span(SECRET, *place) for place in sorted(places)]
 
 
-def candidate_spans(text: str, taken: list[Span], kind: str) -> Iterator[Span]:
-    """Whatever could be a number, code or handle, and overlaps none of the ``taken`` spans."""
-    is_taken = bytearray(len(text))
+def value_from(text: str, start: int) -> Span | None:
+    """The whole value that begins at a place, with the bracket that opens an area code."""
+    if not (hit := _VALUE.match(text, start)):
+        return None
+    is_opened = hit[0].count(")") > hit[0].count("(") and text[start - 1 : start] == "("
+    return Span(LEARNED, hit.start() - is_opened, hit.end())
+
+
+def value_up_to(text: str, end: int, starts: Sequence[int]) -> Span | None:
+    """The longest value that ends at a place, given the ``starts`` of the tokens before it."""
+    longest = None
+    for start in reversed(starts) if _VALUE_END.match(text, end) else ():
+        span = value_from(text, start)
+        if span and span.end != end:
+            break
+        longest = span or longest
+    return longest
+
+
+def outside_of(spans: Iterable[Span], taken: Collection[Span]) -> list[Span]:
+    """The spans that overlap none of the ``taken`` ones, in order."""
+    is_taken = bytearray(max((span.end for span in taken), default=0))
     for span in taken:
         is_taken[span.start : span.end] = b"\1" * (span.end - span.start)
-    floor = 0
-    for tail in _CANDIDATE_TAIL.finditer(text):
-        start = floor + len(text[floor : tail.start()].rstrip(_CANDIDATE_HEAD))
-        value = text[start : tail.end()].lstrip(".-")
-        start, floor = tail.end() - len(value), tail.end()
-        if value.count(")") > value.count("(") and text[start - 1 : start] == "(":
-            start -= 1
-        if _is_candidate(value) and is_taken.find(1, start, floor) < 0:
-            yield Span(kind, start, floor)
+    return sorted(span for span in spans if is_taken.find(1, span.start, span.end) < 0)
 
 
 def _emails(text: str) -> Iterator[Span]:
@@ -119,7 +144,3 @@ def _is_card(value: str) -> bool:
 
 def _is_phone(value: str) -> bool:
     return 9 <= len(_digits(value)) <= 15
-
-
-def _is_candidate(value: str) -> bool:
-    return sum(map(str.isalnum, value)) >= _SHORTEST_CANDIDATE

@@ -1,73 +1,68 @@
 """Finding personal data by its format, and more of it by the company that it keeps.
 
-Identifiers of a known format are the *seeds*. They and all other candidates are *instances*, and
-the words around them are *patterns*; together they form a bipartite graph. A pattern is trusted as
-far as its instances are, and a trusted pattern vouches for its other instances, which in turn
-raise further patterns (Agichtein and Gravano, "Snowball", 2000; Pantel and Pennacchiotti,
-"Espresso", 2006). So "call me at", learned from international numbers, reveals local ones.
-Only the patterns that ``contexts`` finds telling take part.
+Identifiers of a known format are the *seeds*. The words around them are *patterns*, and whatever
+else fills a pattern's slot is another of its *instances*; together they form a bipartite graph. A
+pattern is trusted as far as its instances are, and a trusted pattern vouches for its other
+instances, which in turn induce further patterns (Agichtein and Gravano, "Snowball", 2000; Pantel
+and Pennacchiotti, "Espresso", 2006). So "call me at", learned from international numbers, reveals
+local ones, and "please contact", learned from addresses, reveals handles and names.
+
+No value is ruled out by its length or its characters. Counts over the whole corpus decide instead:
+a pattern is *telling* only if trusted values fill a fair share of its uses, which "the" never is,
+and a value that mostly stands outside of telling patterns, like "us", is an ordinary word.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_digest
 
-from ritornel.llm import identifiers
-from ritornel.llm.contexts import context_patterns, telling_patterns
-from ritornel.llm.documents import KEY, annotate, keyed, text_bytes
+from ritornel.llm.contexts import count_uses
+from ritornel.llm.documents import KEY, annotate, text_bytes
+from ritornel.llm.identifiers import BASE_KINDS, LEARNED, SECRET
+from ritornel.llm.mentions import format_mentions, instances_of, value_mentions
 from ritornel.llm.steps import settle
 from ritornel.llm.tasks import per_document
 from ritornel.llm.words import between_spans, merge_spans
 from ritornel.operators.joins import skew_join
 from ritornel.sources.scratch import materialize_counted, release
 
-LEARNED = "learned"
-
-_KINDS = [*identifiers.BASE_KINDS, identifiers.SECRET, LEARNED]
+_KINDS = [*BASE_KINDS, SECRET, LEARNED]
 
 # Every pattern counts this many unseen instances against itself, so a rare one earns little trust.
 _DOUBT = 2
 
-# With this seed, XXH64 equals Spark's xxhash64.
-_SPARK_HASH_SEED = 42
-
-_MENTIONS = (
-    "mentions array<struct<kind: string, start: long, end: long, instance: long, "
-    "patterns: array<string>>>"
-)
 _SPANS = "array<struct<kind: string, start: long, end: long, confidence: double>>"
 
 
+class _Bounds(NamedTuple):
+    confidence: float
+    pattern_share: float
+    value_share: float
+
+
 def find_personal_data(
     docs: DataFrame,
     known_values: DataFrame | None = None,
     min_confidence: float = 0.8,
     min_pattern_share: float = 0.1,
+    min_value_share: float = 0.25,
 ) -> DataFrame:
     """Add ``personal_data``: the ``kind``, ``start``, ``end`` and ``confidence`` of each find.
 
     Offsets are code points, the end exclusive. Spans are ordered by start and then by kind: email,
     ip, card, phone, secret, learned. All but the last are found by format and have confidence 1. A
-    learned identifier is marked wherever it occurs, and never overlaps another span. A pattern
-    counts if an identifier comes with at least ``min_pattern_share`` of its words' uses.
-    ``known_values`` lists further seeds in a column ``value``, such as some account numbers. A null
-    or empty text has no spans. See ``documents`` for null ids, repeated rows and other columns.
+    learned value is marked wherever it occurs, except where it overlaps one of those. A pattern
+    counts if trusted values fill ``min_pattern_share`` of its uses, and a value if it has
+    ``min_value_share`` of its own uses in such patterns. ``known_values`` lists further seeds in a
+    column ``value``, such as some account numbers. Each step of learning reads the texts twice. A
+    null or empty text has no spans. See ``documents`` for null ids, repeated rows, other columns,
+    long texts and empty tables.
     """
-    scanned = per_document(docs.sparkSession, _mentions, _MENTIONS, text_bytes())
-    listed = keyed(docs, scanned.alias("scanned"))
-    mentions = settle(listed.select(*KEY, F.inline("scanned.mentions")))
-    by_format = mentions.where(F.col("kind") != LEARNED)
-    seeds = by_format.select("instance")
-    if known_values is not None:
-        seeds = seeds.union(known_values.select(F.xxhash64(F.col("value").cast("string"))))
-    edges = mentions.select(F.explode("patterns").alias("pattern"), "instance")
-    frequent = edges.groupBy("pattern").count().where(_could_convince("count", min_confidence))
-    telling = telling_patterns(docs, frequent, min_pattern_share)
-    telling_edges = skew_join(edges, telling, "pattern", "semi")
-    trusted = bootstrap_instances(telling_edges, seeds, min_confidence)
-    release(telling)
-
-    learned = skew_join(mentions.where(F.col("kind") == LEARNED), trusted, "instance")
+    by_format = format_mentions(docs)
+    known = by_format.limit(0) if known_values is None else settle(instances_of(known_values))
+    bounds = _Bounds(min_confidence, min_pattern_share, min_value_share)
+    learned = _learned_mentions(docs, by_format, known.select("instance", "head"), bounds)
     turn = F.array_position(F.lit(_KINDS), F.col("kind"))
     span = F.struct("kind", "start", "end", "confidence").alias("span")
     finds = (
@@ -83,18 +78,83 @@ def find_personal_data(
     return annotate(docs, finds, spans)
 
 
-def bootstrap_instances(edges: DataFrame, seeds: DataFrame, min_confidence: float) -> DataFrame:
+def _learned_mentions(
+    docs: DataFrame, by_format: DataFrame, known: DataFrame, bounds: _Bounds
+) -> DataFrame:
+    """The mentions of the trusted values of no known format, with their ``confidence``.
+
+    Each step lets the trusted values induce patterns, scans for the fillers of these and for all
+    uses of the values, and scores the graph anew. It ends when there is nothing new to look for.
+    """
+    seeds = by_format.select("instance").union(known.select("instance"))
+    trusted = seeds.distinct().withColumn("confidence", F.lit(1.0))
+    found, uses = by_format.limit(0), seeds.limit(0).selectExpr("0L AS pattern", "0L AS uses")
+    sought, num_sought = known.select(F.explode(F.array("instance", "head"))).dropna(), 0
+    while True:
+        learned = skew_join(found, trusted, "instance")
+        examples = by_format.union(learned.drop("confidence"))
+        telling, uses = _telling_patterns(docs, examples, uses, bounds)
+        values = learned.select(F.explode(F.array("instance", "head")))
+        num_before = num_sought
+        sought, num_sought = materialize_counted(sought.union(telling).union(values).distinct())
+        if num_sought == num_before:
+            return learned
+        release(found, trusted)
+        found = value_mentions(docs, sought)
+        edges = _in_patterns(by_format.union(found), telling)
+        ordinary = _ordinary_values(found, telling, bounds.value_share)
+        trusted = bootstrap_instances(edges, seeds, bounds.confidence, ordinary)
+
+
+def _telling_patterns(
+    docs: DataFrame, examples: DataFrame, uses: DataFrame, bounds: _Bounds
+) -> tuple[DataFrame, DataFrame]:
+    """The patterns that these mentions make telling, and ``uses`` with those not counted before."""
+    induced = settle(
+        examples.select(F.explode("patterns").alias("pattern"), "instance")
+        .groupBy("pattern")
+        .agg(F.count("*").alias("num_filled"), F.count_distinct("instance").alias("size"))
+        .where(_could_convince("size", bounds.confidence))
+    )
+    uncounted = induced.join(uses, "pattern", "anti")
+    if not uncounted.isEmpty():
+        uses = uses.union(count_uses(docs, uncounted))
+    is_telling = F.col("num_filled") >= bounds.pattern_share * F.col("uses")
+    return settle(induced.join(uses, "pattern").where(is_telling).select("pattern")), uses
+
+
+def _in_patterns(mentions: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Each mention once per ``pattern`` that it has among the given ones."""
+    listed = mentions.withColumn("pattern", F.explode("patterns"))
+    return skew_join(listed, patterns, "pattern", "semi")
+
+
+def _ordinary_values(found: DataFrame, telling: DataFrame, min_share: float) -> DataFrame:
+    """The instances that have less than that share of their mentions in telling patterns."""
+
+    def counted(mentions: DataFrame, name: str) -> DataFrame:
+        return mentions.groupBy("instance").agg(F.count_distinct(*KEY, "start").alias(name))
+
+    both = counted(found, "total").join(counted(_in_patterns(found, telling), "inside"), "instance")
+    return both.where(F.col("inside") < min_share * F.col("total")).select("instance")
+
+
+def bootstrap_instances(
+    edges: DataFrame, seeds: DataFrame, min_confidence: float, barred: DataFrame | None = None
+) -> DataFrame:
     """Each ``instance`` that the seeds lead to over ``(pattern, instance)``, with a ``confidence``.
 
     A pattern's confidence is that of its distinct instances on average, so copies of a document
     add nothing. An instance is accepted with the confidence of its best pattern once that reaches
     ``min_confidence``, which makes trust fade with the distance from the seeds. Passes go on until
-    one accepts nothing new.
+    one accepts nothing new. A ``barred`` instance counts against its patterns, and is trusted only
+    as a seed.
     """
-    edges = settle(edges.distinct())
+    edges = settle(edges.select("pattern", "instance").distinct())
     sizes = edges.groupBy("pattern").agg(F.count("*").alias("size"))
     large = sizes.where(_could_convince("size", min_confidence))
     graph = settle(skew_join(edges, large, "pattern"))
+    eligible = graph if barred is None else settle(skew_join(graph, barred, "instance", "anti"))
     trusted, count = materialize_counted(seeds.distinct().withColumn("confidence", F.lit(1.0)))
     count_before = 0
     while count > count_before:
@@ -105,7 +165,7 @@ def bootstrap_instances(edges: DataFrame, seeds: DataFrame, min_confidence: floa
             .where(F.col("offered") >= min_confidence)
         )
         grown = (
-            skew_join(graph, patterns, "pattern")
+            skew_join(eligible, patterns, "pattern")
             .unionByName(trusted, allowMissingColumns=True)
             .groupBy("instance")
             .agg(F.coalesce(F.max("confidence"), F.max("offered")).alias("confidence"))
@@ -113,7 +173,7 @@ def bootstrap_instances(edges: DataFrame, seeds: DataFrame, min_confidence: floa
         outdated, count_before = trusted, count
         trusted, count = materialize_counted(grown)
         release(outdated)
-    release(edges, graph)
+    release(edges, graph, eligible)
     return trusted
 
 

@@ -2,14 +2,14 @@
 
 import pytest
 
-from ritornel.llm.identifiers import may_hold_identifier, secret_spans
+from ritornel.llm.identifiers import format_spans, secret_spans
 
 
 @pytest.mark.parametrize("key", ["AKIA" + "X" * 16, "AIza" + "x" * 35, "ghp_" + "x1" * 18])
 @pytest.mark.parametrize("form", ["left {} behind", 'key = "{}"'])
 def test_a_key_is_found_once_with_or_without_a_name(key, form):
     text = form.format(key)
-    assert may_hold_identifier(text)
+    assert format_spans(text) == secret_spans(text)
     assert [text[span.start : span.end] for span in secret_spans(text)] == [key]
 
 

@@ -4,17 +4,20 @@ Every address, number and credential here is made up for the test.
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from functools import partial
 from hashlib import sha256
 from itertools import pairwise
+from random import Random
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ritornel.llm import queries
-from ritornel.llm.contexts import telling_patterns
-from ritornel.llm.identifiers import BASE_KINDS, base_spans, candidate_spans, secret_spans
+from ritornel.llm import personal_data, queries
+from ritornel.llm.contexts import SLOT_AFTER, SLOT_BEFORE, Tokens, count_uses
+from ritornel.llm.identifiers import BASE_KINDS, base_spans, secret_spans, value_from, value_up_to
+from ritornel.llm.mentions import value_mentions
 from ritornel.llm.personal_data import bootstrap_instances, find_personal_data, redact
 from tests.comparison import rows_of
 from tests.llm.corpus import by_id, documents, overlapping_texts, stored_texts
@@ -50,18 +53,48 @@ def learned_values(spark, texts: list[str], **options) -> set[str]:
     return {text[span.start : span.end] for text, span in spans if span.kind == "learned"}
 
 
+def context_of(words: str) -> int:
+    tokens = Tokens(words)
+    return int([*tokens.singles, *tokens.pairs][-1])
+
+
+def uses_of(spark, texts, patterns: dict[str, int], sieve_bits: int = 26) -> dict[str, int]:
+    listed = spark.createDataFrame(zip(patterns.values()), "pattern long")
+    uses = dict(rows_of(count_uses(documents(spark, enumerate(texts)), listed, sieve_bits)))
+    return {words: uses[pattern] for words, pattern in patterns.items()}
+
+
+def plain_bootstrap(edges: set, seeds: set, barred: set, min_confidence: float) -> dict:
+    members, trusted = defaultdict(set), dict.fromkeys(seeds, 1.0)
+    for pattern, instance in edges:
+        members[pattern].add(instance)
+    while True:
+        offers = defaultdict(float)
+        for instances in members.values():
+            score = round(sum(trusted.get(one, 0) for one in instances) / (len(instances) + 2), 9)
+            for one in instances - barred - set(trusted) if score >= min_confidence else ():
+                offers[one] = max(offers[one], score)
+        if not offers:
+            return trusted
+        trusted |= offers
+
+
 @settings(max_examples=1500, deadline=None)
 @given(st.lists(st.sampled_from(FRAGMENTS), min_size=4).map("".join))
 def test_the_linear_scans_equal_the_plain_patterns(text):
     assert base_spans(text) == plain_spans(text)
 
 
-@pytest.mark.parametrize("filler", ["a", "7", "1.", "@a.", "+1 ", "a_"])
+@pytest.mark.parametrize("filler", ["a", "7", "1.", "@a.", "+1 ", "a_", "1 ", "La ", "A-"])
 def test_an_endless_token_takes_no_quadratic_time(filler):
     text = filler * 200_000 + "é ann@example.org"
     spans = base_spans(text)
     assert spans[-1] == ("email", len(text) - 15, len(text))
-    assert all(span.end < len(text) - 15 for span in candidate_spans(text, spans, "learned"))
+    tokens = Tokens(text)
+    forwards = (value_from(text, start) for start in tokens.starts)
+    backwards = (value_up_to(text, end, tokens.starts[:n]) for n, end in enumerate(tokens.ends, 1))
+    for *others, last in (filter(None, forwards), filter(None, backwards)):
+        assert last[1:] == spans[-1][1:] and all(span.end < last.start for span in others)
 
 
 def test_the_query_on_the_sample(spark, sample_dir):
@@ -116,25 +149,55 @@ def test_a_common_word_vouches_for_nothing_however_many_seeds_follow_it(spark):
     assert learned_values(spark, [*texts, "the cat saw the dog. " * 250]) == set()
 
 
-@pytest.mark.parametrize("bitmap_bits", [6, 20])
-def test_a_patterns_uses_are_counted_exactly_with_any_bitmap(spark, small_batches, bitmap_bits):
-    docs = documents(spark, enumerate(["Tél: so at once, at last"] * 50 + [None, ""]))
-    counts = {"tél : <id>": 25, "<id> at once": 24, "at <id>": 49, "so at <id>": 50}
-    patterns = spark.createDataFrame(counts.items(), "pattern string, count long")
-    telling = telling_patterns(docs, patterns, 0.5, bitmap_bits)
-    assert rows_of(telling) == [("so at <id>",), ("tél : <id>",)]
+def test_the_scores_equal_those_of_a_plain_loop(spark):
+    random = Random(1)
+    edges = {(n, 4 * n + random.randrange(40)) for n in range(60) for _ in range(25)}
+    seeds, barred = set(range(40)), {3, *range(45, 300, 11)}
+    tables = [spark.createDataFrame(zip(ids), "instance long") for ids in (seeds, barred)]
+    graph = spark.createDataFrame([*edges, *edges], "pattern long, instance long")
+    expected = plain_bootstrap(edges, seeds, barred, 0.25)
+    trusted = bootstrap_instances(graph, tables[0], 0.25, tables[1])
+    assert dict(rows_of(trusted)) == pytest.approx(expected)
+    assert len(set(expected.values())) > 6 and len(expected) < 150
+
+
+@pytest.mark.parametrize("sieve_bits", [6, 26])
+def test_a_trusted_context_reveals_any_value_but_no_ordinary_word(spark, monkeypatch, sieve_bits):
+    scan = partial(value_mentions, sieve_bits=sieve_bits)
+    monkeypatch.setattr(personal_data, "value_mentions", scan)
+    values = {"7", "48213", "annabelwhitford", "Annabel Whitford", "Zoé O'Neil-Ray", "@jdoe_1987"}
+    fillers = [*(f"user{number}@example.org" for number in range(60)), *values, "us"]
+    texts = [f"Please contact {filler} today or never." for filler in fillers]
+    texts += ["Mira Quill today or never", "It is up to us.", "Both of us", "us and us", "us", "17"]
+    assert learned_values(spark, texts) == {*values, "Mira Quill"}
+
+
+def test_a_pattern_has_whole_tokens_however_long_and_far_they_are():
+    word = "Donaudampfschifffahrtsgesellschaftskapitänsrufnummer" * 3
+    text = f'my {word}{" " * 99}"12" or 345678 else'
+    start = text.index("12")
+    assert Tokens(text).patterns(start, start + 2) == [
+        context_of(word.upper()) + SLOT_AFTER,
+        context_of(f"My {word}") + SLOT_AFTER,
+        context_of("or 9") + SLOT_BEFORE,
+    ]
+    assert context_of(word) != context_of(f"x{word[1:]}") and not Tokens("1: 2, 3").patterns(3, 4)
+
+
+@pytest.mark.parametrize("sieve_bits", [6, 20])
+def test_a_patterns_uses_are_counted_exactly_with_any_sieve(spark, small_batches, sieve_bits):
+    texts = ["Tél: so at once, at last"] * 50 + [None, ""]
+    expected = {"tél :": 50, "at once": 50, "at": 100, "so at": 50, "at so": 0}
+    patterns = {words: context_of(words) + SLOT_BEFORE for words in expected}
+    assert uses_of(spark, texts, patterns, sieve_bits) == expected
 
 
 def test_uses_equal_a_plain_count_of_tokens_and_their_pairs(spark):
-    texts, uses = overlapping_texts(), Counter()
-    for text in filter(None, texts.values()):
+    texts, uses = list(overlapping_texts().values()), Counter()
+    for text in filter(None, texts):
         tokens = re.findall(r"\w+|[^\w\s]", re.sub(r"\d+", "0", text.lower()))
         uses.update([*tokens, *map(" ".join, pairwise(tokens))])
-    enough = [(f"{words} <id>", count) for words, count in uses.items()]
-    too_few = [(f"<id> {words}", count - 1) for words, count in uses.items()]
-    patterns = spark.createDataFrame(enough + too_few, "pattern string, count long")
-    telling = telling_patterns(documents(spark, texts.items()), patterns, 1)
-    assert {row.pattern for row in telling.collect()} == set(dict(enough))
+    assert uses_of(spark, texts, {words: context_of(words) for words in uses}) == uses
 
 
 def test_a_secret_needs_a_credentials_name_and_a_random_looking_value():
