@@ -142,7 +142,7 @@ def encode_documents(docs: DataFrame, tokenizer: Tokenizer, decode: bool = False
     """Add the ``token_ids`` of each whole text, and ``n_tokens``. A null or empty text has none.
 
     With ``decode``, also add the bytes ``decoded`` from these ids, in the same pass. Every row
-    stands for itself, and other columns pass through unless a result has their name.
+    stands for itself. See ``documents`` for other columns, long texts and empty tables.
     """
 
     def encode(own: Tokenizer, texts: pa.Array) -> list[pa.Array]:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from ritornel.llm.byte_bpe import decode_documents, encode_documents, load_tokenizer
 from ritornel.llm.language import fit_language_filter, identify_languages
 from ritornel.llm.licenses import find_license_notices
-from ritornel.llm.line_dedup import remove_repeated_lines
+from ritornel.llm.line_dedup import MIN_REWORDED_WORDS, remove_repeated_lines
 from ritornel.llm.mixing import mix_sources, source_rates
 from ritornel.llm.neighbours import build_index, search_index
 from ritornel.llm.periodic_runs import collapse_periodic_runs
@@ -22,7 +22,7 @@ from ritornel.session import build_session
 
 
 def _lines(docs: DataFrame, given: Namespace) -> DataFrame:
-    return remove_repeated_lines(docs, given.max_edits)
+    return remove_repeated_lines(docs, given.max_edits, given.min_length, given.min_words or None)
 
 
 def _languages(docs: DataFrame, given: Namespace) -> DataFrame:
@@ -80,6 +80,9 @@ def build_parser() -> ArgumentParser:
 
     option = command("lines", "remove lines that repeat up to a few edits", _lines)
     option("--max-edits", type=int, default=1, help="the characters by which a repeat may differ")
+    option("--min-length", type=int, default=1, help="shorter lines match only their exact copies")
+    reworded = "lines of this many words may also differ by a word; 0 for none"
+    option("--min-words", type=int, default=MIN_REWORDED_WORDS, help=reworded)
     option = command("languages", "predict each text's language", _languages)
     option("--labelled", help="learn from this table's text and lang instead of the input's")
     option = command("mix", "repeat and shuffle documents to weigh their sources", _mix)

@@ -57,8 +57,8 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     ``rates`` has one ``rate`` per ``source``, as from ``source_rates``; a source that it lacks is
     left out. Adds ``copy_index``, from 0, and ``shuffle_key``, by which the rows are sorted. Both
     depend only on the seed, id, text and rate. A null id or text draws like any other, and each of
-    several equal rows gets the same copies. Other columns pass through unless a result has their
-    name.
+    several equal rows gets the same copies. See ``documents`` for other columns, long texts and
+    empty tables.
     """
     source, law, draw, copies, block = spare_names(docs, "source", "law", "draw", "copies", "block")
     laws, observed = materialize_observed(_poisson_laws(rates), top_rate=F.max("rate"))

@@ -18,3 +18,18 @@ def test_commands_chain_through_parquet(spark, tmp_path, monkeypatch):
         main([name, table, table := str(tmp_path / name), *options])
     mixed = rows_of(spark.read.parquet(table), "doc_id", "lang_pred", "text")
     assert set(mixed) == {(1, "kl", f"{text} [redacted]")} and len(mixed) > 5
+
+
+def test_lines_loops_licenses_and_spellings(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ritornel.llm.cli.build_session", lambda name: spark)
+    # The notice and the typo are made up for the test.
+    line = "take the high road {} the low road home"
+    rows = [(1, line.format("or")), (2, f"{line.format('as')}\n{'la ' * 9}MIT Licence")]
+    rows += [(3, "fiddler " * 25 + "fidler " * 5)]
+    table = f"{write_documents(tmp_path, rows)}/documents.parquet"
+    main(["spellings", table, words := str(tmp_path / "words")])
+    assert rows_of(spark.read.parquet(words).dropna(), "word", "form") == [("fidler", "fiddler")]
+    for name in ("lines", "loops", "licenses"):
+        main([name, table, table := str(tmp_path / name)])
+    second = spark.read.parquet(table).where("doc_id = 2")
+    assert rows_of(second, "text", "licenses") == [("la MIT Licence", ["mit"])]

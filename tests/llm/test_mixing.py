@@ -86,3 +86,11 @@ def test_the_shuffle_fills_its_partitions_evenly_and_samples_nothing(spark, docs
     assert "rangepartitioning" not in capsys.readouterr().out
     sizes = Counter(row[0] for row in mixed.select(F.spark_partition_id()).collect())
     assert list(sizes.values()) == pytest.approx([14_000 / 8] * 8, rel=0.1)
+
+
+def test_a_very_long_text_weighs_all_of_its_bytes_and_is_copied_whole(spark):
+    text = "lé " * 1_000_000
+    docs = documents(spark, [(1, text, None, "long"), (2, "x", None, "short")])
+    assert rows_of(source_rates(docs), "source", "size") == [("long", 4_000_000), ("short", 1)]
+    copies = mix_sources(docs, rates_of(spark, long=6.0)).collect()
+    assert len(copies) > 1 and all(row.text == text for row in copies)

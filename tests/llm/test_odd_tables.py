@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ritornel.llm.byte_bpe import Tokenizer, encode_documents
 from ritornel.llm.language import fit_language_filter, identify_languages
 from ritornel.llm.licenses import find_license_notices
-from ritornel.llm.line_dedup import remove_repeated_lines
+from ritornel.llm.line_dedup import MIN_REWORDED_WORDS, remove_repeated_lines
 from ritornel.llm.mixing import mix_sources, source_rates
 from ritornel.llm.periodic_runs import collapse_periodic_runs
 from ritornel.llm.personal_data import find_personal_data
@@ -26,7 +26,7 @@ OPERATORS = {
     "quality": judge_documents,
     "simhash_groups": group_near_copies,
     "simhash_survivors": drop_near_copies,
-    "lines": remove_repeated_lines,
+    "lines": lambda docs: remove_repeated_lines(docs, min_reworded_words=MIN_REWORDED_WORDS),
     "tokens": lambda docs: encode_documents(docs, Tokenizer({b"%c" % b: b for b in range(256)})),
     "substrings": remove_repeated_words,
     "personal_data": find_personal_data,

@@ -6,9 +6,10 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ritornel.llm.quality import SIGNALS, fit_beta_prior, judge_documents, measure_documents
-from tests.comparison import rows_of
+from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpus import documents, overlapping_texts, prose
 
 
@@ -105,3 +106,25 @@ def test_one_document_on_two_hosts_gets_the_verdict_of_each(spark, spread_out):
     judged = judge_documents(documents(spark, rows)).where("doc_id = 0").collect()
     assert len(judged) == 3
     assert {row.host: row.kept for row in judged} == {"good": True, "bad": False, None: True}
+
+
+def test_shrunk_rates_and_verdicts_equal_a_plain_computation(spark):
+    random, hosts = Random(3), {}
+    for number in range(120):
+        rate, size = random.betavariate(1, 2), random.randint(1, 30)
+        num_bad = sum(random.random() < rate for _ in range(size))
+        hosts[f"host{number}"] = size - num_bad, num_bad
+    good, bad = np.array(list(hosts.values())).T
+    sizes, mean = good + bad, bad.sum() / (good + bad).sum()
+    scatter = np.sum(sizes * (bad / sizes - mean) ** 2) / (mean * (1 - mean))
+    freedom = 1 - sizes / sizes.sum()
+    strength = np.sum((sizes - 1) * freedom) / (scatter - freedom.sum()) - 1
+    alpha, beta = bad + mean * strength, good + (1 - mean) * strength
+    rates = alpha / (alpha + beta)
+    deviations = np.sqrt(alpha * beta / ((alpha + beta) ** 2 * (alpha + beta + 1)))
+    is_rejected = (rates > 0.5) & (rates > mean + 2 * deviations)
+    assert 0 < good[is_rejected].sum() < good[rates > 0.5].sum()
+
+    judged = judge_documents(hosted(spark, hosts)).groupBy("host", "host_failure_rate")
+    expected = zip(hosts, rates.tolist(), np.where(is_rejected, 0, good).tolist())
+    assert_same_rows(judged.agg(F.count_if("kept")), list(expected))
