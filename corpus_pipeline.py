@@ -1,14 +1,15 @@
 """From raw documents to shuffled token ids for training, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before has kept. All but
-the last return the columns that they were given.
+the last return the columns that they were given, whatever these are called. All read every text
+whole, however long it is.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ritornel.llm.byte_bpe import encode_documents
-from ritornel.llm.documents import text_bytes, with_own_columns
+from ritornel.llm.documents import add_fields, spare_names, text_bytes, with_own_columns
 from ritornel.llm.language import fit_language_filter, identify_languages
 from ritornel.llm.line_dedup import MIN_REWORDED_WORDS, remove_repeated_lines
 from ritornel.llm.mixing import mix_sources, source_rates
@@ -24,9 +25,13 @@ MIN_LANGUAGE_SCORE = 0.4
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and set ``lang`` to each text's own.
 
-    A text goes if it is null, has no letter, or fits no learned language. Without labels, all do.
+    A text goes if it is null, has no letter, or fits no learned language. Without a labelled text
+    nothing can be judged, so such a table passes as it is, as does an empty one. Repeated rows stay
+    or go together.
     """
     model = fit_language_filter(docs)
+    if not model.languages:
+        return docs
 
     def identify(rows: DataFrame) -> DataFrame:
         return identify_languages(rows, model).where(F.col("score") >= MIN_LANGUAGE_SCORE)
@@ -38,6 +43,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Remove lines that repeat an earlier one up to a character or a word; recount ``n_chars``.
 
     A document goes if this leaves it blank. One that was null or blank before stays as it is.
+    Repeated rows are one document and are shortened alike. An empty table gives no rows.
     """
 
     def shorten(rows: DataFrame) -> DataFrame:
@@ -48,14 +54,19 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies. Texts without words are one group."""
+    """Keep the smallest id of each group of near copies, judged on the texts as they now are.
+
+    Null texts and those without words are one group. Of repeated rows one stays, and an empty table
+    gives no rows.
+    """
     return drop_near_copies(docs, shingle_words=3, max_distance=3)
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and shuffle documents so that a source weighs the square root of its bytes.
 
-    Copies keep their ``doc_id``. The documents without a source count as one source.
+    Copies keep their ``doc_id``. The documents without a source count as one source. Each of
+    several repeated rows gets the same copies, and an empty table gives no rows.
     """
     rates = source_rates(docs)
     return with_own_columns(docs, lambda rows: mix_sources(rows, rates))
@@ -64,11 +75,16 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by ``token_ids`` and ``n_tokens``. A null text has no tokens.
 
-    The ids are decoded again, and ``is_lossless`` tells whether that gave back the very text.
+    The ids are decoded again, and ``is_lossless`` tells whether that gave back the very text. These
+    three replace columns of their names; all others but ``text`` stay. Each of several repeated
+    rows gets the same tokens, and an empty table gives no rows.
     """
-    encoded = encode_documents(docs, multilingual_tokenizer(spark), decode=True)
-    checked = encoded.withColumn("is_lossless", F.col("decoded") == text_bytes())
-    return checked.drop("text", "decoded")
+    (row,) = spare_names(docs, "row")
+    packed = docs.select("text", F.struct("*").dropFields("text").alias(row))
+    encoded = encode_documents(packed, multilingual_tokenizer(spark), decode=True)
+    is_lossless = (F.col("decoded") == text_bytes()).alias("is_lossless")
+    tokens = F.struct("token_ids", "n_tokens", is_lossless).alias(row)
+    return add_fields(encoded.select(f"{row}.*", tokens), F.col(row)).drop(row)
 
 
 STAGES = [
