@@ -27,7 +27,7 @@ def data_dir(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="module")
 def outputs(spark, data_dir) -> dict:
-    clashing = ["score", "lang_pred", "removed_lines", "fingerprint", "copy_index", "_1"]
+    clashing = ["score", "lang_pred", "removed_lines", "fingerprint", "copy_index", "_1", "decoded"]
     docs = read_documents(spark, data_dir).withColumns(dict.fromkeys(clashing, F.lit("own")))
     outputs = {"input": docs}
     for name, stage in corpus_pipeline.STAGES:
@@ -62,9 +62,19 @@ def test_the_run_gives_the_tokens_of_the_mixed_documents(spark, data_dir, output
     assert len(set(mixed)) < len(mixed) and all(row.is_lossless for row in tokens)
 
 
-@pytest.mark.parametrize("rows", [[], [(), (1, "without a label")]], ids=["empty", "unlabelled"])
-def test_with_nothing_to_learn_from_nothing_is_left(spark, tmp_path, rows):
-    assert corpus_pipeline.run(spark, write_documents(tmp_path, rows)).collect() == []
+def test_the_last_stage_keeps_all_other_columns(outputs):
+    others = outputs["input"].drop("text").columns
+    assert outputs["byte_bpe"].columns == [*others, "token_ids", "n_tokens", "is_lossless"]
+    assert {row.decoded for row in outputs["byte_bpe"].collect()} == {"own"}
+
+
+def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
+    assert corpus_pipeline.run(spark, write_documents(tmp_path, [])).collect() == []
+
+
+def test_with_nothing_to_learn_from_no_language_is_rejected(spark):
+    docs = documents(spark, [(), (1, "without a label"), (2, "123", "digits")])
+    assert corpus_pipeline.keep_known_languages(spark, docs, "").collect() == docs.collect()
 
 
 def test_texts_that_were_blank_before_pass_the_line_stage(spark):
