@@ -11,6 +11,10 @@ deleted, then ever smaller blocks of that half, then a character. Lines that sha
 share the coarser ones around it, so only the gaps where different lines met need to be refined.
 ``edit_variants`` does the same with several gaps, for lines that are further apart, and
 ``word_variants`` deletes whole words.
+
+One scan hashes every line whole and in the few ``line_pieces`` that serve both kinds of variant.
+Exact copies are settled by these hashes, and only the *suspects*, the distinct lines that share a
+piece, are fetched as text.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,17 +22,16 @@ from pyspark.sql import functions as F
 
 from ritornel.llm.documents import KEY, annotate, keyed
 from ritornel.llm.edit_variants import copies_within
+from ritornel.llm.line_pieces import WHITE_SPACE, has_unusual_space, with_piece_keys
 from ritornel.llm.steps import look_up, settle
-from ritornel.llm.word_variants import reworded_copies, suspect_places
+from ritornel.llm.word_variants import reworded_copies
 from ritornel.operators.frames import union_all
 from ritornel.operators.joins import skew_join
 from ritornel.sources.scratch import release
 
-# From this many words on, two lines that differ in one word are near copies rather than two phrases.
+# From this many words on, two lines that differ in a word are near copies rather than two phrases.
 MIN_REWORDED_WORDS = 8
 
-_WHITE_SPACE = " \t\v\f\r"
-
 # A gap is cut into at most this many blocks at a time, until it is narrow enough for characters.
 _BLOCKS_PER_GAP, _NARROW_GAP = 32, 256
 
@@ -55,40 +58,66 @@ def remove_repeated_lines(
     """
     if max_edits < 0:
         raise ValueError("max_edits must not be negative.")
-    split = keyed(docs, F.split("text", "\n").alias("lines"))
-    may_differ = F.lit(max_edits > 0) & (F.col("size") >= min_edited_length)
-    texts = (
-        split.select(*KEY, F.posexplode("lines").alias("number", "line"))
-        .select(_place(), _trimmed(F.col("line")))
-        .withColumn("size", F.length("line"))
-        .where(F.octet_length("line") > 0)
-    )
-    # Words come first, so that their tables are gone before those of the characters are written.
-    reworded = []
+    texts = _lines(docs)
+    exact_copies, firsts = _collapsed(with_piece_keys(texts, F.col("unusual"), min_reworded_words))
+    suspects = _suspects(docs, firsts)
+    copies = [exact_copies]
+    may_differ = F.length("line") >= min_edited_length
     if min_reworded_words is not None:
-        reworded.append(_reworded_copies(split, texts, min_reworded_words))
-    lines = settle(
-        texts.select(
-            "place",
-            *(F.xxhash64(F.lit(seed), "line").alias(name) for seed, name in enumerate(_CONTENT)),
-            F.when(may_differ, F.array(*(half["key"] for half in _halves()))).alias("keys"),
-        )
+        worded = suspects.select("place", F.split("line", f"[{WHITE_SPACE}]+").alias("words"))
+        copies.append(reworded_copies(worded.where(F.size("words") >= min_reworded_words)))
+    if max_edits:
+        copies.append(_edited_copies(suspects.where(may_differ)))
+    if max_edits > 1:
+        distinct = texts.where(may_differ).groupBy("line").agg(F.min("place").alias("place"))
+        copies.append(copies_within(distinct.select("place", "line"), max_edits))
+    removed = settle(_by_document(union_all(copies)))
+    release(suspects, *copies)
+    return annotate(docs, removed, _without_lines)
+
+
+def _lines(docs: DataFrame) -> DataFrame:
+    """Each trimmed ``line`` that is not blank, and whether its text has ``unusual`` white space."""
+    unusual = has_unusual_space(F.col("text")).alias("unusual")
+    # Trimming given characters takes time in the length of a line; trimming spaces does not.
+    trimmed = F.when(F.col("unusual"), _trimmed(F.col("line"))).otherwise(F.trim("line"))
+    return (
+        keyed(docs, unusual, "text")
+        .select(*KEY, "unusual", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+        .select(_place(), "unusual", trimmed.alias("line"))
+        .where(F.octet_length("line") > 0)
     )
+
+
+def _collapsed(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The places of the exact copies, and each distinct line's ``first`` place and ``keys``."""
+    content = (F.xxhash64(F.lit(seed), "line").alias(name) for seed, name in enumerate(_CONTENT))
+    lines = settle(texts.select("place", *content, "keys"))
     firsts = settle(
         lines.groupBy(*_CONTENT).agg(
             F.min("place").alias("first"), F.count("*").alias("uses"), F.first("keys").alias("keys")
         )
     )
     repeated = firsts.where("uses > 1").select(*_CONTENT, "first")
-    copies = skew_join(lines, repeated, _CONTENT).where("place > first").select("place")
-    if max_edits:
-        copies = copies.union(_edited_copies(split, firsts.selectExpr("first AS place", "keys")))
-    if max_edits > 1:
-        distinct = texts.where(may_differ).groupBy("line").agg(F.min("place").alias("place"))
-        copies = copies.union(copies_within(distinct.select("place", "line"), max_edits))
-    removed = settle(_by_document(union_all([copies, *reworded])))
-    release(lines, firsts, *reworded)
-    return annotate(docs, removed, _without_lines)
+    copies = settle(skew_join(lines, repeated, _CONTENT).where("place > first").select("place"))
+    release(lines)
+    return copies, firsts
+
+
+def _suspects(docs: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The ``place`` and ``line`` of the distinct lines that share a key. Uses ``firsts`` up."""
+    pieces = firsts.selectExpr("first AS place", "explode(keys) AS key").dropna()
+    shared = pieces.groupBy("key").count().where("count > 1").select("key")
+    wanted = settle(_by_document(look_up(pieces, shared, "key", "semi")))
+    release(firsts)
+    return settle(
+        keyed(docs, "text")
+        .join(wanted, KEY)
+        .select(*KEY, F.split("text", "\n").alias("lines"), "numbers")
+        .select(*KEY, "lines", F.explode("numbers").alias("number"))
+        .select(_place(), _trimmed(F.col("lines")[F.col("number")]))
+        .distinct()
+    )
 
 
 def _by_document(places: DataFrame) -> DataFrame:
@@ -96,40 +125,10 @@ def _by_document(places: DataFrame) -> DataFrame:
     return places.select("place.*").groupBy(*KEY).agg(numbers)
 
 
-def _reworded_copies(split: DataFrame, texts: DataFrame, min_words: int) -> DataFrame:
-    """The places of the distinct lines that are a word from an earlier one."""
-    words = F.split("line", f"[{_WHITE_SPACE}]+").alias("words")
-    places = suspect_places(texts.select("place", words), min_words)
-    suspects = (
-        split.join(_by_document(places), KEY)
-        .select(*KEY, "lines", F.explode("numbers").alias("number"))
-        .select(_place(), _trimmed(F.col("lines")[F.col("number")]))
-        .groupBy("line")
-        .agg(F.min("place").alias("place"))
-    )
-    copies = reworded_copies(suspects.select("place", words))
-    release(places)
-    return copies
-
-
-def _edited_copies(split: DataFrame, distinct_lines: DataFrame) -> DataFrame:
+def _edited_copies(lines: DataFrame) -> DataFrame:
     """The places of the distinct lines that are one edit from an earlier one."""
-    halves = distinct_lines.select("place", F.posexplode("keys").alias("half", "key"))
-    met = _met(halves.withColumn("lacks", F.expr("half div 2")))
-    wanted = (
-        met.select("place.*", "half")
-        .groupBy(*KEY)
-        .agg(F.collect_list(F.struct("number", "half")).alias("wanted"))
-    )
-    suspects = settle(
-        split.join(wanted, KEY)
-        .select(*KEY, "lines", F.inline("wanted"))
-        .select(_place(), "half", _trimmed(F.col("lines")[F.col("number")]))
-        .distinct()
-    )
-    own_half = F.array(*_halves())[F.col("half")]
-    gaps = suspects.withColumn("size", F.length("line")).select("place", own_half.alias("variant"))
-    characters = _refine(_narrowed(gaps.select("place", "variant.*")), "1")
+    halves = lines.withColumn("size", F.length("line")).select("place", F.inline(_halves()))
+    characters = _refine(_narrowed(_met(halves)), "1")
     earliest = characters.groupBy("key").agg(F.min("place").alias("earliest"))
     pairs = (
         look_up(characters, earliest, "key")
@@ -137,7 +136,7 @@ def _edited_copies(split: DataFrame, distinct_lines: DataFrame) -> DataFrame:
         .groupBy("place", "earliest")
         .agg(F.min(F.struct("head", "tail")).alias("gap"))
     )
-    return _verified(pairs, suspects.select("place", "line").distinct())
+    return _verified(pairs, lines)
 
 
 def _variant(parent: dict[str, Column], start: Column, stop: Column) -> Column:
@@ -160,7 +159,7 @@ def _variant(parent: dict[str, Column], start: Column, stop: Column) -> Column:
     )
 
 
-def _halves() -> list[Column]:
+def _halves() -> Column:
     """A line's four coarsest variants: without either half, as the longer and the shorter line."""
     variants = []
     for lacks in (0, 1):
@@ -170,7 +169,7 @@ def _halves() -> list[Column]:
         )
         middle = F.shiftright(width, 1)
         variants += [_variant(whole, zero, middle), _variant(whole, middle, width)]
-    return variants
+    return F.array(*variants)
 
 
 def _refine(variants: DataFrame, step: str) -> DataFrame:
@@ -223,7 +222,7 @@ def _place() -> Column:
 
 
 def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(_WHITE_SPACE)).alias("line")
+    return F.btrim(line, F.lit(WHITE_SPACE)).alias("line")
 
 
 def _without_lines(found: Column) -> Column:

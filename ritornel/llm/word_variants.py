@@ -4,8 +4,7 @@ A line's *variants* are its words, all of them or all but one. Lines that share
 copies: a word was added, dropped, replaced or moved, or each has one that the other lacks. Each
 line is verified only against the earliest that has the variant.
 
-A line has a variant per word, so these are emitted only for suspects. The two deleted words leave
-at least a third of a shared variant untouched in both lines, so the lines must meet there first.
+A line has a variant per word, so only the lines that share one of their ``line_pieces`` get here.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,15 +15,6 @@ from ritornel.operators.joins import skew_join
 from ritornel.sources.scratch import release
 
 
-def suspect_places(lines: DataFrame, min_words: int) -> DataFrame:
-    """The ``place`` of each line of enough ``words`` that may share a variant with another."""
-    keys = F.when(F.size("words") >= min_words, _thirds())
-    hashed = settle(lines.select("place", keys.alias("keys")))
-    met = _shared(hashed.select("place", F.explode("keys").alias("key")))
-    release(hashed)
-    return met
-
-
 def reworded_copies(lines: DataFrame) -> DataFrame:
     """The ``place`` of each line whose ``words`` share a variant with those of an earlier one."""
     lines = settle(lines)
@@ -45,23 +35,6 @@ def reworded_copies(lines: DataFrame) -> DataFrame:
     return copies
 
 
-def _thirds() -> Column:
-    """Keys for the first, last and middle third of a line's variants, where no word is deleted.
-
-    The middle is needed only if one line loses a word of its first third and one of its last.
-    """
-    size, keys = F.size("words"), []
-    for deleted in (0, 1):
-        length = size - deleted
-        third = F.floor(length / 3).cast("int")
-        starts = [("first", F.lit(1)), ("last", size - third + 1)]
-        if deleted:
-            starts += [("middle", third + 1), ("middle", third + 2)]
-        for part, start in starts:
-            keys.append(F.xxhash64(F.lit(part), length, F.slice("words", start, third)))
-    return F.array_distinct(F.array(*keys))
-
-
 def _variants(lines: DataFrame) -> DataFrame:
     """The ``key`` of each line without its word number ``gap``, or whole if that is past its end.
 
