@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from ritornel.plans.backfill import answers, composers
 from ritornel.plans.backfill import jobs as backfill
 from ritornel.plans.bootstrap.jobs import create_catalog
-from ritornel.plans.compaction.jobs import FILE_BYTES, compact_store
+from ritornel.plans.compaction.jobs import (
+    FILE_BYTES,
+    compact_crowded,
+    compact_store,
+    plan_compaction,
+)
 from ritornel.plans.dedupe.approved import REJECTED_PAIRS, merge_approved
 from ritornel.plans.dedupe.jobs import MERGE_REPORT, dedupe
 from ritornel.plans.dedupe.stages import STAGES, dedupe_catalog
@@ -24,12 +29,11 @@ from ritornel.plans.routines.jobs import nightly_refresh, rebuild_catalog
 from ritornel.plans.routines.maintenance import maintain_catalog
 from ritornel.plans.routines.refresh import refresh_catalog
 from ritornel.plans.snapshot.jobs import take_snapshot, upsert_daily_readings
-from ritornel.schemas import CRAWL_RESPONSE, POPULARITY_MEASURE
+from ritornel.schemas import POPULARITY_MEASURE
 from ritornel.services import SERVICE_NAMES
 from ritornel.sources.catalog_store import attach_folder, open_catalog
-from ritornel.sources.crawl import read_crawl, read_crawl_lines
+from ritornel.sources.crawl import read_crawl, read_crawl_lines, stream_crawl
 from ritornel.sources.payloads import PAYLOADS
-from ritornel.sources.searches import SEARCHES
 from ritornel.sources.store import Store, Version
 from ritornel.sources.tables import stream_table
 from ritornel.streaming import current, daily_stats, rankings, registry, retries, snapshot
@@ -37,12 +41,11 @@ from ritornel.streaming.state import fold_running_tables
 
 SERVICE_IDS = {name: source_id for source_id, name in SERVICE_NAMES.items()}
 
-_stream_crawl = partial(stream_table, table=CRAWL_RESPONSE)
 _stream_readings = partial(stream_table, table=POPULARITY_MEASURE)
 
 # Each stream, the reader of the files that it follows, and whether it looks rows up in the catalog.
 STREAMS = {
-    "registry": (registry.stream_track_registry, _stream_crawl, False),
+    "registry": (registry.stream_track_registry, stream_crawl, False),
     "retries": (retries.stream_fetch_retries, PAYLOADS.stream, False),
     "current": (current.stream_current_popularity, _stream_readings, False),
     "daily-stats": (daily_stats.stream_daily_stats, _stream_readings, False),
@@ -142,7 +145,7 @@ def run_merge_approved(
 
 def run_backfill(spark: SparkSession, catalog: str, landing: str, preview: bool = False) -> None:
     """Fill in missing composers from the landed searches."""
-    searches = SEARCHES.read(spark, landing)
+    searches = answers.read_searches(spark, landing)
     if preview:
         consensus = composers.composer_consensus(open_catalog(spark, catalog), searches)
         composers.backfill_metrics(consensus).show()
@@ -153,19 +156,21 @@ def run_backfill(spark: SparkSession, catalog: str, landing: str, preview: bool
 
 def run_maintain(spark: SparkSession, catalog: str, landing: str) -> None:
     """Merge, fill in composers and merge again; resumes after a stop."""
-    searches = SEARCHES.read(spark, landing)
+    searches = answers.read_searches(spark, landing)
     version = maintain_catalog(Store.existing(spark, catalog), searches)
     _announce(version, MERGE_REPORT, backfill.BACKFILL_METRICS)
 
 
 def run_snapshot(spark: SparkSession, catalog: str, landing: str) -> None:
     """Append the readings of the popularity answers not handled yet."""
-    _announce(take_snapshot(Store.existing(spark, catalog), landing))
+    store = Store.existing(spark, catalog)
+    _announce(compact_crowded(store.latest(), take_snapshot(store, landing)))
 
 
 def run_nightly(spark: SparkSession, catalog: str, landing: str, limit: int = 10) -> None:
     """Take the snapshot and publish the fresh chart."""
-    _announce(nightly_refresh(Store.existing(spark, catalog), landing, limit))
+    store = Store.existing(spark, catalog)
+    _announce(compact_crowded(store.latest(), nightly_refresh(store, landing, limit)))
 
 
 def run_refresh(spark: SparkSession, catalog: str, landing: str, output: str) -> None:
@@ -207,11 +212,17 @@ def run_compact(
     catalog: str,
     tables: Sequence[str] | None = None,
     file_megabytes: int = FILE_BYTES >> 20,
+    preview: bool = False,
 ) -> None:
     """Gather the small files that appends have left in the catalog, or in any other store."""
-    store = Store.existing(spark, catalog)
-    fold_running_tables(store.latest())
-    _announce(compact_store(store, tables, file_megabytes << 20))
+    store, file_bytes = Store.existing(spark, catalog), file_megabytes << 20
+    if preview:
+        for table, rewrites in plan_compaction(store.latest(), tables, file_bytes).items():
+            _, *sizes = zip(*rewrites)
+            print("{}: {:,} bytes in {} files, to become {}".format(table, *map(sum, sizes)))
+    else:
+        fold_running_tables(store.latest())
+        _announce(compact_store(store, tables, file_bytes))
 
 
 def run_diff(

@@ -1,6 +1,6 @@
 """Loading landed search answers into typed tables, and telling which of them a backfill uses."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ritornel.functions.dates import day_of
@@ -40,6 +40,14 @@ def load_searches(store: Store, landing: str) -> Version:
     return version.publish("load_searches", writes)
 
 
+def read_searches(spark: SparkSession, location: str) -> DataFrame:
+    """The searches for a backfill: those loaded into a store, or else all in a landing folder."""
+    version = Store(spark, location).latest()
+    if SEARCH_ANSWERS in version.tables:
+        return version.read(SEARCH_ANSWERS).select(*SEARCHES.table.columns)
+    return SEARCHES.read(spark, location)
+
+
 def search_statuses(version: Version) -> DataFrame:
     """One row per loaded search and bad line, with its ``status``, number of hits and best hit.
 

@@ -1,11 +1,13 @@
 """Compacting a store. No row changes, and the earlier versions stay readable."""
 
 from collections.abc import Collection
+from functools import partial
 from itertools import accumulate
 
-from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from ritornel.operators.frames import constant_rows
 from ritornel.plans.compaction.layout import COMPACTION, Rewrite, plan_rewrites
 from ritornel.schemas import POPULARITY_MEASURE, SERIES
 from ritornel.session import run_together
@@ -13,9 +15,31 @@ from ritornel.sources.store import ReplacePartitions, Store, Version
 
 FILE_BYTES = 256 << 20
 
+# Jobs that append all the time compact a day themselves once it has this many new folders.
+CROWDED_APPENDS = 32
+
 # Sorted so, readings compress better, and a search for some recordings skips most row groups.
 _FILE_ORDER = {POPULARITY_MEASURE.name: [*SERIES, "date"]}
 
+_FILES_OF_DAY = "_value STRING, _first_file INT, _num_files INT"
+
+
+def plan_compaction(
+    version: Version,
+    tables: Collection[str] | None = None,
+    file_bytes: int = FILE_BYTES,
+    min_appends: int = 1,
+) -> dict[str, list[Rewrite]]:
+    """What ``compact_store`` would rewrite, for each table that needs it."""
+    names = sorted(version.tables if tables is None else tables)
+    if unknown := set(names) - set(version.tables):
+        raise ValueError(f"{version.store.root} has no tables {sorted(unknown)}")
+    if file_bytes < 1 or min_appends < 1:
+        raise ValueError("The file size and the number of appends must be positive.")
+    plan = partial(plan_rewrites, version, file_bytes=file_bytes, min_appends=min_appends)
+    planned = zip(names, run_together(version.store.spark, plan, names))
+    return {name: rewrites for name, rewrites in planned if rewrites}
+
 
 def compact_store(
     store: Store,
@@ -31,18 +55,8 @@ def compact_store(
     rewriting, nothing is published. The files of an attached folder are never touched.
     """
     version = store.latest()
-    names = sorted(version.tables if tables is None else tables)
-    if unknown := set(names) - set(version.tables):
-        raise ValueError(f"{store.root} has no tables {sorted(unknown)}")
-    if file_bytes < 1 or min_appends < 1:
-        raise ValueError("The file size and the number of appends must be positive.")
-
-    def plan(name: str) -> ReplacePartitions | None:
-        rewrites = plan_rewrites(version, name, file_bytes, min_appends)
-        return _gathered(version, name, rewrites) if rewrites else None
-
-    planned = zip(names, run_together(store.spark, plan, names))
-    writes = {name: write for name, write in planned if write}
+    planned = plan_compaction(version, tables, file_bytes, min_appends)
+    writes = {name: _gathered(version, name, rewrites) for name, rewrites in planned.items()}
     if not writes:
         return version
     staged = version.stage(COMPACTION, writes)
@@ -55,29 +69,31 @@ def compact_store(
     return staged.commit()
 
 
+def compact_crowded(before: Version, after: Version) -> Version:
+    """Compact the crowded days of the tables that a job has just written. Mostly there are none."""
+    written = [name for name, table in after.tables.items() if table != before.tables.get(name)]
+    return compact_store(after.store, written, min_appends=CROWDED_APPENDS)
+
+
 def _gathered(version: Version, name: str, rewrites: list[Rewrite]) -> ReplacePartitions:
     """The write with one task per new file. A day's rows are dealt evenly, whatever their keys."""
     column = version.tables[name]["partition_by"]
     values = {value for rewrite in rewrites for value in rewrite.values}
     counts = [rewrite.num_files for rewrite in rewrites]
-
-    def of_own_rewrite(figures: list[int]) -> Column:
-        if not column:
-            return F.lit(figures[0])
-        days = F.lit([value or "" for rewrite in rewrites for value in rewrite.values])
-        day = F.coalesce(F.col(column).cast("string"), F.lit(""))
-        return F.map_from_arrays(days, F.lit(figures))[day]
-
     *first_files, num_files = accumulate(counts, initial=0)
     # A scan of fixed files numbers its rows the same way whenever a task is run again.
-    draw = F.xxhash64(F.monotonically_increasing_id())
-    file = of_own_rewrite(first_files) + F.pmod(draw, of_own_rewrite(counts))
-    dealt = (
-        version.read(name, values)
-        .withColumn("_file", file.cast("int"))
-        .repartitionById(num_files, "_file")
-        .drop("_file")
-    )
+    rows = version.read(name, values).withColumn("_draw", F.hash(F.monotonically_increasing_id()))
     if column:
-        dealt = dealt.sortWithinPartitions(column, *_FILE_ORDER.get(name, ()))
+        days = zip((min(rewrite.values) for rewrite in rewrites), first_files, counts)
+        files = constant_rows(rows.sparkSession, days, StructType.fromDDL(_FILES_OF_DAY))
+        is_own = rows[column].eqNullSafe(files["_value"].cast(rows.schema[column].dataType))
+        dealt = (
+            rows.join(F.broadcast(files), is_own)
+            .repartitionById(num_files, F.expr("int(_first_file + pmod(_draw, _num_files))"))
+            .drop("_draw", *files.columns)
+            .sortWithinPartitions(column, *_FILE_ORDER.get(name, ()))
+        )
+    else:
+        file = F.pmod("_draw", F.lit(num_files)).cast("int")
+        dealt = rows.repartitionById(num_files, file).drop("_draw")
     return ReplacePartitions(dealt, column, values, rebalance=False)

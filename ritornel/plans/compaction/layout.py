@@ -28,6 +28,8 @@ class Rewrite(NamedTuple):
     """
 
     values: set[str | None]
+    num_bytes: int
+    files_before: int
     num_files: int
 
 
@@ -77,10 +79,11 @@ def _num_appends(folders: Iterable[str]) -> int:
 
 
 def _rewrite(folders: list[Row], file_bytes: int) -> Rewrite | None:
-    needed = max(ceil(sum(own.num_bytes for own in folders) / file_bytes), 1)
-    is_scattered = len(folders) > 1 or folders[0].num_files > needed
-    if is_scattered and _num_appends(own.folder for own in folders):
-        return Rewrite({own.partition for own in folders}, needed)
+    num_bytes = sum(own.num_bytes for own in folders)
+    num_files = sum(own.num_files for own in folders)
+    needed = max(ceil(num_bytes / file_bytes), 1)
+    if (len(folders) > 1 or num_files > needed) and _num_appends(own.folder for own in folders):
+        return Rewrite({own.partition for own in folders}, num_bytes, num_files, needed)
     return None
 
 

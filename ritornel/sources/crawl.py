@@ -11,7 +11,7 @@ from ritornel.schemas import CRAWL_RESPONSE
 from ritornel.services import CHART_SERVICE, LIST_SERVICE, PLAYLIST_SERVICE, TAG_SERVICE
 from ritornel.sources import files
 from ritornel.sources.scratch import materialize
-from ritornel.sources.tables import conform, file_name, scan_table
+from ritornel.sources.tables import conform, file_name, file_stream, scan_table, stream_table
 
 _ID_LIST = "STRUCT<data: ARRAY<STRUCT<id: STRING>>>"
 _ARTIST = "STRUCT<name: STRING>"
@@ -58,6 +58,8 @@ _ASKED_FOR_BY_ID = ("album", "chart_track", "playlist_track")
 
 UNKNOWN_KIND = "unknown_kind"
 
+_LINE = ("value AS body", "CAST(_metadata.file_modification_time AS timestamp_ntz) AS written_at")
+
 
 def service_of(kind: Column) -> Column:
     """The ``source_id`` of the service that answers a kind of request; null if none does."""
@@ -109,11 +111,7 @@ def _lines(spark: SparkSession, landing: str) -> DataFrame:
         columns = StructType.fromDDL("kind STRING, body STRING, written_at TIMESTAMP_NTZ")
         return constant_rows(spark, [], columns)
     reader = spark.read.schema("value STRING, kind STRING").option("basePath", landing)
-    return reader.text(f"{landing}/kind=*").selectExpr(
-        "coalesce(kind, '') AS kind",
-        "value AS body",
-        "CAST(_metadata.file_modification_time AS timestamp_ntz) AS written_at",
-    )
+    return reader.text(f"{landing}/kind=*").selectExpr("coalesce(kind, '') AS kind", *_LINE)
 
 
 def read_crawl_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,6 +141,24 @@ def read_crawl(spark: SparkSession, landing: str) -> DataFrame:
     return responses
 
 
+def stream_crawl(
+    spark: SparkSession, landing: str, max_files_per_batch: int | None = None
+) -> DataFrame:
+    """Like ``read_crawl``, as the files land.
+
+    A stream cannot look back at a line's first copy, so one without a time counts once per file.
+    """
+    kind = "regexp_extract(_metadata.file_path, '.*/kind=([^/]*)/', 1) AS kind"
+    reader = file_stream(spark, max_files_per_batch).option("recursiveFileLookup", True)
+    responses = _line_responses(reader.text(f"{landing}/kind=*").selectExpr(kind, *_LINE))
+    dated = {
+        "response_id": F.nvl2("fetched_at", "response_id", F.xxhash64("response_id", "written_at")),
+        "fetched_at": F.coalesce("fetched_at", "written_at"),
+    }
+    from_lines = conform(responses.withColumns(dated), CRAWL_RESPONSE)
+    return stream_table(spark, landing, CRAWL_RESPONSE, max_files_per_batch).union(from_lines)
+
+
 def _line_responses(lines: DataFrame) -> DataFrame:
     members = ("response_id", "source_id", "request_key", "fetched_at", "body")
     line = parse_body(F.col("body"), ", ".join(f"{member} STRING" for member in members))

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ritornel.plans.reports.charts import RANK
 from ritornel.plans.snapshot.queries import NEW_READING_COLUMNS
-from ritornel.schemas import CRAWL_RESPONSE, POPULARITY_MEASURE
+from ritornel.schemas import POPULARITY_MEASURE
 from ritornel.sources.catalog_store import open_catalog, working_copy
+from ritornel.sources.crawl import stream_crawl
 from ritornel.sources.payloads import PAYLOADS
 from ritornel.sources.store import Store
 from ritornel.sources.tables import stream_table
@@ -21,7 +22,7 @@ def stream_popularity_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_track_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every track that the crawl has seen, with its newest title."""
-    crawl = stream_table(spark, data_dir, CRAWL_RESPONSE)
+    crawl = stream_crawl(spark, data_dir)
     version = registry.stream_track_registry(Store.temporary(spark), crawl)
     return registry.REGISTRY_TABLE.read(version).drop("title_from")
 

@@ -6,16 +6,13 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from ritornel.operators.frames import constant_rows
-from ritornel.plans.compaction.jobs import compact_store
+from ritornel.plans.compaction.jobs import compact_crowded
 from ritornel.sources.scratch import scratch_scope
 from ritornel.sources.store import Store, Version
 
 # Publishes one batch on top of a version, in a single step.
 ApplyBatch = Callable[[Version, DataFrame], Version]
 
-# A stream is its store's only writer, so it compacts a day itself once that has this many folders.
-COMPACT_AFTER = 32
-
 
 def run_stream(
     store: Store,
@@ -29,7 +26,7 @@ def run_stream(
 
     A batch's number is published together with its tables, so a batch that Spark repeats after a
     stop is recognised and skipped. The checkpoint lies in the store, since neither is of any use
-    without the other.
+    without the other. No other job may write to the store meanwhile, so the stream compacts it.
     """
     note = f"last_batch_of_{name}"
 
@@ -41,8 +38,7 @@ def run_stream(
             return
         with scratch_scope(store.spark):
             applied = apply_batch(replace(version, notes={**version.notes, note: batch_id}), batch)
-        written = [key for key, table in applied.tables.items() if table != version.tables.get(key)]
-        compact_store(store, written, min_appends=COMPACT_AFTER)
+        compact_crowded(version, applied)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     (

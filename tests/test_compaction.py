@@ -11,7 +11,6 @@ from ritornel.plans.snapshot import jobs as snapshot
 from ritornel.sources.catalog_store import attach_folder, read_catalog, write_catalog
 from ritornel.sources.payloads import PAYLOADS
 from ritornel.sources.store import Append, Version
-from ritornel.streaming import runner
 from ritornel.streaming.snapshot import stream_snapshot
 from tests.comparison import rows_of
 from tests.stopping import stopped_at_commit
@@ -124,13 +123,17 @@ def test_a_table_without_partitions_gathers_its_small_folders_and_keeps_its_full
         compact_store(store, ["lag"])
 
 
-def test_the_snapshot_goes_on_after_all_of_its_tables_are_compacted(store, folder_of, command_line):
+def test_the_snapshot_goes_on_after_all_of_its_tables_are_compacted(
+    store, folder_of, command_line, capsys
+):
     folder = folder_of(recording_source=[(7, 1, "a")], popularity_measure=[(50, 1, at(1), 0, 7)])
     attach_folder(store, folder)
     good = [(n, 1, "a", at(1, n), f'{{"rank": {n}}}') for n in range(1, 5)]
     for n in range(3):
         land_lines(folder, "popularity_payload", [good[n], (-n, 1, "a", at(1), "<html>"), "{torn"])
         before = snapshot.take_snapshot(store, folder)
+    command_line(f"compact --preview --catalog {store.root}")
+    assert "in 3 files, to become 1" in capsys.readouterr().out and store.latest() == before
     command_line(f"compact --catalog {store.root}")
     after = store.latest()
     for name in before.tables:
@@ -143,7 +146,7 @@ def test_the_snapshot_goes_on_after_all_of_its_tables_are_compacted(store, folde
 
 
 def test_a_stream_compacts_what_its_batches_pile_up(spark, store, folder_of, monkeypatch):
-    monkeypatch.setattr(runner, "COMPACT_AFTER", 2)
+    monkeypatch.setattr("ritornel.plans.compaction.jobs.CROWDED_APPENDS", 2)
     folder = folder_of(recording_source=[(7, 1, "a")])
     attach_folder(store, folder)
     for n in range(4):
@@ -152,3 +155,15 @@ def test_a_stream_compacts_what_its_batches_pile_up(spark, store, folder_of, mon
     assert max(len(version.folders(name)) for name in version.tables) == 2
     assert rows_of(version.read(READINGS), "value") == [(0,), (1,), (2,)]
     assert stream_snapshot(store, PAYLOADS.stream(spark, folder)) == version
+
+
+def test_the_scheduled_snapshot_compacts_a_crowded_day(store, folder_of, command_line, monkeypatch):
+    monkeypatch.setattr("ritornel.plans.compaction.jobs.CROWDED_APPENDS", 2)
+    folder = folder_of(recording_source=[(7, 1, "a")])
+    attach_folder(store, folder)
+    for n in range(2):
+        land(folder, "popularity_payload", [(n, 1, "a", at(1), f'{{"rank": {n}}}')])
+        command_line(f"snapshot --catalog {store.root} --landing {folder}")
+    jobs = [store.version(number).job for number in store.version_numbers()]
+    assert jobs == ["attach", "snapshot", "snapshot", "compact"]
+    assert list(map(len, files_per_folder(store.latest()))) == [1]

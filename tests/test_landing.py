@@ -26,7 +26,7 @@ from ritornel.sources.landing import faults
 from ritornel.sources.payloads import PAYLOADS
 from ritornel.sources.searches import SEARCHES
 from ritornel.streaming import retries
-from ritornel.streaming.queries import stream_fetch_retries
+from ritornel.streaming.queries import stream_fetch_retries, stream_track_registry
 from ritornel.streaming.snapshot import stream_snapshot
 from tests.awkward import awkward_tables
 from tests.comparison import assert_matches_sql, rows_of
@@ -72,6 +72,7 @@ def test_the_queries_give_the_same_from_lines_as_from_tables(spark, lines_dir, a
         snapshot_queries.quarantine_snapshot_failures,
         snapshot_queries.fetch_work_list,
         stream_fetch_retries,
+        stream_track_registry,
     ]
     run_together(spark, check, queries)
 
@@ -194,15 +195,20 @@ def test_searches_are_loaded_once_with_all_hits_in_order(store, tmp_path, comman
     assert (kept[None], kept[2], kept[5]) == (TORN, json_line(SEARCH, failed), None)
 
 
-def test_a_backfill_sets_unusable_searches_aside(store, folder_of, command_line):
+@pytest.mark.parametrize("loaded_first", [False, True])
+def test_a_backfill_takes_lines_or_loaded_answers(store, folder_of, command_line, loaded_first):
     folder = folder_of(song=[(1, None, "Air")], recording=[(5, 1)])
     attach_folder(store, folder)
     found = (1, "track:Air", at(1), {"items": [{"id": "x", "artists": [{"name": "Mira"}]}]})
     land_lines(folder, SEARCH, [found, (2, "track:Air", at(2), None), TORN])
-    command_line(f"backfill --catalog {store.root} --landing {folder}")
+    landing, set_aside = folder, backfill.REJECTED_SEARCHES
+    if loaded_first:
+        answers.load_searches(store, folder)
+        landing, set_aside = store.root, answers.UNUSABLE_SEARCHES
+    command_line(f"backfill --catalog {store.root} --landing {landing}")
     version = store.latest()
     assert rows_of(version.read("composer"), "composer_name") == [("Mira",)]
-    rejected = rows_of(version.read(backfill.REJECTED_SEARCHES), "search_id", "reason")
+    rejected = rows_of(version.read(set_aside), "search_id", "reason")
     assert rejected == [(2, "error_body"), (None, "bad_line")]
 
 
