@@ -36,6 +36,10 @@ SHARD_BYTES = 64 << 20
 # A table that fills fewer shards than there are cores is still spread, in shards of this many.
 _WORTH_A_TASK = 8192
 
+# A larger shard than this needs a wider beam for the same recall: wider by this power of its size
+# for vectors without any structure, which are the hardest.
+_PLAIN_BEAM_NODES, _BEAM_GROWTH = 8192, 0.75
+
 _SHARD = ["dimensions", "shard"]
 _ANSWERS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
@@ -73,8 +77,8 @@ def search_index(
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact distance in double
     precision. Ties go to the smaller id, and a query with fewer candidates gets them all. A wider
-    ``beam`` finds more of the true neighbours; ``block_size`` only sets how many queries travel in
-    one row. The index is shuffled once, whatever the number of queries.
+    ``beam`` finds more of the true neighbours, and large shards widen it further. ``block_size``
+    only sets how many queries travel in one row. The index is shuffled once for all of them.
     """
     asked, count = materialize_counted(_usable(queries))
     num_shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
@@ -168,7 +172,8 @@ class _Graph:
 
     def __init__(self, shard: pa.Table, k: int, beam: int):
         shard = shard.sort_by("node")
-        self._k, self._beam, self._vectors = k, beam, _matrix(shard)
+        widening = max(shard.num_rows / _PLAIN_BEAM_NODES, 1) ** _BEAM_GROWTH
+        self._k, self._beam, self._vectors = k, round(beam * widening), _matrix(shard)
         self._scale = _Scale(self._vectors)
         self._points = self._scale.apply(self._vectors)
         self._edges = _flat(shard["neighbours"]).reshape(shard.num_rows, -1)

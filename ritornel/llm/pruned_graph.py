@@ -15,8 +15,8 @@ NONE = -1
 # The points that are handled together are limited so that they gather about this many numbers.
 _NUMBERS_AT_ONCE = 1 << 21
 
-# A walk remembers the points it has measured in this many slots, however large the graph is.
-_SEEN_SLOTS = 1 << 12
+# Every step sorts the whole beam, so a wide beam opens one point per this many of its places.
+_BEAM_PER_OPENING = 64
 
 
 class GraphSettings(NamedTuple):
@@ -50,30 +50,33 @@ def beam_search(
     points: np.ndarray, graph: np.ndarray, targets: np.ndarray, beam: int
 ) -> np.ndarray:
     """For each target, the ``beam`` nearest points that a best-first walk finds, nearest first."""
-    parts = _parts(len(targets), max(graph.shape[1] * points.shape[1], _SEEN_SLOTS // 2))
-    return np.vstack([_walk(points, graph, targets[part], beam) for part in parts])
+    width = max(beam // _BEAM_PER_OPENING, 1)
+    parts = _parts(len(targets), max(width * graph.shape[1] * points.shape[1], len(points) // 16))
+    return np.vstack([_walk(points, graph, targets[part], beam, width) for part in parts])
 
 
-def _walk(points: np.ndarray, graph: np.ndarray, targets: np.ndarray, beam: int) -> np.ndarray:
+def _walk(
+    points: np.ndarray, graph: np.ndarray, targets: np.ndarray, beam: int, width: int
+) -> np.ndarray:
     best = np.full((len(targets), beam), NONE)
     distances = np.full(best.shape, np.inf, points.dtype)
     best[:, 0], distances[:, 0] = 0, _squares(targets - points[0])
     is_open = best != NONE
-    seen = np.zeros((len(targets), _SEEN_SLOTS), np.int32)
+    # The last column stands for NONE, which is thus never visited.
+    seen = np.zeros((len(targets), len(points) + 1), bool)
+    seen[:, [0, NONE]] = True
     while len(active := np.flatnonzero(is_open.any(axis=1))):
-        nearest_open = is_open[active].argmax(axis=1)
-        is_open[active, nearest_open] = False
-        reached = np.sort(graph[best[active, nearest_open]], axis=1)
-        is_new = (seen[active[:, None], reached % _SEEN_SLOTS] != reached) & (reached != NONE)
+        nearest = active[:, None], np.argsort(~is_open[active], axis=1, kind="stable")[:, :width]
+        # Where too few are open, the entry point fills in, all of whose neighbours have been seen.
+        opened = np.where(is_open[nearest], best[nearest], 0)
+        is_open[nearest] = False
+        reached = np.sort(graph[opened].reshape(len(active), -1), axis=1)
+        is_new = ~seen[active[:, None], reached]
         is_new[:, 1:] &= reached[:, 1:] != reached[:, :-1]
         owners, visited = active[np.nonzero(is_new)[0]], reached[is_new]
-        seen[owners, visited % _SEEN_SLOTS] = visited
-        measured = _squares(points.take(visited, 0) - targets.take(owners, 0))
-        # A point whose slot was taken over is measured again, but must not enter the beam twice.
-        near = np.flatnonzero(measured < distances[owners, -1])
-        measured[near[(best[owners[near]] == visited[near, None]).any(axis=1)]] = np.inf
+        seen[owners, visited] = True
         new_distances = np.full(reached.shape, np.inf, points.dtype)
-        new_distances[is_new] = measured
+        new_distances[is_new] = _squares(points.take(visited, 0) - targets.take(owners, 0))
 
         merged = np.hstack([distances[active], new_distances])
         kept = np.arange(len(active))[:, None], np.argsort(merged, axis=1, kind="stable")[:, :beam]

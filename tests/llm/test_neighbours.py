@@ -8,9 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from ritornel.llm import neighbours, pruned_graph, queries
+from ritornel.llm import neighbours, queries
 from ritornel.llm.neighbours import build_index, search_index
-from ritornel.llm.pruned_graph import NONE, GraphSettings, beam_search, build_graph, robust_prune
+from ritornel.llm.pruned_graph import NONE, GraphSettings, robust_prune
 from tests.comparison import assert_same_rows, rows_of
 
 
@@ -93,9 +93,10 @@ def test_many_blocks_of_queries_pass_one_copy_of_the_index(spark, small_batches,
     assert rows.agg(F.count("node"), F.count("targets")).first() == (300, 4 * 43)
 
 
-def test_a_walk_that_forgets_most_points_finds_the_same(monkeypatch):
-    points = np.random.default_rng(3).normal(size=(900, 12)).astype(np.float32)
-    graph = build_graph(points[:800], GraphSettings(8, 16))
-    remembering = beam_search(points[:800], graph, points[800:], 20)
-    monkeypatch.setattr(pruned_graph, "_SEEN_SLOTS", 4)
-    assert (beam_search(points[:800], graph, points[800:], 20) == remembering).all()
+def test_a_beam_that_opens_many_points_at_once_finds_all_neighbours(spark):
+    vectors = np.random.default_rng(3).normal(size=(3000, 24)).astype(np.float32)
+    table = vector_table(spark, list(enumerate(vectors)))
+    index, asked = build_index(table, settings=GraphSettings(8, 16)), table.where("vec_id % 20 = 0")
+    results = (search_index(index, asked, beam=beam) for beam in (20, 700, 3000))
+    narrow, wide, whole = (recall(result, vectors, range(0, 3000, 20)) for result in results)
+    assert narrow < 0.9 < wide <= whole == 1
