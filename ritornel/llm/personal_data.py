@@ -193,17 +193,3 @@ def redact(found: DataFrame, placeholder: str = "[redacted]") -> DataFrame:
 def _could_convince(size: str, min_confidence: float) -> Column:
     """Whether a pattern of this many instances would be trusted if all of them were seeds."""
     return F.col(size) / (F.col(size) + _DOUBT) >= min_confidence
-
-
-def _mentions(data: bytes) -> tuple[list[tuple]]:
-    """A text's identifiers. An instance is known by its hash, so no table holds its value."""
-    text = data.decode(errors="replace")
-    if not identifiers.may_hold_identifier(text):
-        return ([],)
-    by_format = [*identifiers.base_spans(text), *identifiers.secret_spans(text)]
-    mentions = []
-    for span in (*by_format, *identifiers.candidate_spans(text, by_format, LEARNED)):
-        digest = xxh64_digest(text[span.start : span.end].encode(), _SPARK_HASH_SEED)
-        instance = int.from_bytes(digest, "big", signed=True)
-        mentions.append((*span, instance, context_patterns(text, span)))
-    return (mentions,)
