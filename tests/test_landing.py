@@ -24,7 +24,6 @@ from ritornel.sources.catalog_store import attach_folder
 from ritornel.sources.crawl import read_crawl
 from ritornel.sources.landing import faults
 from ritornel.sources.payloads import PAYLOADS
-from ritornel.sources.searches import SEARCHES
 from ritornel.streaming import retries
 from ritornel.streaming.queries import stream_fetch_retries, stream_track_registry
 from ritornel.streaming.snapshot import stream_snapshot
