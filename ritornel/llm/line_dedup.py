@@ -23,10 +23,9 @@ from pyspark.sql import functions as F
 from ritornel.llm.documents import KEY, annotate, keyed
 from ritornel.llm.edit_variants import copies_within
 from ritornel.llm.line_pieces import WHITE_SPACE, has_unusual_space, with_piece_keys
-from ritornel.llm.steps import look_up, settle
+from ritornel.llm.steps import look_up, probe, settle
 from ritornel.llm.word_variants import reworded_copies
 from ritornel.operators.frames import union_all
-from ritornel.operators.joins import skew_join
 from ritornel.sources.scratch import release
 
 # From this many words on, two lines that differ in a word are near copies rather than two phrases.
@@ -59,21 +58,24 @@ def remove_repeated_lines(
     if max_edits < 0:
         raise ValueError("max_edits must not be negative.")
     texts = _lines(docs)
-    exact_copies, firsts = _collapsed(with_piece_keys(texts, F.col("unusual"), min_reworded_words))
-    suspects = _suspects(docs, firsts)
-    copies = [exact_copies]
+    content = (F.xxhash64(F.lit(seed), "line").alias(name) for seed, name in enumerate(_CONTENT))
+    hashed = with_piece_keys(texts, F.col("unusual"), min_reworded_words)
+    lines = settle(hashed.select("place", *content, "keys"))
+    copies = [_exact_copies(lines)]
+    wanted = _suspect_places(lines, copies[0])
+    release(lines)
+    suspects = _fetched(docs, wanted)
     may_differ = F.length("line") >= min_edited_length
     if min_reworded_words is not None:
-        worded = suspects.select("place", F.split("line", f"[{WHITE_SPACE}]+").alias("words"))
-        copies.append(reworded_copies(worded.where(F.size("words") >= min_reworded_words)))
+        copies.append(reworded_copies(suspects, min_reworded_words))
     if max_edits:
         copies.append(_edited_copies(suspects.where(may_differ)))
     if max_edits > 1:
         distinct = texts.where(may_differ).groupBy("line").agg(F.min("place").alias("place"))
         copies.append(copies_within(distinct.select("place", "line"), max_edits))
     removed = settle(_by_document(union_all(copies)))
-    release(suspects, *copies)
-    return annotate(docs, removed, _without_lines)
+    release(wanted, suspects, *copies)
+    return annotate(docs, removed.hint("shuffle_hash"), _without_lines)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -89,30 +91,25 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _collapsed(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The places of the exact copies, and each distinct line's ``first`` place and ``keys``."""
-    content = (F.xxhash64(F.lit(seed), "line").alias(name) for seed, name in enumerate(_CONTENT))
-    lines = settle(texts.select("place", *content, "keys"))
-    firsts = settle(
-        lines.groupBy(*_CONTENT).agg(
-            F.min("place").alias("first"), F.count("*").alias("uses"), F.first("keys").alias("keys")
-        )
-    )
-    repeated = firsts.where("uses > 1").select(*_CONTENT, "first")
-    copies = settle(skew_join(lines, repeated, _CONTENT).where("place > first").select("place"))
-    release(lines)
-    return copies, firsts
+def _exact_copies(lines: DataFrame) -> DataFrame:
+    """The places of the lines that equal an earlier one."""
+    counted = lines.groupBy(*_CONTENT).agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    with_first = probe(lines, counted.where("n > 1"), _CONTENT, "inner")
+    return settle(with_first.where("place > first").select("place"))
+
+
+def _suspect_places(lines: DataFrame, exact_copies: DataFrame) -> DataFrame:
+    """Per document, the lines that are no exact copies and share a key with a different line."""
+    pieces = lines.selectExpr("place", "low_bits", "explode_outer(keys) AS key").dropna()
+    groups = pieces.groupBy("key").agg(F.expr("min(low_bits) < max(low_bits) AS is_shared"))
+    met = probe(pieces.drop("low_bits"), groups.where("is_shared"), "key")
+    return settle(_by_document(probe(met, exact_copies, "place", "anti")))
 
 
-def _suspects(docs: DataFrame, firsts: DataFrame) -> DataFrame:
-    """The ``place`` and ``line`` of the distinct lines that share a key. Uses ``firsts`` up."""
-    pieces = firsts.selectExpr("first AS place", "explode(keys) AS key").dropna()
-    shared = pieces.groupBy("key").count().where("count > 1").select("key")
-    wanted = settle(_by_document(look_up(pieces, shared, "key", "semi")))
-    release(firsts)
+def _fetched(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``place`` and ``line`` of each of the documents' wanted ``numbers``."""
     return settle(
-        keyed(docs, "text")
-        .join(wanted, KEY)
+        probe(keyed(docs, "text"), wanted, KEY, "inner")
         .select(*KEY, F.split("text", "\n").alias("lines"), "numbers")
         .select(*KEY, "lines", F.explode("numbers").alias("number"))
         .select(_place(), _trimmed(F.col("lines")[F.col("number")]))
@@ -127,8 +124,12 @@ def _by_document(places: DataFrame) -> DataFrame:
 
 def _edited_copies(lines: DataFrame) -> DataFrame:
     """The places of the distinct lines that are one edit from an earlier one."""
-    halves = lines.withColumn("size", F.length("line")).select("place", F.inline(_halves()))
-    characters = _refine(_narrowed(_met(halves)), "1")
+    sized = lines.withColumn("size", F.length("line"))
+    keys, own = F.array(*(half["key"] for half in _halves())), F.array(*_halves())[F.col("half")]
+    halves = sized.select("place", F.posexplode(keys).alias("half", "key"))
+    met = _met(settle(halves).withColumn("lacks", F.expr("half div 2")))
+    gaps = look_up(met, sized, "place").select("place", own.alias("variant"))
+    characters = _refine(_narrowed(settle(gaps.select("place", "variant.*"))), "1")
     earliest = characters.groupBy("key").agg(F.min("place").alias("earliest"))
     pairs = (
         look_up(characters, earliest, "key")
@@ -159,7 +160,7 @@ def _variant(parent: dict[str, Column], start: Column, stop: Column) -> Column:
     )
 
 
-def _halves() -> Column:
+def _halves() -> list[Column]:
     """A line's four coarsest variants: without either half, as the longer and the shorter line."""
     variants = []
     for lacks in (0, 1):
@@ -169,7 +170,7 @@ def _halves() -> Column:
         )
         middle = F.shiftright(width, 1)
         variants += [_variant(whole, zero, middle), _variant(whole, middle, width)]
-    return F.array(*variants)
+    return variants
 
 
 def _refine(variants: DataFrame, step: str) -> DataFrame:
@@ -198,7 +199,7 @@ def _narrowed(variants: DataFrame) -> DataFrame:
 def _met(variants: DataFrame) -> DataFrame:
     """The variants that several lines share, unless all of these play the shorter line."""
     groups = variants.groupBy("key").agg(F.expr("count(*) > 1 AND min(lacks) = 0 AS is_shared"))
-    return look_up(variants, groups.where("is_shared").select("key"), "key", "semi")
+    return probe(variants, groups.where("is_shared"), "key")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:

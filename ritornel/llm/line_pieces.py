@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\v\f\r"
-_SPACES = f"[{WHITE_SPACE}]+"
+SPACES = f"[{WHITE_SPACE}]+"
 
 # Lines up to this many words are known by their halves, and from this many on by their thirds.
 # An edit changes the number of words by one at most, so two near lines have one way in common.
@@ -32,7 +32,7 @@ def with_piece_keys(lines: DataFrame, is_unusual: Column, min_words: int | None)
     are equal once at most one word is deleted from each.
     """
     line, spaced, num_words = map(F.col, ("line", "spaced", "num_words"))
-    respaced = F.when(is_unusual | line.contains("  "), F.regexp_replace(line, _SPACES, " "))
+    respaced = F.when(is_unusual | line.contains("  "), F.regexp_replace(line, SPACES, " "))
     by_halves = num_words <= _FEW_WORDS
     by_thirds = num_words >= min(_FEW_WORDS, _FEW_WORDS if min_words is None else min_words)
     no_keys = F.array().cast("array<bigint>")

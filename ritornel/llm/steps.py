@@ -50,3 +50,8 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
 def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """A join that never broadcasts: Spark would size exploded rows by the few they came from."""
     return skew_join(rows, table.hint("merge"), key, how)
+
+
+def probe(rows: DataFrame, keys: DataFrame, key: str | list[str], how: str = "semi") -> DataFrame:
+    """Like ``look_up`` for a narrow table of distinct keys, hashed so that nothing is sorted."""
+    return skew_join(rows, keys.hint("shuffle_hash"), key, how)

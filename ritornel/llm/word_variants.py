@@ -10,15 +10,15 @@ A line has a variant per word, so only the lines that share one of their ``line_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ritornel.llm.line_pieces import SPACES
 from ritornel.llm.steps import look_up, settle, spread
 from ritornel.operators.joins import skew_join
 from ritornel.sources.scratch import release
 
 
-def reworded_copies(lines: DataFrame) -> DataFrame:
-    """The ``place`` of each line whose ``words`` share a variant with those of an earlier one."""
-    lines = settle(lines)
-    variants = settle(_variants(lines))
+def reworded_copies(lines: DataFrame, min_words: int) -> DataFrame:
+    """The ``place`` of each ``line`` of enough words that shares a variant with an earlier one."""
+    variants = settle(_variants(lines, min_words))
     met = _shared(variants)
     release(variants)
     firsts = met.groupBy("key").agg(F.min(F.struct("place", "gap")).alias("first"))
@@ -28,14 +28,14 @@ def reworded_copies(lines: DataFrame) -> DataFrame:
         .groupBy("place", F.col("first.place").alias("earliest"))
         .agg(F.expr("min(struct(gap AS own, first.gap AS other)) AS gaps"))
     )
-    both = look_up(look_up(pairs, lines, "place"), lines.toDF("earliest", "others"), "earliest")
-    are_equal = _without("words", F.col("gaps.own")) == _without("others", F.col("gaps.other"))
+    both = look_up(look_up(pairs, lines, "place"), lines.toDF("earliest", "other"), "earliest")
+    are_equal = _without("line", F.col("gaps.own")) == _without("other", F.col("gaps.other"))
     copies = settle(both.where(are_equal).select("place"))
-    release(lines, met)
+    release(met)
     return copies
 
 
-def _variants(lines: DataFrame) -> DataFrame:
+def _variants(lines: DataFrame, min_words: int) -> DataFrame:
     """The ``key`` of each line without its word number ``gap``, or whole if that is past its end.
 
     A key is the XOR of the hashes of the words with their positions. Moving the gap by one changes
@@ -44,12 +44,16 @@ def _variants(lines: DataFrame) -> DataFrame:
     whole = "aggregate(transform(words, (word, i) -> xxhash64(i, word)), 0L, (x, y) -> x ^ y)"
     changes = """transform(words, (word, i) ->
         xxhash64(i, word) ^ if(i + 1 < size(words), xxhash64(i, get(words, i + 1)), 0L))"""
-    from_the_end = Window.partitionBy("place").orderBy(F.desc("gap"))
+    steps = f"if(size(words) >= {min_words}, array_append({changes}, {whole}), NULL)"
+    # Rows sort much faster by plain numbers than by a struct of them.
+    place = lines.schema["place"].dataType.names
+    key = F.bit_xor("change").over(Window.partitionBy(*place).orderBy(F.desc("gap")))
     return (
-        spread(lines, "place")
-        .selectExpr("place", f"posexplode(array_append({changes}, {whole})) AS (gap, change)")
+        spread(lines.select("place.*", "line"), *place)
+        .select(*place, F.split("line", SPACES).alias("words"))
+        .selectExpr(*place, f"posexplode({steps}) AS (gap, change)")
         .where("change != 0")
-        .select("place", "gap", F.bit_xor("change").over(from_the_end).alias("key"))
+        .select(F.struct(*place).alias("place"), "gap", key.alias("key"))
     )
 
 
@@ -61,5 +65,5 @@ def _shared(rows: DataFrame) -> DataFrame:
     return met
 
 
-def _without(words: str, gap: Column) -> Column:
-    return F.filter(words, lambda _, position: position != gap)
+def _without(line: str, gap: Column) -> Column:
+    return F.filter(F.split(line, SPACES), lambda _, position: position != gap)
