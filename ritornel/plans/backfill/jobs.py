@@ -35,6 +35,20 @@ def backfill_composers(store: Store, searches: DataFrame) -> Version:
     return write_catalog(version, "backfill", *fill_composers(read_catalog(version), searches))
 
 
+def song_outcomes(version: Version) -> DataFrame:
+    """What the last backfill found for each song that lacked a composer, and on what evidence."""
+    outcomes = version.read(BACKFILL_OUTCOMES).join(version.read("song"), "song_id")
+    return outcomes.select(
+        "song_id",
+        "num_candidates",
+        "status",
+        "composer_name",
+        "composer_id",
+        "recording_id",
+        "source_song_id",
+    )
+
+
 def export_song_documents(store: Store, catalog: Catalog) -> Version:
     """Replace the table of nested song documents in ``store``."""
     documents = Replace(song_documents(catalog))

@@ -12,17 +12,7 @@ from ritornel.sources.store import Store
 def backfill_composers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill composers in a temporary store; show the outcome for each song that lacked one."""
     searches = SEARCHES.read(spark, data_dir)
-    version = jobs.backfill_composers(working_copy(spark, data_dir), searches)
-    outcomes = version.read(jobs.BACKFILL_OUTCOMES).join(version.read("song"), "song_id")
-    return outcomes.select(
-        "song_id",
-        "num_candidates",
-        "status",
-        "composer_name",
-        "composer_id",
-        "recording_id",
-        "source_song_id",
-    )
+    return jobs.song_outcomes(jobs.backfill_composers(working_copy(spark, data_dir), searches))
 
 
 def backfill_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

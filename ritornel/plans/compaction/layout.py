@@ -70,7 +70,7 @@ def plan_rewrites(version: Version, name: str, file_bytes: int, min_appends: int
     for folder in folder_sizes(version, name, values).collect():
         if is_partitioned or folder.num_bytes < _FULL_ENOUGH * file_bytes * folder.num_files:
             sized[is_partitioned and folder.partition].append(folder)
-    rewrites = (_rewrite(folders, file_bytes) for folders in sized.values())
+    rewrites = (_rewrite(folders, file_bytes, min_appends) for folders in sized.values())
     return [rewrite for rewrite in rewrites if rewrite]
 
 
@@ -78,11 +78,12 @@ def _num_appends(folders: Iterable[str]) -> int:
     return sum(writing_job(folder) != COMPACTION for folder in folders)
 
 
-def _rewrite(folders: list[Row], file_bytes: int) -> Rewrite | None:
+def _rewrite(folders: list[Row], file_bytes: int, min_appends: int) -> Rewrite | None:
     num_bytes = sum(own.num_bytes for own in folders)
     num_files = sum(own.num_files for own in folders)
     needed = max(ceil(num_bytes / file_bytes), 1)
-    if (len(folders) > 1 or num_files > needed) and _num_appends(own.folder for own in folders):
+    is_scattered = len(folders) > 1 or num_files > needed
+    if is_scattered and _num_appends(own.folder for own in folders) >= min_appends:
         return Rewrite({own.partition for own in folders}, num_bytes, num_files, needed)
     return None
 
