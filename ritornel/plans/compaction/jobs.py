@@ -62,7 +62,7 @@ def compact_store(
     staged = version.stage(COMPACTION, writes)
 
     def verify(name: str) -> None:
-        if staged.written(name).count() != writes[name].rows.count():
+        if staged.written(name).count() != version.read(name, writes[name].values).count():
             raise RuntimeError(f"The rewritten {name} has other rows; nothing was published.")
 
     run_together(store.spark, verify, writes)

@@ -32,6 +32,7 @@ from tests.comparison import assert_matches_sql, rows_of
 from tests.stopping import stopped_at_commit
 from tests.tables import at, json_line, land, land_lines, response, write_tables
 from tests.test_crosschecks import STATEMENTS
+from tests.test_plans import plan_of
 
 PAYLOAD, SEARCH, CRAWL = "popularity_payload", "search_response", "crawl_response"
 TORN = '{"payload_id": 1, "search_id": 1, "source_id": 1'
@@ -108,6 +109,11 @@ def test_text_and_microseconds_survive_and_each_bad_line_has_its_reason(spark, t
         assert rows_of(faults(landed), "line", "reason") == sorted(bad.items())
 
 
+def test_each_line_is_parsed_once_and_where_it_lies(spark, lines_dir):
+    plan = plan_of(PAYLOADS.stream(spark, lines_dir))
+    assert plan.count("from_json") == 1 and "Exchange" not in plan
+
+
 def test_a_feed_may_be_a_single_file_but_must_be_there(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         PAYLOADS.read(spark, str(tmp_path))
