@@ -21,7 +21,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh64_intdigest
 
 from ritornel.llm.documents import add_fields
 from ritornel.llm.steps import look_up, settle, spread
@@ -77,8 +77,8 @@ class GramDictionary:
         With a ``surplus`` of 1 it looks for words that are a letter shorter, and is not entered.
         """
         size = len(word) - surplus
-        grams, own = self.decompose(word, size), xxh3_64_intdigest(word)
-        signature = sum({1 << xxh3_64_intdigest(gram.text) % 63 for gram in grams})
+        grams, own = self.decompose(word, size), xxh64_intdigest(word)
+        signature = sum({1 << xxh64_intdigest(gram.text) % 63 for gram in grams})
         entered = () if surplus else (self._blocks(size, gram.start, gram.text) for gram in grams)
         # An edit after the first gram leaves it in place. Any other shifts the second one at most.
         first, second = self._rarest_apart(grams, len(word))
@@ -90,7 +90,7 @@ class GramDictionary:
         return signature, affected_bound(grams, len(word)), entries, probes
 
     def _blocks(self, size: int, start: int, text: str) -> range:
-        first = xxh3_64_intdigest(text, seed=(size << 32) + start + 1) >> 2
+        first = xxh64_intdigest(text, seed=(size << 32) + start + 1) >> 2
         return range(first, first + self.frequent.get(text, 0) // self.block_size + 1)
 
     def _rarest_apart(self, grams: list[Gram], length: int) -> tuple[Gram, Gram]:

@@ -3,6 +3,7 @@
 from collections import Counter
 from itertools import combinations
 from random import Random
+from string import ascii_lowercase
 
 import pytest
 from hypothesis import given, settings
@@ -118,3 +119,13 @@ def test_odd_tables_and_very_long_words_give_defined_results(spark):
 def test_forms_that_could_go_round_in_circles_are_refused(spark):
     with pytest.raises(ValueError):
         group_spelling_variants(word_table(spark, []), min_ratio=1)
+
+
+@pytest.mark.parametrize("threshold", [16, 256])
+def test_words_that_share_their_first_half_read_only_short_lists(spark, threshold):
+    random = Random(3)
+    words = {"internat" + "".join(random.choices(ascii_lowercase, k=8)) for _ in range(5000)}
+    dictionary = build_gram_dictionary(word_table(spark, words), threshold)
+    described = [dictionary.describe(word, 0) for word in words]
+    sizes = Counter(block for _, _, entries, _ in described for block in entries)
+    assert max(sizes[block] for *_, probes in described for block in probes) <= threshold
