@@ -1,4 +1,4 @@
-"""Release dates as the services write them, and the calendar that the reports use."""
+"""Dates and times as the services and fetchers write them, and the calendar of the reports."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,6 +7,10 @@ _YEAR = r"^(?!0000)[0-9]{4}"
 _PART = r"-[0-9]{2}"
 _NO_FURTHER_DIGIT = r"(?![0-9])"
 
+_CLOCK = r"[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
+_OFFSET = r"[+-](?:0\d|1[0-4])(?::?[0-5]\d)?"
+_FETCH_TIME = rf"\A([+-]?\d{{4,}}-\d\d-\d\d(?:{_CLOCK}|\z)) ?(?:Z|UTC|({_OFFSET}))?\z"
+
 
 def parse_release_date(text: Column, precision: Column | None = None) -> Column:
     """The day of a release date; null unless it is a real date from year 1 on.
@@ -28,6 +32,18 @@ def parse_release_date(text: Column, precision: Column | None = None) -> Column:
     )
 
 
+def parse_fetch_time(text: Column) -> Column:
+    """An ISO 8601 time as a timestamp without time zone; null unless it names a real day.
+
+    A time with an offset becomes UTC, whatever the session's zone, and one without stays as it is.
+    A plain cast would drop the offset, and take a number like ``123456`` for a year.
+    """
+    as_written = F.regexp_extract(text, _FETCH_TIME, 1).try_cast("timestamp_ntz")
+    offset = F.regexp_extract(text, _FETCH_TIME, 2)
+    in_utc = F.convert_timezone(offset, F.lit("UTC"), as_written)
+    return F.when(offset == "", as_written).otherwise(in_utc)
+
+
 def day_of(timestamp: str) -> Column:
     """The calendar day of a timestamp column without time zone."""
     return F.col(timestamp).cast("date")

@@ -1,15 +1,19 @@
 """Reading landed crawl responses: raw JSON bodies of eight kinds, fetched once or repeatedly."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ritornel.functions.dates import parse_fetch_time
 from ritornel.functions.json_bodies import failure_reason, is_good, parse_body, parse_envelope
 from ritornel.operators.frames import constant_rows
 from ritornel.operators.joins import skew_join
 from ritornel.schemas import CRAWL_RESPONSE
 from ritornel.services import CHART_SERVICE, LIST_SERVICE, PLAYLIST_SERVICE, TAG_SERVICE
 from ritornel.sources import files
+from ritornel.sources.lines import parse_lines, with_file
 from ritornel.sources.scratch import materialize
 from ritornel.sources.tables import conform, file_name, file_stream, scan_table, stream_table
 
@@ -58,7 +62,7 @@ _ASKED_FOR_BY_ID = ("album", "chart_track", "playlist_track")
 
 UNKNOWN_KIND = "unknown_kind"
 
-_LINE = ("value AS body", "CAST(_metadata.file_modification_time AS timestamp_ntz) AS written_at")
+_LINE_SCHEMA = "value STRING, kind STRING"
 
 
 def service_of(kind: Column) -> Column:
@@ -105,20 +109,27 @@ def newest_responses(crawl: DataFrame, kind: str) -> DataFrame:
     )
 
 
-def _lines(spark: SparkSession, landing: str) -> DataFrame:
-    """The lines below ``kind=*``. Whatever else lies in the landing folder is left alone."""
+def _bodies(lines: DataFrame) -> DataFrame:
+    return lines.selectExpr(
+        "coalesce(kind, '') AS kind",
+        "make_valid_utf8(value) AS body",
+        "CAST(file_modification_time AS timestamp_ntz) AS written_at",
+    )
+
+
+def _lines(spark: SparkSession, landing: str, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The lines below ``kind=*``, parsed. All else in the landing folder is left alone."""
     if not files.last_name(spark, f"{landing}/kind=*/[!._]*"):
-        columns = StructType.fromDDL("kind STRING, body STRING, written_at TIMESTAMP_NTZ")
-        return constant_rows(spark, [], columns)
-    reader = spark.read.schema("value STRING, kind STRING").option("basePath", landing)
-    return reader.text(f"{landing}/kind=*").selectExpr("coalesce(kind, '') AS kind", *_LINE)
+        columns = StructType.fromDDL(f"{_LINE_SCHEMA}, file_modification_time TIMESTAMP")
+        return parse(constant_rows(spark, [], columns))
+    return parse_lines(spark, [f"{landing}/kind=*"], parse, _LINE_SCHEMA, basePath=landing)
 
 
 def read_crawl_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the JSON Lines files in ``<folder>/kind=<kind>/``, as ``kind`` and ``body``."""
     if not files.exists(spark, folder):
         raise FileNotFoundError(f"There is no folder {folder}")
-    return _lines(spark, folder).select("kind", "body")
+    return _lines(spark, folder, _bodies).select("kind", "body")
 
 
 def read_crawl(spark: SparkSession, landing: str) -> DataFrame:
@@ -135,7 +146,7 @@ def read_crawl(spark: SparkSession, landing: str) -> DataFrame:
     names = files.list_names(spark, landing)
     if not any(name.startswith("kind=") for name in names):
         return scan_table(spark, landing, CRAWL_RESPONSE)
-    responses = _dated(materialize(_line_responses(_lines(spark, landing))))
+    responses = _dated(_lines(spark, landing, _line_responses))
     if file_name(CRAWL_RESPONSE) in names:
         return responses.union(scan_table(spark, landing, CRAWL_RESPONSE))
     return responses
@@ -148,9 +159,10 @@ def stream_crawl(
 
     A stream cannot look back at a line's first copy, so one without a time counts once per file.
     """
-    kind = "regexp_extract(_metadata.file_path, '.*/kind=([^/]*)/', 1) AS kind"
+    kind = F.regexp_extract("file_path", ".*/kind=([^/]*)/", 1)
     reader = file_stream(spark, max_files_per_batch).option("recursiveFileLookup", True)
-    responses = _line_responses(reader.text(f"{landing}/kind=*").selectExpr(kind, *_LINE))
+    lines = with_file(reader.text(f"{landing}/kind=*"))
+    responses = _line_responses(lines.withColumn("kind", kind))
     dated = {
         "response_id": F.nvl2("fetched_at", "response_id", F.xxhash64("response_id", "written_at")),
         "fetched_at": F.coalesce("fetched_at", "written_at"),
@@ -168,7 +180,8 @@ def _line_responses(lines: DataFrame) -> DataFrame:
         return F.coalesce(F.col(f"line.{member}").try_cast(data_type), *fallbacks).alias(member)
 
     return (
-        lines.withColumns({"line": line, "content": F.xxhash64("kind", "body")})
+        _bodies(lines)
+        .withColumns({"line": line, "content": F.xxhash64("kind", "body")})
         .withColumn("line", F.when(is_wrapped, F.col("line")))
         .withColumn("body", F.expr("nvl2(line, line.body, body)"))
         .select(
@@ -176,7 +189,7 @@ def _line_responses(lines: DataFrame) -> DataFrame:
             given("source_id", "long", service_of(F.col("kind"))),
             "kind",
             given("request_key", "string", _own_request_key()),
-            given("fetched_at", "timestamp_ntz"),
+            parse_fetch_time(F.col("line.fetched_at")).alias("fetched_at"),
             "written_at",
             "body",
         )

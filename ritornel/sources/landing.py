@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ritornel.functions.dates import parse_fetch_time
 from ritornel.functions.json_bodies import (
     MALFORMED,
     envelope_member,
@@ -21,12 +22,12 @@ from ritornel.functions.json_bodies import (
 from ritornel.operators.frames import union_all
 from ritornel.schemas import Table
 from ritornel.sources import files, tables
-from ritornel.sources.scratch import materialize
+from ritornel.sources.lines import parse_lines, with_file
 
 FAULT = "fault"
 FAULT_TYPE = "STRUCT<reason: STRING, line: STRING, file: STRING, landed_at: TIMESTAMP>"
 
-# Not one complete JSON object.
+# Not one complete JSON object in UTF-8.
 BAD_LINE = "bad_line"
 # An object that lacks a required column, or has one of the wrong type.
 BAD_MEMBER = "bad_member"
@@ -71,7 +72,7 @@ class Feed:
     ) -> DataFrame:
         """The files of both formats as they land. A file must not change once it is visible."""
         reader = tables.file_stream(spark, max_files_per_batch).option("recursiveFileLookup", True)
-        lines = self._parse(reader.text(f"{landing}/{{{self.lines_name}}}"))
+        lines = self._parse(with_file(reader.text(f"{landing}/{{{self.lines_name}}}")))
         rows = tables.stream_table(spark, landing, self.table, max_files_per_batch)
         return union_all([rows, lines])
 
@@ -102,7 +103,7 @@ class Feed:
         return has_table, has_lines
 
     def _read_lines(self, spark: SparkSession, paths: list[str]) -> DataFrame:
-        return materialize(self._parse(spark.read.text(paths, recursiveFileLookup=True)))
+        return parse_lines(spark, paths, self._parse, recursiveFileLookup=True)
 
     def _parse(self, lines: DataFrame) -> DataFrame:
         """The table's columns and ``fault``. Only ``fault`` is filled for an unsound line."""
@@ -112,14 +113,14 @@ class Feed:
             name: envelope_member(envelope, name).try_cast(data_type)
             for name, data_type in required.items()
         }
+        typed["fetched_at"] = parse_fetch_time(envelope_member(envelope, "fetched_at"))
         is_incomplete = F.greatest(*map(F.isnull, required))
-        line_reason = F.when(failure_reason(envelope, line) == MALFORMED, BAD_LINE)
+        is_torn = ~F.is_valid_utf8(line) | (failure_reason(envelope, line) == MALFORMED)
         members = (
             lines.where(line.rlike(r"\S"))
-            .select("value", "_metadata.file_path", "_metadata.file_modification_time")
             .withColumn("envelope", parse_envelope(line, *required, "body", as_text=True))
             .withColumns({**typed, "body": envelope_member(envelope, "body")})
-            .withColumn("line_reason", line_reason.when(is_incomplete, BAD_MEMBER))
+            .withColumn("line_reason", F.when(is_torn, BAD_LINE).when(is_incomplete, BAD_MEMBER))
         )
         is_sound = F.isnull("line_reason")
         return self.decode(members).select(
@@ -134,5 +135,7 @@ def faults(landed: DataFrame) -> DataFrame:
 
 
 def _fault(reason: Column) -> Column:
-    fields = F.struct(reason, "value", "file_path", "file_modification_time").cast(FAULT_TYPE)
+    # A line may be torn within a character, and other tools refuse Parquet that holds such text.
+    line = F.make_valid_utf8("value")
+    fields = F.struct(reason, line, "file_path", "file_modification_time").cast(FAULT_TYPE)
     return F.when(reason.isNotNull(), fields).alias(FAULT)
