@@ -213,6 +213,7 @@ def run_compact(
     tables: Sequence[str] | None = None,
     file_megabytes: int = FILE_BYTES >> 20,
     preview: bool = False,
+    compare_contents: bool = False,
 ) -> None:
     """Gather the small files that appends have left in the catalog, or in any other store."""
     store, file_bytes = Store.existing(spark, catalog), file_megabytes << 20
@@ -222,7 +223,7 @@ def run_compact(
             print("{}: {:,} bytes in {} files, to become {}".format(table, *map(sum, sizes)))
     else:
         fold_running_tables(store.latest())
-        _announce(compact_store(store, tables, file_bytes))
+        _announce(compact_store(store, tables, file_bytes, compare_contents=compare_contents))
 
 
 def run_diff(

@@ -29,6 +29,7 @@ POSITIONALS: dict[str, dict[str, Any]] = {
 }
 
 OPTIONS: dict[str, dict[str, Any]] = {
+    "compare_contents": {"action": "store_true", "help": "verify the new files by a checksum too"},
     "file_megabytes": {"type": int, "help": "the size that the new files should have"},
     "genre": {"help": "a word in the names of the playlists to crawl"},
     "interval": {"help": "keep running and look for new files this often, like '5 minutes'"},

@@ -4,9 +4,11 @@ from collections.abc import Collection
 from functools import partial
 from itertools import accumulate
 
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ritornel.functions.numbers import exact_sum
 from ritornel.operators.frames import constant_rows
 from ritornel.plans.compaction.layout import COMPACTION, Rewrite, plan_rewrites
 from ritornel.schemas import POPULARITY_MEASURE, SERIES
@@ -46,6 +48,7 @@ def compact_store(
     tables: Collection[str] | None = None,
     file_bytes: int = FILE_BYTES,
     min_appends: int = 1,
+    compare_contents: bool = False,
 ) -> Version:
     """Leave each day of the given tables, or of all, in one folder of few files.
 
@@ -53,6 +56,9 @@ def compact_store(
     All others are rewritten in files of about ``file_bytes``, counted again, and published as one
     version with the notes of the last, so jobs and streams go on where they were. If nothing needs
     rewriting, nothing is published. The files of an attached folder are never touched.
+
+    With ``compare_contents``, the old and new rows must also have the same checksum. That reads
+    both in full, and is worth it if the old files are to be removed afterwards.
     """
     version = store.latest()
     planned = plan_compaction(version, tables, file_bytes, min_appends)
@@ -62,7 +68,8 @@ def compact_store(
     staged = version.stage(COMPACTION, writes)
 
     def verify(name: str) -> None:
-        if staged.written(name).count() != version.read(name, writes[name].values).count():
+        old, new = version.read(name, writes[name].values), staged.written(name)
+        if old.count() != new.count() or (compare_contents and _checksum(old) != _checksum(new)):
             raise RuntimeError(f"The rewritten {name} has other rows; nothing was published.")
 
     run_together(store.spark, verify, writes)
@@ -75,6 +82,12 @@ def compact_crowded(before: Version, after: Version) -> Version:
     return compact_store(after.store, written, min_appends=CROWDED_APPENDS)
 
 
+def _checksum(rows: DataFrame) -> Row:
+    """The sum of the rows' hashes, in any order. A map has no hash, so rows are taken as text."""
+    hashes = rows.select(F.xxhash64(F.struct("*").cast("string")).alias("hash"))
+    return hashes.agg(exact_sum("hash")).first()
+
+
 def _gathered(version: Version, name: str, rewrites: list[Rewrite]) -> ReplacePartitions:
     """The write with one task per new file. A day's rows are dealt evenly, whatever their keys."""
     column = version.tables[name]["partition_by"]

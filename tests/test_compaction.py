@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ritornel.plans.compaction.jobs import compact_store
 from ritornel.plans.compaction.layout import compacted_days
@@ -108,6 +109,17 @@ def test_a_stopped_or_lossy_run_changes_nothing_and_can_be_run_again(store, monk
     assert {str(Path(own).parent) for own in before.folders(READINGS)} <= {*store.unused_folders()}
 
 
+def test_comparing_contents_finds_a_changed_microsecond(store, monkeypatch):
+    append(store, range(4))
+    before, written = append(store, range(4, 8)), Version.written
+    shifted = F.expr("timestampadd(MICROSECOND, int(popularity_measure_id = 5), date)")
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="other rows"):
+        patch.setattr(Version, "written", lambda *own: written(*own).withColumn("date", shifted))
+        compact_store(store, compare_contents=True)
+    assert store.latest() == before
+    assert compact_store(store, compare_contents=True).job == "compact"
+
+
 def test_a_table_without_partitions_gathers_its_small_folders_and_keeps_its_full_ones(spark, store):
     def log(first, last):
         rows = spark.range(first, last, numPartitions=1).selectExpr("map('id', xxhash64(id)) AS m")
@@ -116,7 +128,7 @@ def test_a_table_without_partitions_gathers_its_small_folders_and_keeps_its_full
     (full,) = log(0, 20_000).folders("log")
     for first, last in ((0, 2), (2, 2), (2, 5)):
         log(first, last)
-    version = compact_store(store, ["log"], file_bytes=200_000)
+    version = compact_store(store, ["log"], file_bytes=200_000, compare_contents=True)
     assert full in version.folders("log") and len(version.folders("log")) == 2
     assert (version.written("log").count(), version.read("log").count()) == (5, 20_005)
     with pytest.raises(ValueError, match="no tables"):
@@ -134,7 +146,7 @@ def test_the_snapshot_goes_on_after_all_of_its_tables_are_compacted(
         before = snapshot.take_snapshot(store, folder)
     command_line(f"compact --preview --catalog {store.root}")
     assert "in 3 files, to become 1" in capsys.readouterr().out and store.latest() == before
-    command_line(f"compact --catalog {store.root}")
+    command_line(f"compact --compare-contents --catalog {store.root}")
     after = store.latest()
     for name in before.tables:
         assert list(map(len, files_per_folder(after, name))) == [1], name
