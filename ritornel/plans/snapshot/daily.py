@@ -1,6 +1,6 @@
 """The compact daily table: one row per recording, measure and day."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ritornel.functions.numbers import mean
@@ -10,35 +10,51 @@ from ritornel.schemas import SERIES
 DAY_KEY = [*SERIES, "pop_date"]
 DAY_FIGURES = ["num_readings", "min_value", "max_value", "avg_value", "last_value"]
 
+_SUMMARY = "num_readings long, min_value long, max_value long, total decimal(38), num_values long"
+
 
 def as_day_parts(readings: DataFrame) -> DataFrame:
-    """Each dated reading as a daily row of its own, to be combined with stored ones."""
-    value = F.col("value")
-    return readings.dropna(subset="date").select(
-        *DAY_KEY,
-        F.lit(1).alias("num_readings"),
-        value.alias("min_value"),
-        value.alias("max_value"),
-        value.cast("decimal(38, 0)").alias("total"),
-        value.isNotNull().cast("int").alias("num_values"),
-        F.when(value.isNotNull(), reading_point()).alias("last_known"),
-    )
+    """Each dated reading as a part of its day, to be combined with ``stored_day_parts``."""
+    dated = readings.dropna(subset="date")
+    several = F.lit(None).cast(f"struct<{_SUMMARY}>").alias("several")
+    return dated.select(*DAY_KEY, "date", "popularity_measure_id", "value", several)
+
+
+def stored_day_parts(days: DataFrame) -> DataFrame:
+    """Each daily row as its last known reading, and a summary if it stands for ``several``."""
+    summary = F.struct("num_readings", "min_value", "max_value", "total", "num_values")
+    several = F.when(F.col("num_readings") > 1, summary).alias("several")
+    return days.select(*DAY_KEY, "last_known.*", several)
 
 
 def combine_day_parts(parts: DataFrame) -> DataFrame:
-    """One daily row from any number of partial ones, the same however they were split.
+    """One daily row from any number of parts, the same however they were split.
 
     Besides its figures a row keeps the exact sum and the last known reading, which is what lets a
-    late reading correct its day.
+    late reading correct its day. Most series are read once a day, so combining before the shuffle
+    would only widen the rows. The parts are shuffled as they are, into ranges of days that can be
+    written without another shuffle.
     """
-    total, num_values, last_known = F.sum("total"), F.sum("num_values"), F.max("last_known")
-    return parts.groupBy(*DAY_KEY).agg(
-        F.sum("num_readings").alias("num_readings"),
-        F.min("min_value").alias("min_value"),
-        F.max("max_value").alias("max_value"),
-        mean(total, num_values).alias("avg_value"),
-        last_known["value"].alias("last_value"),
-        total.alias("total"),
-        num_values.alias("num_values"),
-        last_known.alias("last_known"),
+    value, order = F.col("value"), ["pop_date", *SERIES]
+
+    def figure(name: str, of_one: Column) -> Column:
+        return F.coalesce(f"several.{name}", of_one)
+
+    total = F.sum(figure("total", value))
+    num_values = F.sum(figure("num_values", value.isNotNull().cast("long")))
+    last_known = F.max(F.when(value.isNotNull(), reading_point()))
+    combined = (
+        parts.repartitionByRange(*order)
+        .groupBy(*order)
+        .agg(
+            F.sum(figure("num_readings", F.lit(1))).alias("num_readings"),
+            F.min(figure("min_value", value)).alias("min_value"),
+            F.max(figure("max_value", value)).alias("max_value"),
+            mean(total, num_values).alias("avg_value"),
+            last_known["value"].alias("last_value"),
+            total.alias("total"),
+            num_values.alias("num_values"),
+            last_known.alias("last_known"),
+        )
     )
+    return combined.select(*DAY_KEY, *DAY_FIGURES, "total", "num_values", "last_known")

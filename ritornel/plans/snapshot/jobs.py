@@ -119,6 +119,8 @@ def upsert_daily_readings(store: Store, all_readings: DataFrame, num_loads: int
 
 def _merge_load(version: Version, load: DataFrame, up_to: int | None) -> Version:
     days = distinct_days(load, "pop_date")
-    parts = version.union_stored(DAILY_READINGS, daily.as_day_parts(load), days)
-    write = ReplacePartitions(daily.combine_day_parts(parts), "pop_date", days)
+    parts = daily.as_day_parts(load)
+    if DAILY_READINGS in version.tables:
+        parts = parts.unionByName(daily.stored_day_parts(version.read(DAILY_READINGS, days)))
+    write = ReplacePartitions(daily.combine_day_parts(parts), "pop_date", days, rebalance=False)
     return version.publish("daily_readings", {DAILY_READINGS: write}, **{_DAILY_UP_TO: up_to})

@@ -13,6 +13,7 @@ from ritornel.sources.catalog_store import attach_folder, read_catalog
 from ritornel.sources.tables import stream_table
 from ritornel.streaming.snapshot import stream_snapshot
 from tests.comparison import assert_matches_sql, rows_of
+from tests.effort import measured
 from tests.stopping import stopped_at_commit
 from tests.tables import at, land
 
@@ -110,3 +111,12 @@ def test_a_late_reading_rewrites_only_its_day(store, catalog_of):
     version = jobs.upsert_daily_readings(store, grown.popularity_measure)
     assert rows_of(version.written(jobs.DAILY_READINGS), *DAY_FIGURES) == [(2, 10, 30, 20.0, 10)]
     assert version.read(jobs.DAILY_READINGS).count() == 2
+
+
+def test_a_load_is_shuffled_once_into_few_files(spark, store, catalog_of, spread_out):
+    rows = [(n, 1, at(1 + n % 10), n, n // 10) for n in range(2000)]
+    readings = catalog_of(popularity_measure=rows).popularity_measure
+    with measured(spark) as effort:
+        table = jobs.upsert_daily_readings(store, readings).read(jobs.DAILY_READINGS)
+    assert len(rows) <= effort.shuffled_rows < 1.1 * len(rows)
+    assert table.count() == len(rows) and len(table.inputFiles()) < 20
