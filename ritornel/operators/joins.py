@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Up to this many rows of a few numbers each are sent to every executor.
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 def skew_join(
     rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -27,6 +30,11 @@ def skew_join(
     return rows.join(other.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def broadcast_if_few(rows: DataFrame, num_rows: int) -> DataFrame:
+    """Mark narrow rows for broadcast if they are few, so that a join shuffles nothing."""
+    return F.broadcast(rows) if num_rows <= MAX_BROADCAST_ROWS else rows
+
+
 def count_by(rows: DataFrame, key: str, name: str) -> DataFrame:
     """The number of rows per value of ``key``, in a column called ``name``."""
     return rows.groupBy(key).agg(F.count("*").alias(name))

@@ -22,7 +22,7 @@ from ritornel.catalog import Catalog
 from ritornel.functions.text import fold
 from ritornel.operators.containment import largest_supersets
 from ritornel.operators.frames import union_all
-from ritornel.operators.joins import skew_join
+from ritornel.operators.joins import broadcast_if_few, skew_join
 from ritornel.operators.merging import drop_merged_rows, pick_survivors, remap_foreign_key
 from ritornel.schemas import FOREIGN_KEYS, RECORDING_SOURCE
 from ritornel.session import run_together
@@ -133,5 +133,5 @@ def dedupe_catalog(catalog: Catalog, stages: Collection[str] = STAGES) -> Merge:
             counted[table] = materialize_counted(recording_mapping(catalog))
         mappings[table], num_merged[table] = counted[table]
         if num_merged[table]:
-            catalog = apply_mapping(catalog, table, mappings[table])
+            catalog = apply_mapping(catalog, table, broadcast_if_few(*counted[table]))
     return Merge(catalog, inputs, mappings, num_merged)

@@ -44,9 +44,12 @@ def report_book(
     """The reports by name, each row labelled with its measure's id, name and service.
 
     The four reports on all history share one pass over the readings, and the two charts another.
+    The biggest movers are picked from the report on all changes.
     """
     shared = summarize_series(catalog.popularity_measure), charts.latest_candidates(catalog)
     series, candidates = run_together(catalog.spark, materialize, shared)
+    # The book is sorted when it is read, and rebalancing spares the report's own sort.
+    changed = materialize(changes.changes_for_all_measures(catalog, series).hint("rebalance"))
     labels = measure_labels(catalog, "left")
     chart = partial(charts.latest_chart, catalog, limit=limit, candidates=candidates)
     plans = {
@@ -55,8 +58,8 @@ def report_book(
         "top_composers": lambda: leaderboards.top_composers(catalog, limit=limit, series=series),
         "top_performers": lambda: leaderboards.top_performers(catalog, limit=limit, series=series),
         "song_history": lambda: lookups.song_history(catalog, titles),
-        "changes_for_all_measures": lambda: changes.changes_for_all_measures(catalog, series),
-        "biggest_movers": lambda: changes.biggest_movers(catalog, limit, series=series),
+        "changes_for_all_measures": lambda: changed,
+        "biggest_movers": lambda: changes.biggest_movers(catalog, limit, changes=changed),
     }
 
     def labelled(name: str) -> DataFrame:

@@ -130,11 +130,20 @@ def changes_for_all_measures(catalog: Catalog, series: DataFrame | None = None)
 
 
 def biggest_movers(
-    catalog: Catalog, limit: int = 10, entity: str = "composer", series: DataFrame | None = None
+    catalog: Catalog,
+    limit: int = 10,
+    entity: str = "composer",
+    series: DataFrame | None = None,
+    changes: DataFrame | None = None,
 ) -> DataFrame:
-    """Per measure, the ``limit`` who rose most and the ``limit`` who fell most, each once."""
-    series = _series_of(catalog, MEASURE_IDS, series)
-    changes = materialize(entity_changes(catalog, [entity], series).dropna(subset="avg_change"))
+    """Per measure, the ``limit`` who rose most and the ``limit`` who fell most, each once.
+
+    ``changes`` takes the output of ``changes_for_all_measures`` where the caller has it already.
+    """
+    if changes is None:
+        series = _series_of(catalog, MEASURE_IDS, series)
+        changes = materialize(entity_changes(catalog, [entity], series).dropna(subset="avg_change"))
+    changes = changes.where(F.col("entity") == entity)
     measure = "pop_measure_type"
     risers = top_k(changes, [measure], _greatest_rise_first(), limit, "position")
     fallers = (

@@ -12,7 +12,7 @@ from ritornel import open_catalog
 from ritornel.operators.joins import skew_join
 from ritornel.operators.merging import pick_survivors
 from ritornel.plans.bootstrap.jobs import create_catalog
-from ritornel.plans.dedupe import review
+from ritornel.plans.dedupe import review, stages
 from ritornel.plans.quality import integrity, links
 from ritornel.plans.reports import changes, charts, details, leaderboards
 from ritornel.plans.reports.sql_functions import register_reports
@@ -135,3 +135,16 @@ def test_sql_arguments_reach_the_scan_and_the_limit(spark, catalog):
 def test_each_payload_is_parsed_once(spark, awkward_dir):
     payloads = read_popularity_payloads(scan_table(spark, awkward_dir, POPULARITY_PAYLOAD))
     assert plan_of(payloads).count("from_json") == 1
+
+
+def test_a_small_merge_moves_the_readings_without_shuffling_them(catalog_of, spread_out):
+    catalog = catalog_of(
+        performer=[(1, "P")],
+        recording=[(1, 1), (2, 1)],
+        recording_performer=[(1, 1), (2, 1)],
+        recording_source=[(1, 1, "a"), (2, 1, "b")],
+        popularity_measure=[(1, 1, None, 5, 2)],
+    )
+    readings = stages.dedupe_catalog(catalog, ["recording"]).catalog.popularity_measure
+    assert "hashpartitioning" not in plan_of(readings)
+    assert rows_of(readings, "recording_id") == [(1,)]
