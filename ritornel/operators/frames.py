@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+ROWS_PER_TASK = 1_000_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames, by column name; a column that a frame lacks is null."""
@@ -24,6 +26,18 @@ def constant_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructT
     return spark.range(1, numPartitions=1).select(F.inline(typed))
 
 
+def spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Deal rows out by ``key`` to so many tasks that each gets about ``ROWS_PER_TASK`` at most.
+
+    For a grouping with few rows per key. Left alone, Spark starts it in the tasks that read, each
+    with a hash table of nearly all its rows. The rows are counted, so they should be cheap to scan.
+    """
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    needed = -(-rows.count() // ROWS_PER_TASK)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(needed, min(usual, cores)), *key)
+
+
 def quarantine_failures(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split rows into the good ones, whose ``reason`` is null and is dropped, and the rejected."""
     return rows.where("reason IS NULL").drop("reason"), rows.where("reason IS NOT NULL")

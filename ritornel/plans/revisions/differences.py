@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ritornel.catalog import Catalog
-from ritornel.operators.frames import union_all
+from ritornel.operators.frames import spread, union_all
 from ritornel.schemas import CATALOG_TABLES, MUSIC_SERVICE, POP_MEASURE_TYPE, Table
 from ritornel.sources.catalog_store import read_catalog
 from ritornel.sources.store import Version
@@ -25,6 +25,8 @@ def table_changes(table: Table, old: DataFrame, new: DataFrame) -> DataFrame:
     """Each changed identity with its ``old_row`` and ``new_row``, and the copies of either.
 
     Both versions meet in one aggregation, so a row with any number of copies is no hot key.
+    Where a primary key leaves nothing to combine early, the rows are first dealt out to tasks of
+    bounded size.
     """
     identity, columns = _identity(table), table.schema.names
 
@@ -39,6 +41,8 @@ def table_changes(table: Table, old: DataFrame, new: DataFrame) -> DataFrame:
         return [F.when(copies > 0, row).alias(f"{name}_row"), copies.alias(f"{name}_copies")]
 
     both = old.withColumn("side", F.lit("old")).unionByName(new.withColumn("side", F.lit("new")))
+    if table.key:
+        both = spread(both, identity)
     return (
         both.groupBy(*identity)
         .agg(*side("old"), *side("new"))

@@ -7,8 +7,10 @@ from ritornel.plans.bootstrap.jobs import create_catalog
 from ritornel.plans.quality.integrity import key_findings
 from ritornel.plans.revisions import differences, jobs
 from ritornel.plans.routines.refresh import refresh_catalog, refreshed_songs
+from ritornel.schemas import POPULARITY_MEASURE
 from ritornel.sources.catalog_store import attach_folder, read_catalog
 from tests.comparison import rows_of
+from tests.effort import measured
 from tests.stopping import stopped_at_commit
 from tests.tables import FIXED_TABLES, at, response
 
@@ -124,3 +126,22 @@ def test_a_refresh_goes_on_after_stops_and_adds_nothing_twice(spark, store, smal
     chart = rows_of(run.book.read("top_recordings"), "title", "composer_name", "value")
     assert chart == [("Air", "Composer", 3), ("Air", "Composer", 4)]
     assert store.latest().notes["refresh_progress"] == {}
+
+
+def test_comparing_more_readings_takes_no_more_memory_per_task(spark, monkeypatch):
+    monkeypatch.setattr("ritornel.operators.frames.ROWS_PER_TASK", 20_000, raising=False)
+
+    def task_memory(size: int) -> int:
+        old = spark.range(size, numPartitions=1).selectExpr(
+            "id AS popularity_measure_id",
+            "1L AS pop_measure_type_id",
+            "TIMESTAMP_NTZ '2023-12-01' AS date",
+            "id AS value",
+            "id AS recording_id",
+        )
+        with measured(spark) as effort:
+            changes = differences.table_changes(POPULARITY_MEASURE, old, old.replace(7, 8, "value"))
+            assert rows_of(changes, "old_row.value", "new_row.value") == [(7, 8)]
+        return effort.task_memory
+
+    assert task_memory(640_000) < 1.5 * task_memory(80_000)
