@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ritornel.catalog import Catalog
-from ritornel.operators.series import by_day
+from ritornel.operators.frames import spread
 from ritornel.schemas import MEASURE_DAY, SERIES
 from ritornel.sources.scratch import materialize
 
@@ -22,11 +22,18 @@ def snapshot_coverage(catalog: Catalog) -> DataFrame:
         .distinct()
     )
     counts = materialize(
-        catalog.popularity_measure.dropna(subset="date")
-        .groupBy(*SERIES, "pop_date")
-        .agg((F.count("*") > 1).alias("repeated"))
+        _days_read(catalog.popularity_measure)
         .join(linked, SERIES, "left")
-        .withColumn("is_first", F.row_number().over(by_day()) == 1)
+        .withColumn("first_day", F.min("first_day").over(Window.partitionBy(*SERIES)))
+        .selectExpr("*", "explode(sequence(0, 6)) AS place")
+        .where("getbit(read_days, place) = 1")
+        .selectExpr(
+            "pop_measure_type_id",
+            "linked",
+            "date_from_unix_date(week + place) AS pop_date",
+            "week + place = first_day AS is_first",
+            "getbit(repeated_days, place) = 1 AS repeated",
+        )
         .groupBy(*MEASURE_DAY)
         .agg(
             F.expr("count_if(linked AND is_first)").alias("newly_due"),
@@ -52,3 +59,25 @@ def snapshot_coverage(catalog: Catalog) -> DataFrame:
             "num_unlinked",
         )
     )
+
+
+def _days_read(readings: DataFrame) -> DataFrame:
+    """Per series and ``week`` of seven days: a bit for each day read, and each read repeatedly."""
+
+    def days_with(least: int) -> str:
+        return " + ".join(f"if(count_if(day = week + {n}) >= {least}, {2**n}, 0)" for n in range(7))
+
+    days = (
+        readings.where("date IS NOT NULL")
+        .selectExpr(*SERIES, "unix_date(pop_date) AS day")
+        .withColumn("week", F.expr("day - pmod(day, 7)"))
+    )
+    return (
+        spread(days, [*SERIES, "week"])
+        .groupBy(*SERIES, "week")
+        .agg(
+            F.min("day").alias("first_day"),
+            F.expr(days_with(1)).alias("read_days"),
+            F.expr(days_with(2)).alias("repeated_days"),
+        )
+    )

@@ -6,6 +6,7 @@ from ritornel.plans.dedupe.review import title_merge_conflicts
 from ritornel.plans.quality import coverage, links
 from ritornel.plans.trends import comparisons, curves, movements, repertoire
 from tests.comparison import assert_same_rows, rows_of
+from tests.effort import measured
 from tests.tables import FIXED_TABLES, at
 
 
@@ -189,3 +190,19 @@ def test_track_ids_match_exactly_and_titles_loosely(catalog_of):
     overlap = rows_of(links.service_overlap(catalog))
     assert overlap[:2] == [(1, 2, 2, 1, 1, 0.5), (1, 3, 2, 0, 0, 0)]
     assert overlap[5:] == [(3, 4, 0, 0, 0, None)]
+
+
+def test_no_task_of_the_coverage_holds_a_row_per_series_and_day(spark, catalog_of, spread_out):
+    num_series, num_days = 20_000, 40
+    readings = spark.range(num_series * num_days, numPartitions=1).selectExpr(
+        "id AS popularity_measure_id",
+        "1 AS pop_measure_type_id",
+        f"date_add(DATE '1969-12-10', int(id div {num_series})) AS date",
+        f"id % {num_series} AS recording_id",
+    )
+    catalog = catalog_of(**FIXED_TABLES, recording_source=[(5, 1, "a")])
+    with measured(spark) as effort:
+        covered = coverage.snapshot_coverage(catalog.replace(popularity_measure=readings))
+    counts = rows_of(covered.where("pop_measure_type_id = 1").drop("pop_date"))
+    assert counts == [(1, 1, 1, 0, 0, num_series - 1)] * num_days
+    assert 0 < effort.task_memory < 32 * num_series * num_days
