@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from ritornel.catalog import Catalog
+from ritornel.functions.dates import week_start
 from ritornel.plans.reports import book, details
 from ritornel.plans.reports.lookups import FOLLOWED_TITLES
 from ritornel.sources.store import Replace, Store, Version
@@ -21,6 +22,13 @@ def publish_report_book(
 
 
 def publish_measure_details(store: Store, catalog: Catalog) -> Version:
-    """Replace the wide table of described readings in ``store``, with one folder per day."""
-    wide = Replace(details.measure_details(catalog), "pop_date")
+    """Replace the wide table of described readings in ``store``, with one folder per day.
+
+    The rows are gathered by week. A recording's readings then travel side by side, so its texts
+    compress to one copy a week instead of one a day, and a task still writes few days' files.
+    These hold mostly text, which Zstandard packs far better than Spark's default does.
+    """
+    rows = details.measure_details(catalog).withColumn("week", week_start("pop_date"))
+    by_week = rows.hint("rebalance", "week").drop("week")
+    wide = Replace(by_week, "pop_date", rebalance=False, options={"compression": "zstd"})
     return store.latest().publish("measure_details", {MEASURE_DETAILS: wide})

@@ -43,12 +43,13 @@ class Write(ABC):
     """Rows for one table, optionally in one folder per value of a date or integer column.
 
     Such rows are gathered by that column first, unless the caller has dealt them out already and
-    turns ``rebalance`` off.
+    turns ``rebalance`` off. ``options`` go to the Parquet writer.
     """
 
     rows: DataFrame
     partition_by: str | None = None
     rebalance: bool = field(default=True, kw_only=True)
+    options: Mapping[str, str] = field(default_factory=dict, kw_only=True)
 
     @abstractmethod
     def kept(self, folders: list[str]) -> list[str]:
@@ -259,11 +260,11 @@ class Version:
         if column:
             # Rebalancing gathers a small partition into one file and splits a large one.
             rows = write.rows.hint("rebalance", column) if write.rebalance else write.rows
-            rows.write.partitionBy(column).parquet(path)
+            rows.write.options(**write.options).partitionBy(column).parquet(path)
             entries = files.list_names(self.store.spark, path, prefix=f"{column}=")
             added = [f"{segment}/{entry}" for entry in entries]
         else:
-            write.rows.write.parquet(path)
+            write.rows.write.options(**write.options).parquet(path)
             added = [segment]
         kept = write.kept(self.tables[name]["folders"]) if name in self.tables else []
         return {

@@ -1,6 +1,7 @@
 """Reports on cases worked out by hand, their order, the book and the SQL functions."""
 
 from datetime import date
+from random import Random
 
 from ritornel import open_catalog
 from ritornel.operators.series import summarize_series
@@ -8,6 +9,7 @@ from ritornel.plans.reports import book, changes, charts, jobs, leaderboards, lo
 from ritornel.plans.reports.sql_functions import register_reports
 from ritornel.schemas import CATALOG_TABLES
 from tests.comparison import rows_of
+from tests.effort import measured
 from tests.tables import FIXED_TABLES, at
 
 ONE_WORK = {
@@ -147,3 +149,20 @@ def test_the_book_is_sliced_by_name_or_id_and_replaced(spark, store, awkward_dir
     jobs.publish_report_book(store, smaller)
     assert store.latest().partitions("top_recordings") == ["2"]
     assert store.latest().partitions("top_composers") == []
+
+
+def test_the_wide_table_shuffles_no_title_once_per_day(spark, store, catalog_of, spread_out):
+    # The titles are made up for the test: random digits, which hardly compress.
+    titles, num_days = [Random(n).randbytes(200).hex() for n in range(100)], 7
+    tables = ONE_WORK | {
+        "song": [(n, 1, title) for n, title in enumerate(titles)],
+        "recording": [(n, n) for n in range(100)],
+        "recording_performer": [(n, 1) for n in range(100)],
+        "popularity_measure": [(n, 1, at(4 + n // 100), n, n % 100) for n in range(100 * num_days)],
+    }
+    with measured(spark) as effort:
+        version = jobs.publish_measure_details(store, catalog_of(**tables))
+    wide = version.read(jobs.MEASURE_DETAILS)
+    assert sorted(title for (title,) in rows_of(wide, "title")) == sorted(titles * num_days)
+    assert len(wide.inputFiles()) == len(version.partitions(jobs.MEASURE_DETAILS)) == num_days
+    assert 0 < effort.shuffled_bytes < 8 * sum(map(len, titles))
